@@ -1,0 +1,114 @@
+"""One block's part in a half-step of cross-validation: read its messages, solve its factors, write replies."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from types import SimpleNamespace
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from haunts.models.kernels.least_squares import solve_samples
+
+MESSAGES = pa.schema(
+    {"unit": pa.int32(), "topic": pa.string(), "ids": pa.binary(), "data": pa.binary(), "errors": pa.list_(pa.float64())}
+)
+
+
+class Units(NamedTuple):
+    """The units of work. Unit ``(reg_index * folds + fold) * blocks + block`` is that block of that trial."""
+
+    ranks: Sequence[int]
+    reg_params: Sequence[float]
+    folds: int
+    blocks: int
+    seed: int
+
+    @property
+    def spans(self) -> list[slice]:
+        """The columns that each rank has in a row of factors."""
+        return [slice(*ends) for ends in pairwise(accumulate(self.ranks, initial=0))]
+
+
+def answer(inbox: pa.Table, units: Units, is_scored: bool) -> pa.Table:
+    """The messages that one unit sends on.
+
+    It receives its block's ``ratings`` and the ``factors`` that they refer to, and sends its own factors to the
+    blocks of the other side. Its ``support`` rests for one half-step and then comes back as its next guess.
+    If ``is_scored``, it adds ``errors``: the number of held-out pairs, and each rank's sum of squared errors.
+    """
+    return pa.Table.from_pylist(list(_replies(inbox, units, is_scored)), MESSAGES)
+
+
+def _replies(inbox: pa.Table, units: Units, is_scored: bool) -> Iterator[dict]:
+    unit = inbox["unit"][0].as_py()
+    for resting in _received(inbox, "resting support", "data"):
+        yield {"unit": unit, "topic": "support", "data": resting.as_py()}
+    for packed in _received(inbox, "ratings", "ratings"):
+        reg_index, fold = divmod(unit // units.blocks, units.folds)
+        ratings = SimpleNamespace(**{name: column.values.to_numpy() for name, column in packed.items()})
+        ids, own = np.unique(ratings.id, return_inverse=True)
+        other_ids, other = np.unique(ratings.other_id, return_inverse=True)
+        others, is_known = _other_side(inbox, other_ids, units)
+        support = np.ones((len(ids), sum(units.ranks)), bool)
+        for bits in _received(inbox, "support", "data"):
+            support.flat = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=support.size)
+
+        trains = ratings.fold != fold
+        samples = (own[trains], other[trains], ratings.rating[trains])
+        factors = _solve_block(samples, others, support, units.spans, units.reg_params[reg_index])
+        is_trained = np.bincount(own[trains], minlength=len(ids))[own] > 0
+        yield {"unit": unit, "topic": "resting support", "data": np.packbits(support).tobytes()}
+        for block in np.unique(ratings.other_block).tolist():
+            rows = np.unique(own[is_trained & (ratings.other_block == block)])
+            to = unit - unit % units.blocks + block
+            yield {"unit": to, "topic": "factors", "ids": ids[rows].tobytes(), "data": factors[rows].tobytes()}
+        if is_scored:
+            tests = ~trains & is_trained & is_known[other]
+            products = factors[own[tests]] * others[other[tests]]
+            errors = (np.square(products[:, span].sum(axis=1) - ratings.rating[tests]).sum() for span in units.spans)
+            yield {"unit": unit, "topic": "errors", "errors": [float(tests.sum()), *errors]}
+
+
+def _received(inbox: pa.Table, topic: str, column: str) -> list[pa.Scalar]:
+    return [inbox[column][row] for row, found in enumerate(inbox["topic"].to_pylist()) if found == topic]
+
+
+def _other_side(inbox: pa.Table, ids: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    """The factors of ``ids``, and which were received. At the start they are unit vectors drawn from each id."""
+    factors, is_known = np.zeros((len(ids), sum(units.ranks)), np.float32), np.zeros(len(ids), bool)
+    for senders, rows in zip(_received(inbox, "factors", "ids"), _received(inbox, "factors", "data")):
+        places = np.searchsorted(ids, np.frombuffer(senders.as_buffer(), np.int64))
+        factors[places] = np.frombuffer(rows.as_buffer(), np.float32).reshape(-1, factors.shape[1])
+        is_known[places] = True
+    if not is_known.any():
+        for row, number in zip(factors, ids.view(np.uint64)):
+            row[:] = np.random.default_rng([units.seed % 2**64, number]).standard_normal(len(row))
+        for span in units.spans:
+            factors[:, span] /= np.linalg.norm(factors[:, span], axis=1, keepdims=True)
+    return factors, is_known
+
+
+def _solve_block(
+    samples: tuple[np.ndarray, ...], others: np.ndarray, support: np.ndarray, spans: Sequence[slice], reg_param: float
+) -> np.ndarray:
+    """Solve every id of a block. Those with about as many ratings are padded to one length and go together."""
+    own, other, ratings = samples
+    counts = np.bincount(own, minlength=len(support))
+    starts = np.cumsum(counts) - counts
+    other, ratings = np.append(other, len(others)), np.append(ratings, 0).astype(np.float32)
+    tables = [np.pad(others[:, span], ((0, 1), (0, 0))) for span in spans]
+    factors = np.zeros(support.shape, np.float32)
+    size_class = np.ceil(2 * np.log2(counts + 0.5))
+    for size in np.unique(size_class[counts > 0]):
+        rows = np.flatnonzero(size_class == size)
+        offsets = np.arange(counts[rows].max())
+        entries = np.where(offsets < counts[rows, None], starts[rows, None] + offsets, -1)
+        ridges = (reg_param * counts[rows]).astype(np.float32)
+        for span, table in zip(spans, tables):
+            guess = support[rows, span]
+            factors[rows, span] = solve_samples(table[other[entries]], ratings[entries], ridges, guess)
+            support[rows, span] = guess
+    return factors
