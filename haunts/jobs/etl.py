@@ -51,8 +51,7 @@ def publish_profiles(sources: Sources, warehouse: Warehouse, page_size: int = PA
     """Publish the nested profiles, those with the most check-ins first."""
     with scratch_scope():
         visits = materialize(rate_checkins(enrich_checkins(sources.checkins, sources.venues), sources.ratings))
-        profiles = user_profiles(sources.users, visits, sources.socialgraph, page_size)
-        warehouse.profiles.publish(profiles.orderBy(F.desc("total_chk"), "user_id", "page"))
+        warehouse.profiles.publish(user_profiles(sources.users, visits, sources.socialgraph, page_size))
 
 
 def publish_linked_profiles(sources: Sources, warehouse: Warehouse, page_size: int = PAGE_SIZE) -> None:

@@ -15,9 +15,10 @@ from haunts.operators.checkins import user_homes
 from haunts.operators.interactions import PAIR
 from haunts.operators.network import EDGE, FriendNetwork, counted_edges
 from haunts.plans.hot_keys import find_hot_keys
-from haunts.plans.joins import among, fan_out_join, lookup, repeat_rows, spread
+from haunts.plans.joins import among, fan_out_join, lookup, repeat_rows, spread, stack
 from haunts.plans.ordering import ordered_groups
 from haunts.plans.scratch import materialize, materialize_all
+from haunts.session import shuffle_partitions
 
 # The most entries of one history or friend list in one row.
 PAGE_SIZE = 20_000
@@ -58,9 +59,7 @@ def profile_percentiles(rated_visits: DataFrame) -> DataFrame:
 
 def checkin_history(rated_visits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """``user_id, page, chks``: each user's numbered and rated visits, nested in visit order."""
-    visit = F.struct("checkin_seq", F.struct(*VISIT_FIELDS).alias("visit"))
-    pages = rated_visits.groupBy("user_id", _page(F.col("checkin_seq") - 1, page_size))
-    return pages.agg(F.sort_array(F.collect_list(visit))["visit"].alias("chks"))
+    return _paged_visits(rated_visits, page_size).groupBy(*_PAGE_KEY).agg(_history())
 
 
 def friend_sets(socialgraph: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -78,20 +77,29 @@ def user_profiles(
     """The profile of every known user with a check-in: home, history, counts, percentiles and friends.
 
     ``rated_visits`` is the fact table with ratings; it is read more than once. ``friends`` is null for a user
-    without outgoing edges.
+    without outgoing edges. Profiles come sorted, those with the most check-ins first. The ranges of that sort
+    are drawn over the flat visits, so that each task gets as many visits and not as many profiles.
     """
     figures = activity_counts(rated_visits).join(profile_percentiles(rated_visits), "user_id")
-    headers = user_homes(users).join(figures, "user_id").withColumn("id", F.col("user_id"))
-    pages = checkin_history(rated_visits, page_size).join(friend_sets(socialgraph, page_size), _PAGE_KEY, "full")
-
-    def on_first_page(*columns: str) -> list[Column]:
-        return [F.when(F.col("page") == 0, F.col(name)).alias(name) for name in columns]
-
-    return lookup(pages, headers, "user_id").select(
-        *on_first_page("id", "u_latitude", "u_longitude", "u_gh4"),
+    headers, friends = materialize_all(
+        user_homes(users).join(figures, "user_id").withColumn("id", F.col("user_id")),
+        friend_sets(socialgraph, page_size),
+    )
+    details = headers.drop("user_id", "total_chk").columns
+    parts = stack(
+        among(_paged_visits(rated_visits, page_size), headers, "user_id"),
+        lookup(friends, headers.select("user_id", "total_chk"), "user_id"),
+        headers.select("user_id", "total_chk", F.lit(0).alias("page"), F.struct(*details).alias("header")),
+    )
+    order = [F.desc("total_chk"), *_PAGE_KEY]
+    pages = parts.repartitionByRange(shuffle_partitions(users.sparkSession), *order).groupBy("total_chk", *_PAGE_KEY)
+    pages = pages.agg(_history(), _the_one("friends"), _the_one("header")).sortWithinPartitions(*order)
+    return pages.select(
+        *(f"header.{name}" for name in ("id", "u_latitude", "u_longitude", "u_gh4")),
         "user_id",
-        "chks",
-        *on_first_page("total_chk", "distinct_chk", "median_dst", "median_rating", "p95_rating"),
+        F.when(F.size("chks") > 0, F.col("chks")).alias("chks"),
+        F.when(F.col("page") == 0, F.col("total_chk")).alias("total_chk"),
+        *(f"header.{name}" for name in ("distinct_chk", "median_dst", "median_rating", "p95_rating")),
         "friends",
         "page",
     )
@@ -158,6 +166,20 @@ def link_sizes(linked: DataFrame) -> DataFrame:
     )
 
 
+def _paged_visits(rated_visits: DataFrame, page_size: int) -> DataFrame:
+    entry = F.struct("checkin_seq", F.struct(*VISIT_FIELDS).alias("visit"))
+    return rated_visits.select("user_id", "total_chk", _page(F.col("checkin_seq") - 1, page_size), entry.alias("entry"))
+
+
+def _history() -> Column:
+    return F.sort_array(F.collect_list("entry"))["visit"].alias("chks")
+
+
+def _the_one(column: str) -> Column:
+    """Aggregate: the value of a column that at most one of a group's rows fills."""
+    return F.first(column, ignorenulls=True).alias(column)
+
+
 def _lay_out(edges: DataFrame, lengths: DataFrame, page_size: int) -> DataFrame:
     """Give each embedded history page the ``page`` of its owner's profile in which it starts."""
     copies = repeat_rows(edges, F.col("votes"), "copy")

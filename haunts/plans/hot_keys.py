@@ -60,7 +60,7 @@ def weigh_hot_keys(rows: DataFrame, key: Sequence[str], weight: Column) -> HotKe
     even_share = sum(entry.size for entry in largest) / partitions
     return HotKeys(
         {
-            entry.hash: math.ceil(_SHARDS_PER_EVEN_SHARE * entry.size / even_share)
+            entry.hash: min(math.ceil(_SHARDS_PER_EVEN_SHARE * entry.size / even_share), partitions)
             for entry in largest
             if entry.hash is not None and entry.size > even_share
         }

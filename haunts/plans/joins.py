@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from haunts.plans.hot_keys import HotKeys, weigh_hot_keys
 from haunts.plans.scratch import materialize
 from haunts.session import shuffle_partitions
 
-_SALT = "_salt"
+_TASK = "_task"
 _RUN_LENGTH = 100_000
 
 
@@ -53,10 +54,14 @@ def fan_out_join(
         (left_rows.cast("double") * F.sum("size")).alias("size"),
     )
     hot = weigh_hot_keys(output.where(F.col("size") > 0), [*keys, "left_is_longer"], F.col("size"))
-    if hot:
-        left, right = _salted(left, keys, hot, is_left=True), _salted(right, keys, hot, is_left=False)
-        keys.append(_SALT)
-    return spread(left, *keys).join(spread(right, *keys), keys).drop(_SALT)
+    if not hot:
+        return spread(left, *keys).join(spread(right, *keys), keys)
+    return _salted(left, keys, hot, is_left=True).join(_salted(right, keys, hot, is_left=False), [*keys, _TASK]).drop(_TASK)
+
+
+def stack(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, matched by column name. A column that a table lacks is null in its rows."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
@@ -108,6 +113,10 @@ def common_items(
 
 
 def _salted(side: DataFrame, keys: Sequence[str], hot: HotKeys, is_left: bool) -> DataFrame:
+    """Send each row to its task. The shards of a hot key go to consecutive tasks, so no two of them collide."""
+    tasks = shuffle_partitions(side.sparkSession)
     dealt_to = F.pmod(F.xxhash64(*side.columns), hot.shards_of(*keys, F.lit(is_left)))
     copies = hot.shards_of(*keys, F.lit(not is_left))
-    return side.withColumn(_SALT, F.explode(F.sequence(dealt_to, dealt_to + copies - 1)))
+    shards = side.withColumn(_TASK, F.explode(F.sequence(dealt_to, dealt_to + copies - 1)))
+    task = F.pmod(F.hash(*keys) + F.col(_TASK), F.lit(tasks)).cast("int")
+    return shards.withColumn(_TASK, task).repartitionById(tasks, _TASK)

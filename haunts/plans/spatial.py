@@ -65,8 +65,7 @@ class CubeIndex:
         members = lookup(placed, cubes.where(~is_divided).select("cube"), "cube", "semi").select(
             F.col("cube").alias("parent"), "weight", "label", *_AXES, F.lit(0.0).alias("radius"), "site"
         )
-        inner_cubes = cubes.where(F.col("cube.level") > 0).drop("sites")
-        nodes = materialize(inner_cubes.unionByName(members, allowMissingColumns=True))
+        nodes = materialize(cubes.drop("sites").unionByName(members, allowMissingColumns=True))
         deepest = nodes.agg(F.max("parent.level")).first()[0]
         return cls(nodes, (deepest or 0) + 1, radius_km)
 
@@ -77,16 +76,7 @@ class CubeIndex:
         ``all_in_range``. It may drop pairs, or set ``cube`` to null to accept a cube without opening it.
         ``node.site`` is null for such a cube. Sites still need their exact distance checked.
         """
-        pairs = spread(probes, "latitude", "longitude").withColumns(dict(zip(_AXES, _in_space())))
-        side, reach = _RADII_PER_ROOT * self.radius_km, self.radius_km + SLACK_KM
-        for axis in _AXES:
-            touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
-            pairs = pairs.withColumn(f"root_{axis}", F.explode(touched))
-        root = F.struct(F.lit(0).alias("level"), *(F.col(f"root_{axis}").alias(axis) for axis in _AXES))
-        pairs = pairs.withColumns({"cube": root, "node": F.lit(None)})
-
-        node = F.struct(*self.nodes.drop("parent").columns)
-        children = self.nodes.select(F.col("parent").alias("cube"), node.alias("child"))
+        nodes = self.nodes.select("parent", F.struct(*self.nodes.drop("parent").columns).alias("node"))
         apart = _length([F.col(axis) - F.col(f"node.{axis}") for axis in _AXES])
         chord_km = 2 * EARTH_RADIUS_KM * math.sin(min(self.radius_km / EARTH_RADIUS_KM, math.pi) / 2)
         bounds = {
@@ -95,12 +85,24 @@ class CubeIndex:
             "far_km": apart + F.col("node.radius"),
             "all_in_range": apart + F.col("node.radius") + SLACK_KM <= chord_km,
         }
+        roots = nodes.where(F.col("node.cube.level") == 0).select("node.cube", "node")
+        pairs = spread(lookup(self._with_roots(probes), roots, "cube"), "latitude", "longitude")
         for _ in range(self.levels):
-            opened = lookup(pairs, children, "cube", "left")
+            opened = lookup(pairs, nodes.toDF("cube", "child"), "cube", "left")
             opened = opened.select(*probes.columns, *_AXES, F.coalesce("child", "node").alias("node"))
             pairs = narrow(opened.withColumns(bounds).where(F.col("near_km") <= chord_km))
         return pairs.select(*probes.columns, "node")
 
+    def _with_roots(self, probes: DataFrame) -> DataFrame:
+        """One row for each probe and each of the up to eight outermost cubes that its search ball touches."""
+        rows = probes.withColumns(dict(zip(_AXES, _in_space())))
+        side, reach = _RADII_PER_ROOT * self.radius_km, self.radius_km + SLACK_KM
+        for axis in _AXES:
+            touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
+            rows = rows.withColumn(f"root_{axis}", F.explode(touched))
+        root = F.struct(F.lit(0).alias("level"), *(F.col(f"root_{axis}").alias(axis) for axis in _AXES))
+        return rows.select(*probes.columns, *_AXES, root.alias("cube"))
+
 
 def _summarize(placed: DataFrame) -> DataFrame:
     """Each cube with its parent, what it holds, and a ball around its sites."""

@@ -10,8 +10,8 @@ from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
 from haunts.sources.tables import Sources
 
-# A reader holds up to one stripe in memory, and nested rows can be megabytes each.
-_WIDE_ROWS = {"orc.stripe.row.count": "256"}
+# A reader may hold a whole stripe of nested rows in memory, so stripes are kept small and measured often.
+_WIDE_ROWS = {"orc.stripe.size": str(8 * 2**20), "orc.rows.between.memory.checks": "1"}
 
 
 class Warehouse:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,12 @@ def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order: by their exact columns first, and then by the floating-point ones."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
