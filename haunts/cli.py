@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haunts import queries
 from haunts.jobs import etl, refresh, serving, training
 from haunts.models.recommendations import CANDIDATES
 from haunts.models.splits import SEED
 from haunts.operators.cohorts import COHORT_SIZE
 from haunts.operators.interactions import rated_pairs
+from haunts.queries import checkins, friends, graph, models, next_venue, profiles, publishing, streams, travel, venues
 from haunts.session import build_session
 from haunts.sources.database import Database
 from haunts.sources.tables import parquet_sources
@@ -37,14 +35,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``haunts.queries`` that take a session and a source folder."""
-    modules = (importlib.import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__))
     return {
         name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
+        for topic in (checkins, friends, graph, models, next_venue, profiles, publishing, streams, travel, venues)
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
+        and "folder" in inspect.signature(function).parameters
     }
 
 
@@ -77,7 +74,8 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Serve the saved model's best venues that lie in each user's home cell."""
     warehouse = Warehouse(spark, options.root)
-    return serving.serve_local_recommendations(warehouse, options.model or warehouse.model_folder, options.candidates)
+    model_folder = options.model or warehouse.model_folder
+    return serving.serve_local_recommendations(warehouse, model_folder, options.candidates, options.size)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -98,7 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         arguments.set_defaults(run=run)
         if has_result:
-            arguments.add_argument("--output", help="a new folder for the result as ORC; without it, a few rows are shown")
+            arguments.add_argument("--output", help="a new folder for the result as ORC; otherwise a few rows show")
         return arguments.add_argument
 
     root, model = "the warehouse folder", "the model folder, by default <root>/rating_model"
@@ -122,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     argument("root", help=root)
     argument("--model", help=model)
     argument("--candidates", type=int, default=CANDIDATES, help="the length of the list before the cell filter")
+    argument("--size", type=int, help="serve only this many of the most active users")
 
     argument = command("report", _report)
     argument("root", help=root)

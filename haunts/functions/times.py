@@ -40,10 +40,5 @@ def time_slot(time: Column, width: timedelta) -> Column:
     return F.floor((time - moment(datetime.min)).cast("long") / width.total_seconds())
 
 
-def slot_start(slot: Column, width: timedelta) -> Column:
-    """The time at which a slot of ``time_slot`` begins."""
-    return moment(datetime.min) + F.lit(width) * slot
-
-
 def _time_of_day(time: Column) -> Column:
     return time - time.cast("date").cast("timestamp_ntz")

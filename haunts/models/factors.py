@@ -76,7 +76,7 @@ class FactorModel:
             numItemBlocks=max(blocks, 2),
         ).fit(indexed)
         factors = _stack(fitted.userFactors, fitted.itemFactors).withColumnRenamed("id", "index")
-        return cls._from_table(materialize(index.join(factors, ["kind", "index"]).drop("index")), settings)
+        return cls._from_table(materialize(index.join(factors, ["index", "kind"]).drop("index")), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:

@@ -13,7 +13,13 @@ import pyarrow as pa
 from haunts.models.kernels.least_squares import solve_samples
 
 MESSAGES = pa.schema(
-    {"unit": pa.int32(), "topic": pa.string(), "ids": pa.binary(), "data": pa.binary(), "errors": pa.list_(pa.float64())}
+    {
+        "unit": pa.int32(),
+        "topic": pa.string(),
+        "ids": pa.binary(),
+        "data": pa.binary(),
+        "errors": pa.list_(pa.float64()),
+    }
 )
 
 
@@ -54,7 +60,7 @@ def _replies(inbox: pa.Table, units: Units, is_scored: bool) -> Iterator[dict]:
         others, is_known = _other_side(inbox, other_ids, units)
         support = np.ones((len(ids), sum(units.ranks)), bool)
         for bits in _received(inbox, "support", "data"):
-            support.flat = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=support.size)
+            support.reshape(-1)[:] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=support.size)
 
         trains = ratings.fold != fold
         samples = (own[trains], other[trains], ratings.rating[trains])
@@ -73,7 +79,7 @@ def _replies(inbox: pa.Table, units: Units, is_scored: bool) -> Iterator[dict]:
 
 
 def _received(inbox: pa.Table, topic: str, column: str) -> list[pa.Scalar]:
-    return [inbox[column][row] for row, found in enumerate(inbox["topic"].to_pylist()) if found == topic]
+    return [inbox[column][row] for row in np.flatnonzero(inbox["topic"].to_numpy() == topic)]
 
 
 def _other_side(inbox: pa.Table, ids: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
@@ -99,16 +105,16 @@ def _solve_block(
     counts = np.bincount(own, minlength=len(support))
     starts = np.cumsum(counts) - counts
     other, ratings = np.append(other, len(others)), np.append(ratings, 0).astype(np.float32)
-    tables = [np.pad(others[:, span], ((0, 1), (0, 0))) for span in spans]
+    tables = [np.concatenate([others[:, span], np.zeros_like(others[:1, span])]) for span in spans]
     factors = np.zeros(support.shape, np.float32)
     size_class = np.ceil(2 * np.log2(counts + 0.5))
     for size in np.unique(size_class[counts > 0]):
         rows = np.flatnonzero(size_class == size)
         offsets = np.arange(counts[rows].max())
         entries = np.where(offsets < counts[rows, None], starts[rows, None] + offsets, -1)
-        ridges = (reg_param * counts[rows]).astype(np.float32)
+        partners, targets, ridges = other[entries], ratings[entries], np.float32(reg_param * counts[rows])
         for span, table in zip(spans, tables):
             guess = support[rows, span]
-            factors[rows, span] = solve_samples(table[other[entries]], ratings[entries], ridges, guess)
+            factors[rows, span] = solve_samples(table.take(partners, axis=0), targets, ridges, guess)
             support[rows, span] = guess
     return factors

@@ -16,7 +16,9 @@ _BOLD_ATTEMPTS = 12
 _ATTEMPTS = 500
 
 
-def solve_normal_equations(grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray, support: np.ndarray) -> np.ndarray:
+def solve_normal_equations(
+    grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray, support: np.ndarray
+) -> np.ndarray:
     """For each problem, the ``x >= 0`` that minimises ``|Ax - y|^2 + ridge |x|^2``, given ``A'A`` and ``A'y``."""
 
     def attempt(rows: np.ndarray | slice, guess: np.ndarray) -> np.ndarray:
@@ -24,7 +26,7 @@ def solve_normal_equations(grams: np.ndarray, moments: np.ndarray, ridges: np.nd
         weights = _solve(gram * (guess[:, :, None] & guess[:, None, :]), ridges[rows], moment * guess)
         return np.where(guess, weights, moment - (gram @ weights[:, :, None])[:, :, 0])
 
-    return _pivot(attempt, support, moments.dtype)
+    return _pivot(attempt, support)
 
 
 def solve_samples(samples: np.ndarray, targets: np.ndarray, ridges: np.ndarray, support: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def solve_samples(samples: np.ndarray, targets: np.ndarray, ridges: np.ndarray,
         duals = _solve((chosen * guess[:, None, :].astype(chosen.dtype)) @ chosen.mT, ridges[rows], targets[rows])
         return (duals[:, None, :] @ chosen)[:, 0]
 
-    return _pivot(attempt, support, samples.dtype)
+    return _pivot(attempt, support)
 
 
 def _solve(matrices: np.ndarray, ridges: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -49,20 +51,19 @@ def _solve(matrices: np.ndarray, ridges: np.ndarray, vectors: np.ndarray) -> np.
     return np.linalg.solve(matrices, vectors[:, :, None])[:, :, 0]
 
 
-def _pivot(attempt: Callable[..., np.ndarray], support: np.ndarray, dtype: np.dtype) -> np.ndarray:
+def _pivot(attempt: Callable[..., np.ndarray], support: np.ndarray) -> np.ndarray:
     """``attempt`` gives the weights on a guessed support and, off it, how much each weight wants to grow."""
-    solution = np.zeros(support.shape, dtype)
-    pending, numbers = slice(None), np.arange(len(support))
+    pending, guess = np.arange(len(support)), support
+    solution = signed = attempt(slice(None), guess)
     for number in range(_ATTEMPTS):
-        guess = support[pending]
-        signed = attempt(pending, guess)
-        solution[pending] = np.maximum(signed, 0) * guess
-        wrong = ((signed > 0) != guess) & (np.abs(signed) > _NOISE)
+        wrong = (guess & (signed < -_NOISE)) | (~guess & (signed > _NOISE))
+        unsolved = np.flatnonzero(wrong.any(axis=1))
+        if not unsolved.size:
+            break
+        pending, wrong = pending[unsolved], wrong[unsolved]
         if number >= _BOLD_ATTEMPTS:
             # Correcting everything at once can cycle; correcting only the first mistake cannot.
             wrong &= wrong.cumsum(axis=1) == 1
-        support[pending] = guess ^ wrong
-        pending = numbers[pending][wrong.any(axis=1)]
-        if not pending.size:
-            break
-    return solution
+        support[pending] = guess = guess[unsolved] ^ wrong
+        solution[pending] = signed = attempt(pending, guess)
+    return np.maximum(solution, 0) * support

@@ -7,12 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.scores import discrete_percentile
 from haunts.models.splits import SEED
 from haunts.operators.cohorts import with_friend_count
-from haunts.operators.interactions import PAIR, rate_checkins
+from haunts.operators.interactions import interactions
 from haunts.operators.profiles import activity_counts
 from haunts.plans.joins import among
+from haunts.plans.percentiles import weighted_percentiles
 from haunts.plans.scratch import materialize
 
 FEATURES = ("activity", "variety", "median_rating", "sociability")
@@ -20,8 +20,8 @@ FEATURES = ("activity", "variety", "median_rating", "sociability")
 
 def profile_features(users: DataFrame, checkins: DataFrame, ratings: DataFrame, socialgraph: DataFrame) -> DataFrame:
     """The four ``FEATURES`` of every profile that has a median rating, computed without nesting any history."""
-    medians = rate_checkins(checkins.select(*PAIR), ratings).where(F.isnotnull("rating")).groupBy("user_id")
-    figures = activity_counts(checkins).join(medians.agg(discrete_percentile("rating", 0.5).alias("median_rating")), "user_id")
+    medians = weighted_percentiles(interactions(checkins, ratings), ["user_id"], "rating", "visits", median_rating=50)
+    figures = activity_counts(checkins).join(medians, "user_id")
     return among(with_friend_count(figures, socialgraph), users, "user_id").select(
         "user_id",
         F.log("total_chk").alias("activity"),

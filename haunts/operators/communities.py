@@ -12,36 +12,27 @@ from haunts.plans.components import both_ways, name_groups
 from haunts.plans.joins import lookup
 from haunts.plans.scratch import LoopState, materialize
 
+# The search ends with the first pass that raises modularity by less than this.
+SMALLEST_GAIN = 0.01
+
 # In each sweep one user in this many stays put, so that neighbours do not keep trading places.
 _ONE_RESTS_IN = 7
 
 
-def friend_communities(users: DataFrame, socialgraph: DataFrame, min_gain: float = 0.01) -> DataFrame:
+def friend_communities(users: DataFrame, socialgraph: DataFrame) -> DataFrame:
     """Each user's community, named by its smallest id, with its size and the user's links in all and inside it.
 
     Everyone starts alone. Then, in turn, each community joins the neighbouring one that raises modularity most,
-    and each user moves to the one that suits them best, until a pass gains less than ``min_gain``. Labels only
+    and each user moves to the one that suits them best, until a pass gains next to nothing. Labels only
     travel along links and no choice is random, so islands stay apart and the result is repeatable.
     """
     links = materialize(both_ways(friendships(socialgraph, users).select(*EDGE)).distinct())
-    link_ends = float(links.count())
-    members = links.groupBy("user_id").agg(F.count("*").alias("links")).withColumn("label", F.col("user_id"))
-    ties = links.select(F.col("user_id").alias("label"), F.col("friend_id").alias("target"), F.lit(1).alias("ties"))
-    state, best = LoopState(), -1.0
-    for sweep in count() if link_ends else ():
-        merged = materialize(_merge(members, ties, link_ends))
-        moved = materialize(_move(merged, links, link_ends, sweep))
-        ties = state.advance(_labelled(links, moved).groupBy("label", "target").agg(F.count("*").alias("ties")))
-        gain = _modularity(ties, link_ends) - best
-        if gain > 0:
-            members, best = moved, best + gain
-        if gain < min_gain:
-            break
-
-    inside = _labelled(links, members).groupBy("user_id")
-    inside = inside.agg(F.count("*").alias("links"), F.count_if(F.col("label") == F.col("target")).alias("inside_links"))
+    members = _divide(links)
+    is_inside = F.col("label") == F.col("target")
+    figures = _labelled(links, members).groupBy("user_id")
+    figures = figures.agg(F.count("*").alias("links"), F.count_if(is_inside).alias("inside_links"))
     named = name_groups(members.select("user_id", "label")).withColumnRenamed("node", "user_id")
-    everyone = users.select(F.col("id").alias("user_id")).join(named.join(inside, "user_id"), "user_id", "left")
+    everyone = users.select(F.col("id").alias("user_id")).join(named.join(figures, "user_id"), "user_id", "left")
     return everyone.fillna({"size": 1, "links": 0, "inside_links": 0}).select(
         "user_id",
         F.coalesce("component", "user_id").alias("community_id"),
@@ -51,6 +42,23 @@ def friend_communities(users: DataFrame, socialgraph: DataFrame, min_gain: float
     )
 
 
+def _divide(links: DataFrame) -> DataFrame:
+    """``user_id, links, label`` of every linked user, in the most modular division found."""
+    members = links.groupBy("user_id").agg(F.count("*").alias("links")).withColumn("label", F.col("user_id"))
+    link_ends = float(links.count())
+    if not link_ends:
+        return members
+    ties, state, best = links.toDF("label", "target").withColumn("ties", F.lit(1)), LoopState(), -1.0
+    for sweep in count():
+        merged = materialize(_merge(members, ties, link_ends))
+        moved = materialize(_move(merged, links, link_ends, sweep))
+        ties = state.advance(_labelled(links, moved).groupBy("label", "target").agg(F.count("*").alias("ties")))
+        gain = _modularity(ties, link_ends) - best
+        if gain < SMALLEST_GAIN:
+            return moved if gain > 0 else members
+        members, best = moved, best + gain
+
+
 def _labelled(links: DataFrame, members: DataFrame) -> DataFrame:
     """Each link with the ``label`` of its user and the ``target`` label of its friend."""
     labels = members.select("user_id", "label")
@@ -73,13 +81,15 @@ def _merge(members: DataFrame, ties: DataFrame, link_ends: float) -> DataFrame:
     choices = options.where((F.col("label") != F.col("target")) & (gain > 0)).groupBy("label").agg(_best_target(gain))
     couples = choices.groupBy(F.least("label", "target"), F.greatest("label", "target"))
     choices = couples.agg(F.max("label").alias("label"), F.min("target").alias("target")).select("label", "target")
-    return lookup(members, choices, "label", "left").select("user_id", "links", F.coalesce("target", "label").alias("label"))
+    relabelled = lookup(members, choices, "label", "left")
+    return relabelled.select("user_id", "links", F.coalesce("target", "label").alias("label"))
 
 
 def _move(members: DataFrame, links: DataFrame, link_ends: float, sweep: int) -> DataFrame:
     """Move each user to the community, their own included, that they add most modularity to."""
     friends = lookup(links, members.select("user_id", "label").toDF("friend_id", "target"), "friend_id")
-    ties = friends.select("user_id", "target", F.lit(1).alias("ties")).union(members.select("user_id", "label", F.lit(0)))
+    staying = members.select("user_id", "label", F.lit(0))
+    ties = friends.select("user_id", "target", F.lit(1).alias("ties")).union(staying)
     ties = ties.groupBy("user_id", "target").agg(F.sum("ties").alias("ties"))
     options = lookup(lookup(ties, members, "user_id"), _volumes(members), "target")
     others = F.col("volume") - F.when(F.col("target") == F.col("label"), F.col("links")).otherwise(0)

@@ -52,15 +52,17 @@ def friend_meetings(visits: DataFrame, socialgraph: DataFrame, gap: timedelta =
     stays = visits.withColumn("arrival", time_slot(F.col("created_at"), gap))
     stays = stays.withColumn("slot", F.explode(F.array("arrival", F.col("arrival") + 1)))
     scene = ["venue_id", "slot"]
-    present = stays.groupBy("user_id", *scene).agg(F.max("is_new").alias("is_new"))
-    lively = present.groupBy(*scene).agg((F.max("is_new") & (F.count("*") > 1)).alias("is_lively"))
-    present = materialize(lookup(present.drop("is_new"), lively.where("is_lively"), scene, "semi"))
+    is_lively = F.max("is_new") & (F.min("user_id") != F.max("user_id"))
+    lively = stays.groupBy(*scene).agg(is_lively.alias("is_lively")).where("is_lively")
+    stays = materialize(lookup(stays, lively, scene, "semi"))
+    present = materialize(stays.select("user_id", *scene).distinct())
     together = common_items(friendships(socialgraph).select(*EDGE), EDGE, present, "user_id", scene)
 
     checkin = F.struct("id", "created_at", "arrival", "is_new")
-    pairs = materialize(together.select(*EDGE, *scene))
+    pairs = together.select(*EDGE, *scene)
     for end, name in (("user_id", "own"), ("friend_id", "other")):
-        pairs = fan_out_join(pairs, stays.select(F.col("user_id").alias(end), *scene, checkin.alias(name)), [end, *scene])
+        checkins = stays.select(F.col("user_id").alias(end), *scene, checkin.alias(name))
+        pairs = fan_out_join(materialize(pairs), checkins, [end, *scene])
     own_time, other_time = F.col("own.created_at"), F.col("other.created_at")
     meetings = pairs.where(
         (F.col("slot") == F.greatest("own.arrival", "other.arrival"))

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.network import EDGE, friendships
 from haunts.plans.components import connected_components
-from haunts.plans.joins import lookup
+from haunts.plans.joins import fan_out_join, lookup, stack
 from haunts.plans.scratch import LoopState, materialize
 
 # How many steps the search takes before it sets the users reached aside and drops their edges.
 _STEPS_PER_LEG = 4
 
+# Most searches end within this many legs. Later ones pair up their moves, if that makes at most so many.
+_PLAIN_LEGS = 2
+_MOST_DOUBLE_MOVES = 10_000_000
+
 
 def friend_components(users: DataFrame, socialgraph: DataFrame) -> DataFrame:
     """Each user's island in the graph, with edges taken in both directions: its smallest id and its size."""
@@ -25,19 +27,34 @@ def friend_components(users: DataFrame, socialgraph: DataFrame) -> DataFrame:
 def friend_distance(users: DataFrame, socialgraph: DataFrame, sources: DataFrame) -> DataFrame:
     """Each user's fewest ``hops`` along edges to a ``user_id`` of ``sources``, and the smallest such source.
 
-    Both are null if no source can be reached. The search spreads backwards from the sources. After each leg
-    it drops the edges of the users reached, so the long tail of a graph costs little.
+    Both are null if no source can be reached. The search spreads backwards from the sources. After each leg it
+    drops the edges of the users reached, and where the rest is sparse it doubles its stride, so that the long
+    tail of a graph takes few and cheap passes.
     """
     frontier = materialize(sources.select("user_id", F.lit(0).alias("hops"), F.col("user_id").alias("source_id")))
     moves = friendships(socialgraph, users).select(*EDGE, F.lit(1).alias("cost"))
     moves = moves.union(users.select("id", "id", F.lit(0)))
-    unexplored, legs = LoopState(), [frontier]
+    unexplored, legs, stride, depth = LoopState(), [frontier], 1, 0
     while not frontier.isEmpty():
         moves = unexplored.advance(lookup(moves, legs[-1].select("user_id"), "user_id", "anti"))
-        reached = materialize(_one_leg(frontier, moves))
-        frontier = reached.where(F.col("hops") == len(legs) * _STEPS_PER_LEG)
-        legs.append(reached)
-    return users.select(F.col("id").alias("user_id")).join(reduce(DataFrame.unionByName, legs), "user_id", "left")
+        if len(legs) > _PLAIN_LEGS and _count_double_moves(moves) <= _MOST_DOUBLE_MOVES:
+            moves, stride = unexplored.advance(_double_moves(moves)), 2 * stride
+        legs.append(materialize(_one_leg(frontier, moves)))
+        depth += stride * _STEPS_PER_LEG
+        frontier = legs[-1].where(F.col("hops") == depth)
+    return users.select(F.col("id").alias("user_id")).join(stack(*legs), "user_id", "left")
+
+
+def _count_double_moves(moves: DataFrame) -> float:
+    inward = moves.groupBy("friend_id").count().toDF("via", "ways_in")
+    onward = moves.groupBy("user_id").count().toDF("via", "ways_on")
+    return inward.join(onward, "via").agg(F.sum(F.col("ways_in").cast("double") * F.col("ways_on"))).first()[0] or 0
+
+
+def _double_moves(moves: DataFrame) -> DataFrame:
+    """The cheapest way between two users in up to two moves."""
+    routes = fan_out_join(moves.toDF("user_id", "via", "first"), moves.toDF("via", "friend_id", "second"), "via")
+    return routes.groupBy(*EDGE).agg(F.min(F.col("first") + F.col("second")).alias("cost"))
 
 
 def _one_leg(reached: DataFrame, moves: DataFrame) -> DataFrame:

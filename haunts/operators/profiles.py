@@ -86,15 +86,18 @@ def user_profiles(
         friend_sets(socialgraph, page_size),
     )
     details = headers.drop("user_id", "total_chk").columns
+    # A stranger's first page drops out below for want of a header, so only later pages need a join.
+    on_first_page = F.col("checkin_seq") <= page_size
+    visits = stack(rated_visits.where(on_first_page), among(rated_visits.where(~on_first_page), headers, "user_id"))
     parts = stack(
-        among(_paged_visits(rated_visits, page_size), headers, "user_id"),
+        _paged_visits(visits, page_size),
         lookup(friends, headers.select("user_id", "total_chk"), "user_id"),
         headers.select("user_id", "total_chk", F.lit(0).alias("page"), F.struct(*details).alias("header")),
     )
     order = [F.desc("total_chk"), *_PAGE_KEY]
     pages = parts.repartitionByRange(shuffle_partitions(users.sparkSession), *order).groupBy("total_chk", *_PAGE_KEY)
     pages = pages.agg(_history(), _the_one("friends"), _the_one("header")).sortWithinPartitions(*order)
-    return pages.select(
+    return pages.where(F.isnotnull("header") | (F.col("page") > 0)).select(
         *(f"header.{name}" for name in ("id", "u_latitude", "u_longitude", "u_gh4")),
         "user_id",
         F.when(F.size("chks") > 0, F.col("chks")).alias("chks"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haunts.operators.checkins import timed_checkins, venue_cells
 from haunts.operators.interactions import PAIR, visited_pairs
 from haunts.operators.network import EDGE, friendships
-from haunts.plans.joins import fan_out_join, lookup
+from haunts.plans.joins import fan_out_join, lookup, stack
 from haunts.plans.scratch import materialize
 
 # HyperLogLog sketches of up to 2^14 buckets: a standard error of 0.8% in at most 16 KB.
@@ -40,7 +40,9 @@ def visitor_summaries(checkins: DataFrame, venues: DataFrame) -> DataFrame:
 
 def visitor_estimates(summaries: DataFrame) -> DataFrame:
     """Distinct visitors per cell and month, and the totals over either or both, where that column is null."""
-    return summaries.cube("v_gh4", "month").agg(F.sum("checkins").alias("checkins"), _distinct("visitors"))
+    figures = (F.coalesce(F.sum("checkins"), F.lit(0)).alias("checkins"), _distinct("visitors"))
+    groups = summaries.groupingSets([["v_gh4", "month"], ["v_gh4"], ["month"]], "v_gh4", "month")
+    return stack(groups.agg(*figures), summaries.agg(*figures))
 
 
 def friend_reach(users: DataFrame, checkins: DataFrame, socialgraph: DataFrame) -> DataFrame:

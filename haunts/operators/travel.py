@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions import geo
+from haunts.functions.arrays import collect_in_order
 from haunts.functions.scores import discrete_percentile
 from haunts.functions.times import moment, seconds_between
 from haunts.operators.checkins import (
@@ -70,8 +71,8 @@ def travel_maps(
     """
     homes = materialize(lookup(user_homes(users), cohort.select("user_id"), "user_id", "semi").drop("u_gh4"))
     visited = stops(lookup(checkins, homes, "user_id", "semi"), venues).where(_in_period(start, end))
-    entry = F.struct("created_at", "id", F.struct("created_at", "venue_id", "latitude", "longitude").alias("stop"))
-    paths = visited.groupBy("user_id").agg(F.sort_array(F.collect_list(entry))["stop"].alias("path"))
+    stop = F.struct("created_at", "venue_id", "latitude", "longitude")
+    paths = visited.groupBy("user_id").agg(collect_in_order(stop, "created_at", "id").alias("path"))
     return homes.join(paths, "user_id", "left").withColumn("path", F.coalesce("path", F.array()))
 
 

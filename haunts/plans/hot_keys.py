@@ -49,10 +49,14 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
 
 def weigh_hot_keys(rows: DataFrame, key: Sequence[str], weight: Column) -> HotKeys:
     """The keys that will be hot once each of ``rows`` has grown into ``weight`` rows."""
-    smallest, partitions = _smallest_hot_key(rows.sparkSession), shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.xxhash64(*key).alias("hash")).agg(F.sum(weight.cast("double")).alias("size"))
+    return hot_among(rows.groupBy(*key).agg(F.sum(weight.cast("double")).alias("size")), key)
+
+
+def hot_among(sizes: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The hot keys of a table with one row per key and its ``size``. The small keys are summed into one row."""
+    smallest, partitions = _smallest_hot_key(sizes.sparkSession), shuffle_partitions(sizes.sparkSession)
     largest = (
-        sizes.groupBy(F.when(F.col("size") > smallest, F.col("hash")).alias("hash"))
+        sizes.groupBy(F.when(F.col("size") > smallest, F.xxhash64(*key)).alias("hash"))
         .agg(F.sum("size").alias("size"))
         .orderBy(F.col("hash").isNotNull(), F.desc("size"))
         .take(2 * partitions + 1)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.plans.hot_keys import HotKeys, weigh_hot_keys
+from haunts.plans.hot_keys import HotKeys, hot_among
 from haunts.plans.scratch import materialize
 from haunts.session import shuffle_partitions
 
@@ -20,11 +21,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """Join many ``rows`` per key to a ``table`` with few; a null key matches a null key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing later
-    relies on the join's partitioning. Null-safe keys give the join shuffles of its own, so both always hold.
+    relies on the join's partitioning. So the keys are ones that no neighbouring step shares: null-safe, which
+    sets them apart from any grouping, and marked, which sets them apart from the lookups before and after.
     Whether ``table`` is broadcast instead is left to Spark's check of its size.
     """
     keys = {name: f"_table_{name}" for name in ([on] if isinstance(on, str) else on)}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in keys.items()]
+    mark = zlib.crc32(f"{how} {rows.columns}".encode())
+    own_mark, table_mark = (F.isnull(name).cast("long") * mark for name in min(keys.items()))
+    matches = [*(F.col(name).eqNullSafe(F.col(other)) for name, other in keys.items()), own_mark == table_mark]
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
@@ -38,7 +42,7 @@ def among(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
 def fan_out_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], right_size: Column | None = None
 ) -> DataFrame:
-    """An inner join with many rows per key on both sides, balanced by the size of its output.
+    """An inner join with many rows per key on both sides, balanced by its input and its output.
 
     Such a join can be skewed although neither input is, which adaptive execution cannot see. For each hot key
     the longer side is dealt out over shards and the shorter side is copied to all of them. Both sides are
@@ -48,15 +52,14 @@ def fan_out_join(
     keys = [on] if isinstance(on, str) else list(on)
     right_size = F.lit(1) if right_size is None else right_size
     sides = left.select(*keys, F.lit(None).alias("size")).union(right.select(*keys, right_size))
-    left_rows = F.count_if(F.isnull("size"))
-    output = sides.groupBy(*keys).agg(
-        (left_rows >= F.count("size")).alias("left_is_longer"),
-        (left_rows.cast("double") * F.sum("size")).alias("size"),
-    )
-    hot = weigh_hot_keys(output.where(F.col("size") > 0), [*keys, "left_is_longer"], F.col("size"))
+    left_rows, right_rows = F.count_if(F.isnull("size")), F.count("size")
+    work = (left_rows + 1.0) * (F.coalesce(F.sum("size"), F.lit(0)) + 1)
+    loads = sides.groupBy(*keys).agg((left_rows >= right_rows).alias("left_is_longer"), work.alias("size"))
+    hot = hot_among(loads, [*keys, "left_is_longer"])
     if not hot:
         return spread(left, *keys).join(spread(right, *keys), keys)
-    return _salted(left, keys, hot, is_left=True).join(_salted(right, keys, hot, is_left=False), [*keys, _TASK]).drop(_TASK)
+    left, right = _salted(left, keys, hot, is_left=True), _salted(right, keys, hot, is_left=False)
+    return left.join(right, [*keys, _TASK]).drop(_TASK)
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -90,6 +90,11 @@ def cohort_venue_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return recommendations.best_venues(FactorModel.fit(_rated_pairs(tables)), cohort=cohort)
 
 
+def cohort_candidate_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort's candidates as one nested list per user, as a key-value store would serve them."""
+    return recommendations.nest_recommendations(cohort_venue_candidates(spark, folder))
+
+
 def local_recommendations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish and train, then serve those of each user's best 1000 venues that lie in their home cell."""
     tables, warehouse = parquet_sources(spark, folder), Warehouse(spark, root)

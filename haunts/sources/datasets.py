@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.plans.joins import lookup
+from haunts.plans.joins import lookup, stack
 from haunts.session import empty_table
 from haunts.sources.folders import Folder
 
@@ -103,7 +102,7 @@ class Dataset:
         base, changes = layers[0].drop(_DELETED), layers[1:]
         if not changes:
             return base
-        changed = reduce(DataFrame.unionByName, (rows.withColumn(_LAYER, F.lit(n)) for n, rows in enumerate(changes)))
+        changed = stack(*(rows.withColumn(_LAYER, F.lit(n)) for n, rows in enumerate(changes)))
         newest = changed.groupBy(*self.key).agg(F.max(_LAYER).alias(_LAYER))
         if len(changes) > 1:
             changed = lookup(changed, newest, [*self.key, _LAYER], "semi")

@@ -58,10 +58,11 @@ def parquet_sources(spark: SparkSession, folder: str) -> Sources:
     return Sources(open_table)
 
 
-def parquet_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` as a stream, which takes up files as they are added to it."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def parquet_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int = 2**38) -> DataFrame:
+    """The table ``<folder>/<name>.parquet`` as a stream, which takes up files as they are added to it.
+
+    A backlog is worked off in micro-batches of about ``batch_bytes``, so a stop loses little work.
+    """
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path must be a folder, while a pattern may also match a single file.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")

@@ -21,7 +21,9 @@ ALERTS = """
     gap_seconds double"""
 
 
-def meeting_alerts(checkins: DataFrame, socialgraph: DataFrame, folder: Folder, gap: timedelta = MEETING_GAP) -> StreamJob:
+def meeting_alerts(
+    checkins: DataFrame, socialgraph: DataFrame, folder: Folder, gap: timedelta = MEETING_GAP
+) -> StreamJob:
     """Append each meeting once: in the batch in which the second of its two check-ins arrives."""
     log, alerts = BatchLog(folder / "visits", VISITS, time="created_at"), BatchLog(folder / "alerts", ALERTS)
 

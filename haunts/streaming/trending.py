@@ -7,8 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haunts.functions.times import time_slot
 from haunts.operators.checkins import timed_checkins, venue_cells
-from haunts.plans.joins import lookup
+from haunts.plans.joins import lookup, spread
 from haunts.plans.ordering import top_k
 from haunts.plans.scratch import materialize
 from haunts.sources.datasets import Dataset
@@ -31,24 +32,37 @@ def trending_venues(checkins: DataFrame, venues: DataFrame, folder: Folder, days
     leaders = Dataset(folder / "leaders", LEADERS, _CHART)
     leaders.create_if_missing()
 
-    def in_windows(daily: DataFrame) -> DataFrame:
-        starts = F.array(*(F.col("day") - F.lit(timedelta(days=back)) for back in range(days)))
-        return daily.withColumn("window_start", F.explode(starts))
-
     def store(visits: DataFrame, batch: int) -> None:
         counts = visits.groupBy("venue_id", "day").agg(F.count("*").alias("visits"))
         log.append(lookup(counts, venue_cells(venues), "venue_id"), batch)
         new_days = log.read().where(F.col("batch") == batch).select("v_gh4", "day").distinct()
-        touched = materialize(in_windows(new_days).select(*_CHART).distinct())
+        touched = materialize(_in_windows(new_days, days).select(*_CHART).distinct())
 
-        start = F.col("window_start")
-        daily = log.covering(touched, start, start + F.lit(timedelta(days=days)))
-        charts = lookup(in_windows(daily), touched, _CHART, "semi").groupBy(*_CHART, "venue_id")
-        best = top_k(charts.agg(F.sum("visits").alias("visits")), _CHART, [F.desc("visits"), "venue_id"], k)
-        by_cell = daily.groupBy("v_gh4", "day").agg(F.sum("visits").alias("visits"))
-        totals = in_windows(by_cell).groupBy(*_CHART).agg(F.sum("visits").alias("cell_visits"))
-        leaders.upsert(best.join(totals, _CHART), str(batch))
+        daily = _days_around(touched, log, timedelta(days=days))
+        best = top_k(_window_totals(daily, days, "venue_id", "v_gh4"), _CHART, [F.desc("visits"), "venue_id"], k)
+        totals = _window_totals(daily, days, "v_gh4").withColumnRenamed("visits", "cell_visits")
+        leaders.upsert(best.join(totals.join(touched, _CHART), _CHART), str(batch))
 
     day = F.col("created_at").cast("date").cast("timestamp_ntz")
     visits = timed_checkins(checkins, "venue_id").select("venue_id", day.alias("day"))
     return StreamJob(folder, {"leaders": batch_by_batch(visits, store)}, leaders.read)
+
+
+def _in_windows(daily: DataFrame, days: int) -> DataFrame:
+    starts = F.array(*(F.col("day") - F.lit(timedelta(days=back)) for back in range(days)))
+    return daily.withColumn("window_start", F.explode(starts))
+
+
+def _days_around(charts: DataFrame, log: BatchLog, length: timedelta) -> DataFrame:
+    """The logged counts that the charts need. A window lies within two time slots of its own length."""
+    start = F.col("window_start")
+    first = charts.select("v_gh4", time_slot(start, length).alias("slot")).distinct()
+    needed = first.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
+    daily = log.covering(charts, start, start + F.lit(length)).withColumn("slot", time_slot(F.col("day"), length))
+    return lookup(daily, needed, ["v_gh4", "slot"], "semi")
+
+
+def _window_totals(daily: DataFrame, days: int, *by: str) -> DataFrame:
+    """Visits per group and window. A group is first reduced to one row per day, which one task can hold."""
+    per_day = spread(daily.groupBy(*by, "day").agg(F.sum("visits").alias("visits")), *by)
+    return _in_windows(per_day, days).groupBy(*by, "window_start").agg(F.sum("visits").alias("visits"))

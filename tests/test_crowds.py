@@ -18,14 +18,16 @@ def crowded_folder(tmp_path_factory):
     visits = [(user, venue) for user in range(3) for venue in range(300) if draw.random() < 0.8]
     visits += [(user, venue) for user in range(3, 200) for venue in range(6) if draw.random() < 0.7]
     visits += [(draw.randrange(200), draw.randrange(300)) for _ in range(300)]
-    edges = [edge for hub in range(3) for user in range(200) for edge in ((hub, user), (user, hub)) if draw.random() < 0.7]
+    spokes = [edge for hub in range(3) for user in range(200) for edge in ((hub, user), (user, hub))]
+    edges = [edge for edge in spokes if draw.random() < 0.7]
     edges += [(draw.randrange(200), draw.randrange(200)) for _ in range(300)]
 
     def around(count, latitude, longitude, spread):
         points = ((draw.gauss(latitude, spread), draw.gauss(longitude, spread)) for _ in range(count))
         return [(a, (b + 180) % 360 - 180) for a, b in points]
 
-    places = around(900, 0, 180, 0.004) + around(60, 0.1, 179.9, 1e-9) + around(200, 0, 180, 0.15) + [(0.02, 180.0)] * 30
+    places = around(900, 0, 180, 0.004) + around(60, 0.1, 179.9, 1e-9) + around(200, 0, 180, 0.15)
+    places += [(0.02, 180.0)] * 30
     return write_sources(
         tmp_path_factory.mktemp("crowded"),
         users=[(n, *home) for n, home in enumerate(around(100, 0, 180, 0.003) + around(100, 0, 180, 0.25))],

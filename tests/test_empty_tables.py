@@ -31,6 +31,7 @@ def test_no_rows_in_no_rows_out(spark, empty_folder, query):
 
 def test_reports_keep_their_rows(spark, empty_folder):
     assert [row[2:] for row in publishing.source_quality_report(spark, empty_folder).collect()] == [(0, 0)] * 15
+    assert venues.approx_cell_visitors(spark, empty_folder).collect() == [(None, None, 0, 0)]
     assert models.training_job(spark, empty_folder).collect() == [(0, 0, 0, 0, None, None)]
     tuned = models.model_grid_search(spark, empty_folder, grid=Grid((3, 2), (1,), (0.1,)))
-    assert tuned.collect() == [(3, 1, 0.1, None, False), (2, 1, 0.1, None, True)]
+    assert sorted(tuned.collect()) == [(2, 1, 0.1, None, True), (3, 1, 0.1, None, False)]

@@ -40,7 +40,7 @@ def test_percentiles_of_short_histories_are_exact(spark, odd_folder):
 def test_percentiles_of_a_long_history_are_within_the_rank_error(spark):
     count = 1_000_003
     position = (F.col("id") * 7919 % count + 1).cast("double")
-    visits = spark.range(count, numPartitions=8).select(F.lit(1).alias("user_id"), position.alias("dst"), position.alias("rating"))
+    visits = spark.range(count, numPartitions=8).withColumns({"user_id": F.lit(1), "dst": position, "rating": position})
     found = approx_profile_percentiles(visits).first()
     assert (found.dst_count, found.rating_count) == (count, count)
     for estimate, share in ((found.median_dst, 0.5), (found.median_rating, 0.5), (found.p95_rating, 0.95)):

@@ -113,7 +113,8 @@ def test_time_differences_ignore_daylight_saving_and_round_down(spark):
     origin = datetime(2023, 3, 12, 2, 30)
     gaps = [timedelta(hours=hours, microseconds=nudge) for hours in (-48, -6, 0, 24, 6000) for nudge in (-1, 0, 1)]
     rows, start, time = [(origin + gap,) for gap in gaps], times.moment(origin), F.col("time")
-    found = evaluate(spark, rows, "time timestamp_ntz", F.struct(times.whole_days_since(start, time), times.seconds_between(start, time)))
+    differences = F.struct(times.whole_days_since(start, time), times.seconds_between(start, time))
+    found = evaluate(spark, rows, "time timestamp_ntz", differences)
     assert found == [(gap.days, gap.total_seconds()) for gap in gaps]
 
 

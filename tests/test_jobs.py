@@ -34,7 +34,8 @@ def whole_lists(linked):
         profile = lists[row["user_id"]]
         profile["chks"] += [visit["id"] for visit in row["chks"] or []]
         profile["friends"] += row["friends"] or []
-        embedded = [(entry["user_id"], visit["id"]) for entry in row["friends_profile"] or [] for visit in entry["chks"]]
+        entries = row["friends_profile"] or []
+        embedded = [(entry["user_id"], visit["id"]) for entry in entries for visit in entry["chks"]]
         profile["embedded"] = sorted(profile["embedded"] + embedded)
     return lists
 

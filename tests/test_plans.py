@@ -87,9 +87,11 @@ def test_fan_out_join_is_exact_and_balanced(spark, as_if_large, left_rows, right
 
 
 def test_common_items_keeps_each_end_with_its_own_details(spark):
-    holdings = spark.createDataFrame([(1, "a", 10), (1, "b", 11), (1, "c", 12), (2, "b", 20), (3, "d", 30)], "who long, item string, n long")
+    held = [(1, "a", 10), (1, "b", 11), (1, "c", 12), (2, "b", 20), (3, "d", 30)]
+    holdings = spark.createDataFrame(held, "who long, item string, n long")
     pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (1, 4), (3, 3)], "a long, b long")
-    shared = common_items(pairs, ("a", "b"), holdings, "who", ["item"]).selectExpr("a", "b", "item", "own.n x", "other.n y")
+    shared = common_items(pairs, ("a", "b"), holdings, "who", ["item"])
+    shared = shared.selectExpr("a", "b", "item", "own.n x", "other.n y")
     assert tuples(shared) == [(1, 2, "b", 11, 20), (2, 1, "b", 20, 11), (3, 3, "d", 30, 30)]
 
 
@@ -119,7 +121,7 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
 
 
 def test_twins_have_exactly_the_same_traits(spark):
-    traits = spark.createDataFrame([(5, 1), (5, 2), (3, 2), (3, 1), (4, 1), (6, 1), (6, 2), (6, 3)], "who long, trait long")
+    traits = spark.createDataFrame([(5, 1), (5, 2), (3, 2), (3, 1), (4, 1), (6, 1), (6, 2), (6, 3)], ["who", "trait"])
     assert tuples(twin_classes(traits, "who", "twin")) == [(3, 3), (4, 4), (5, 3), (6, 6)]
 
 

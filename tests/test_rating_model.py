@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from haunts.jobs.training import add_new_users
-from haunts.models.evaluation import errors_by_split, fit_with_holdout, holdout_report, rmse
+from haunts.models import grid_search
+from haunts.models.evaluation import errors_by_split, fit_with_holdout, holdout_report
 from haunts.models.factors import FactorModel, Settings
 from haunts.models.grid_search import Grid, cross_validate
 from haunts.models.kernels.least_squares import solve_samples
-from haunts.models.splits import train_test_split, with_folds
+from haunts.models.splits import train_test_split
 from haunts.plans.scratch import materialize
 from haunts.queries import models
 from haunts.queries.common_sql import WITH_BASICS
@@ -70,7 +71,8 @@ def test_the_model_beats_the_mean_on_held_out_pairs(holdout):
 
 
 def test_no_held_out_rating_affects_the_model(pairs, holdout):
-    spoiled = train_test_split(pairs).withColumn("rating", F.when(F.col("split") == "test", 99.0).otherwise(F.col("rating")))
+    spoiled_rating = F.when(F.col("split") == "test", 99.0).otherwise(F.col("rating"))
+    spoiled = train_test_split(pairs).withColumn("rating", spoiled_rating)
     assert_same(fit_with_holdout(spoiled.drop("split"))[0].table(), holdout[0].table())
 
 
@@ -117,7 +119,8 @@ def test_new_users_get_optimal_factors_and_nothing_else_changes(spark, holdout,
     model.save(folder)
     venues, known_user = dict(tuples(model.venues)[:30]), model.users.first().user_id
     ratings = {venue: float(venue % 5) for venue in venues}
-    rows = [(user, *rating) for user in (2**50, known_user) for rating in ratings.items()] + [(2**50, -9, 5.0), (-8, -9, 5.0)]
+    rows = [(user, *rating) for user in (2**50, known_user) for rating in ratings.items()]
+    rows += [(2**50, -9, 5.0), (-8, -9, 5.0)]
     for _ in range(2):
         add_new_users(spark.createDataFrame(rows, "user_id long, venue_id long, rating double"), folder)
 
@@ -137,16 +140,14 @@ def test_folded_in_users_are_predicted_well(spark, medium_folder):
     assert np.sqrt(np.mean((rows.prediction - rows.rating) ** 2)) < 0.8 * rows.rating.std()
 
 
-def test_cross_validation_agrees_with_fitting_each_fold_on_its_own(pairs):
-    found = {row[:3]: row.cv_rmse for row in cross_validate(pairs, Grid((4, 30), (4, 6), (0.1, 0.4)), folds=2).collect()}
-    assert len(found) == 8
-    folded = with_folds(pairs, 2)
-    for setting in ((4, 6, 0.4), (30, 4, 0.1)):
-        errors = []
-        for is_held_out in (F.col("fold") == 0, F.col("fold") == 1):
-            model = FactorModel.fit(folded.where(~is_held_out), Settings(*setting))
-            errors.append(model.predict(folded.where(is_held_out)).agg(rmse(F.col("prediction"))).first()[0])
-        assert found[setting] == pytest.approx(np.mean(errors), rel=0.03)
+def test_fitting_the_grid_together_agrees_with_fitting_each_setting_alone(pairs, monkeypatch):
+    together = cross_validate(pairs, Grid((4, 30), (4, 6), (0.1, 0.4)), folds=2)
+    errors = {row[:3]: row.cv_rmse for row in together.collect()}
+    assert len(errors) == 8
+    monkeypatch.setattr(grid_search, "LARGEST_BLOCK", 0)
+    for rank, max_iter, reg_param in ((4, 6, 0.4), (30, 4, 0.1)):
+        alone = cross_validate(pairs, Grid([rank], [max_iter], [reg_param]), folds=2).first()
+        assert errors[alone[:3]] == pytest.approx(alone.cv_rmse, rel=0.03)
 
 
 def test_tuning_saves_a_model_with_the_best_setting(spark, odd_folder, tmp_path, caplog):

@@ -58,7 +58,8 @@ def best(world, k, *conditions):
 def test_best_untried_venues_anywhere(world, slab_size):
     found = tuples(recommendations.best_venues(world.model, 5, tried=world.tried, slab_size=slab_size))
     assert [row[:3] for row in found] == best(world, 5, world.is_untried)
-    assert [row[3] for row in found] == pytest.approx([world.scores[user, venue] for user, _, venue, _ in found], abs=1e-5)
+    expected = [world.scores[user, venue] for user, _, venue, _ in found]
+    assert [row[3] for row in found] == pytest.approx(expected, abs=1e-5)
 
 
 @one_slab_or_many
@@ -74,6 +75,12 @@ def test_the_cell_filter_comes_after_the_worldwide_cut(world, slab_size):
     assert tuples(found.select("user_id", "candidate_rank", "venue_id")) == expected
 
 
+def test_nested_lists_flatten_back_to_the_same_rows(world):
+    ranked = recommendations.best_venues(world.model, 20)
+    round_trip = scoring.flatten_recommendations(recommendations.nest_recommendations(ranked.repartition(5)))
+    assert tuples(round_trip.select("user_id", "rank", "venue_id")) == best(world, 20)
+
+
 def test_each_known_cohort_member_gets_every_venue_in_order(spark, odd_folder):
     found = models.cohort_venue_candidates(spark, odd_folder)
     expected = f"""{WITH_BASICS}
@@ -99,7 +106,7 @@ def test_serving_lists_join_the_three_sources_in_order(spark, odd_folder):
     for source, offers in sources.items():
         for user, _, venue in tuples(offers.select(["user_id", "rank", "venue_id"])):
             lists.setdefault(user, {}).setdefault(venue, source)
-    expected = [(user, rank, *offer) for user in sorted(lists) for rank, offer in zip(range(1, 11), lists[user].items())]
+    expected = [(user, n, *offer) for user in sorted(lists) for n, offer in zip(range(1, 11), lists[user].items())]
     assert {row[-1] for row in expected} == set(sources)
     assert tuples(models.hybrid_recommendations(spark, odd_folder).drop("u_gh4")) == expected
 
@@ -107,7 +114,8 @@ def test_serving_lists_join_the_three_sources_in_order(spark, odd_folder):
 def test_ranking_quality_counts_hits_without_seeing_the_future(spark, odd_folder, tmp_path):
     found = tuples(models.ranking_quality(spark, odd_folder))
     firsts = f"""{WITH_BASICS}
-        SELECT user_id, list(venue_id ORDER BY venue_id) FILTER (is_new) AS new, list(venue_id) FILTER (NOT is_new) AS old
+        SELECT user_id, list(venue_id ORDER BY venue_id) FILTER (is_new) AS new,
+               list(venue_id) FILTER (NOT is_new) AS old
         FROM (SELECT user_id, venue_id, min(created_at) >= '2023-10-01' AS is_new FROM usable GROUP BY ALL)
         WHERE user_id IN (SELECT id FROM users) GROUP BY ALL HAVING new IS NOT NULL AND old IS NOT NULL"""
     for (user, new, recommended, *figures), expected in zip(found, tuples(run_sql(odd_folder, firsts)), strict=True):
@@ -118,6 +126,6 @@ def test_ranking_quality_counts_hits_without_seeing_the_future(spark, odd_folder
     assert any(row[3] for row in found)
 
     tables = odd_tables()
-    tables["checkins"] += [(-n, user, venue, None, None, "2023-10-01") for n, (user, venue, _) in enumerate(tables["ratings"])]
+    tables["checkins"] += [(-n, *rating[:2], None, None, "2023-10-01") for n, rating in enumerate(tables["ratings"])]
     other_future = {row[0]: row[2] for row in tuples(models.ranking_quality(spark, write_sources(tmp_path, **tables)))}
     assert all(other_future[user] == recommended for user, _, recommended, *_ in found)

@@ -54,16 +54,18 @@ def database(spark, odd_folder):
         texts = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "double"}
         rows.withColumns(texts).write.jdbc(url, f"stored_{table}")
         values = (f'CAST("{name}" AS VARCHAR(32))' if name in texts else f'"{name}"' for name in rows.columns)
-        statement.execute(f"CREATE VIEW {table} ({', '.join(rows.columns)}) AS SELECT {', '.join(values)} FROM stored_{table}")
+        selection = f"SELECT {', '.join(values)} FROM stored_{table}"
+        statement.execute(f"CREATE VIEW {table} ({', '.join(rows.columns)}) AS {selection}")
     return url
 
 
 def test_database_ingest_reports_what_arrived(spark, odd_folder, database):
-    assert_same(publishing.database_ingest(spark, Database(database)), run_sql(odd_folder, publishing_sql.COLUMN_REPORT))
+    report = publishing.database_ingest(spark, Database(database))
+    assert_same(report, run_sql(odd_folder, publishing_sql.COLUMN_REPORT))
 
 
 @pytest.mark.parametrize(("table", "rows_per_task"), [("checkins", 400), ("ratings", 200), ("users", 30)])
-def test_a_divided_read_is_whole_and_even_despite_id_gaps_and_hot_ids(spark, odd_folder, database, table, rows_per_task):
+def test_a_divided_read_is_whole_and_even_despite_gaps_and_hot_ids(spark, odd_folder, database, table, rows_per_task):
     rows = Database(database, rows_per_task=rows_per_task).read(spark, table)
     assert_same(rows, parquet_sources(spark, odd_folder).table(table))
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= rows_per_task
@@ -95,8 +97,9 @@ def test_an_update_replaces_whole_keys_and_counts_once(dataset):
 
 def test_a_failed_update_leaves_the_data_readable_and_can_be_repeated(dataset):
     published = tuples(dataset.read())
+    failing = letters(dataset, (1, "x")).withColumn("letter", F.raise_error("stopped").cast("string"))
     with pytest.raises(Exception, match="stopped"):
-        dataset.upsert(letters(dataset, (1, "x")).withColumn("letter", F.raise_error("stopped").cast("string")), "batch")
+        dataset.upsert(failing, "batch")
     assert tuples(dataset.read()) == published
     dataset.upsert(letters(dataset, (1, "x")), "batch")
     assert tuples(dataset.read()) == [(1, "x"), (2, "c"), (None, "d")]

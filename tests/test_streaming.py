@@ -67,19 +67,22 @@ def test_late_rows_restarts_and_replays_change_nothing(spark, odd_folder, tmp_pa
 def test_each_visit_passes_once_and_unusable_rows_are_set_aside(spark, odd_folder, tmp_path):
     feed = Feed(tmp_path)
     visits = in_shuffled_batches(spark, feed, streams.stream_distinct_checkins)
-    assert_same(visits.drop("id"), run_sql(odd_folder, f"{WITH_BASICS} SELECT DISTINCT user_id, venue_id, created_at FROM usable"))
+    distinct = run_sql(odd_folder, f"{WITH_BASICS} SELECT DISTINCT user_id, venue_id, created_at FROM usable")
+    assert_same(visits.drop("id"), distinct)
     usable = run_sql(odd_folder, f"{WITH_BASICS} SELECT user_id, venue_id, created_at, id FROM usable")
     assert set(tuples(visits)) < set(tuples(usable))
 
     quarantine = spark.read.orc(str(feed.root / "streams/distinct_checkins/quarantine"))
-    assert_same(quarantine.drop("reason"), run_sql(odd_folder, f"{WITH_BASICS} FROM checkins ANTI JOIN usable USING (id)"))
+    unusable = run_sql(odd_folder, f"{WITH_BASICS} FROM checkins ANTI JOIN usable USING (id)")
+    assert_same(quarantine.drop("reason"), unusable)
     assert tuples(quarantine.select("reason").distinct()) == [("null_user",), ("null_venue",), ("unreadable_time",)]
 
 
 def test_a_late_checkin_joins_two_outings(spark, tmp_path):
     def outings_after(*visits):
         feed.add(checkins=[(n, 1, venue, None, None, f"2023-01-01 {time}") for n, venue, time in visits])
-        return [(start.hour, end.hour, *counts) for _, start, end, *counts in tuples(feed.run(spark, streams.stream_outings))]
+        outings = tuples(feed.run(spark, streams.stream_outings))
+        return [(start.hour, end.hour, *counts) for _, start, end, *counts in outings]
 
     feed = Feed(tmp_path)
     assert outings_after((1, 5, "10:00"), (2, 6, "16:00")) == [(10, 10, 1, 1), (16, 16, 1, 1)]
