@@ -66,7 +66,7 @@ def _cancelling_weights(steps: DataFrame) -> list[float]:
     products = np.zeros((_STEPS_PER_LEG, _STEPS_PER_LEG))
     for (i, j), value in zip(cells, sums):
         products[i, j] = products[j, i] = value or 0.0
-    if products[-1, -1] == 0:
+    if not products.diagonal().all():
         return _last_step_only()
     products[np.diag_indices_from(products)] *= 1 + 1e-12
     weights = np.linalg.solve(products, np.ones(_STEPS_PER_LEG))

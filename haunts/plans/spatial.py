@@ -88,8 +88,7 @@ class CubeIndex:
         roots = nodes.where(F.col("node.cube.level") == 0).select("node.cube", "node")
         pairs = spread(lookup(self._with_roots(probes), roots, "cube"), "latitude", "longitude")
         for _ in range(self.levels):
-            opened = lookup(pairs, nodes.toDF("cube", "child"), "cube", "left")
-            opened = opened.select(*probes.columns, *_AXES, F.coalesce("child", "node").alias("node"))
+            opened = _open_cubes(pairs.select(*probes.columns, *_AXES, "cube", "node"), nodes)
             pairs = narrow(opened.withColumns(bounds).where(F.col("near_km") <= chord_km))
         return pairs.select(*probes.columns, "node")
 
@@ -104,6 +103,17 @@ class CubeIndex:
         return rows.select(*probes.columns, *_AXES, root.alias("cube"))
 
 
+def _open_cubes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Replace each pair that has a ``cube`` with one pair per child, and keep the others as they are.
+
+    Those pass the join under keys that match nothing and differ by probe, so that they do not pile up in one task.
+    """
+    nowhere = F.struct(F.lit(-2).alias("level"), *(F.xxhash64(axis).alias(axis) for axis in _AXES))
+    keyed = pairs.withColumns({"cube": F.coalesce("cube", nowhere), "node": F.when(F.isnull("cube"), F.col("node"))})
+    opened = lookup(keyed, nodes.toDF("cube", "child"), "cube", "left")
+    return opened.withColumn("node", F.coalesce("child", "node")).drop("child")
+
+
 def _summarize(placed: DataFrame) -> DataFrame:
     """Each cube with its parent, what it holds, and a ball around its sites."""
     parent = F.struct(

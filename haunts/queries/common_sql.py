@@ -38,12 +38,13 @@ def _geohashed(table: str) -> str:
     """The table with ``geohash``, the 12 characters of its point, and ``gh4``, the first four."""
     bits = [f"(({'xy'[n % 2]} >> {29 - n // 2}) & 1) * {16 >> n % 5}" for n in range(60)]
     characters = (f"'{ALPHABET}'[1 + {' + '.join(bits[n : n + 5])}]" for n in range(0, 60, 5))
+    x, y = (
+        f"CASE WHEN {is_valid()} THEN greatest(ceil({degrees} * 2 ** 29) + 2 ** 29 - 1, 0)::BIGINT END"
+        for degrees in ("longitude / 180", "latitude / 90")
+    )
     return f"""
         SELECT * EXCLUDE (x, y), {" || ".join(characters)} AS geohash, left(geohash, 4) AS gh4
-        FROM (SELECT *,
-                CASE WHEN {is_valid()} THEN greatest(ceil((longitude + 180) / 360 * 2 ** 30) - 1, 0)::BIGINT END AS x,
-                CASE WHEN {is_valid()} THEN greatest(ceil((latitude + 90) / 180 * 2 ** 30) - 1, 0)::BIGINT END AS y
-              FROM {table})"""
+        FROM (SELECT *, {x} AS x, {y} AS y FROM {table})"""
 
 
 _TIME_PATTERN = r"\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?"
