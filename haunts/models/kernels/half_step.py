@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
-from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -43,78 +42,91 @@ def answer(inbox: pa.Table, units: Units, is_scored: bool) -> pa.Table:
 
     It receives its block's ``ratings`` and the ``factors`` that they refer to, and sends its own factors to the
     blocks of the other side. Its ``support`` rests for one half-step and then comes back as its next guess.
-    If ``is_scored``, it adds ``errors``: the number of held-out pairs, and each rank's sum of squared errors.
+    If ``is_scored``, it also reports its ``errors``.
     """
-    return pa.Table.from_pylist(list(_replies(inbox, units, is_scored)), MESSAGES)
-
-
-def _replies(inbox: pa.Table, units: Units, is_scored: bool) -> Iterator[dict]:
     unit = inbox["unit"][0].as_py()
-    for resting in _received(inbox, "resting support", "data"):
-        yield {"unit": unit, "topic": "support", "data": resting.as_py()}
-    for packed in _received(inbox, "ratings", "ratings"):
-        reg_index, fold = divmod(unit // units.blocks, units.folds)
-        ratings = SimpleNamespace(**{name: column.values.to_numpy() for name, column in packed.items()})
-        ids, own = np.unique(ratings.id, return_inverse=True)
-        other_ids, other = np.unique(ratings.other_id, return_inverse=True)
-        others, is_known = _other_side(inbox, other_ids, units)
-        support = np.ones((len(ids), sum(units.ranks)), bool)
-        for bits in _received(inbox, "support", "data"):
-            support.reshape(-1)[:] = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=support.size)
-
-        trains = ratings.fold != fold
-        samples = (own[trains], other[trains], ratings.rating[trains])
-        factors = _solve_block(samples, others, support, units.spans, units.reg_params[reg_index])
-        is_trained = np.bincount(own[trains], minlength=len(ids))[own] > 0
-        yield {"unit": unit, "topic": "resting support", "data": np.packbits(support).tobytes()}
-        for block in np.unique(ratings.other_block).tolist():
-            rows = np.unique(own[is_trained & (ratings.other_block == block)])
-            to = unit - unit % units.blocks + block
-            yield {"unit": to, "topic": "factors", "ids": ids[rows].tobytes(), "data": factors[rows].tobytes()}
+    replies = [
+        {"unit": unit, "topic": "support", "data": bits.as_py()} for bits in _received(inbox, "resting support", "data")
+    ]
+    for ratings in _received(inbox, "ratings", "ratings"):
+        block = _Block(unit, units, ratings)
+        block.receive(inbox)
+        block.solve()
+        replies += block.messages()
         if is_scored:
-            tests = ~trains & is_trained & is_known[other]
-            products = factors[own[tests]] * others[other[tests]]
-            errors = (np.square(products[:, span].sum(axis=1) - ratings.rating[tests]).sum() for span in units.spans)
-            yield {"unit": unit, "topic": "errors", "errors": [float(tests.sum()), *errors]}
+            replies.append({"unit": unit, "topic": "errors", "errors": block.held_out_errors()})
+    return pa.Table.from_pylist(replies, MESSAGES)
 
 
 def _received(inbox: pa.Table, topic: str, column: str) -> list[pa.Scalar]:
     return [inbox[column][row] for row in np.flatnonzero(inbox["topic"].to_numpy() == topic)]
 
 
-def _other_side(inbox: pa.Table, ids: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
-    """The factors of ``ids``, and which were received. At the start they are unit vectors drawn from each id."""
-    factors, is_known = np.zeros((len(ids), sum(units.ranks)), np.float32), np.zeros(len(ids), bool)
-    for senders, rows in zip(_received(inbox, "factors", "ids"), _received(inbox, "factors", "data")):
-        places = np.searchsorted(ids, np.frombuffer(senders.as_buffer(), np.int64))
-        factors[places] = np.frombuffer(rows.as_buffer(), np.float32).reshape(-1, factors.shape[1])
-        is_known[places] = True
-    if not is_known.any():
-        for row, number in zip(factors, ids.view(np.uint64)):
-            row[:] = np.random.default_rng([units.seed % 2**64, number]).standard_normal(len(row))
-        for span in units.spans:
+class _Block:
+    """The ratings of one block in one trial. For each rating, ``own`` and ``other`` give its two rows of factors."""
+
+    def __init__(self, unit: int, units: Units, ratings: pa.StructScalar) -> None:
+        columns = {name: column.values.to_numpy() for name, column in ratings.items()}
+        reg_index, fold = divmod(unit // units.blocks, units.folds)
+        self.unit, self.units, self.reg_param = unit, units, units.reg_params[reg_index]
+        self.ids, self.own = np.unique(columns["id"], return_inverse=True)
+        self.other_ids, self.other = np.unique(columns["other_id"], return_inverse=True)
+        self.rating, self.other_block = np.float32(columns["rating"]), columns["other_block"]
+        self.trains = columns["fold"] != fold
+        self.counts = np.bincount(self.own[self.trains], minlength=len(self.ids))
+
+        self.factors = np.zeros((len(self.ids), sum(units.ranks)), np.float32)
+        self.support = np.ones(self.factors.shape, bool)
+        # The last row stays zero, and pads short lists of ratings.
+        self.other_factors = np.zeros((len(self.other_ids) + 1, sum(units.ranks)), np.float32)
+        self.other_is_trained = np.zeros(len(self.other_ids), bool)
+
+    def receive(self, inbox: pa.Table) -> None:
+        for bits in _received(inbox, "support", "data"):
+            unpacked = np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=self.support.size)
+            self.support = unpacked.reshape(self.support.shape).view(bool)
+        for ids, rows in zip(_received(inbox, "factors", "ids"), _received(inbox, "factors", "data")):
+            places = np.searchsorted(self.other_ids, np.frombuffer(ids.as_buffer(), np.int64))
+            self.other_factors[places] = np.frombuffer(rows.as_buffer(), np.float32).reshape(-1, self.factors.shape[1])
+            self.other_is_trained[places] = True
+        if not self.other_is_trained.any():
+            self._draw_starting_factors()
+
+    def solve(self) -> None:
+        """Fit every id to its training ratings. Ids with about as many are padded to one length and go together."""
+        starts = np.cumsum(self.counts) - self.counts
+        other, rating = np.append(self.other[self.trains], -1), np.append(self.rating[self.trains], np.float32(0))
+        by_rank = [(span, np.ascontiguousarray(self.other_factors[:, span])) for span in self.units.spans]
+        size_class = np.ceil(2 * np.log2(self.counts + 0.5))
+        for size in np.unique(size_class[self.counts > 0]):
+            rows = np.flatnonzero(size_class == size)
+            offsets = np.arange(self.counts[rows].max())
+            entries = np.where(offsets < self.counts[rows, None], starts[rows, None] + offsets, -1)
+            partners, targets, ridges = other[entries], rating[entries], np.float32(self.reg_param * self.counts[rows])
+            for span, other_factors in by_rank:
+                guess = self.support[rows, span]
+                self.factors[rows, span] = solve_samples(other_factors.take(partners, axis=0), targets, ridges, guess)
+                self.support[rows, span] = guess
+
+    def messages(self) -> Iterator[dict]:
+        yield {"unit": self.unit, "topic": "resting support", "data": np.packbits(self.support).tobytes()}
+        first_unit, is_trained = self.unit - self.unit % self.units.blocks, self.counts[self.own] > 0
+        for block in np.unique(self.other_block).tolist():
+            rows = np.unique(self.own[is_trained & (self.other_block == block)])
+            ids, factors = self.ids[rows].tobytes(), self.factors[rows].tobytes()
+            yield {"unit": first_unit + block, "topic": "factors", "ids": ids, "data": factors}
+
+    def held_out_errors(self) -> list[float]:
+        """The number of held-out pairs with two trained ends, followed by each rank's sum of squared errors."""
+        scored = ~self.trains & (self.counts[self.own] > 0) & self.other_is_trained[self.other]
+        products = self.factors[self.own[scored]] * self.other_factors[self.other[scored]]
+        misses = (products[:, span].sum(axis=1, dtype=float) - self.rating[scored] for span in self.units.spans)
+        return [float(scored.sum()), *(miss @ miss for miss in misses)]
+
+    def _draw_starting_factors(self) -> None:
+        """A random unit vector for each id of the other side and each rank, the same in every block."""
+        factors = self.other_factors[:-1]
+        for row, number in zip(factors, self.other_ids.view(np.uint64)):
+            row[:] = np.random.default_rng([self.units.seed % 2**64, number]).standard_normal(len(row))
+        for span in self.units.spans:
             factors[:, span] /= np.linalg.norm(factors[:, span], axis=1, keepdims=True)
-    return factors, is_known
-
-
-def _solve_block(
-    samples: tuple[np.ndarray, ...], others: np.ndarray, support: np.ndarray, spans: Sequence[slice], reg_param: float
-) -> np.ndarray:
-    """Solve every id of a block. Those with about as many ratings are padded to one length and go together."""
-    own, other, ratings = samples
-    counts = np.bincount(own, minlength=len(support))
-    starts = np.cumsum(counts) - counts
-    other, ratings = np.append(other, len(others)), np.append(ratings, 0).astype(np.float32)
-    tables = [np.concatenate([others[:, span], np.zeros_like(others[:1, span])]) for span in spans]
-    factors = np.zeros(support.shape, np.float32)
-    size_class = np.ceil(2 * np.log2(counts + 0.5))
-    for size in np.unique(size_class[counts > 0]):
-        rows = np.flatnonzero(size_class == size)
-        offsets = np.arange(counts[rows].max())
-        entries = np.where(offsets < counts[rows, None], starts[rows, None] + offsets, -1)
-        partners, targets, ridges = other[entries], ratings[entries], np.float32(reg_param * counts[rows])
-        for span, table in zip(spans, tables):
-            guess = support[rows, span]
-            factors[rows, span] = solve_samples(table.take(partners, axis=0), targets, ridges, guess)
-            support[rows, span] = guess
-    return factors

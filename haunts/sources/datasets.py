@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import takewhile
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +17,11 @@ from haunts.plans.joins import lookup, stack
 from haunts.session import empty_table
 from haunts.sources.folders import Folder
 
-# Every so many updates the whole dataset is written, so that a read never merges more folders than this.
-UPDATES_PER_SNAPSHOT = 16
+# Every eighth update also takes in the seven before it, every 64th the 63 before it, and so on. So a read
+# merges few folders, and yet the published rows are never rewritten.
+UPDATES_PER_MERGE = 8
 
-_DELETED, _LAYER = "_deleted", "_layer"
-
-
-class _Update(NamedTuple):
-    number: int
-    kind: str
-    batch: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.batch}"
-
-    @classmethod
-    def named(cls, name: str) -> _Update:
-        number, kind, batch = name.split("-", 2)
-        return cls(int(number), kind, batch)
+_DELETED, _AGE = "_deleted", "_age"
 
 
 @dataclass(frozen=True)
@@ -58,53 +42,59 @@ class Dataset:
         if not self.folder.is_complete():
             self.publish(empty_table(self.folder.spark, self.schema), mode="append")
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch ``before``."""
-        updates = list(takewhile(lambda update: update.batch != before, self._updates()))
-        return self._merge(self._layers(updates))
+    def batches(self) -> list[str]:
+        """The batches stored since the dataset was published, oldest first."""
+        return [name.partition("-")[2] for name in (self.folder / "_changes").complete_subfolders()]
 
-    def has_batch(self, batch: str) -> bool:
-        return any(update.batch == batch for update in self._updates())
+    def read(self, before: str | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the batch ``before`` if that is stored."""
+        batches = self.batches()
+        published = self._scan(self.folder).drop(_DELETED)
+        changes = self._changes(batches[: batches.index(before)] if before in batches else batches)
+        if not changes:
+            return published
+        untouched = lookup(published, stack(*changes).select(*self.key), self.key, "anti")
+        return untouched.unionByName(self._newest(changes).where(F.isnull(_DELETED)).drop(_DELETED))
 
     def upsert(self, rows: DataFrame, batch: str, deleted: DataFrame | None = None) -> None:
         """Insert or replace the keys in ``rows`` and drop those in ``deleted``, unless ``batch`` is stored."""
-        updates = self._updates()
-        if any(update.batch == batch for update in updates):
+        batches = self.batches()
+        if batch in batches:
             return
         rows = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
         if deleted is not None:
-            rows = rows.unionByName(deleted.withColumn(_DELETED, F.lit(True)), allowMissingColumns=True)
-        number = updates[-1].number + 1 if updates else 1
-        update = _Update(number, "changes" if number % UPDATES_PER_SNAPSHOT else "snapshot", batch)
-        if update.kind == "snapshot":
-            rows = self._merge([*self._layers(updates), rows])
-        rows.write.options(**self.write_options).orc((self._changes / update.name).path, mode="overwrite")
-
-    @property
-    def _changes(self) -> Folder:
-        return self.folder / "_changes"
-
-    def _updates(self) -> list[_Update]:
-        return [_Update.named(name) for name in self._changes.complete_subfolders()]
-
-    def _layers(self, updates: Sequence[_Update]) -> list[DataFrame]:
-        """The last whole copy of the dataset, followed by the changes made since."""
-        if not self.folder.is_complete():
-            raise FileNotFoundError(f"No complete dataset has been published in {self.folder.path}")
-        folders = [self.folder]
-        for update in updates:
-            folders = [*(folders if update.kind == "changes" else []), self._changes / update.name]
-        reader = self.folder.spark.read.schema(f"{self.schema}, {_DELETED} boolean")
-        return [reader.orc(folder.path) for folder in folders]
-
-    def _merge(self, layers: Sequence[DataFrame]) -> DataFrame:
-        """Each key's rows from the last layer that holds it."""
-        base, changes = layers[0].drop(_DELETED), layers[1:]
-        if not changes:
-            return base
-        changed = stack(*(rows.withColumn(_LAYER, F.lit(n)) for n, rows in enumerate(changes)))
-        newest = changed.groupBy(*self.key).agg(F.max(_LAYER).alias(_LAYER))
-        if len(changes) > 1:
-            changed = lookup(changed, newest, [*self.key, _LAYER], "semi")
-        kept = changed.where(F.isnull(_DELETED)).drop(_LAYER, _DELETED)
-        return lookup(base, newest, self.key, "anti").unionByName(kept)
+            rows = stack(rows, deleted.withColumn(_DELETED, F.lit(True)))
+        number = len(batches) + 1
+        rows = self._newest([rows, *self._changes(batches, after=number - _updates_held_by(number))])
+        rows.write.options(**self.write_options).orc(self._update_folder(number, batch).path, mode="overwrite")
+
+    def _update_folder(self, number: int, batch: str) -> Folder:
+        return self.folder / "_changes" / f"{number:010d}-{batch}"
+
+    def _scan(self, folder: Folder) -> DataFrame:
+        if not folder.is_complete():
+            raise FileNotFoundError(f"No complete dataset has been written to {folder.path}")
+        return folder.spark.read.schema(f"{self.schema}, {_DELETED} boolean").orc(folder.path)
+
+    def _changes(self, batches: Sequence[str], after: int = 0) -> list[DataFrame]:
+        """The fewest folders, newest first, that hold the updates of ``batches`` beyond the first ``after``."""
+        changes, number = [], len(batches)
+        while number > after:
+            changes.append(self._scan(self._update_folder(number, batches[number - 1])))
+            number -= _updates_held_by(number)
+        return changes
+
+    def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the first of ``changes`` that holds it."""
+        if len(changes) == 1:
+            return changes[0]
+        aged = stack(*(rows.withColumn(_AGE, F.lit(age)) for age, rows in enumerate(changes)))
+        youngest = aged.groupBy(*self.key).agg(F.min(_AGE).alias(_AGE))
+        return lookup(aged, youngest, [*self.key, _AGE], "semi").drop(_AGE)
+
+
+def _updates_held_by(number: int) -> int:
+    held = 1
+    while number % (held * UPDATES_PER_MERGE) == 0:
+        held *= UPDATES_PER_MERGE
+    return held

@@ -105,12 +105,16 @@ def test_a_failed_update_leaves_the_data_readable_and_can_be_repeated(dataset):
     assert tuples(dataset.read()) == [(1, "x"), (2, "c"), (None, "d")]
 
 
-def test_snapshots_bound_what_a_read_merges(dataset, monkeypatch):
-    monkeypatch.setattr(datasets, "UPDATES_PER_SNAPSHOT", 2)
-    for batch, row in enumerate([(1, "x"), (3, "y"), (1, "z")]):
-        dataset.upsert(letters(dataset, row), str(batch), deleted=letters(dataset, (None, "")).select("key"))
-    assert tuples(dataset.read()) == [(1, "z"), (2, "c"), (3, "y")]
-    assert len({file.rsplit("/", 1)[0] for file in dataset.read().inputFiles()}) == 2
+def test_merged_updates_bound_what_a_read_opens(dataset, monkeypatch):
+    monkeypatch.setattr(datasets, "UPDATES_PER_MERGE", 2)
+    dataset.upsert(letters(dataset, (1, "x")), "first", deleted=letters(dataset, (None, "")).select("key"))
+    expected = {1: "x", 2: "c"}
+    for key, letter, folders in [(3, "y", 2), (1, "z", 3), (4, "v", 2), (3, "w", 3)]:
+        dataset.upsert(letters(dataset, (key, letter)), letter)
+        expected[key] = letter
+        assert tuples(dataset.read()) == sorted(expected.items())
+        assert len({file.rsplit("/", 1)[0] for file in dataset.read().inputFiles()}) == folders
+    assert tuples(dataset.read(before="v")) == [(1, "z"), (2, "c"), (3, "y")]
 
 
 def test_publishing_again_supersedes_updates(dataset):
