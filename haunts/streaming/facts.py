@@ -9,6 +9,7 @@ from haunts.functions.times import parse_time
 from haunts.operators.checkins import locate_checkins, timed_checkins
 from haunts.operators.interactions import PAIR
 from haunts.sources.folders import Folder
+from haunts.streaming.repeats import first_sightings
 from haunts.streaming.runner import StreamJob, appending
 
 
@@ -24,7 +25,7 @@ def distinct_checkins(checkins: DataFrame, folder: Folder) -> StreamJob:
     Rows that lack one of these go unchanged to ``<folder>/quarantine``, with the ``reason``.
     """
     visit, table = [*PAIR, "created_at"], folder / "visits"
-    visits = timed_checkins(checkins, *PAIR).dropDuplicates(visit).select(*visit, "id")
+    visits = first_sightings(timed_checkins(checkins, *PAIR), visit).select(*visit, "id")
     reason = (
         F.when(F.isnull("user_id"), "null_user")
         .when(F.isnull("venue_id"), "null_venue")

@@ -12,6 +12,7 @@ from haunts.plans.joins import lookup
 from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
 from haunts.sources.schemas import INTERACTIONS
+from haunts.streaming.repeats import first_sightings
 from haunts.streaming.runner import StreamJob, batch_by_batch
 
 USER_STATES = """
@@ -41,7 +42,7 @@ def user_states(checkins: DataFrame, venues: DataFrame, folder: Folder) -> Strea
     states.create_if_missing()
     timed = checkins.where(F.isnotnull("user_id")).withColumn("created_at", parse_time("created_at"))
     visit = F.when(F.isnotnull("created_at") & F.isnotnull("venue_id"), F.struct("created_at", "id", "venue_id"))
-    sightings = checkins.select(*PAIR).dropna().dropDuplicates(PAIR)
+    sightings = first_sightings(checkins.select(*PAIR).dropna(), PAIR)
     events = timed.select("user_id", "id", visit.alias("visit")).unionByName(sightings, allowMissingColumns=True)
     users = events.groupBy("user_id").agg(
         F.count("id").alias("total_chk"),

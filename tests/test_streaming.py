@@ -1,6 +1,7 @@
 """Each stream job ends at its batch answer, whatever the arrival order and although a batch is replayed."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,10 @@ import pytest
 from haunts.queries import checkins_sql, publishing_sql, streams, streams_sql
 from haunts.queries.common_sql import WITH_BASICS
 from haunts.session import overridden
+from haunts.sources.folders import Folder
+from haunts.sources.tables import parquet_sources, parquet_stream
+from haunts.streaming import totals
+from haunts.streaming.repeats import thin_repeats
 from tests.odd_world import odd_tables
 from tests.support import assert_same, run_sql, source_table, tuples
 
@@ -32,7 +37,8 @@ class Feed:
         for name, rows in tables.items():
             files = self.folder / f"{name}.parquet"
             files.mkdir(parents=True, exist_ok=True)
-            pq.write_table(source_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
+            pq.write_table(source_table(name, rows), files / "_arriving")
+            (files / "_arriving").rename(files / f"{len(list(files.iterdir()))}.parquet")
 
     def run(self, spark, query):
         with overridden(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -87,3 +93,28 @@ def test_a_late_checkin_joins_two_outings(spark, tmp_path):
     feed = Feed(tmp_path)
     assert outings_after((1, 5, "10:00"), (2, 6, "16:00")) == [(10, 10, 1, 1), (16, 16, 1, 1)]
     assert outings_after((3, 5, "13:00"), (4, None, "19:00:00.001")) == [(10, 16, 3, 2), (19, 19, 1, 0)]
+
+
+def test_copies_of_a_hot_key_are_thinned_before_the_shuffle(spark):
+    rows = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    copies = thin_repeats(rows, ["key"]).groupBy("key").count()
+    assert copies.count() == 60_001
+    assert copies.where("key = -1").first()["count"] <= 10
+
+
+def test_a_running_job_takes_up_new_files_and_keeps_its_state_on_disk(spark, tmp_path):
+    feed = Feed(tmp_path)
+    feed.add(venues=[(5, 42.6, -5.6)], checkins=[(1, 1, 5, None, None, "2023-06-01")])
+    checkins = parquet_stream(spark, str(feed.folder), "checkins")
+    job = totals.user_states(checkins, parquet_sources(spark, str(feed.folder)).venues, Folder(spark, str(feed.root)))
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        feed.add(checkins=[(2, 1, 6, None, None, "2023-01-01"), (3, 1, 5, None, None, None)])
+        # The first wait may end on a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read()) == [(1, 3, 2, datetime(2023, 6, 1), 5, "ezs4")]
+    assert list(feed.root.rglob("*.changelog"))
