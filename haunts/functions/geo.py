@@ -6,6 +6,7 @@ a point becomes two 30-bit grid numbers; cells and shared prefixes are read off
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -64,12 +65,12 @@ def shared_prefix_length(a: Point, b: Point) -> Column:
     return F.when(is_valid(a) & is_valid(b), (shared_bits / 5).cast("int"))
 
 
-def prefix_km(a: Point, b: Point) -> Column:
+def prefix_km(a: Point, b: Point, steps: Sequence[float] = PREFIX_KM) -> Column:
     """A coarse distance, read from the shared geohash prefix. Null unless both points are valid.
 
     Neighbours on two sides of a cell border count as far apart; ``great_circle_km`` is the true distance.
     """
-    by_length = [PREFIX_KM[min(length, len(PREFIX_KM) - 1)] for length in range(FULL_LENGTH + 1)]
+    by_length = [float(steps[min(length, len(steps) - 1)]) for length in range(FULL_LENGTH + 1)]
     return F.get(F.lit(by_length), shared_prefix_length(a, b))
 
 

@@ -13,7 +13,10 @@ from haunts.operators.network import EDGE, friendships
 from haunts.plans.joins import lookup
 from haunts.plans.scratch import LoopState, materialize
 
+# How many steps are taken between two checkpoints.
 _STEPS_PER_LEG = 8
+
+# The error bound holds for graphs of up to this many users.
 _MOST_USERS = 1e12
 
 

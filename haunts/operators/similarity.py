@@ -42,7 +42,7 @@ def _count_shared(visits: DataFrame) -> DataFrame:
     """``shared_visitors`` of venue pairs: counted in one order, and returned in both."""
     visits = spread(visits.select("user_id", "venue_id", "visitors"), "user_id")
     others = visits.toDF("user_id", "other_venue_id", "other_visitors")
-    pairs = visits.join(others.hint("shuffle_hash"), "user_id").where(F.col("venue_id") < F.col("other_venue_id"))
+    pairs = visits.join(others, "user_id").where(F.col("venue_id") < F.col("other_venue_id"))
     mirrored = [F.col(a).alias(b) for a, b in zip(_VENUE_PAIR[2:] + _VENUE_PAIR[:2], _VENUE_PAIR)]
     counts = pairs.groupBy(*_VENUE_PAIR).agg(F.count("*").alias("shared_visitors"))
     return counts.select(F.inline(F.array(F.struct(*_VENUE_PAIR), F.struct(*mirrored))), "shared_visitors")

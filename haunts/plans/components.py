@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.plans.joins import lookup
@@ -31,9 +33,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             links = lookup(links, merge.toDF(end, "target"), end).drop(end).withColumnRenamed("target", end)
         links = remaining.advance(_distinct_links(links))
 
-    labels = None
-    for merge in [*reversed(merges), nodes.toDF("node").withColumn("target", F.col("node"))]:
-        labels = merge if labels is None else _follow(merge, labels)
+    # The maps are composed from the last and smallest one backwards, so each is joined only once.
+    unmerged = nodes.toDF("node").withColumn("target", F.col("node"))
+    labels = reduce(lambda later, earlier: _follow(earlier, later), [*reversed(merges), unmerged])
     return name_groups(materialize(labels))
 
 
@@ -50,7 +52,9 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    def place(node):
+    """Each linked node with the ``target`` that two steps towards the earliest neighbour lead to."""
+
+    def place(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     earlier_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))

@@ -24,18 +24,23 @@ class _ScratchTable(Folder):
         super().__init__(spark, new_folder(spark, "table"))
 
     def fill(self, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(self.path)
+        try:
+            rows.write.parquet(self.path)
+        finally:
+            self._schedule_removal()
+        return self.spark.read.schema(rows.schema).parquet(self.path)
+
+    def remove(self) -> None:
+        system, location = self._locate()
+        system.delete(location, True)
+
+    def _schedule_removal(self) -> None:
         scope = _open_scope.get()
         if scope is None:
             system, location = self._locate()
             system.deleteOnExit(location)
         else:
             scope.append(self)
-        return self.spark.read.schema(rows.schema).parquet(self.path)
-
-    def remove(self) -> None:
-        system, location = self._locate()
-        system.delete(location, True)
 
 
 _open_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("scratch_scope", default=None)
