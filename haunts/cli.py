@@ -23,6 +23,7 @@ from haunts.sources.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command, and write or show its result."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("haunts").setLevel(logging.INFO)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.functions import geo
@@ -23,7 +23,7 @@ def nearest_venues(users: DataFrame, venues: DataFrame, k: int = 10, radius_km:
     """
     sites = top_k(_placed(venues), POINT, ["id"], k).groupBy(*POINT)
     sites = sites.agg(F.count("*").alias("weight"), F.min("id").alias("label"), F.collect_list("id").alias("ids"))
-    home = Window.partitionBy(*POINT).orderBy("far_km")
+    home = Window.partitionBy("probe").orderBy("far_km")
 
     def drop_far_cubes(pairs: DataFrame) -> DataFrame:
         held = F.sum("node.weight").over(home.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -31,14 +31,13 @@ def nearest_venues(users: DataFrame, venues: DataFrame, k: int = 10, radius_km:
         bounded = pairs.withColumn("held", held).withColumn("enough_km", enough_km)
         return bounded.where(F.isnull("enough_km") | (F.col("near_km") <= F.col("enough_km")))
 
-    index = CubeIndex.build(materialize(sites), radius_km)
-    found = index.search(_placed(users).select(*POINT).distinct(), drop_far_cubes).select(
-        *POINT,
-        F.explode("node.site.ids").alias("venue_id"),
-        geo.great_circle_km(geo.point(), geo.point("node.site.")).alias("distance_km"),
-    )
-    lists = top_k(found.where(F.col("distance_km") <= radius_km), POINT, [F.round("distance_km", 6), "venue_id"], k)
-    return lookup(_placed(users), lists, POINT).select(F.col("id").alias("user_id"), "venue_id", "distance_km", "rank")
+    homes = _placed(users).groupBy(*POINT).agg(F.min("id").alias("probe"))
+    found = CubeIndex.build(materialize(sites), radius_km).search(homes, drop_far_cubes)
+    found = found.withColumn("distance_km", _site_km()).withColumn("venue_id", F.explode("node.site.ids"))
+    in_range = found.where(F.col("distance_km") <= radius_km)
+    lists = top_k(in_range, ["probe"], [F.round("distance_km", 6), "venue_id"], k)
+    served = lookup(_placed(users), lists, POINT)
+    return served.select(F.col("id").alias("user_id"), "venue_id", "distance_km", "rank")
 
 
 def venue_districts(venues: DataFrame, radius_km: float = 0.2, min_venues: int = 5) -> DataFrame:
@@ -71,12 +70,17 @@ def _placed(points: DataFrame) -> DataFrame:
     return points.where(geo.is_valid(geo.point())).select("id", *POINT)
 
 
+def _site_km() -> Column:
+    return geo.great_circle_km(geo.point(), geo.point("node.site."))
+
+
 def _labelled_sites(venues: DataFrame, radius_km: float, min_venues: int) -> DataFrame:
     """The distinct venue points, labelled by their smallest id, or by their huddle's if that is dense."""
     sites = _placed(venues).groupBy(*POINT).agg(F.count("*").alias("weight"), F.min("id").alias("id"))
     sites = sites.withColumn("huddle", huddle(radius_km))
     dense = sites.groupBy("huddle").agg(F.when(F.sum("weight") >= min_venues, F.min("id")).alias("huddle_id"))
-    return lookup(sites, dense, "huddle").select(*POINT, "weight", F.coalesce("huddle_id", "id").alias("label"))
+    label = F.coalesce("huddle_id", "id").alias("label")
+    return lookup(sites, dense, "huddle").select(F.col("id").alias("probe"), *POINT, "weight", label)
 
 
 def _contacts(sites: DataFrame, radius_km: float) -> DataFrame:
@@ -86,7 +90,7 @@ def _contacts(sites: DataFrame, radius_km: float) -> DataFrame:
         is_settled = F.col("all_in_range") & F.isnotnull("node.label")
         return pairs.withColumn("cube", F.when(~is_settled, F.col("cube")))
 
-    found = CubeIndex.build(sites, radius_km).search(sites.select(*POINT, "label"), accept_whole_cubes)
-    in_range = F.isnull("node.site") | (geo.great_circle_km(geo.point(), geo.point("node.site.")) <= radius_km)
+    found = CubeIndex.build(sites.drop("probe"), radius_km).search(sites.drop("weight"), accept_whole_cubes)
+    in_range = F.isnull("node.site") | (_site_km() <= radius_km)
     by_label = found.where(in_range).groupBy(*POINT, "label", F.col("node.label").alias("other_label"))
     return by_label.agg(F.sum("node.weight").alias("venues"))

@@ -70,7 +70,7 @@ class CubeIndex:
         return cls(nodes, (deepest or 0) + 1, radius_km)
 
     def search(self, probes: DataFrame, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Pair each probe, a row with ``latitude`` and ``longitude``, with the ``node`` rows that may be in range.
+        """Pair each numbered point, ``probe, latitude, longitude``, with every ``node`` that may be in range.
 
         ``narrow`` sees the pairs at each level, with straight-line bounds ``near_km`` and ``far_km`` and the flag
         ``all_in_range``. It may drop pairs, or set ``cube`` to null to accept a cube without opening it.
@@ -86,7 +86,7 @@ class CubeIndex:
             "all_in_range": apart + F.col("node.radius") + SLACK_KM <= chord_km,
         }
         roots = nodes.where(F.col("node.cube.level") == 0).select("node.cube", "node")
-        pairs = spread(lookup(self._with_roots(probes), roots, "cube"), "latitude", "longitude")
+        pairs = spread(lookup(self._with_roots(probes), roots, "cube"), "probe")
         for _ in range(self.levels):
             opened = _open_cubes(pairs.select(*probes.columns, *_AXES, "cube", "node"), nodes)
             pairs = narrow(opened.withColumns(bounds).where(F.col("near_km") <= chord_km))
@@ -108,7 +108,7 @@ def _open_cubes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     Those pass the join under keys that match nothing and differ by probe, so that they do not pile up in one task.
     """
-    nowhere = F.struct(F.lit(-2).alias("level"), *(F.xxhash64(axis).alias(axis) for axis in _AXES))
+    nowhere = F.struct(F.lit(-2).alias("level"), *(F.col("probe").alias(axis) for axis in _AXES))
     keyed = pairs.withColumns({"cube": F.coalesce("cube", nowhere), "node": F.when(F.isnull("cube"), F.col("node"))})
     opened = lookup(keyed, nodes.toDF("cube", "child"), "cube", "left")
     return opened.withColumn("node", F.coalesce("child", "node")).drop("child")

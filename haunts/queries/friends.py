@@ -13,6 +13,7 @@ from haunts.sources.tables import Sources, parquet_sources
 
 
 def network_of(tables: Sources) -> FriendNetwork:
+    """The friend network of a set of source tables."""
     return friend_network(tables.users, tables.checkins, tables.ratings, tables.socialgraph)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haunts.sources.schemas import SOURCE_SCHEMAS, check_schema
@@ -63,6 +65,9 @@ def parquet_stream(spark: SparkSession, folder: str, name: str, batch_bytes: int
 
     A backlog is worked off in micro-batches of about ``batch_bytes``, so a stop loses little work.
     """
+    # A stream may start before its first file has arrived, and then there is no stored schema to check.
+    with suppress(AnalysisException):
+        check_schema(name, spark.read.parquet(f"{folder}/{name}.parquet").schema)
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path must be a folder, while a pattern may also match a single file.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")

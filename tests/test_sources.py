@@ -14,7 +14,7 @@ from haunts.sources.database import Database
 from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
 from haunts.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch
-from haunts.sources.tables import parquet_sources
+from haunts.sources.tables import parquet_sources, parquet_stream
 from tests.support import assert_same, run_sql, tuples, write_sources
 
 
@@ -24,6 +24,15 @@ def test_every_schema_problem_is_named(spark, tmp_path):
         parquet_sources(spark, str(tmp_path)).table("users")
 
 
+def test_a_stream_may_start_empty_but_not_on_the_wrong_schema(spark, tmp_path):
+    files = tmp_path / "ratings.parquet"
+    files.mkdir()
+    assert parquet_stream(spark, str(tmp_path), "ratings").schema == SOURCE_SCHEMAS["ratings"]
+    pq.write_table(pa.table({"user_id": [1], "venue_id": [1]}), files / "0.parquet")
+    with pytest.raises(SchemaMismatch, match="rating is missing"):
+        parquet_stream(spark, str(tmp_path), "ratings")
+
+
 def test_narrower_types_are_widened_and_extra_columns_dropped(spark, tmp_path):
     stored = {"name": ["x"], "longitude": pa.array([2.5], "float32"), "latitude": [1.0], "id": pa.array([7], "int32")}
     pq.write_table(pa.table(stored), tmp_path / "users.parquet")
