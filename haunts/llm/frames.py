@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haunts.plans.joins import spread
+
 # A table of up to this many numbers, some tens of megabytes in memory, may be sent to every executor.
 MOST_BROADCAST_NUMBERS = 1_000_000
 
@@ -57,3 +59,8 @@ def without_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``ids``, which should be cheap to count."""
     kept = documents.join(broadcast_if_small(ids.select("doc_id"), ids.count()), "doc_id", "anti")
     return kept.select(*map(quoted, documents.columns))
+
+
+def host_visitors(rows: DataFrame, key: Sequence[str], kernel: Callable, schema: str) -> DataFrame:
+    """Run a ``kernel`` that reads ``hosted_groups`` over rows with a flag ``visiting``, grouped by ``key``."""
+    return spread(rows, *key).sortWithinPartitions(*key, "visiting").mapInArrow(kernel, schema)

@@ -9,6 +9,8 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
+_SLICE_ROWS = 1024
+
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets of their borders. A null text is empty."""
@@ -47,14 +49,25 @@ def parcels(address: np.ndarray, name: str, **columns: np.ndarray) -> dict[str,
     return {name: pa.array(addresses.astype(np.int64)), **lists}
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], *key: str) -> Iterator[Iterator[pa.RecordBatch]]:
-    """The groups of a partition that is sorted by ``key``, each as a stream of slices and never held whole."""
+def hosted_groups(
+    batches: Iterable[pa.RecordBatch], *key: str
+) -> Iterator[tuple[pa.RecordBatch, Iterator[pa.RecordBatch]]]:
+    """The groups of a partition that is sorted by ``key`` and then by the flag ``visiting``.
 
-    def slices() -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            keys = np.column_stack([batch[name].to_numpy() for name in key])
-            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-            for first, last in pairwise([0, *changes.tolist(), len(batch)]):
-                yield keys[first].tolist(), batch[first:last]
+    A group's residents come as one batch. Its visitors, who may be any number, are streamed past them in small
+    ones. A group without residents is skipped.
+    """
 
-    return (map(itemgetter(1), group) for _, group in groupby(slices(), itemgetter(0)))
+    def slices() -> Iterator[tuple[list[int], bool, pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in (*key, "visiting")])
+            changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for first, last in pairwise(sorted({*changes.tolist(), *range(0, len(batch), _SLICE_ROWS), len(batch)})):
+                yield keys[first, :-1].tolist(), bool(keys[first, -1]), batch[first:last]
+
+    for _, group in groupby(slices(), itemgetter(0)):
+        sides = groupby(group, itemgetter(1))
+        visiting, parts = next(sides)
+        if not visiting:
+            residents = pa.concat_batches([part for *_, part in parts])
+            yield residents, (part for _, visits in sides for *_, part in visits)

@@ -2,24 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.llm import line_dedup, packing, quality, sentence_pieces
-from haunts.llm.frames import whole_text
+from haunts.llm import jaccard, line_dedup, packing, quality, sentence_pieces
+from haunts.llm.frames import only_documents, whole_text
+from haunts.llm.lm_scoring import cross_entropy_difference
+from haunts.llm.neighbours import VectorIndex
 from haunts.llm.token_counts import count_tokens
 from haunts.llm.tokenizer_files import tokenizer_path
+from haunts.llm.toxicity import ToxicityModel
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_LENGTH = 1024
 END_ID = 2
+TOXIC_SCORE = 0.3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of texts that are linked by sharing 90% of their three-word shingles."""
+    return jaccard.jaccard_classes(read_table(spark, folder, "documents"), width=3, threshold=0.9)
+
+
+def fit_toxicity(documents: DataFrame, folder: str) -> ToxicityModel:
+    """A model of ``documents`` that has seen none of the held-out labels."""
+    return ToxicityModel.fit(documents, read_table(documents.sparkSession, folder, "labels").where(~_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was kept from the model."""
+    documents = read_table(spark, folder, "documents")
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    scored = fit_toxicity(documents, folder).score(documents)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     documents = read_table(spark, folder, "documents")
@@ -37,6 +59,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings to each one whose id is divisible by 50."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts and verdict. ``base_failed`` marks the texts that are short or repeat themselves."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_share"]))
@@ -55,6 +83,13 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_LENGTH).alias("over_limit"))
 
 
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's cross-entropy difference, with the documents labelled as good for the target."""
+    documents = read_table(spark, folder, "documents")
+    good = read_table(spark, folder, "labels").where(F.col("quality") == 1)
+    return cross_entropy_difference(documents, only_documents(documents, good))
+
+
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = tokenizer_path(PIECE_MODEL)
@@ -66,3 +101,7 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         (F.col("decoded") == whole_text()).alias("round_trip"),
     )
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
