@@ -14,8 +14,9 @@ from haunts.llm.kernels.words import Words, word_batches
 FOLDS = 10
 STEM_LETTERS = 4
 NEAR_WORDS = 5
+_MOST_VOTES = 5
 # A term with this much evidence is very unlikely to be in a lexicon by chance.
-STRONG_EVIDENCE = 15.0
+STRONG_EVIDENCE = 12.0
 
 # Everyday insults in English, French, German and Spanish, which count before anything has been learnt.
 INSULTS = """
@@ -38,12 +39,11 @@ SECOND_PERSON = """
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _DISGUISED = r"\pL[013457@$!*]+\pL|^(\pL[._-]){3,}\pL$"
 
-TERM_COUNTS = ["term", "fold", "label", "count"]
 _LEXICON_FEATURES = ("hit_density", "strong_density", "evidence_density", "top_evidence", "second_evidence")
 FEATURES = (
     "log_words",
-    "insult_density",
     *(f"{kind}_{name}" for kind in ("word", "stem") for name in _LEXICON_FEATURES),
+    "insult_density",
     "second_person_density",
     "aimed_insult_density",
     "capital_word_share",
@@ -69,30 +69,33 @@ class Lexicon:
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``term, fold, label, count``: in how many of a batch's texts each word and each stem occurs."""
+    """``term, fold, label, count``. In a text a word counts once, and a stem once for each of a few distinct words."""
     for batch in batches:
         for rows, words in word_batches(batch["text"]):
             kinds = batch["fold"][rows].to_numpy() * 2 + batch["label"][rows].to_numpy()
-            for terms in _terms(words)[:2]:
-                coded = terms.dictionary_encode()
-                codes = coded.indices.to_numpy().astype(np.int64)[words.codes]
-                term, text = np.divmod(pc.unique(codes * words.n_texts + words.owners).to_numpy(), words.n_texts)
-                cells, counts = np.unique(term * 2 * FOLDS + kinds[text], return_counts=True)
+            plain = _undisguised(words)[0].dictionary_encode()
+            codes = plain.indices.to_numpy().astype(np.int64)[words.codes]
+            word, text = np.divmod(pc.unique(codes * words.n_texts + words.owners).to_numpy(), words.n_texts)
+            stems = _stems(plain.dictionary).dictionary_encode()
+            for terms, term in ((plain.dictionary, word), (stems.dictionary, stems.indices.to_numpy()[word])):
+                held, counts = np.unique(term.astype(np.int64) * words.n_texts + text, return_counts=True)
+                cells = held // words.n_texts * 2 * FOLDS + kinds[held % words.n_texts]
+                cells, counts = np.unique(np.repeat(cells, counts.clip(max=_MOST_VOTES)), return_counts=True)
                 term, fold, label = np.unravel_index(cells, (len(terms) + 1, FOLDS, 2))
-                yield pa.record_batch([coded.dictionary.take(term), fold, label, counts], TERM_COUNTS)
+                yield pa.record_batch({"term": terms.take(term), "fold": fold, "label": label, "count": counts})
 
 
 def dense_features(words: Words, folds: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    """A row of ``FEATURES`` for each text. All are 0 for a text without words."""
+    """A row of ``FEATURES`` for each text, all 0 if it has no words. Strong terms count as insults too."""
     lengths = words.lengths()
 
     def density(places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return words.per_text(places, weights) / np.maximum(lengths, 1)
 
-    plain, stems, disguised = _terms(words)
+    plain, disguised = _undisguised(words)
     insults = words.places(pc.is_in(plain, pa.array(INSULTS)))
-    columns = [np.log1p(lengths), density(insults)]
-    for terms in (plain, stems):
+    columns = [np.log1p(lengths)]
+    for terms in (plain, _stems(plain)):
         places, evidence = lexicon.hits(words, terms, folds)
         strong = places[evidence >= STRONG_EVIDENCE]
         columns += [density(places), density(strong), density(places, evidence), *_top_two(words, places, evidence)]
@@ -102,6 +105,7 @@ def dense_features(words: Words, folds: np.ndarray, lexicon: Lexicon) -> np.ndar
     shouted = pc.and_(pc.utf8_is_upper(words.spellings), pc.greater(pc.utf8_length(plain), 1))
     outbursts = pc.or_(pc.match_substring(words.spellings, "!"), pc.ends_with(words.spellings, "??"))
     columns += [
+        density(insults),
         density(pronouns),
         density(_near(words, insults, pronouns)),
         *(density(words.places(chosen)) for chosen in (shouted, outbursts, disguised)),
@@ -110,17 +114,19 @@ def dense_features(words: Words, folds: np.ndarray, lexicon: Lexicon) -> np.ndar
     return np.column_stack(columns)
 
 
-def _terms(words: Words) -> tuple[pa.Array, pa.Array, pa.Array]:
-    """For each spelling: the word without any disguise, its stem, and whether it was disguised."""
+def _undisguised(words: Words) -> tuple[pa.Array, pa.Array]:
+    """For each spelling: the plain word without any disguise, and whether it had one."""
     plain = words.plain()
     disguised = pc.match_substring_regex(plain, _DISGUISED)
     bare = pc.replace_substring_regex(plain.filter(disguised), "[._-]", "")
     for lookalike, letter in LOOKALIKES.items():
         bare = pc.replace_substring(bare, lookalike, letter)
-    plain = pc.replace_with_mask(plain, disguised, bare)
-    # No word has a space, so one sets the stems apart.
-    stems = pc.binary_replace_slice(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), 0, 0, " ")
-    return plain, stems, disguised
+    return pc.replace_with_mask(plain, disguised, bare), disguised
+
+
+def _stems(plain: pa.Array) -> pa.Array:
+    """The first letters of each word, after a space that sets them apart from any whole word."""
+    return pc.binary_replace_slice(pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS), 0, 0, " ")
 
 
 def _top_two(words: Words, places: np.ndarray, evidence: np.ndarray) -> np.ndarray:

@@ -120,7 +120,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, size: int) -> Data
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, size: int) -> Lexicon:
-    """A term's evidence is the log-likelihood ratio of its share of toxic texts against ``base_rate``."""
+    """A term's evidence is the log-likelihood ratio of its share of counts from toxic texts against ``base_rate``."""
     counts = sample.mapInArrow(count_terms, "term string, fold long, label long, count long")
     toxic, texts = F.col("toxic"), F.col("texts")
 
