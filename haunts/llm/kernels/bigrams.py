@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from haunts.llm.kernels.batches import as_binary, as_lists, offsets_of, parcels, text_bytes
-from haunts.llm.kernels.words import word_batches
+from haunts.llm.kernels.words import Words, word_batches
 
 BORDER, UNKNOWN, FIRST_WORD = 0, 1, 2
 WORD_BITS = 15
@@ -22,7 +22,7 @@ WORD_BITS = 15
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, words in word_batches(batch["text"]):
-            coded = words.plain().dictionary_encode()
+            coded = _forms(words).dictionary_encode()
             counts = np.bincount(coded.indices.to_numpy()[words.codes], minlength=len(coded.dictionary))
             yield pa.record_batch({"word": coded.dictionary, "count": counts})
 
@@ -30,7 +30,7 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(batches: Iterator[pa.Array], vocabulary: pa.Array) -> Iterator[pa.Array]:
     for texts in batches:
         for _, words in word_batches(texts):
-            numbers = pc.index_in(words.plain(), vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
+            numbers = pc.index_in(_forms(words), vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
             lengths = words.lengths()
             tokens = np.insert(numbers.astype("<u2")[words.codes], np.cumsum(lengths), BORDER)
             yield as_binary(tokens, offsets_of(lengths + 1))
@@ -75,15 +75,22 @@ def score_block(block: pa.Table, answers: pa.Table, unigrams: np.ndarray, prior:
     context, word, fold = keys >> (WORD_BITS + 1), (keys >> 1) & ((1 << WORD_BITS) - 1), 1 - (keys & 1)
     sent, answers = np.argsort(_shard(keys, shards), kind="stable"), answers.sort_by("shard")
     scores = {"doc_id": block["doc_id"], "n_tokens": np.diff(offsets)}
-    for name, seen in zip(("background", "target"), unigrams):
+    sizes = unigrams.sum(axis=2, keepdims=True) + 1
+    for name, seen, scale in zip(("background", "target"), unigrams, sizes.min(axis=0) / sizes):
         pairs = np.empty(len(keys))
         pairs[sent] = pc.list_flatten(answers[name]).to_numpy()
+        pairs, seen = pairs * scale[fold, 0], seen * scale
         alone = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
         losses = -np.log2((pairs + prior * alone[fold, word]) / (seen[fold, context] + prior))
         scores[f"{name}_loss"] = np.add.reduceat(losses[numbers], offsets[:-1]) / scores["n_tokens"]
     return pa.table(scores)
 
 
+def _forms(words: Words) -> pa.Array:
+    """Capitals and symbols tell kinds of text apart, so only the marks that end a clause are dropped."""
+    return pc.ascii_rtrim(words.spellings, ".,;:")
+
+
 def _tokens(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(encoded)
     return data.view("<u2"), offsets // 2

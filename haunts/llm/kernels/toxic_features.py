@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +39,7 @@ SECOND_PERSON = """
 # Characters that are written in place of letters to get past word filters.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
 _DISGUISED = r"\pL[013457@$!*]+\pL|^(\pL[._-]){3,}\pL$"
+_PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 
 _LEXICON_FEATURES = ("hit_density", "strong_density", "evidence_density", "top_evidence", "second_evidence")
 FEATURES = (
@@ -115,8 +117,8 @@ def dense_features(words: Words, folds: np.ndarray, lexicon: Lexicon) -> np.ndar
 
 
 def _undisguised(words: Words) -> tuple[pa.Array, pa.Array]:
-    """For each spelling: the plain word without any disguise, and whether it had one."""
-    plain = words.plain()
+    """For each spelling: the bare lower-case word without any disguise, and whether it had one."""
+    plain = pc.utf8_trim(pc.utf8_lower(words.spellings), _PUNCTUATION)
     disguised = pc.match_substring_regex(plain, _DISGUISED)
     bare = pc.replace_substring_regex(plain.filter(disguised), "[._-]", "")
     for lookalike, letter in LOOKALIKES.items():

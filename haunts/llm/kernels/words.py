@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,7 +12,6 @@ import pyarrow.compute as pc
 from haunts.llm.kernels.batches import by_bytes
 
 _BATCH_BYTES = 4 << 20
-_PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 
 
 @dataclass(frozen=True)
@@ -33,11 +31,6 @@ class Words:
         filled = codes != coded.dictionary.index("").as_py()
         return cls(len(texts), owners[filled], codes[filled], coded.dictionary)
 
-    def plain(self) -> pa.Array:
-        """Each spelling in lower case without the punctuation around it, unless it is nothing but punctuation."""
-        trimmed = pc.utf8_trim(pc.utf8_lower(self.spellings), _PUNCTUATION)
-        return pc.if_else(pc.equal(trimmed, ""), self.spellings, trimmed)
-
     def lengths(self) -> np.ndarray:
         return np.bincount(self.owners, minlength=self.n_texts)
 

@@ -27,8 +27,9 @@ def cross_entropy_difference(
 
     Two word-bigram models are counted, one on every ``text`` of ``target`` and one on all ``documents``. They share
     a vocabulary, the commonest ``vocabulary_size`` words that the target holds twice or more, and their smoothing:
-    each context gets ``prior`` further counts, spread like the add-one unigrams. The losses are in bits per token,
-    where the end of a text is a token too, and ``score`` is the target's loss minus the background's.
+    each context gets ``prior`` further counts, spread like the add-one unigrams. The larger corpus's counts are scaled
+    down to the size of the smaller, so that neither model is sharper. The losses are in bits per token, where the
+    end of a text is a token too, and ``score`` is the target's loss minus the background's.
 
     Texts fall into two folds by their hash, and each is scored with the counts of the other fold. So no text is
     flattered by having been counted itself, and equal texts tie. Every row is scored, a null or empty text as its

@@ -1,7 +1,6 @@
 """Cross-entropy differences against models counted in plain Python."""
 
 import math
-import string
 import zlib
 from collections import Counter
 from itertools import pairwise
@@ -15,7 +14,7 @@ from tests.llm.support import by_id, corpus, prose, stored_labels, with_clashing
 
 def brute_force(texts, target, size, prior):
     def words(text):
-        return [word.lower().strip(string.punctuation) or word for word in (text or "").split()]
+        return [word.rstrip(".,;:") for word in (text or "").split()]
 
     def fold(text):
         return zlib.crc32((text or "").encode()) % 2
@@ -23,14 +22,19 @@ def brute_force(texts, target, size, prior):
     def pairs(text):
         return list(pairwise([0, *(word if word in known else 1 for word in words(text)), 0]))
 
+    def size_of(counted, side):
+        return 1 + sum(len(pairs(text)) for text in counted if fold(text) == side)
+
     def losses(counted):
         bigrams = Counter((fold(text), *pair) for text in counted for pair in pairs(text))
         unigrams = Counter((fold(text), word) for text in counted for _, word in pairs(text))
-        totals = Counter(fold(text) for text in counted for _ in pairs(text))
+        scales = [min(size_of(texts, n), size_of(target, n)) / size_of(counted, n) for n in (0, 1)]
+        totals = [scales[n] * (size_of(counted, n) - 1) for n in (0, 1)]
 
         def loss(side, context, word):
-            alone = (unigrams[side, word] + 1) / (totals[side] + len(known) + 2)
-            return -math.log2((bigrams[side, context, word] + prior * alone) / (unigrams[side, context] + prior))
+            alone = (scales[side] * unigrams[side, word] + 1) / (totals[side] + len(known) + 2)
+            together, before = scales[side] * bigrams[side, context, word], scales[side] * unigrams[side, context]
+            return -math.log2((together + prior * alone) / (before + prior))
 
         sides = [1 - fold(text) for text in texts]
         return [np.mean([loss(side, *pair) for pair in pairs(text)]) for side, text in zip(sides, texts)]

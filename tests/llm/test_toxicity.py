@@ -60,8 +60,8 @@ def test_features_by_hand():
     lexicon = Lexicon(pa.array(["and", " lose"]), np.array([[20.0] + [0] * (FOLDS - 1), [3.0] * FOLDS]))
     matrix = dense_features(Words.of(texts), np.zeros(4, int), lexicon)
     first, _, third, empty = (dict(zip(FEATURES, row, strict=True)) for row in matrix)
-    once = ["insult_density", "word_strong_density", "stem_hit_density", "second_person_density", "outburst_share"]
-    once += ["aimed_insult_density", "capital_word_share", "disguised_insult_density"]
+    once = ["word_strong_density", "stem_hit_density", "second_person_density", "outburst_share", "capital_word_share"]
+    assert [first[f"{kind}insult_density"] for kind in ("", "aimed_", "disguised_")] == [3 / 8, 2 / 8, 2 / 8]
     assert [first[name] for name in once] == [1 / 8] * len(once)
     assert (first["disguised_word_share"], first["word_top_evidence"], first["stem_top_evidence"]) == (3 / 8, 20, 3)
     assert (third["insult_density"], third["aimed_insult_density"]) == (1 / 7, 0)
