@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.checkins import enrich_checkins, tag_geo_cells
-from haunts.operators.interactions import interaction_matrix, rate_checkins
+from haunts.operators.interactions import PAIR, interaction_matrix, rate_checkins
 from haunts.operators.profiles import PAGE_SIZE, link_sizes, linked_profiles, user_profiles
 from haunts.plans.scratch import materialize, scratch_scope
 from haunts.session import run_together
@@ -25,8 +25,15 @@ def run_etl(sources: Sources, warehouse: Warehouse) -> None:
     Each dataset replaces its earlier output, so the job can simply be run again, also after a stop.
     """
     raw = snapshot_sources(sources, warehouse)
-    publishers = (publish_linked_profiles, publish_interactions, publish_venue_cells)
-    run_together(warehouse.spark, *(partial(publish, raw, warehouse) for publish in publishers))
+    with scratch_scope():
+        visits = _rated_visits(raw)
+        pairs = visits.select(*PAIR, "v_gh4", "total_venue_chk", "rating").dropDuplicates([*PAIR, "v_gh4"])
+        run_together(
+            warehouse.spark,
+            partial(publish_linked_profiles, raw, warehouse, visits=visits),
+            partial(publish_interactions, raw, warehouse, pairs),
+            partial(publish_venue_cells, raw, warehouse),
+        )
     LOGGER.info("Published all datasets under %s", warehouse.root.path)
 
 
@@ -42,21 +49,33 @@ def publish_venue_cells(sources: Sources, warehouse: Warehouse) -> None:
     warehouse.venues.publish(tag_geo_cells(sources.venues))
 
 
-def publish_interactions(sources: Sources, warehouse: Warehouse) -> None:
-    """Publish the user-by-venue matrix that the rating model trains on."""
-    warehouse.interactions.publish(interaction_matrix(sources.checkins, sources.venues, sources.ratings))
+def publish_interactions(sources: Sources, warehouse: Warehouse, matrix: DataFrame | None = None) -> None:
+    """Publish the user-by-venue matrix that the rating model trains on, and the ids of the check-ins it counts.
+
+    Pass the ``matrix`` if it follows from something that is already computed.
+    """
+    matrix = interaction_matrix(sources.checkins, sources.venues, sources.ratings) if matrix is None else matrix
+    run_together(
+        warehouse.spark,
+        partial(warehouse.interactions.publish, matrix),
+        partial(warehouse.counted_checkins.publish, sources.checkins.select("id")),
+    )
 
 
-def publish_profiles(sources: Sources, warehouse: Warehouse, page_size: int = PAGE_SIZE) -> None:
-    """Publish the nested profiles, those with the most check-ins first."""
+def publish_profiles(
+    sources: Sources, warehouse: Warehouse, page_size: int = PAGE_SIZE, visits: DataFrame | None = None
+) -> None:
+    """Publish the nested profiles, those with the most check-ins first. Pass the rated ``visits`` if stored."""
     with scratch_scope():
-        visits = materialize(rate_checkins(enrich_checkins(sources.checkins, sources.venues), sources.ratings))
+        visits = _rated_visits(sources) if visits is None else visits
         warehouse.profiles.publish(user_profiles(sources.users, visits, sources.socialgraph, page_size))
 
 
-def publish_linked_profiles(sources: Sources, warehouse: Warehouse, page_size: int = PAGE_SIZE) -> None:
+def publish_linked_profiles(
+    sources: Sources, warehouse: Warehouse, page_size: int = PAGE_SIZE, visits: DataFrame | None = None
+) -> None:
     """Publish the profiles, and then the same with the friends' histories embedded."""
-    publish_profiles(sources, warehouse, page_size)
+    publish_profiles(sources, warehouse, page_size, visits)
     with scratch_scope():
         warehouse.linked_profiles.publish(linked_profiles(warehouse.profiles.read(), sources.socialgraph, page_size))
 
@@ -70,3 +89,7 @@ def published_summary(warehouse: Warehouse) -> DataFrame:
     rated = warehouse.interactions.read().groupBy("user_id")
     rated = rated.agg(F.count("rating").alias("rated_venues"), F.avg("rating").alias("mean_rating"))
     return profiles.join(rated, "user_id").join(link_sizes(warehouse.linked_profiles.read()), "user_id")
+
+
+def _rated_visits(sources: Sources) -> DataFrame:
+    return materialize(rate_checkins(enrich_checkins(sources.checkins, sources.venues), sources.ratings))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,11 +20,11 @@ from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
 
 FACTORS = "kind string, id bigint, features array<float>"
-SETTINGS = "rank int, max_iter int, reg_param double, seed bigint, implicit boolean, alpha double"
 
+_SAVED_SETTINGS = "generation long, rank int, max_iter int, reg_param double, seed long, implicit boolean, alpha double"
 _PAIRS_PER_BLOCK = 25_000
 _INDEX_BUCKETS = 4096
-_LARGEST_INDEX = 2**31 - 1
+_INDEXES = 2**31
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,24 @@ class Settings:
     implicit: bool = False
     alpha: float = 1.0
 
+    def estimator(self, spark: SparkSession, pairs: int) -> ALS:
+        """MLlib's solver for so many ``pairs`` from ``with_indexes``."""
+        blocks = max(min(math.ceil(pairs / _PAIRS_PER_BLOCK), shuffle_partitions(spark)), 2)
+        return ALS(
+            userCol="user",
+            itemCol="venue",
+            rank=self.rank,
+            maxIter=self.max_iter,
+            regParam=self.reg_param,
+            seed=self.seed,
+            implicitPrefs=self.implicit,
+            alpha=self.alpha,
+            nonnegative=not self.implicit,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
+            coldStartStrategy="drop",
+        )
+
 
 @dataclass(frozen=True)
 class FactorModel:
@@ -54,47 +73,35 @@ class FactorModel:
     def fit(cls, pairs: DataFrame, settings: Settings = Settings()) -> FactorModel:
         """Fit factors to distinct ``user_id, venue_id, rating`` rows without nulls."""
         pairs = materialize(pairs.select(*PAIR, "rating"))
-        blocks = min(math.ceil(pairs.count() / _PAIRS_PER_BLOCK), shuffle_partitions(pairs.sparkSession))
-        if blocks == 0:
+        size = pairs.count()
+        if not size:
             return cls._from_table(empty_table(pairs.sparkSession, FACTORS), settings)
 
-        index = materialize(_small_indexes(pairs))
-        indexed = pairs
-        for kind in ("user", "venue"):
-            indexed = lookup(indexed, _of_kind(index, kind, F.col("index").alias(kind)), f"{kind}_id")
-        fitted = ALS(
-            userCol="user",
-            itemCol="venue",
-            rank=settings.rank,
-            maxIter=settings.max_iter,
-            regParam=settings.reg_param,
-            seed=settings.seed,
-            implicitPrefs=settings.implicit,
-            alpha=settings.alpha,
-            nonnegative=not settings.implicit,
-            numUserBlocks=max(blocks, 2),
-            numItemBlocks=max(blocks, 2),
-        ).fit(indexed)
+        index = materialize(small_indexes(pairs))
+        fitted = settings.estimator(pairs.sparkSession, size).fit(with_indexes(pairs, index))
         factors = _stack(fitted.userFactors, fitted.itemFactors).withColumnRenamed("id", "index")
         return cls._from_table(materialize(index.join(factors, ["index", "kind"]).drop("index")), settings)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FactorModel:
-        stored = _stored_settings(spark, folder)
-        if not stored.is_complete():
-            raise FileNotFoundError(f"There is no complete model in {folder}")
-        settings = Settings(**spark.read.schema(SETTINGS).json(stored.path).first().asDict())
-        return cls._from_table(stored_factors(spark, folder).read(), settings)
+        """The model in service in ``folder``."""
+        slot = _in_service(spark, folder)
+        return cls._from_table(slot.factors.read(), slot.settings)
 
     def save(self, folder: str, overwrite: bool = False) -> None:
-        """Write the factors and the settings. An existing model is replaced only with ``overwrite``."""
+        """Put the model in service in ``folder``. One that is there already is replaced only with ``overwrite``.
+
+        A folder has two slots. The model goes to the one that is not in service, and takes over with its last
+        write. So a save that fails leaves the earlier model in service, and jobs that have loaded it can finish.
+        """
         spark = self.users.sparkSession
-        stored = _stored_settings(spark, folder)
-        if stored.is_complete() and not overwrite:
+        spare, serving = _slots(spark, folder)
+        if serving.generation and not overwrite:
             raise FileExistsError(f"{folder} already holds a model; pass overwrite=True to replace it")
-        stored_factors(spark, folder).publish(self.table())
-        values = (F.lit(value).alias(name) for name, value in asdict(self.settings).items())
-        spark.range(1, numPartitions=1).select(*values).write.mode("overwrite").json(stored.path)
+        spare.factors.publish(self.table())
+        values = {"generation": serving.generation + 1, **asdict(self.settings)}
+        row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+        row.write.json(_settings_folder(spare.factors).path)
 
     def table(self) -> DataFrame:
         """All factors as ``kind, id, features``."""
@@ -112,27 +119,28 @@ class FactorModel:
         return cls(_of_kind(table, "user", "features"), _of_kind(table, "venue", "features"), settings)
 
 
-def stored_factors(spark: SparkSession, folder: str) -> Dataset:
-    """The factor table of the model in ``folder``."""
-    return Dataset(Folder(spark, folder) / "factors", FACTORS, ["kind", "id"])
-
+class _Slot(NamedTuple):
+    """A place for a saved model. Its ``generation`` counts the saves, and is 0 if it holds no complete model."""
 
-def _stored_settings(spark: SparkSession, folder: str) -> Folder:
-    """The settings lie inside the factor table and are written after it, so a half-replaced model has none."""
-    return stored_factors(spark, folder).folder / "_model" / "settings"
+    factors: Dataset
+    generation: int = 0
+    settings: Settings | None = None
 
 
-def _of_kind(table: DataFrame, kind: str, value: Column | str) -> DataFrame:
-    return table.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), value)
+def stored_factors(spark: SparkSession, folder: str) -> Dataset:
+    """The factor table of the model in service in ``folder``."""
+    return _in_service(spark, folder).factors
 
 
-def _stack(users: DataFrame, venues: DataFrame) -> DataFrame:
-    stacked = users.select(F.lit("user"), "*").union(venues.select(F.lit("venue"), "*"))
-    return stacked.toDF("kind", "id", "features")
+def with_indexes(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """Add ``user`` and ``venue``, the ``small_indexes`` of each pair's ends."""
+    for kind in ("user", "venue"):
+        pairs = lookup(pairs, _of_kind(index, kind, F.col("index").alias(kind)), f"{kind}_id")
+    return pairs
 
 
-def _small_indexes(pairs: DataFrame) -> DataFrame:
-    """``kind, id, index``: a 32-bit stand-in for every id, as MLlib requires.
+def small_indexes(pairs: DataFrame, spacing: int = 1) -> DataFrame:
+    """``kind, id, index``: a 32-bit stand-in for every id, as MLlib requires, each a multiple of ``spacing``.
 
     Ids are numbered within hash buckets and the buckets interleaved, which is repeatable and needs no global sort.
     """
@@ -140,6 +148,40 @@ def _small_indexes(pairs: DataFrame) -> DataFrame:
     ids = pairs.select(F.inline(F.array(*ends))).distinct()
     bucket = F.pmod(F.xxhash64("id"), F.lit(_INDEX_BUCKETS))
     numbered = ids.withColumn("place", F.row_number().over(Window.partitionBy("kind", bucket).orderBy("id")))
-    index = (F.col("place").cast("long") - 1) * _INDEX_BUCKETS + bucket
-    checked = F.when(index <= _LARGEST_INDEX, index).otherwise(F.raise_error("Too many ids for one factor model"))
+    index = ((F.col("place").cast("long") - 1) * _INDEX_BUCKETS + bucket) * spacing
+    checked = F.when(index + spacing <= _INDEXES, index).otherwise(F.raise_error("Too many ids for one factor model"))
     return numbered.select("kind", "id", checked.cast("int").alias("index"))
+
+
+def _slots(spark: SparkSession, folder: str) -> list[_Slot]:
+    """The spare slot and the one in service."""
+
+    def inspect(name: str) -> _Slot:
+        factors = Dataset(Folder(spark, folder) / name, FACTORS, ["kind", "id"])
+        if not _settings_folder(factors).is_complete():
+            return _Slot(factors)
+        generation, *settings = spark.read.schema(_SAVED_SETTINGS).json(_settings_folder(factors).path).first()
+        return _Slot(factors, generation, Settings(*settings))
+
+    return sorted(map(inspect, ("factors_a", "factors_b")), key=lambda slot: slot.generation)
+
+
+def _in_service(spark: SparkSession, folder: str) -> _Slot:
+    serving = _slots(spark, folder)[-1]
+    if not serving.generation:
+        raise FileNotFoundError(f"There is no complete model in {folder}")
+    return serving
+
+
+def _settings_folder(factors: Dataset) -> Folder:
+    """The settings lie inside the factor table and are written after it, so a half-written model has none."""
+    return factors.folder / "_model" / "settings"
+
+
+def _of_kind(table: DataFrame, kind: str, value: Column | str) -> DataFrame:
+    return table.where(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"), value)
+
+
+def _stack(users: DataFrame, venues: DataFrame) -> DataFrame:
+    stacked = users.select(F.lit("user"), "*").union(venues.select(F.lit("venue"), "*"))
+    return stacked.toDF("kind", "id", "features")

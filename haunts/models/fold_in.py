@@ -44,8 +44,7 @@ def fit_users(model: FactorModel, pairs: DataFrame) -> DataFrame:
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             system = to_matrix(batch["system"]).reshape(-1, rank, rank + 1)
-            support = np.ones((len(batch), rank), bool)
-            factors = solve_normal_equations(system[:, :, :-1], system[:, :, -1], batch["ridge"].to_numpy(), support)
+            factors = solve_normal_equations(system[:, :, :-1], system[:, :, -1], batch["ridge"].to_numpy())
             yield pa.record_batch({"user_id": batch["user_id"], "features": to_lists(factors.astype(np.float32))})
 
     return systems.mapInArrow(solve, "user_id bigint, features array<float>")

@@ -1,14 +1,7 @@
-"""Many small non-negative ridge regressions at once, for use inside a task.
-
-Each is solved by block principal pivoting: guess which weights are positive, solve for those, and correct the
-guess until it holds. ``support`` is that guess, a boolean row per problem; it is updated in place, and one kept
-from a similar problem is usually right at once.
-"""
+"""Many small non-negative ridge regressions at once, for folding new users into a model."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 
 _NOISE = 1e-5
@@ -16,54 +9,26 @@ _BOLD_ATTEMPTS = 12
 _ATTEMPTS = 500
 
 
-def solve_normal_equations(
-    grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray, support: np.ndarray
-) -> np.ndarray:
-    """For each problem, the ``x >= 0`` that minimises ``|Ax - y|^2 + ridge |x|^2``, given ``A'A`` and ``A'y``."""
-
-    def attempt(rows: np.ndarray | slice, guess: np.ndarray) -> np.ndarray:
-        gram, moment = grams[rows], moments[rows]
-        weights = _solve(gram * (guess[:, :, None] & guess[:, None, :]), ridges[rows], moment * guess)
-        return np.where(guess, weights, moment - (gram @ weights[:, :, None])[:, :, 0])
-
-    return _pivot(attempt, support)
-
-
-def solve_samples(samples: np.ndarray, targets: np.ndarray, ridges: np.ndarray, support: np.ndarray) -> np.ndarray:
-    """The same, given ``A`` and ``y``, which may be padded with zero rows.
+def solve_normal_equations(grams: np.ndarray, moments: np.ndarray, ridges: np.ndarray) -> np.ndarray:
+    """For each problem, the ``x >= 0`` that minimises ``|Ax - y|^2 + ridge |x|^2``, given ``A'A`` and ``A'y``.
 
-    With fewer samples than weights the dual problem is solved, which has only one unknown per sample.
+    This is block principal pivoting: guess which weights are positive, solve for those, and correct the guess until
+    it holds. Raises ``ArithmeticError`` rather than return a solution that is not the best.
     """
-    if samples.shape[1] > samples.shape[2]:
-        moments = (targets[:, None, :] @ samples)[:, 0]
-        return solve_normal_equations(samples.mT @ samples, moments, ridges, support)
-
-    def attempt(rows: np.ndarray | slice, guess: np.ndarray) -> np.ndarray:
-        chosen = samples[rows]
-        duals = _solve((chosen * guess[:, None, :].astype(chosen.dtype)) @ chosen.mT, ridges[rows], targets[rows])
-        return (duals[:, None, :] @ chosen)[:, 0]
-
-    return _pivot(attempt, support)
-
-
-def _solve(matrices: np.ndarray, ridges: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    np.einsum("pii->pi", matrices)[...] += ridges[:, None]
-    return np.linalg.solve(matrices, vectors[:, :, None])[:, :, 0]
-
-
-def _pivot(attempt: Callable[..., np.ndarray], support: np.ndarray) -> np.ndarray:
-    """``attempt`` gives the weights on a guessed support and, off it, how much each weight wants to grow."""
-    pending, guess = np.arange(len(support)), support
-    solution = signed = attempt(slice(None), guess)
-    for number in range(_ATTEMPTS):
-        wrong = (guess & (signed < -_NOISE)) | (~guess & (signed > _NOISE))
-        unsolved = np.flatnonzero(wrong.any(axis=1))
-        if not unsolved.size:
-            break
-        pending, wrong = pending[unsolved], wrong[unsolved]
-        if number >= _BOLD_ATTEMPTS:
+    grams = grams + ridges[:, None, None] * np.eye(moments.shape[1])
+    solution, pending, guess = np.zeros(moments.shape), np.arange(len(moments)), np.ones(moments.shape, bool)
+    for attempt in range(_ATTEMPTS):
+        gram, moment = grams[pending], moments[pending]
+        reduced = np.where(guess[:, :, None] & guess[:, None, :], gram, np.eye(guess.shape[1]))
+        weights = np.linalg.solve(reduced, (moment * guess)[:, :, None])
+        urge_to_grow = moment - (gram @ weights)[:, :, 0]
+        solution[pending] = np.maximum(weights[:, :, 0], 0)
+        wrong = np.where(guess, weights[:, :, 0] < -_NOISE, urge_to_grow > _NOISE)
+        if not wrong.any():
+            return solution
+        if attempt >= _BOLD_ATTEMPTS:
             # Correcting everything at once can cycle; correcting only the first mistake cannot.
             wrong &= wrong.cumsum(axis=1) == 1
-        support[pending] = guess = guess[unsolved] ^ wrong
-        solution[pending] = signed = attempt(pending, guess)
-    return np.maximum(solution, 0) * support
+        unsolved = wrong.any(axis=1)
+        pending, guess = pending[unsolved], (guess ^ wrong)[unsolved]
+    raise ArithmeticError(f"{len(pending)} regressions did not converge in {_ATTEMPTS} attempts")

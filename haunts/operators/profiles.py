@@ -50,11 +50,7 @@ def activity_counts(visits: DataFrame) -> DataFrame:
 
 def profile_percentiles(rated_visits: DataFrame) -> DataFrame:
     """Each user's exact displacement and rating percentiles, taken over visits and never interpolated."""
-    return rated_visits.groupBy("user_id").agg(
-        discrete_percentile("dst", 0.5).alias("median_dst"),
-        discrete_percentile("rating", 0.5).alias("median_rating"),
-        discrete_percentile("rating", 0.95).alias("p95_rating"),
-    )
+    return rated_visits.groupBy("user_id").agg(*_percentiles())
 
 
 def checkin_history(rated_visits: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -80,7 +76,10 @@ def user_profiles(
     without outgoing edges. Profiles come sorted, those with the most check-ins first. The ranges of that sort
     are drawn over the flat visits, so that each task gets as many visits and not as many profiles.
     """
-    figures = activity_counts(rated_visits).join(profile_percentiles(rated_visits), "user_id")
+    # The n visits to a venue count 1/n each, which gives the distinct venues in the same pass as the rest.
+    venues = F.round(F.sum(F.isnotnull("venue_id").cast("int") / F.col("total_venue_chk"))).cast("long")
+    counts = F.count("*").alias("total_chk"), venues.alias("distinct_chk")
+    figures = rated_visits.groupBy("user_id").agg(*counts, *_percentiles())
     headers, friends = materialize_all(
         user_homes(users).join(figures, "user_id").withColumn("id", F.col("user_id")),
         friend_sets(socialgraph, page_size),
@@ -169,6 +168,14 @@ def link_sizes(linked: DataFrame) -> DataFrame:
     )
 
 
+def _percentiles() -> list[Column]:
+    return [
+        discrete_percentile("dst", 0.5).alias("median_dst"),
+        discrete_percentile("rating", 0.5).alias("median_rating"),
+        discrete_percentile("rating", 0.95).alias("p95_rating"),
+    ]
+
+
 def _paged_visits(rated_visits: DataFrame, page_size: int) -> DataFrame:
     entry = F.struct("checkin_seq", F.struct(*VISIT_FIELDS).alias("visit"))
     return rated_visits.select("user_id", "total_chk", _page(F.col("checkin_seq") - 1, page_size), entry.alias("entry"))

@@ -20,23 +20,30 @@ from haunts.session import shuffle_partitions
 Order = Sequence[Column | str]
 
 _SLICE, _PLACE, _CARRY = "_slice", "_place", "_carry"
+_RANGE_BITS = 12
 
 
-def ordered_groups(rows: DataFrame, by: Sequence[str], order: Order, hot: HotKeys | None = None) -> Groups:
+def ordered_groups(
+    rows: DataFrame, by: Sequence[str], order: Order, hot: HotKeys | None = None, known: DataFrame | None = None
+) -> Groups:
     """Group ``rows`` for window functions. ``order`` must leave no ties within a group.
 
-    Pass ``hot`` if a cheaper table than ``rows`` can tell which groups are large.
+    Pass ``hot`` if a cheaper table than ``rows`` can tell which groups are large. With ``known``, a table of one row
+    per group, only its groups stay and their rows get its columns; that join shares its shuffle with the windows.
     """
     hot = find_hot_keys(rows, by) if hot is None else hot
+    ordinary = rows.where(~hot.contains(*by)) if hot else rows
+    ordinary = ordinary if known is None else ordinary.join(known, list(by))
     if not hot:
-        return Groups(by, order, rows)
+        return Groups(by, order, ordinary)
+    large = rows.where(hot.contains(*by))
     slices = materialize(
-        rows.where(hot.contains(*by))
+        (large if known is None else lookup(large, known, by))
         .repartitionByRange(shuffle_partitions(rows.sparkSession), *by, *order)
         .sortWithinPartitions(*by, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()})
     )
-    return Groups(by, order, rows.where(~hot.contains(*by)), slices, slices)
+    return Groups(by, order, ordinary, slices, slices)
 
 
 @dataclass(frozen=True)
@@ -155,3 +162,22 @@ def result_page(rows: DataFrame, order: Order, size: int, offset: int = 0) -> Da
     page = rows.orderBy(*order).offset(offset).limit(size)
     position = F.row_number().over(Window.orderBy(*order)).cast("long") + offset
     return page.select(position.alias("position"), "*")
+
+
+def nth_largest(rows: DataFrame, column: str, n: int) -> int | None:
+    """The ``n``-th largest value of an integer column, or None if it has fewer. Nothing is sorted.
+
+    Each pass counts the values in a few thousand ranges, and the next one reads only the range that holds it.
+    """
+    value = F.col(column)
+    count, low, high = rows.agg(F.count(value), F.min(value), F.max(value)).first()
+    if not 0 < n <= count:
+        return None
+    while low < high:
+        part = F.shiftright(value, max((high - low).bit_length() - _RANGE_BITS, 0))
+        ranges = rows.where(value.between(low, high)).groupBy(part).agg(F.count("*"), F.min(value), F.max(value))
+        for _, count, low, high in sorted(ranges.collect(), reverse=True):
+            if n <= count:
+                break
+            n -= count
+    return low

@@ -44,9 +44,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def run_together(spark: SparkSession, *actions: Callable[[], Result], at_once: int | None = None) -> list[Result]:
     """Submit independent Spark actions at once, so that one fills the executors that another leaves idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         runs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [run.result() for run in runs]
 

@@ -1,16 +1,18 @@
 """A stored ORC dataset that can be replaced as a whole or updated by key.
 
-A published dataset is a plain ORC folder. Each update is one more folder of changed rows under ``_changes``,
-named for its batch, and counts only once its write is complete. So an update costs as much as it changes,
-a stop midway leaves the earlier data readable, and a batch that comes twice is recognised.
+A published dataset is a plain ORC folder. Each update is one more numbered folder of changed rows under
+``_changes``, which counts only once it is marked as committed. So an update costs as much as it changes, a stop
+midway leaves the earlier data readable, and a batch that comes twice is recognised. Folders are found by their
+numbers and never listed, so a long history slows nothing down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.plans.joins import lookup, stack
@@ -21,73 +23,128 @@ from haunts.sources.folders import Folder
 # merges few folders, and yet the published rows are never rewritten.
 UPDATES_PER_MERGE = 8
 
-_DELETED, _AGE = "_deleted", "_age"
+_DELETED, _AGE, _COMMITTED = "_deleted", "_age", "_COMMITTED"
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset with one writer at a time. An update replaces all the rows of each ``key`` that it holds."""
+    """A dataset with one writer at a time. An update replaces all the rows of each ``key`` that it holds.
+
+    Without a key, updates are appended. With ``partition``, an integer column that is part of any key, each of its
+    values gets a folder of its own. ``up_to`` hides all later updates, and the next update replaces the first of them.
+    """
 
     folder: Folder
     schema: str
     key: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
+    partition: str | None = None
+    up_to: int | None = None
 
     def publish(self, rows: DataFrame, mode: str = "overwrite") -> None:
         """Write the dataset in one of Spark's save modes. Overwriting also supersedes earlier updates."""
-        rows.write.options(**self.write_options).orc(self.folder.path, mode=mode)
+        self._write(rows, self.folder, mode)
 
     def create_if_missing(self) -> None:
         """Start the dataset empty, so that updates can fill it."""
         if not self.folder.is_complete():
             self.publish(empty_table(self.folder.spark, self.schema), mode="append")
 
-    def batches(self) -> list[str]:
-        """The batches stored since the dataset was published, oldest first."""
-        return [name.partition("-")[2] for name in (self.folder / "_changes").complete_subfolders()]
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch ``before`` if that is stored."""
-        batches = self.batches()
-        published = self._scan(self.folder).drop(_DELETED)
-        changes = self._changes(batches[: batches.index(before)] if before in batches else batches)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], order: Sequence[Column | str] = ()) -> None:
+        """Replace the rows with ``change`` of them, so that no file holds the earlier ones.
+
+        The new rows wait in a standby folder while the dataset is overwritten. After a stop, the next rewrite
+        starts from there.
+        """
+        standby = Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}_standby")
+
+        def take_over() -> None:
+            rows = self._scan(standby).drop(_DELETED)
+            self.publish(rows.orderBy(*order) if order else rows)
+
+        if not self.folder.is_complete() and (standby / _COMMITTED).exists():
+            take_over()
+        self._write(change(self.read()), standby)
+        standby.mark(_COMMITTED)
+        take_over()
+        self._write(empty_table(self.folder.spark, self.schema), standby)
+
+    def version(self) -> int:
+        """The number of updates since the dataset was published."""
+
+        def is_missing(number: int) -> bool:
+            return not (self._update_folder(number) / _COMMITTED).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        stored = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        return stored if self.up_to is None else min(stored, self.up_to)
+
+    def at(self, version: int) -> Dataset:
+        """The dataset as it was after so many updates."""
+        return replace(self, up_to=version)
+
+    def number_of(self, batch: str) -> int | None:
+        """Which update stored ``batch``, counted from 1, if any did."""
+        for number in map(int, (self.folder / "_batches" / batch).names()):
+            if (self._update_folder(number) / f"_batch-{batch}").exists() and number <= self.version():
+                return number
+        return None
+
+    def read(self, before: str | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those before the batch ``before`` if that is stored; of all or some ``partitions``."""
+        later = before and self.number_of(before)
+        published = self._scan(self.folder, partitions).drop(_DELETED)
+        changes = [self._scan(folder, partitions) for folder in self._changes(later - 1 if later else self.version())]
         if not changes:
             return published
-        untouched = lookup(published, stack(*changes).select(*self.key), self.key, "anti")
+        untouched = lookup(published, stack(*changes).select(*self.key), self.key, "anti") if self.key else published
         return untouched.unionByName(self._newest(changes).where(F.isnull(_DELETED)).drop(_DELETED))
 
     def upsert(self, rows: DataFrame, batch: str, deleted: DataFrame | None = None) -> None:
         """Insert or replace the keys in ``rows`` and drop those in ``deleted``, unless ``batch`` is stored."""
-        batches = self.batches()
-        if batch in batches:
+        if self.number_of(batch):
             return
         rows = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
         if deleted is not None:
             rows = stack(rows, deleted.withColumn(_DELETED, F.lit(True)))
-        number = len(batches) + 1
-        rows = self._newest([rows, *self._changes(batches, after=number - _updates_held_by(number))])
-        rows.write.options(**self.write_options).orc(self._update_folder(number, batch).path, mode="overwrite")
+        number = self.version() + 1
+        update, absorbed = self._update_folder(number), self._changes(number - 1, number - _updates_held_by(number))
+        self._write(self._newest([rows, *map(self._scan, absorbed)]), update)
+        (self.folder / "_batches" / batch).mark(str(number))
+        update.mark(f"_batch-{batch}")
+        update.mark(_COMMITTED)
 
-    def _update_folder(self, number: int, batch: str) -> Folder:
-        return self.folder / "_changes" / f"{number:010d}-{batch}"
+    def _update_folder(self, number: int) -> Folder:
+        return self.folder / "_changes" / f"{number:010d}"
 
-    def _scan(self, folder: Folder) -> DataFrame:
+    def _write(self, rows: DataFrame, folder: Folder, mode: str = "overwrite") -> None:
+        rows = rows.hint("rebalance", self.partition) if self.partition else rows
+        rows.write.options(**self.write_options).orc(folder.path, mode=mode, partitionBy=self.partition)
+
+    def _scan(self, folder: Folder, partitions: Collection[int] | None = None) -> DataFrame:
         if not folder.is_complete():
             raise FileNotFoundError(f"No complete dataset has been written to {folder.path}")
-        return folder.spark.read.schema(f"{self.schema}, {_DELETED} boolean").orc(folder.path)
-
-    def _changes(self, batches: Sequence[str], after: int = 0) -> list[DataFrame]:
-        """The fewest folders, newest first, that hold the updates of ``batches`` beyond the first ``after``."""
-        changes, number = [], len(batches)
-        while number > after:
-            changes.append(self._scan(self._update_folder(number, batches[number - 1])))
-            number -= _updates_held_by(number)
-        return changes
+        schema = f"{self.schema}, {_DELETED} boolean"
+        reader = folder.spark.read.schema(schema)
+        if partitions is None:
+            return reader.orc(folder.path)
+        paths = [part.path for value in partitions if (part := folder / f"{self.partition}={value}").exists()]
+        return reader.option("basePath", folder.path).orc(paths) if paths else empty_table(folder.spark, schema)
+
+    def _changes(self, last: int, after: int = 0) -> list[Folder]:
+        """The fewest folders, newest first, that hold the updates up to ``last`` beyond the first ``after``."""
+        folders = []
+        while last > after:
+            folders.append(self._update_folder(last))
+            last -= _updates_held_by(last)
+        return folders
 
     def _newest(self, changes: Sequence[DataFrame]) -> DataFrame:
         """Each key's rows from the first of ``changes`` that holds it."""
-        if len(changes) == 1:
-            return changes[0]
+        if len(changes) == 1 or not self.key:
+            return stack(*changes)
         aged = stack(*(rows.withColumn(_AGE, F.lit(age)) for age, rows in enumerate(changes)))
         youngest = aged.groupBy(*self.key).agg(F.min(_AGE).alias(_AGE))
         return lookup(aged, youngest, [*self.key, _AGE], "semi").drop(_AGE)

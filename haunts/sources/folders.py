@@ -25,10 +25,15 @@ class Folder:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
-    def complete_subfolders(self) -> list[str]:
-        """The sorted names of the complete folders in this one."""
-        system, markers = (self / "*" / "_SUCCESS")._locate()
-        return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(markers) or [])
+    def names(self) -> list[str]:
+        """The names of the files and folders in this one; none if it does not exist."""
+        system, entries = (self / "*")._locate()
+        return [entry.getPath().getName() for entry in system.globStatus(entries) or []]
+
+    def mark(self, name: str) -> None:
+        """Add an empty file, unless there is one of that name."""
+        system, location = (self / name)._locate()
+        system.createNewFile(location)
 
     def _locate(self):
         context = self.spark.sparkContext

@@ -7,7 +7,7 @@ from contextlib import suppress
 from functools import cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from haunts.sources.schemas import SOURCE_SCHEMAS, check_schema
 
@@ -42,6 +42,11 @@ class Sources:
         """The same tables with other check-ins, such as a newly arrived batch."""
         return Sources(lambda name: checkins if name == "checkins" else self.table(name))
 
+    def divided(self, condition: Column) -> tuple[Sources, Sources]:
+        """The tables with the check-ins that meet ``condition``, and with all the others."""
+        meets = condition.eqNullSafe(True)
+        return self.with_checkins(self.checkins.where(meets)), self.with_checkins(self.checkins.where(~meets))
+
     def by_name(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in SOURCE_SCHEMAS}
 

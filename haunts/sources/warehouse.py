@@ -22,6 +22,7 @@ class Warehouse:
         self.root = Folder(spark, root or new_folder(spark, "warehouse"))
         self.venues = Dataset(self.root / "venues", schemas.VENUE_CELLS, ["id"])
         self.interactions = Dataset(self.root / "interactions", schemas.INTERACTIONS, ["user_id", "venue_id"])
+        self.counted_checkins = Dataset(self.root / "counted_checkins", "id bigint")
         self.profiles = Dataset(self.root / "profiles", schemas.PROFILES, ["user_id"], _WIDE_ROWS)
         self.linked_profiles = Dataset(self.root / "linked_profiles", schemas.LINKED_PROFILES, ["user_id"], _WIDE_ROWS)
         self.serving_lists = Dataset(self.root / "serving_lists", schemas.SERVING_LISTS, ["user_id"])

@@ -75,6 +75,28 @@ def test_merged_batches_equal_a_rebuild_even_if_one_comes_twice(spark, odd_folde
     assert_same(warehouse.interactions.read(), run_sql(odd_folder, publishing_sql.INTERACTION_MATRIX))
 
 
+def test_overlapping_batches_count_each_checkin_once_even_after_a_stop(spark, tmp_path, monkeypatch):
+    def with_checkins(*ids):
+        tables = {"users": [(5, 1.0, 1.0)], "checkins": [(n, 5, 9, None, None, None) for n in ids]}
+        return parquet_sources(spark, write_sources(tmp_path / str(sum(ids)), **tables))
+
+    def stop_at_the_matrix(dataset, *arguments):
+        if dataset == warehouse.interactions:
+            raise InterruptedError
+        upsert(dataset, *arguments)
+
+    warehouse, upsert = Warehouse(spark, str(tmp_path / "out")), Dataset.upsert
+    etl.run_etl(with_checkins(1), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Dataset, "upsert", stop_at_the_matrix)
+        refresh.merge_interactions(with_checkins(4), warehouse)
+    for arrivals in (with_checkins(2, 3), with_checkins(1, 2, 3, 4)):
+        refresh.merge_interactions(arrivals, warehouse)
+        refresh.refresh_profiles(arrivals, warehouse)
+    assert tuples(warehouse.interactions.read().select("total_venue_chk")) == [(4,)]
+    assert tuples(warehouse.profiles.read().select("total_chk")) == [(4,)]
+
+
 def test_refreshed_profiles_equal_a_rebuild_after_a_stop_and_a_repeat(spark, odd_folder, paged, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
     history, first, second = in_three_parts(parquet_sources(spark, odd_folder))

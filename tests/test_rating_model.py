@@ -8,12 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from haunts.jobs.training import add_new_users
-from haunts.models import grid_search
-from haunts.models.evaluation import errors_by_split, fit_with_holdout, holdout_report
+from haunts.models.evaluation import errors_by_split, fit_with_holdout, holdout_report, rmse
 from haunts.models.factors import FactorModel, Settings
 from haunts.models.grid_search import Grid, cross_validate
-from haunts.models.kernels.least_squares import solve_samples
-from haunts.models.splits import train_test_split
+from haunts.models.kernels import least_squares
+from haunts.models.splits import train_test_split, with_folds
 from haunts.plans.scratch import materialize
 from haunts.queries import models
 from haunts.queries.common_sql import WITH_BASICS
@@ -89,6 +88,35 @@ def test_a_saved_model_comes_back_unchanged_and_is_replaced_only_on_request(spar
     assert tuples(loaded.table()) == tuples(model.table())
 
 
+def test_a_failed_save_leaves_the_earlier_model_in_service(spark, holdout, tmp_path):
+    model, folder = holdout[0], str(tmp_path)
+    model.save(folder)
+    failing = model.users.withColumn("features", F.raise_error("stopped").cast("array<float>"))
+    with pytest.raises(Exception, match="stopped"):
+        FactorModel(failing, model.venues, Settings(seed=1)).save(folder, overwrite=True)
+    loaded = FactorModel.load(spark, folder)
+    assert loaded.settings == model.settings and tuples(loaded.table()) == tuples(model.table())
+
+
+def test_the_stored_factors_fit_the_ratings_closely(spark, pairs, medium_folder):
+    factors = {(kind, id_): vector for kind, id_, vector in tuples(models.factor_model_store(spark, medium_folder))}
+    rows = tuples(pairs)
+    errors = [np.dot(factors["user", user], factors["venue", venue]) - rating for user, venue, rating in rows]
+    assert np.sqrt(np.mean(np.square(errors))) < np.std([row[2] for row in rows]) / 2
+
+
+def test_the_holdout_queries_report_the_same_model(spark, holdout, medium_folder):
+    assert_same(models.holdout_predictions(spark, medium_folder), holdout[1])
+    assert_same(models.prediction_errors(spark, medium_folder), errors_by_split(holdout[1]))
+
+
+def test_the_split_is_fair_for_each_busy_user_and_venue(spark):
+    split = train_test_split(spark.range(1_000_000).selectExpr("id % 1000 AS user_id", "id div 1000 AS venue_id"))
+    for end in ("user_id", "venue_id"):
+        counts = [count for _, count in split.where("split = 'test'").groupBy(end).count().collect()]
+        assert len(counts) == 1000 and np.abs(np.subtract(counts, 200)).max() <= 2 * 1000**0.5
+
+
 def test_factors_are_non_negative_and_keep_their_wide_ids(spark, odd_folder):
     factors, rated = tuples(models.factor_model_store(spark, odd_folder)), tuples(run_sql(odd_folder, RATED_PAIRS))
     assert [row[:2] for row in factors] == sorted({end for u, v, _ in rated for end in (("user", u), ("venue", v))})
@@ -109,11 +137,17 @@ def test_the_training_job_logs_its_error_and_replaces_its_model(spark, odd_folde
 def test_the_solver_finds_the_non_negative_optimum(sample_count):
     draw = np.random.default_rng(0)
     samples, targets = draw.normal(0.3, 1, (40, sample_count, 6)), draw.normal(1, 2, (40, sample_count))
-    found = solve_samples(samples, targets, np.full(40, 0.05), draw.random((40, 6)) < 0.5)
+    found = least_squares.solve_normal_equations(samples.mT @ samples, np.vecmat(targets, samples), np.full(40, 0.05))
     expected = [best_by_trying_every_support(a, y, 0.05) for a, y in zip(samples, targets)]
     assert found == pytest.approx(np.array(expected), abs=1e-4)
 
 
+def test_the_solver_raises_rather_than_return_less_than_the_optimum(monkeypatch):
+    monkeypatch.setattr(least_squares, "_ATTEMPTS", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        least_squares.solve_normal_equations(np.eye(2)[None], np.array([[1.0, -1.0]]), np.ones(1))
+
+
 def test_new_users_get_optimal_factors_and_nothing_else_changes(spark, holdout, tmp_path):
     model, folder = holdout[0], str(tmp_path)
     model.save(folder)
@@ -140,14 +174,16 @@ def test_folded_in_users_are_predicted_well(spark, medium_folder):
     assert np.sqrt(np.mean((rows.prediction - rows.rating) ** 2)) < 0.8 * rows.rating.std()
 
 
-def test_fitting_the_grid_together_agrees_with_fitting_each_setting_alone(pairs, monkeypatch):
-    together = cross_validate(pairs, Grid((4, 30), (4, 6), (0.1, 0.4)), folds=2)
-    errors = {row[:3]: row.cv_rmse for row in together.collect()}
-    assert len(errors) == 8
-    monkeypatch.setattr(grid_search, "LARGEST_BLOCK", 0)
-    for rank, max_iter, reg_param in ((4, 6, 0.4), (30, 4, 0.1)):
-        alone = cross_validate(pairs, Grid([rank], [max_iter], [reg_param]), folds=2).first()
-        assert errors[alone[:3]] == pytest.approx(alone.cv_rmse, rel=0.03)
+def test_folds_fitted_together_agree_with_separate_fits(pairs):
+    def alone(settings, fold):
+        model = FactorModel.fit(folded.where(F.col("fold") != fold), settings)
+        return model.predict(folded.where(F.col("fold") == fold)).agg(rmse(F.col("prediction"))).first()[0]
+
+    folded, results = with_folds(pairs, 2, 42), cross_validate(pairs, Grid([8], [6], (0.01, 0.15)), folds=2).collect()
+    for row in results:
+        assert row.cv_rmse == pytest.approx(np.mean([alone(Settings(*row[:3]), fold) for fold in (0, 1)]), rel=0.03)
+    (best,) = (row for row in results if row.is_best)
+    assert len(results) == 2 and best.cv_rmse < pairs.agg(F.stddev("rating")).first()[0]
 
 
 def test_tuning_saves_a_model_with_the_best_setting(spark, odd_folder, tmp_path, caplog):
