@@ -15,9 +15,6 @@ TOLERANCE = 1e-9
 # A visit's weight falls by a factor of e over this many days.
 DECAY_DAYS = 3000
 
-# Keeps the weight of a placeholder date, such as one in the year 9999, finite.
-_LARGEST_EXPONENT = 600.0
-
 
 def stable_score(value: Column) -> Column:
     """Round to six decimals, nudged off the halfway points so that partitioning cannot change a ranking."""
@@ -39,9 +36,12 @@ def blended_rating(own: Column, friends: Column) -> Column:
     )
 
 
-def recency_weight(time: Column, as_of: Column, decay_days: float = DECAY_DAYS) -> Column:
-    """1 for a visit at ``as_of``, less for earlier and more for later ones. ``time`` must not be null."""
-    return F.exp(F.least(whole_days_since(as_of, time) / decay_days, F.lit(_LARGEST_EXPONENT)))
+def log_recency(time: Column, as_of: Column, decay_days: float = DECAY_DAYS) -> Column:
+    """The logarithm of a visit's weight: 0 at ``as_of``, less before and more after it.
+
+    The weight of a far date is beyond any double, so take the exponential only of a difference of two of these.
+    """
+    return whole_days_since(as_of, time) / decay_days
 
 
 def discrete_percentile(column: str, share: float) -> Column:

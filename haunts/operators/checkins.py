@@ -92,9 +92,12 @@ def heavy_users(checkins: DataFrame) -> HotKeys:
     return find_hot_keys(checkins, ["user_id"])
 
 
-def in_visit_order(visits: DataFrame, heavy: HotKeys | None = None) -> Groups:
-    """Each user's visits by parsed time, unreadable times first, and then by check-in id."""
-    return ordered_groups(visits, ["user_id"], ["created_at", "id"], heavy)
+def in_visit_order(visits: DataFrame, heavy: HotKeys | None = None, users: DataFrame | None = None) -> Groups:
+    """Each user's visits by parsed time, unreadable times first, and then by check-in id.
+
+    With ``users``, only the visits of its ``user_id`` values stay, and they get its other columns.
+    """
+    return ordered_groups(visits, ["user_id"], ["created_at", "id"], heavy, users)
 
 
 def number_visits(visits: DataFrame, heavy: HotKeys | None = None) -> DataFrame:

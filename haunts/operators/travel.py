@@ -15,9 +15,9 @@ from haunts.functions.arrays import collect_in_order
 from haunts.functions.scores import discrete_percentile
 from haunts.functions.times import moment, seconds_between
 from haunts.operators.checkins import (
-    enrich_checkins,
     heavy_users,
     in_visit_order,
+    locate_checkins,
     timed_checkins,
     user_homes,
     venue_cells,
@@ -48,8 +48,8 @@ def user_trajectories(
 
     ``start`` and ``end`` keep only the visits in ``[start, end)``, still numbered within the whole history.
     """
-    visits = enrich_checkins(checkins.where(F.isnotnull("user_id")), venues).where(_in_period(start, end))
-    return lookup(visits, user_homes(users), "user_id").select(
+    visits = in_visit_order(locate_checkins(checkins, venues), heavy_users(checkins), user_homes(users))
+    return visits.position("checkin_seq").rows().where(_in_period(start, end)).select(
         "user_id",
         "checkin_seq",
         F.col("id").alias("checkin_id"),
@@ -113,16 +113,15 @@ def travel_summary(users: DataFrame, venues: DataFrame, checkins: DataFrame) ->
 def away_trips(users: DataFrame, venues: DataFrame, checkins: DataFrame, away_km: float = 100.0) -> DataFrame:
     """Each user's trips: the longest runs of consecutive stops more than ``away_km`` from home."""
     homes = user_homes(users).where(geo.is_valid(geo.point("u_")))
-    visits = lookup(stops(checkins, venues), homes, "user_id")
-    visits = visits.select("user_id", "created_at", "id", _home_km().alias("km"))
-    heavy, is_away = heavy_users(checkins), F.col("km") > away_km
+    heavy, is_away = heavy_users(checkins), _home_km() > away_km
+    visits = in_visit_order(stops(checkins, venues), heavy, homes)
     # The stops of one trip all have the same number of stops near home before them.
-    runs = in_visit_order(visits, heavy).running_sum("run", (~is_away).cast("int")).rows().where(is_away)
+    runs = visits.running_sum("run", (~is_away).cast("int")).rows().where(is_away)
     trips = runs.groupBy("user_id", "run").agg(
         F.min("created_at").alias("started_at"),
         F.max("created_at").alias("ended_at"),
         F.count("*").alias("stops"),
-        F.max("km").alias("farthest_km"),
+        F.max(_home_km()).alias("farthest_km"),
     )
     numbered = ordered_groups(trips, ["user_id"], ["run"], heavy).position("trip_seq").rows()
     return numbered.select(

@@ -1,6 +1,7 @@
 """The skew-safe patterns give the results of their plain forms, and really divide a hot key."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from haunts.plans.components import connected_components
 from haunts.plans.hot_keys import find_hot_keys
 from haunts.plans.joins import common_items, fan_out_join, lookup, repeat_rows
-from haunts.plans.ordering import ordered_groups, result_page, top_k
+from haunts.plans.ordering import nth_largest, ordered_groups, result_page, top_k
 from haunts.plans.scratch import CHECKPOINT_SETTING, LoopState, checkpoint_root, materialize, scratch_scope
 from haunts.plans.twins import twin_classes
+from haunts.queries import next_venue, travel
 from haunts.session import overridden
 from tests.support import assert_same, physical_plan, tuples
 
@@ -147,3 +149,18 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
     assert checkpoint_root(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "hdfs:///a"})) == "hdfs:///a"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("query", [travel.user_trajectories, travel.away_trips, next_venue.next_venue_by_visits])
+def test_the_join_with_the_users_shares_its_shuffle_with_the_window(spark, small_folder, query):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(query(spark, small_folder))
+    above_the_checkins = plan[: re.search(r"FileScan.*created_at", plan).start()]
+    assert "FileScan" not in above_the_checkins and above_the_checkins.count("Exchange") == 2
+
+
+def test_the_nth_largest_of_ids_with_huge_gaps(spark):
+    values = sorted([-(2**63), 2**63 - 1, 7, *range(-5, 9000), *range(2**40, 2**40 + 50)], reverse=True)
+    rows = materialize(spark.createDataFrame([(value,) for value in [*values, None]], "id long"))
+    assert [nth_largest(rows, "id", n) for n in (1, 30, 9045, len(values))] == [values[n] for n in (0, 29, 9044, -1)]
+    assert nth_largest(rows, "id", 0) is nth_largest(rows, "id", len(values) + 1) is None
