@@ -14,8 +14,9 @@ from haunts.plans.ordering import ordered_groups, top_k
 from haunts.plans.scratch import materialize, materialize_all
 from haunts.plans.twins import class_traits, twin_classes
 
-# A hub lists more people than this and is listed by more. A busy venue has more visitors than this.
-CROWD = 2_000
+# A hub has more paths through it than this many for each of its links, in or out. A busy venue would likewise bring
+# more pairs than this for each visitor. So all that is listed one by one grows in proportion to the input.
+CROWD = 100
 
 _SUGGESTION = ["user_id", "candidate_id"]
 
@@ -30,16 +31,16 @@ def friend_suggestions(
     """
     edges, visited = materialize_all(friendships(socialgraph, users).select(*EDGE), visited_pairs(checkins))
     inward, onward = edges.toDF("user_id", "via"), edges.toDF("via", "candidate_id")
-    hubs = _crowded(inward, "via", crowd).join(_crowded(onward, "via", crowd), "via")
+    hubs = materialize(_crowded(inward, onward, "via", crowd))
     if hubs.isEmpty():
         mutual = _count_paths(inward, onward)
     else:
-        hubs = materialize(hubs)
         mutual = _count_paths(lookup(inward, hubs, "via", "anti"), onward)
-        busy_venues = materialize(_crowded(visited, "venue_id", crowd))
-        followers = _hub_side(lookup(inward, hubs, "via", "semi"), "user_id", "user_kind", visited, busy_venues)
-        listed = _hub_side(lookup(onward, hubs, "via", "semi"), "candidate_id", "kind", visited, busy_venues)
-        mutual = _add_hubs(mutual, followers, listed, edges, k)
+        inward, onward = materialize_all(*(lookup(links, hubs, "via", "semi") for links in (inward, onward)))
+        visits = materialize_all(_visits_of(inward, "user_id", visited), _visits_of(onward, "candidate_id", visited))
+        busy_venues = materialize(_crowded(*visits, "venue_id", crowd))
+        followers = _hub_side(inward, visits[0], "user_kind", busy_venues)
+        mutual = _add_hubs(mutual, followers, _hub_side(onward, visits[1], "kind", busy_venues), edges, k)
 
     strangers = mutual.where(F.col("user_id") != F.col("candidate_id"))
     strangers = materialize(strangers.join(edges.toDF(*_SUGGESTION), _SUGGESTION, "anti"))
@@ -62,16 +63,23 @@ class _HubSide(NamedTuple):
     quiet_visits: DataFrame
 
 
-def _crowded(rows: DataFrame, key: str, crowd: int) -> DataFrame:
-    return rows.groupBy(key).count().where(F.col("count") > crowd).select(key)
+def _crowded(left: DataFrame, right: DataFrame, key: str, crowd: int) -> DataFrame:
+    """The keys on which a join of the two tables would give more than ``crowd`` times the rows that it takes."""
+    sizes = left.groupBy(key).count().toDF(key, "left").join(right.groupBy(key).count().toDF(key, "right"), key)
+    pairs = F.col("left").cast("double") * F.col("right")
+    return sizes.where(pairs > crowd * (F.col("left") + F.col("right"))).select(key)
+
+
+def _visits_of(links: DataFrame, person: str, visited: DataFrame) -> DataFrame:
+    return lookup(visited.toDF(person, "venue_id"), links.select(person).distinct(), person, "semi")
 
 
 def _count_paths(inward: DataFrame, onward: DataFrame) -> DataFrame:
     return fan_out_join(inward, onward, "via").groupBy(*_SUGGESTION).agg(F.count("*").alias("mutual_friends"))
 
 
-def _hub_side(hub_edges: DataFrame, person: str, kind: str, visited: DataFrame, busy_venues: DataFrame) -> _HubSide:
-    visits = lookup(visited.toDF(person, "venue_id"), hub_edges.select(person).distinct(), person, "semi")
+def _hub_side(hub_edges: DataFrame, visits: DataFrame, kind: str, busy_venues: DataFrame) -> _HubSide:
+    person = visits.columns[0]
     traits = hub_edges.select(person, F.lit(True).alias("is_hub"), F.col("via").alias("trait"))
     traits = traits.union(lookup(visits, busy_venues, "venue_id", "semi").select(person, F.lit(False), "venue_id"))
     classes = twin_classes(traits, person, kind)
@@ -82,12 +90,16 @@ def _hub_side(hub_edges: DataFrame, person: str, kind: str, visited: DataFrame,
 def _add_hubs(mutual: DataFrame, followers: _HubSide, listed: _HubSide, edges: DataFrame, k: int) -> DataFrame:
     """Add the hubs to the counts in ``mutual``, and add the candidates who could place through hubs alone.
 
-    Such a candidate either shares a quiet venue with the user, or is ranked by class and id only.
+    Such a candidate either shares a quiet venue with the user, or is ranked by class and id only. Classes are
+    paired only through a hub that they share.
     """
     kinds = ["user_kind", "kind"]
-    overlap = fan_out_join(followers.traits, listed.traits, ["is_hub", "trait"]).groupBy(*kinds)
-    overlap = overlap.agg(F.count_if("is_hub").alias("hubs"), F.count_if(~F.col("is_hub")).alias("busy_venues"))
-    overlap = materialize(overlap.where(F.col("hubs") > 0))
+    through = (side.traits.where("is_hub").drop("is_hub") for side in (followers, listed))
+    linked = materialize(fan_out_join(*through, "trait").groupBy(*kinds).agg(F.count("*").alias("hubs")))
+    own, other = (side.traits.where(~F.col("is_hub")).drop("is_hub") for side in (followers, listed))
+    shared = lookup(fan_out_join(linked, own, "user_kind"), other, ["kind", "trait"], "semi").groupBy(*kinds)
+    overlap = linked.join(shared.agg(F.count("*").alias("busy_venues")), kinds, "left")
+    overlap = materialize(overlap.fillna({"busy_venues": 0}))
 
     met = fan_out_join(followers.quiet_visits, listed.quiet_visits, "venue_id").select(*_SUGGESTION)
     extra = met.union(_best_by_class(overlap, followers.classes, listed.classes, edges, k))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.scores import TOLERANCE, stable_score
 from haunts.operators.interactions import visited_pairs
-from haunts.plans.joins import common_items, fan_out_join, lookup, spread
+from haunts.plans.joins import common_items, fan_out_join, lookup, spread, stack
 from haunts.plans.ordering import ordered_groups, top_k
 from haunts.plans.scratch import materialize
 from haunts.plans.twins import class_traits, twin_classes
@@ -16,6 +16,7 @@ from haunts.plans.twins import class_traits, twin_classes
 LONG_HISTORY = 1_000
 
 _VENUE_PAIR = ["venue_id", "visitors", "other_venue_id", "other_visitors"]
+_SCORE_STEP = 1e-6
 
 
 def similar_venues(
@@ -43,9 +44,7 @@ def _count_shared(visits: DataFrame) -> DataFrame:
     visits = spread(visits.select("user_id", "venue_id", "visitors"), "user_id")
     others = visits.toDF("user_id", "other_venue_id", "other_visitors")
     pairs = visits.join(others, "user_id").where(F.col("venue_id") < F.col("other_venue_id"))
-    mirrored = [F.col(a).alias(b) for a, b in zip(_VENUE_PAIR[2:] + _VENUE_PAIR[:2], _VENUE_PAIR)]
-    counts = pairs.groupBy(*_VENUE_PAIR).agg(F.count("*").alias("shared_visitors"))
-    return counts.select(F.inline(F.array(F.struct(*_VENUE_PAIR), F.struct(*mirrored))), "shared_visitors")
+    return _count_both_ways(pairs, _VENUE_PAIR)
 
 
 def _add_roamers(shared: DataFrame, visits: DataFrame, k: int, min_shared: int) -> DataFrame:
@@ -54,30 +53,65 @@ def _add_roamers(shared: DataFrame, visits: DataFrame, k: int, min_shared: int)
     Venues with the same roamers and equally many visitors differ only in their ids, as far as roamers go. So
     one list serves a whole class, and only a class's smallest ids can be on it. A list has a spare place for
     the venue itself.
+
+    The other users' counts give each venue a ``bar``, a score that its list is sure to reach. Roamers are counted
+    only for the pairs that could clear it if they shared all the roamers that they have.
     """
-    classes = twin_classes(visits, "venue_id", "kind")
+    shared, classes = materialize(shared), twin_classes(visits, "venue_id", "kind")
     other_classes = classes.toDF("other_venue_id", "other_kind")
     kinds = materialize(class_traits(visits, classes).select("user_id", "kind", "visitors"))
-    overlap = fan_out_join(kinds, kinds.toDF("user_id", "other_kind", "other_visitors"), "user_id")
-    overlap = overlap.groupBy("kind", "visitors", "other_kind", "other_visitors")
-    overlap = materialize(overlap.agg(F.count("*").alias("shared_visitors")))
-
-    tagged = lookup(lookup(shared, classes, "venue_id", "left"), other_classes, "other_venue_id", "left")
-    roamers = overlap.select("kind", "other_kind", F.col("shared_visitors").alias("roamers"))
-    completed = lookup(tagged, roamers, ["kind", "other_kind"], "left").select(
-        *_VENUE_PAIR, (F.col("shared_visitors") + F.coalesce("roamers", F.lit(0))).alias("shared_visitors")
-    )
+    lasts = _most_similar(shared, k, min_shared).where(F.col("rank") == k).select("venue_id", "score")
+    sized = lookup(classes, kinds.groupBy("kind").agg(F.count("*").alias("roamers")), "kind")
+    bar = F.coalesce(F.col("score") - _SCORE_STEP, F.lit(0)).alias("bar")
+    sized = materialize(sized.join(lasts, "venue_id", "left").select("venue_id", "kind", "roamers", bar))
+    overlap = _class_overlap(kinds, sized, min_shared)
+
+    tagged = lookup(lookup(shared, sized, "venue_id"), _as_other(sized), "other_venue_id")
+    tagged = materialize(tagged.where(_cosine(F.col("shared_visitors") + _most_shared()) >= F.col("bar")))
+    both = ("kind", "other_kind")
+    common = common_items(tagged.select(*both).distinct(), both, kinds, "kind", ["user_id"]).groupBy(*both).count()
+    completed = lookup(tagged, common, both).withColumn("shared_visitors", F.col("shared_visitors") + F.col("count"))
 
     first_ids = top_k(other_classes, ["other_kind"], ["other_venue_id"], k + 1).drop("rank")
     lists = _most_similar(lookup(overlap, first_ids, "other_kind"), k + 1, min_shared, by="kind")
     inherited = lookup(classes, lists, "kind").where(F.col("venue_id") != F.col("other_venue_id"))
-    finalists = _most_similar(completed, k, min_shared).unionByName(inherited.drop("kind", "other_kind"))
+    counts = (rows.select(*_VENUE_PAIR, "shared_visitors") for rows in (shared, completed, inherited))
+    finalists = stack(*(_most_similar(rows, k, min_shared) for rows in counts))
     return finalists.groupBy(*_VENUE_PAIR).agg(F.max("shared_visitors").alias("shared_visitors"))
 
 
+def _class_overlap(kinds: DataFrame, sized: DataFrame, min_shared: int) -> DataFrame:
+    """The roamers that two classes share, or a class with itself: counted in one order, and returned in both."""
+    limits = sized.groupBy("kind", "roamers").agg(F.min("bar").alias("bar")).where(F.col("roamers") >= min_shared)
+    kinds = materialize(lookup(kinds, limits, "kind"))
+    could_place = _cosine(_most_shared()) >= F.least("bar", "other_bar")
+    meetings = fan_out_join(kinds, _as_other(kinds).withColumnRenamed("other_user_id", "user_id"), "user_id")
+    meetings = meetings.where((F.col("kind") < F.col("other_kind")) & could_place)
+    with_itself = kinds.select("kind", "visitors", "kind", "visitors", "roamers").distinct()
+    return _count_both_ways(meetings, ["kind", "visitors", "other_kind", "other_visitors"]).union(with_itself)
+
+
+def _count_both_ways(meetings: DataFrame, pair: list[str]) -> DataFrame:
+    mirrored = [F.col(a).alias(b) for a, b in zip(pair[2:] + pair[:2], pair)]
+    counts = meetings.groupBy(*pair).agg(F.count("*").alias("shared_visitors"))
+    return counts.select(F.inline(F.array(F.struct(*pair), F.struct(*mirrored))), "shared_visitors")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+
+
+def _most_shared() -> Column:
+    return F.least("roamers", "other_roamers")
+
+
+def _cosine(shared: Column) -> Column:
+    return shared / F.sqrt(F.col("visitors").cast("double") * F.col("other_visitors"))
+
+
 def _most_similar(shared: DataFrame, k: int, min_shared: int, by: str = "venue_id") -> DataFrame:
-    cosine = F.col("shared_visitors") / F.sqrt(F.col("visitors").cast("double") * F.col("other_visitors"))
-    scores = shared.where(F.col("shared_visitors") >= min_shared).withColumn("score", stable_score(cosine))
+    enough = shared.where(F.col("shared_visitors") >= min_shared)
+    scores = enough.withColumn("score", stable_score(_cosine(F.col("shared_visitors"))))
     return top_k(scores, [by], [F.desc("score"), "other_venue_id"], k)
 
 

@@ -1,14 +1,18 @@
 """The shortcuts for roamers, hubs and dense towns give exactly the brute-force results."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 
+from haunts.operators import similarity
 from haunts.operators.friend_suggestions import friend_suggestions
 from haunts.operators.similarity import similar_venues
+from haunts.plans.scratch import _ScratchTable
 from haunts.queries import graph_sql, venues, venues_sql
 from haunts.sources.tables import parquet_sources
-from tests.support import assert_same, run_sql, write_sources
+from tests.support import assert_same, run_sql, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +56,30 @@ def test_friend_suggestions_through_hubs(spark, request, tables, crowd):
     assert_same(found, run_sql(folder, graph_sql.FRIEND_SUGGESTIONS))
 
 
+def test_a_lopsided_star_needs_no_table_of_its_five_million_paths(spark, tmp_path, monkeypatch):
+    tables, fill = [], _ScratchTable.fill
+    monkeypatch.setattr(_ScratchTable, "fill", lambda *arguments: tables.append(rows := fill(*arguments)) or rows)
+    edges = [(0, listed) for listed in range(1, 1001)] + [(follower, 0) for follower in range(1001, 6001)]
+    folder = write_sources(tmp_path, users=[(n, None, None) for n in range(6001)], socialgraph=edges)
+    sources = parquet_sources(spark, folder)
+    found = friend_suggestions(sources.users, sources.checkins, sources.socialgraph)
+    assert tuples(found) == [(follower, n, 1, 0, n) for follower in range(1001, 6001) for n in range(1, 11)]
+    assert max(table.count() for table in tables) < 500_000
+
+
+def test_many_roamers_bring_fewer_pairs_than_the_plain_way(spark, tmp_path, monkeypatch):
+    listed, count = [], similarity._count_both_ways
+    monkeypatch.setattr(similarity, "_count_both_ways", lambda rows, pair: listed.append(rows) or count(rows, pair))
+    draw = random.Random(0)
+    visits = [(user, venue) for user in range(16) for venue in range(300) if draw.random() < 0.5]
+    visits += [(user, user % 10 * 30 + venue) for user in range(16, 416) for venue in draw.sample(range(30), 25)]
+    folder = write_sources(tmp_path, checkins=[(n, *visit, None, None, None) for n, visit in enumerate(visits)])
+    found = similar_venues(parquet_sources(spark, folder).checkins, long_history=50)
+    assert_same(found, run_sql(folder, venues_sql.SIMILAR_VENUES))
+    plain = sum(math.comb(history, 2) for history in Counter(user for user, _ in visits).values())
+    assert sum(rows.count() for rows in listed) < plain / 2
+
+
 def test_similar_users_with_many_equal_sets(spark, crowded_folder):
     assert_same(venues.similar_users(spark, crowded_folder), run_sql(crowded_folder, venues_sql.SIMILAR_USERS))
 
