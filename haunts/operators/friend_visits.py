@@ -42,11 +42,11 @@ def friend_led_visits(
     return counts.withColumn("led_share", F.col("led_visits") / F.col("first_visits"))
 
 
-def friend_meetings(visits: DataFrame, socialgraph: DataFrame, gap: timedelta = MEETING_GAP) -> DataFrame:
+def friend_meetings(visits: DataFrame, edges: DataFrame, gap: timedelta = MEETING_GAP) -> DataFrame:
     """Each ordered pair of check-ins by a user and a friend they list, at one venue and at most ``gap`` apart.
 
     ``visits`` has parsed times and a flag ``is_new``, and is read more than once. Pairs of two old check-ins
-    are left out. Meetings are looked for along the friend edges, so the crowd at a busy venue is never paired.
+    are left out. Meetings are looked for along the distinct ``edges``, so a busy venue's crowd is never paired.
     """
     # A check-in stays for its own time slot and the next. Two meet in the first slot that has them both.
     stays = visits.withColumn("arrival", time_slot(F.col("created_at"), gap))
@@ -56,7 +56,7 @@ def friend_meetings(visits: DataFrame, socialgraph: DataFrame, gap: timedelta =
     lively = stays.groupBy(*scene).agg(is_lively.alias("is_lively")).where("is_lively")
     stays = materialize(lookup(stays, lively, scene, "semi"))
     present = materialize(stays.select("user_id", *scene).distinct())
-    together = common_items(friendships(socialgraph).select(*EDGE), EDGE, present, "user_id", scene)
+    together = common_items(edges, EDGE, present, "user_id", scene)
 
     checkin = F.struct("id", "created_at", "arrival", "is_new")
     pairs = together.select(*EDGE, *scene)

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from haunts.operators.checkins import timed_checkins
 from haunts.operators.friend_visits import MEETING_GAP, friend_meetings
 from haunts.operators.interactions import PAIR
+from haunts.operators.network import EDGE, friendships
 from haunts.plans.joins import lookup
 from haunts.plans.scratch import materialize
+from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
-from haunts.streaming.runner import BatchLog, StreamJob, batch_by_batch
+from haunts.streaming.runner import StreamJob, batch_by_batch, period_of, periodic_table, periods_touched
 
 VISITS = "id bigint, user_id bigint, venue_id bigint, created_at timestamp_ntz"
 ALERTS = """
@@ -24,15 +26,19 @@ ALERTS = """
 def meeting_alerts(
     checkins: DataFrame, socialgraph: DataFrame, folder: Folder, gap: timedelta = MEETING_GAP
 ) -> StreamJob:
-    """Append each meeting once: in the batch in which the second of its two check-ins arrives."""
-    log, alerts = BatchLog(folder / "visits", VISITS, time="created_at"), BatchLog(folder / "alerts", ALERTS)
+    """Append each meeting once: in the batch in which the second of its two check-ins arrives.
+
+    The friendships are read once, when the job is built.
+    """
+    log, alerts = periodic_table(folder / "visits", VISITS), Dataset(folder / "alerts", ALERTS)
+    alerts.create_if_missing()
+    edges, time = materialize(friendships(socialgraph).select(*EDGE)), F.col("created_at")
 
     def store(visits: DataFrame, batch: int) -> None:
-        log.append(visits, batch)
-        around = log.covering(visits, F.col("created_at") - F.lit(gap), F.col("created_at") + F.lit(gap))
-        around = lookup(around, visits.select("venue_id").distinct(), "venue_id", "semi")
-        around = materialize(around.select(*visits.columns, (F.col("batch") == batch).alias("is_new")))
-        alerts.append(friend_meetings(around, socialgraph, gap), batch)
-
-    writer = batch_by_batch(timed_checkins(checkins, *PAIR), store)
-    return StreamJob(folder, {"alerts": writer}, lambda: alerts.read().drop("batch", "period"))
+        earlier = log.read(str(batch), periods_touched(visits, time - F.lit(gap), time + F.lit(gap))).drop("period")
+        earlier = lookup(earlier, visits.select("venue_id").distinct(), "venue_id", "semi")
+        around = visits.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
+        alerts.upsert(friend_meetings(materialize(around), edges, gap), str(batch))
+        log.upsert(visits.withColumn("period", period_of(time)), str(batch))
+
+    return StreamJob(folder, {"alerts": batch_by_batch(timed_checkins(checkins, *PAIR), store)}, alerts.read)

@@ -16,9 +16,8 @@ from haunts.functions.times import time_slot
 from haunts.operators.checkins import timed_checkins
 from haunts.plans.joins import lookup
 from haunts.plans.scratch import materialize
-from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
-from haunts.streaming.runner import BatchLog, StreamJob, batch_by_batch
+from haunts.streaming.runner import StreamJob, batch_by_batch, in_periods, period_of, periodic_table, periods_touched
 
 SLOT_VENUES = "user_id bigint, slot bigint, venue_id bigint, created_at timestamp_ntz"
 OUTINGS = "user_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, checkins bigint, distinct_venues bigint"
@@ -29,27 +28,35 @@ _KEY = ["user_id", "started_at"]
 
 
 def outings(checkins: DataFrame, folder: Folder, gap: timedelta = QUIET_GAP) -> StreamJob:
-    """Keep a table of outings. A late check-in may join two into one, and the superseded one is then removed."""
-    log = BatchLog(folder / "slot_venues", SLOT_VENUES, time="created_at")
-    table = Dataset(folder / "outings", OUTINGS, _KEY)
-    table.create_if_missing()
+    """Keep a table of outings. A late check-in may join two into one, and the superseded one is then removed.
+
+    An outing is stored in every period that it touches, so a batch finds it next to its own check-ins.
+    """
+    log, table = periodic_table(folder / "slot_venues", SLOT_VENUES), periodic_table(folder / "outings", OUTINGS, _KEY)
+    time, start, end = F.col("created_at"), F.col("started_at"), F.col("ended_at")
 
     def store(visits: DataFrame, batch: int) -> None:
-        log.append(visits.groupBy("user_id", "slot", "venue_id").agg(F.min("created_at").alias("created_at")), batch)
-        new = visits.groupBy("user_id", "slot").agg(F.min("created_at"), F.max("created_at"), F.count("*")).drop("slot")
-        stored = lookup(table.read(before=str(batch)), visits.select("user_id").distinct(), "user_id", "semi")
-        spans = stored.drop("distinct_venues").withColumn("is_new", F.lit(False))
+        firsts = visits.groupBy("user_id", "slot", "venue_id").agg(F.min(time).alias("created_at"))
+        log.upsert(firsts.withColumn("period", period_of(time)), str(batch))
+        new = visits.groupBy("user_id", "slot").agg(F.min(time), F.max(time), F.count("*")).drop("slot")
+        nearby = table.read(str(batch), periods_touched(visits, time - F.lit(gap), time + F.lit(gap)))
+        stored = lookup(nearby, visits.select("user_id").distinct(), "user_id", "semi")
+        spans = stored.drop("distinct_venues", "period").distinct().withColumn("is_new", F.lit(False))
         spans = materialize(_with_outing_start(spans.union(new.withColumn("is_new", F.lit(True))), gap))
 
         merged = spans.groupBy("user_id", F.col("outing_start").alias("started_at")).agg(
             F.max("ended_at").alias("ended_at"), F.sum("checkins").alias("checkins"), F.max("is_new").alias("is_new")
         )
-        changed = _with_distinct_venues(materialize(merged.where("is_new").drop("is_new")), log, gap)
-        superseded = spans.where(~F.col("is_new") & (F.col("started_at") != F.col("outing_start")))
-        table.upsert(changed, str(batch), deleted=superseded.select(*_KEY))
+        changed = materialize(merged.where("is_new").drop("is_new"))
+        changed = _with_distinct_venues(changed, log.read(partitions=periods_touched(changed, start, end)), gap)
+        superseded = in_periods(spans.where(~F.col("is_new") & (start != F.col("outing_start"))), start, end)
+        table.upsert(in_periods(changed, start, end), str(batch), deleted=superseded.select(*table.key))
+
+    def read() -> DataFrame:
+        return table.read().where(F.col("period") == period_of(start)).drop("period")
 
     visits = timed_checkins(checkins, "user_id").drop("id").withColumn("slot", time_slot(F.col("created_at"), gap))
-    return StreamJob(folder, {"outings": batch_by_batch(visits, store)}, table.read)
+    return StreamJob(folder, {"outings": batch_by_batch(visits, store)}, read)
 
 
 def _with_outing_start(spans: DataFrame, gap: timedelta) -> DataFrame:
@@ -61,8 +68,8 @@ def _with_outing_start(spans: DataFrame, gap: timedelta) -> DataFrame:
     return marked.withColumn("outing_start", F.max("outing_start").over(in_order))
 
 
-def _with_distinct_venues(changed: DataFrame, log: BatchLog, gap: timedelta) -> DataFrame:
+def _with_distinct_venues(changed: DataFrame, logged: DataFrame, gap: timedelta) -> DataFrame:
     start, end = F.col("started_at"), F.col("ended_at")
     slots = changed.withColumn("slot", F.explode(F.sequence(time_slot(start, gap), time_slot(end, gap))))
-    seen = lookup(log.covering(changed, start, end), slots, ["user_id", "slot"])
+    seen = lookup(logged, slots, ["user_id", "slot"])
     return seen.groupBy(*changed.columns).agg(F.count_distinct("venue_id").alias("distinct_venues"))

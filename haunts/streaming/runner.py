@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haunts.functions.times import time_slot
 from haunts.plans.scratch import materialize, scratch_scope
-from haunts.session import empty_table, overridden
+from haunts.session import overridden
+from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -23,7 +24,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_PERIOD = timedelta(days=28)
+# Logs and tables that batches look back into have a folder for each period of this length.
+PERIOD = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -73,33 +75,25 @@ def batch_by_batch(rows: DataFrame, handle: Callable[[DataFrame, int], None]) ->
     return rows.writeStream.outputMode("update").foreachBatch(deliver)
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with a folder per micro-batch, which a replay of that batch replaces.
+def periodic_table(folder: Folder, schema: str, key: Sequence[str] = ()) -> Dataset:
+    """A dataset with a further column ``period``, so that a batch reads only the periods that it touches.
 
-    With a ``time`` column, each batch is divided by period, so that looking back reads only the weeks it needs.
+    Without a ``key`` it is an append-only log.
     """
+    table = Dataset(folder, f"{schema}, period bigint", [*key, "period"] if key else (), partition="period")
+    table.create_if_missing()
+    return table
 
-    folder: Folder
-    schema: str
-    time: str | None = None
-
-    def append(self, rows: DataFrame, batch: int) -> None:
-        writer = rows.write
-        if self.time:
-            writer = rows.withColumn("period", self._period()).hint("rebalance", "period").write.partitionBy("period")
-        writer.orc((self.folder / f"batch={batch}").path, mode="overwrite")
-
-    def read(self) -> DataFrame:
-        """All rows, with the number of their ``batch``."""
-        schema = f"{self.schema}, batch bigint, period bigint"
-        spark = self.folder.spark
-        return spark.read.schema(schema).orc(self.folder.path) if self.folder.exists() else empty_table(spark, schema)
 
-    def covering(self, spans: DataFrame, start: Column, end: Column) -> DataFrame:
-        """The rows of the periods that any row of ``spans`` touches between its ``start`` and its ``end``."""
-        touched = spans.select(F.explode(F.sequence(time_slot(start, _PERIOD), time_slot(end, _PERIOD)))).distinct()
-        return self.read().where(F.col("period").isin([period for (period,) in touched.collect()]))
+def period_of(time: Column) -> Column:
+    return time_slot(time, PERIOD)
+
+
+def in_periods(spans: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Each row once for every ``period`` that it touches between its ``start`` and its ``end``."""
+    return spans.withColumn("period", F.explode(F.sequence(period_of(start), period_of(end))))
+
 
-    def _period(self) -> Column:
-        return time_slot(F.col(self.time), _PERIOD)
+def periods_touched(spans: DataFrame, start: Column, end: Column) -> list[int]:
+    """The distinct periods of ``in_periods``, of which there are no more than the calendar has."""
+    return [row.period for row in in_periods(spans, start, end).select("period").distinct().collect()]

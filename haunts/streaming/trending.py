@@ -14,7 +14,7 @@ from haunts.plans.ordering import top_k
 from haunts.plans.scratch import materialize
 from haunts.sources.datasets import Dataset
 from haunts.sources.folders import Folder
-from haunts.streaming.runner import BatchLog, StreamJob, batch_by_batch
+from haunts.streaming.runner import StreamJob, batch_by_batch, period_of, periodic_table, periods_touched
 
 DAILY_VISITS = "v_gh4 string, venue_id bigint, day timestamp_ntz, visits bigint"
 LEADERS = "v_gh4 string, window_start timestamp_ntz, rank int, venue_id bigint, visits bigint, cell_visits bigint"
@@ -28,15 +28,15 @@ def trending_venues(checkins: DataFrame, venues: DataFrame, folder: Folder, days
     Each batch is logged as daily counts per venue, and only the charts that it touches are drawn up again, so a
     late check-in corrects its own weeks. Counts only grow, so a chart never loses a place.
     """
-    log = BatchLog(folder / "daily_visits", DAILY_VISITS, time="day")
+    log = periodic_table(folder / "daily_visits", DAILY_VISITS)
     leaders = Dataset(folder / "leaders", LEADERS, _CHART)
     leaders.create_if_missing()
 
     def store(visits: DataFrame, batch: int) -> None:
         counts = visits.groupBy("venue_id", "day").agg(F.count("*").alias("visits"))
-        log.append(lookup(counts, venue_cells(venues), "venue_id"), batch)
-        new_days = log.read().where(F.col("batch") == batch).select("v_gh4", "day").distinct()
-        touched = materialize(_in_windows(new_days, days).select(*_CHART).distinct())
+        counts = materialize(lookup(counts, venue_cells(venues), "venue_id"))
+        log.upsert(counts.withColumn("period", period_of(F.col("day"))), str(batch))
+        touched = materialize(_in_windows(counts.select("v_gh4", "day").distinct(), days).select(*_CHART).distinct())
 
         daily = _days_around(touched, log, timedelta(days=days))
         best = top_k(_window_totals(daily, days, "venue_id", "v_gh4"), _CHART, [F.desc("visits"), "venue_id"], k)
@@ -53,13 +53,13 @@ def _in_windows(daily: DataFrame, days: int) -> DataFrame:
     return daily.withColumn("window_start", F.explode(starts))
 
 
-def _days_around(charts: DataFrame, log: BatchLog, length: timedelta) -> DataFrame:
+def _days_around(charts: DataFrame, log: Dataset, length: timedelta) -> DataFrame:
     """The logged counts that the charts need. A window lies within two time slots of its own length."""
     start = F.col("window_start")
     first = charts.select("v_gh4", time_slot(start, length).alias("slot")).distinct()
     needed = first.withColumn("slot", F.explode(F.array("slot", F.col("slot") + 1)))
-    daily = log.covering(charts, start, start + F.lit(length)).withColumn("slot", time_slot(F.col("day"), length))
-    return lookup(daily, needed, ["v_gh4", "slot"], "semi")
+    daily = log.read(partitions=periods_touched(charts, start, start + F.lit(length)))
+    return lookup(daily.withColumn("slot", time_slot(F.col("day"), length)), needed, ["v_gh4", "slot"], "semi")
 
 
 def _window_totals(daily: DataFrame, days: int, *by: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Each stream job ends at its batch answer, whatever the arrival order and although a batch is replayed."""
 
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from haunts.functions.times import moment
 from haunts.queries import checkins_sql, publishing_sql, streams, streams_sql
 from haunts.queries.common_sql import WITH_BASICS
 from haunts.session import overridden
@@ -14,6 +16,7 @@ from haunts.sources.folders import Folder
 from haunts.sources.tables import parquet_sources, parquet_stream
 from haunts.streaming import totals
 from haunts.streaming.repeats import thin_repeats
+from haunts.streaming.runner import period_of, periodic_table, periods_touched
 from tests.odd_world import odd_tables
 from tests.support import assert_same, run_sql, source_table, tuples
 
@@ -95,6 +98,28 @@ def test_a_late_checkin_joins_two_outings(spark, tmp_path):
     assert outings_after((3, 5, "13:00"), (4, None, "19:00:00.001")) == [(10, 16, 3, 2), (19, 19, 1, 0)]
 
 
+def test_an_outing_that_spans_weeks_can_grow_at_either_end(spark, tmp_path):
+    times = [datetime(2023, 1, 1) + timedelta(hours=2 * n) for n in range(300)]
+    feed, checkins = Feed(tmp_path), [(n, 1, n % 7, None, None, str(time)) for n, time in enumerate(times)]
+    for batch in (checkins[1:-1], checkins[:1], checkins[-1:]):
+        feed.add(checkins=batch)
+        outings = feed.run(spark, streams.stream_outings)
+    assert tuples(outings) == [(1, times[0], times[-1], 300, 7)]
+
+
+def test_looking_back_costs_no_more_after_thirty_batches(spark, tmp_path, monkeypatch):
+    log, time = periodic_table(Folder(spark, str(tmp_path)), "time timestamp_ntz"), F.col("time")
+    for batch in range(30):
+        rows = spark.range(5, numPartitions=1).select(moment(datetime(2023, 1, 2) + timedelta(4 * batch)).alias("time"))
+        log.upsert(rows.withColumn("period", period_of(time)), str(batch))
+    looked_at, locate = [], Folder._locate
+    monkeypatch.setattr(Folder, "_locate", lambda folder: looked_at.append(folder.path) or locate(folder))
+    recent = log.read(partitions=periods_touched(rows, time, time))
+    assert len(looked_at) <= 32 and not any("*" in path for path in looked_at)
+    assert len(recent.inputFiles()) <= 2 and 5 <= recent.count() <= 10
+    assert log.read().count() == 150
+
+
 def test_copies_of_a_hot_key_are_thinned_before_the_shuffle(spark):
     rows = spark.range(90_000, numPartitions=2).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     copies = thin_repeats(rows, ["key"]).groupBy("key").count()
