@@ -80,8 +80,19 @@ def test_a_divided_read_is_whole_and_even_despite_gaps_and_hot_ids(spark, odd_fo
     assert max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()) <= rows_per_task
 
 
-def test_connections_are_limited(spark, database):
-    assert len(Database(database, rows_per_task=1, max_connections=3).conditions(spark, "checkins")) == 3
+def test_connections_are_limited_but_portions_stay_small(spark, odd_folder, database):
+    source = Database(database, rows_per_task=100, max_connections=3)
+    rows = source.read(spark, "checkins")
+    assert len(source.conditions(spark, "checkins")) >= rows.count() / 100
+    assert rows.select(F.spark_partition_id()).distinct().count() == 3
+    assert_same(rows, parquet_sources(spark, odd_folder).checkins)
+
+
+def test_many_portions_take_few_probes(spark, database, monkeypatch):
+    probes, histogram = [], Database._histogram
+    monkeypatch.setattr(Database, "_histogram", lambda *arguments: probes.append(1) or histogram(*arguments))
+    assert len(Database(database, rows_per_task=20).conditions(spark, "checkins")) > 50
+    assert len(probes) <= 4
 
 
 @pytest.fixture
@@ -132,6 +143,23 @@ def test_publishing_again_supersedes_updates(dataset):
     assert tuples(dataset.read()) == [(1, "new")]
 
 
+def test_a_rewrite_that_stops_while_overwriting_is_finished_by_the_next(dataset, monkeypatch, tmp_path):
+    def without_two(rows):
+        return rows.where("NOT key <=> 2")
+
+    def stop(self, rows):
+        publish(self, rows.withColumn("letter", F.raise_error("stopped").cast("string")))
+
+    dataset.upsert(letters(dataset, (1, "x"), (2, "y")), "batch")
+    publish = Dataset.publish
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Dataset, "publish", stop)
+        dataset.rewrite(without_two)
+    dataset.rewrite(without_two)
+    assert tuples(dataset.read()) == [(1, "x"), (None, "d")]
+    assert dataset.folder.spark.read.orc(list(map(str, tmp_path.rglob("*.orc")))).count() == 2
+
+
 def test_an_unpublished_dataset_is_not_read_as_empty(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No complete dataset"):
         Dataset(Folder(spark, str(tmp_path)), "key bigint").read()
