@@ -49,9 +49,11 @@ def _divide(links: DataFrame) -> DataFrame:
     if not link_ends:
         return members
     ties, state, best = links.toDF("label", "target").withColumn("ties", F.lit(1)), LoopState(), -1.0
+    # The division before the latest may turn out the best, so two of them are kept in turn.
+    merges, divisions = LoopState(), (LoopState(), LoopState())
     for sweep in count():
-        merged = materialize(_merge(members, ties, link_ends))
-        moved = materialize(_move(merged, links, link_ends, sweep))
+        merged = merges.advance(_merge(members, ties, link_ends))
+        moved = divisions[sweep % 2].advance(_move(merged, links, link_ends, sweep))
         ties = state.advance(_labelled(links, moved).groupBy("label", "target").agg(F.count("*").alias("ties")))
         gain = _modularity(ties, link_ends) - best
         if gain < SMALLEST_GAIN:

@@ -47,13 +47,15 @@ _open_scope: ContextVar[list[_ScratchTable] | None] = ContextVar("scratch_scope"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The shared folder in ``spark.checkpoint.dir``. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="haunts-")
+        system, location = Folder(spark, root)._locate()
+        system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
