@@ -10,12 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haunts.jobs import etl, refresh, serving, training
+from haunts.jobs import erasure, etl, refresh, serving, training
 from haunts.models.recommendations import CANDIDATES
 from haunts.models.splits import SEED
 from haunts.operators.cohorts import COHORT_SIZE
 from haunts.operators.interactions import rated_pairs
 from haunts.queries import checkins, friends, graph, models, next_venue, profiles, publishing, streams, travel, venues
+from haunts.queries import serving as serving_queries
 from haunts.session import build_session
 from haunts.sources.database import Database
 from haunts.sources.tables import parquet_sources
@@ -36,9 +37,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``haunts.queries`` that take a session and a source folder."""
+    topics = (checkins, friends, graph, models, next_venue, profiles, publishing, streams, travel, venues)
     return {
         name: function
-        for topic in (checkins, friends, graph, models, next_venue, profiles, publishing, streams, travel, venues)
+        for topic in (*topics, serving_queries)
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__
         and not name.startswith("_")
@@ -84,6 +86,30 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return serving.cohort_report(Warehouse(spark, options.root), options.as_of, options.size)
 
 
+def _serve(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Serve local venues, friends' venues, next venues and closest friends for chosen users."""
+    warehouse = Warehouse(spark, options.root)
+    model_folder = options.model or warehouse.model_folder
+    return serving.serve_users(warehouse, model_folder, _chosen(spark, options), options.as_of)
+
+
+def _maps(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Serve the travel maps of chosen users, or of the best connected."""
+    return serving.serve_travel_maps(Warehouse(spark, options.root), _chosen(spark, options), options.size)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Erase chosen users from the datasets and the model for good, and report what is left of them."""
+    warehouse, chosen = Warehouse(spark, options.root), _chosen(spark, options)
+    model_folder = options.model or warehouse.model_folder
+    erasure.erase_users(warehouse, model_folder, chosen)
+    return erasure.audit_users(warehouse, model_folder, chosen)
+
+
+def _chosen(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    return options.users and spark.createDataFrame([(user,) for user in set(options.users)], "user_id bigint")
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query on a folder of source tables."""
     return named_queries()[options.name](spark, options.source)
@@ -128,6 +154,22 @@ def _parser() -> argparse.ArgumentParser:
     argument("--as-of", type=datetime.fromisoformat, required=True, help="the time that visits are aged against")
     argument("--size", type=int, default=COHORT_SIZE, help="the number of users")
 
+    argument = command("serve", _serve)
+    argument("root", help=root)
+    argument("--model", help=model)
+    argument("--users", type=int, nargs="+", required=True, help="the ids to serve")
+    argument("--as-of", type=datetime.fromisoformat, required=True, help="the time that visits are aged against")
+
+    argument = command("maps", _maps)
+    argument("root", help=root)
+    argument("--users", type=int, nargs="+", help="the ids to serve")
+    argument("--size", type=int, default=COHORT_SIZE, help="the number of users, if none are chosen")
+
+    argument = command("erase", _erase)
+    argument("root", help=root)
+    argument("--model", help=model)
+    argument("--users", type=int, nargs="+", required=True, help="the ids to erase")
+
     argument = command("query", _query)
     argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
     argument("source", help="a folder of <table>.parquet")

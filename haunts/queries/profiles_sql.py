@@ -76,10 +76,13 @@ FROM (SELECT user_id, count(*) AS rated_visits, quantile_disc(rating, 0.5) AS me
       FROM visits GROUP BY user_id)
 """
 
-COHORT_REPORT = f"""{WITH_FRIENDS}
+PROFILE_RANKINGS = f"""{WITH_FRIENDS}
 SELECT * FROM (
     SELECT user_id, 'venue_rec_by_friends' AS question, venue_id AS item_id, score, rank FROM venue_ranking
     UNION ALL SELECT user_id, 'next_venue', venue_id, score, rank FROM ({decayed_ranking("rating")})
     UNION ALL SELECT user_id, 'friends_closeness', friend_id, score, rank FROM closeness)
+"""
+
+COHORT_REPORT = f"""{PROFILE_RANKINGS}
 WHERE user_id IN (SELECT user_id FROM active ORDER BY total_chk DESC, user_id LIMIT 10)
 """
