@@ -92,6 +92,23 @@ def test_each_known_cohort_member_gets_every_venue_in_order(spark, odd_folder):
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3]))
 
 
+def test_the_nested_query_holds_the_flat_one(spark, odd_folder):
+    flat = models.cohort_venue_candidates(spark, odd_folder)
+    nested = models.cohort_candidate_lists(spark, odd_folder)
+    assert tuples(scoring.flatten_recommendations(nested).select(*flat.columns)) == tuples(flat)
+
+
+def test_home_cell_lists_are_better_rated_than_all_candidates(spark, medium_folder):
+    means = f"""{WITH_BASICS}, liked AS (SELECT venue_id, avg(rating) AS mean FROM pairs GROUP BY ALL),
+        local AS (SELECT h.id AS user_id, p.id AS venue_id FROM homes h JOIN places p USING (gh4))
+        SELECT (SELECT avg(mean) FROM chosen JOIN liked USING (venue_id)), avg(mean)
+        FROM local SEMI JOIN opinions USING (user_id) ANTI JOIN visited USING (user_id, venue_id)
+        JOIN liked USING (venue_id)"""
+    lists = models.home_cell_recommendations(spark, medium_folder).toArrow()
+    chosen, candidates = (column[0].as_py() for column in run_sql(medium_folder, means, chosen=lists))
+    assert chosen > candidates
+
+
 def test_serving_lists_join_the_three_sources_in_order(spark, odd_folder):
     popular = f"""{WITH_BASICS}
         SELECT user_id, -(SELECT count(*) FROM visited v WHERE v.venue_id = local.venue_id) AS rank, venue_id
