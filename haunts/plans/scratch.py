@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +93,12 @@ class LoopState:
             earlier.remove()
         return stored
 
+    def advance_by(self, build: Callable[[], DataFrame]) -> DataFrame:
+        """Advance to what ``build`` gives, and then remove the tables that it materialised on the way."""
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(self.advance, build())
+
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
