@@ -8,6 +8,7 @@ all the same treats it as empty. An empty table stays empty, and rows that repea
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs, stored = queries.read_table(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = stored.advance(stage(spark, docs, sf_dir))
+        docs = stored.advance_by(partial(stage, spark, docs, sf_dir))
     return docs
 
 
