@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.llm.components import smallest_reachable
-from haunts.llm.frames import host_visitors, identified_texts, only_documents, without_documents
+from haunts.llm.frames import broadcast_if_small, host_visitors, identified_texts, only_documents, without_documents
 from haunts.llm.kernels import count_tree, shingles
 from haunts.plans.joins import lookup, stack
 from haunts.plans.ordering import top_k
@@ -31,6 +31,7 @@ _WATCHED_BYTES_PER_SHARD = 8 << 20
 _FEWEST_SHARDS = 16
 # So many times as many shingles are watched as a document needs to have to itself to be set aside.
 _WATCH_FACTOR = 2.25
+RARE_HOLDERS = 256
 
 
 def jaccard_classes(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -123,7 +124,7 @@ class _Join:
         rows = residents.withColumn("visiting", F.lit(False))
         if visitors is not None:
             rows = stack(rows, visitors.withColumn("visiting", F.lit(True)))
-        rows = lookup(rows.drop("blocks"), self.sets, "doc_id")
+        rows = lookup(broadcast_if_small(rows.drop("blocks"), 5 * rows.count()), self.sets, "doc_id")
         return host_visitors(rows, count_tree.BLOCK_KEY, partial(kernel, threshold=self.threshold), schema)
 
 
@@ -132,13 +133,17 @@ def _enough(shared: Column, size: Column, threshold: Fraction) -> Column:
     return shared * threshold.denominator >= size * threshold.numerator
 
 
+def _watched_share(threshold: Fraction) -> float:
+    return min(1.0, _WATCH_FACTOR * float(1 - threshold) + 0.01)
+
+
 def _census(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each set's size and fingerprint, and a lower bound ``n_unshared`` on the shingles that no other set has.
 
-    The bound is the exact count, over all documents, within a fixed share of the hash values. For most documents
+    The bound is the exact count, over all documents, within a watched share of the hashes. For most documents
     it already rules out any link; the others go on to the join.
     """
-    share = min(1.0, _WATCH_FACTOR * float(1 - threshold) + 0.01)
+    share = _watched_share(threshold)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(_FEWEST_SHARDS, math.ceil(total * share / _WATCHED_BYTES_PER_SHARD))
     about = "doc_id long, n_shingles long, high long, low long"
@@ -158,16 +163,31 @@ def _census(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``leader, doc_id, size``, such that any two linked documents have a leader in common.
 
-    A shingle's leader is the first document that has it. With shingles ordered from rare to common, the first one
-    that two linked sets share must be followed by enough others in both. A document joins the leaders of only
-    those shingles, so boilerplate brings no documents together unless they consist of little else.
+    A shingle's leader is the first document that has it. In any fixed order of shingles, the first one that two
+    linked sets share must be followed by enough others in both, so a document need only join the leaders of its
+    early shingles. Rare watched shingles come first, and nearly always suffice. Only the documents that have too few
+    of them are dealt again, by all their shingles. So boilerplate brings together only texts with little else.
     """
-    held = sets.select("doc_id", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    share = _watched_share(threshold)
+    sets = sets.withColumn("size", F.size("shingles").cast("long"))
+    watched = F.filter("shingles", lambda one: F.pmod(one, F.lit(shingles.WATCH_STEPS)) < share * shingles.WATCH_STEPS)
+    early, is_rare = materialize(_early_leaders(sets, watched, threshold)), F.col("holders") <= RARE_HOLDERS
+    barely_watched = sets.where(_enough(F.col("size") - F.size(watched), F.col("size"), threshold))
+    unsettled = early.where(~is_rare).select("doc_id").union(barely_watched.select("doc_id")).distinct()
+    others = _early_leaders(only_documents(sets, materialize(unsettled)), F.col("shingles"), threshold)
+    return early.where(is_rare).union(others).drop("holders").distinct()
+
+
+def _early_leaders(sets: DataFrame, first: Column, threshold: Fraction) -> DataFrame:
+    """``leader, doc_id, size, holders`` of the early ones among the shingles that come ``first``, rarest ahead."""
+    parts = sets.select("doc_id", "size", first.alias("first"))
+    held = parts.select("doc_id", "size", F.size("first").alias("taken"), F.explode("first").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc_id").alias("leader"))
-    runs = lookup(held, shared.where(F.col("holders") > 1), "shingle").groupBy("doc_id", "size", "holders", "leader")
+    runs = lookup(held, shared.where(F.col("holders") > 1), "shingle")
+    runs = runs.groupBy("doc_id", "size", "taken", "holders", "leader").count()
     from_here_on = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("leader")))
-    early = runs.count().withColumn("rest", from_here_on).where(_enough(F.col("rest"), F.col("size"), threshold))
-    return early.select("leader", "doc_id", "size").distinct()
+    runs = runs.withColumn("rest", from_here_on + F.col("size") - F.col("taken"))
+    return runs.where(_enough(F.col("rest"), F.col("size"), threshold)).select("leader", "doc_id", "size", "holders")
 
 
 def _blocks(neighbours: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from haunts.llm.kernels.batches import as_lists, by_bytes, offsets_of, parcels
 
 _BATCH_BYTES = 8 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_WATCH_STEPS = 1024
+WATCH_STEPS = 1024
 
 
 def shingle_set(text: bytes, width: int) -> np.ndarray:
@@ -42,10 +42,10 @@ def deal_shingles(batches: Iterator[pa.RecordBatch], width: int, share: float, s
     for ids, sets in _sets(batches, width):
         sizes = np.array(list(map(len, sets)), np.int64)
         shingles, holders = np.concatenate(sets), np.repeat(ids, sizes)
-        watched = np.flatnonzero(shingles % _WATCH_STEPS < share * _WATCH_STEPS)
+        watched = np.flatnonzero(shingles % WATCH_STEPS < share * WATCH_STEPS)
         watched = watched[np.argsort(shingles[watched])]
         sent = np.sort(np.concatenate([watched[:2], watched[2:][shingles[watched[2:]] != shingles[watched[:-2]]]]))
-        addresses = shingles[sent] // _WATCH_STEPS % shards
+        addresses = shingles[sent] // WATCH_STEPS % shards
         dealt = parcels(addresses, "shard", shingles=shingles[sent], holders=holders[sent])
         high, low = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), "<i8").reshape(-1, 2).T
         homes = (ids.view(np.uint64) * _MIXER >> 32).astype(np.int64) % shards

@@ -61,6 +61,7 @@ def tangled_texts():
 @pytest.fixture
 def tiny_blocks(monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_LOAD", 8_000)
+    monkeypatch.setattr(jaccard, "RARE_HOLDERS", 30)
     monkeypatch.setattr("haunts.llm.frames.MOST_BROADCAST_NUMBERS", -1)
 
 
