@@ -13,7 +13,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.llm.frames import broadcast_if_small, identified_texts, let, whole_text, with_fields
+from haunts.llm.frames import (
+    broadcast_if_small,
+    identified_texts,
+    let,
+    only_documents,
+    whole_text,
+    with_fields,
+    without_documents,
+)
 from haunts.llm.kernels.batches import by_bytes
 from haunts.llm.kernels.cuckoo import CuckooFilter
 from haunts.plans.joins import lookup
@@ -83,18 +91,10 @@ class LineIndex:
         adds ``n_lines``, counted before, and ``dropped``, the cut lines and their numbers from 0. A null or empty
         text is one empty line, and comes back empty.
         """
-        repeated = self.counts.where(F.col("n_documents") >= self.rule.min_documents)
-        losing = lookup(self._maybe_repeated(), repeated, KEY).where(F.col("doc_id") != F.col("keeper"))
-        numbers = F.sort_array(F.flatten(F.collect_list("line_numbers")))
-        cuts = materialize(losing.groupBy(F.col("doc_id").alias("_cut_id")).agg(numbers.alias("_cut_lines")))
-        size = cuts.agg(F.sum(F.size("_cut_lines") + 2)).first()[0] or 0
-
-        documents = documents.drop(*cuts.columns)
-        joined = documents.join(broadcast_if_small(cuts, size), F.col("doc_id") == F.col("_cut_id"), "left")
-        return with_fields(joined, _cut(F.coalesce("_cut_lines", F.array()))).drop(*cuts.columns)
+        return self._cut_repeats(documents, materialize(only_documents(self.references, documents)))
 
     def save(self, path: str) -> None:
-        """Write the index to a new folder. Its settings go last, so a half-written one cannot be loaded."""
+        """Write the index, with all its changes folded in, to a new folder. A half-written one cannot be loaded."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{path}/{name}")
         settings = {**asdict(self.rule), "shards": self.shards}
@@ -107,12 +107,16 @@ class LineIndex:
         return cls(LineRule(**settings), shards, *(spark.read.parquet(f"{path}/{name}") for name in _TABLES))
 
     def _changed(self, leaving: DataFrame, arriving: DataFrame) -> LineIndex:
-        """Swap the references of some documents for new ones. Only the keys in either are counted again."""
-        gone = self.references.join(leaving, "doc_id", "semi")
-        touched = materialize(gone.select(KEY).union(arriving.select(KEY)).distinct())
-        references = materialize(self.references.join(leaving, "doc_id", "anti").unionByName(arriving))
+        """Swap the references of some documents for new ones.
+
+        Only the keys in either are counted again, and only what has changed is written: it is laid over the tables.
+        """
+        leaving = materialize(leaving.distinct())
+        touched = materialize(only_documents(self.references, leaving).unionByName(arriving).select(KEY).distinct())
+        touched = broadcast_if_small(touched, len(KEY) * touched.count())
+        references = without_documents(self.references, leaving).unionByName(arriving)
         recounted = materialize(_counts(lookup(references, touched, KEY, "semi")))
-        counts = materialize(self.counts.join(touched, KEY, "anti").unionByName(recounted))
+        counts = self.counts.join(touched, KEY, "anti").unionByName(recounted)
 
         before = _repeated(self.counts.join(touched, KEY, "semi"), self.rule, self.shards)
         after = _repeated(recounted, self.rule, self.shards)
@@ -124,13 +128,24 @@ class LineIndex:
         filters = materialize(edited.where(F.col("content").isNotNull()).union(rebuilt))
         return replace(self, references=references, counts=counts, filters=filters)
 
-    def _maybe_repeated(self) -> DataFrame:
+    def _cut_repeats(self, documents: DataFrame, references: DataFrame) -> DataFrame:
+        repeated = self.counts.where(F.col("n_documents") >= self.rule.min_documents)
+        losing = lookup(self._maybe_repeated(references), repeated, KEY).where(F.col("doc_id") != F.col("keeper"))
+        numbers = F.sort_array(F.flatten(F.collect_list("line_numbers")))
+        cuts = materialize(losing.groupBy(F.col("doc_id").alias("_cut_id")).agg(numbers.alias("_cut_lines")))
+        size = cuts.agg(F.sum(F.size("_cut_lines") + 2)).first()[0] or 0
+
+        documents = documents.drop(*cuts.columns)
+        joined = documents.join(broadcast_if_small(cuts, size), F.col("doc_id") == F.col("_cut_id"), "left")
+        return with_fields(joined, _cut(F.coalesce("_cut_lines", F.array()))).drop(*cuts.columns)
+
+    def _maybe_repeated(self, references: DataFrame) -> DataFrame:
         """The references that their shard's filter lets through.
 
         Each shard is dealt over as many lanes as its references need, so a line that is everywhere is split too.
         """
-        even_share = math.ceil((self.references.count() + 1) / shuffle_partitions(self.counts.sparkSession))
-        references = self.references.withColumn("shard", _shard(self.shards))
+        even_share = math.ceil((references.count() + 1) / shuffle_partitions(references.sparkSession))
+        references = references.withColumn("shard", _shard(self.shards))
         lanes = F.ceil(F.count("*") / min(even_share, REFERENCES_PER_TASK)).alias("lanes")
         widths = broadcast_if_small(materialize(references.groupBy("shard").agg(lanes)), 2 * self.shards)
         probes = references.join(widths, "shard").withColumn("lane", F.pmod(F.xxhash64("doc_id"), "lanes"))
@@ -150,7 +165,8 @@ class LineIndex:
 
 def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Index ``documents`` and deduplicate them in one go; see ``LineIndex.deduplicate``."""
-    return LineIndex.build(documents, rule).deduplicate(documents)
+    index = LineIndex.build(documents, rule)
+    return index._cut_repeats(documents, index.references)
 
 
 def restore_lines(deduplicated: DataFrame) -> DataFrame:
