@@ -61,6 +61,15 @@ def without_documents(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return kept.select(*map(quoted, documents.columns))
 
 
+def draw(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """A repeatable sample of at most ``size`` rows: those whose ``key`` has the smallest hashes.
+
+    Only about twice as many leave their tasks, however large the table is.
+    """
+    place = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.where(place <= 2 * size / max(rows.count(), 1)).orderBy(place, key).limit(size)
+
+
 def host_visitors(rows: DataFrame, key: Sequence[str], kernel: Callable, schema: str) -> DataFrame:
     """Run a ``kernel`` that reads ``hosted_groups`` over rows with a flag ``visiting``, grouped by ``key``."""
     return spread(rows, *key).sortWithinPartitions(*key, "visiting").mapInArrow(kernel, schema)

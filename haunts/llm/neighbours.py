@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.llm.frames import host_visitors
+from haunts.llm.frames import draw, host_visitors
 from haunts.llm.kernels.batches import as_lists, parcels
 from haunts.llm.kernels.forest import Forest, rerank_leaves, scan_all, vectors_of
 from haunts.plans.joins import spread
@@ -54,7 +54,7 @@ class VectorIndex:
         lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = vectors.where(F.size("embedding") == dimensions)
-        sample = _draw(vectors, min(sample_rows, _MOST_SAMPLE_NUMBERS // dimensions), count)
+        sample = draw(vectors, "vec_id", min(sample_rows, _MOST_SAMPLE_NUMBERS // dimensions)).toArrow()
         width = max(1, min(2 * count // LEAF_ROWS, len(sample) // _FEWEST_SAMPLES_PER_LEAF))
         points = vectors_of(sample) if len(sample) else np.ones((1, dimensions))
         grown = Forest.grow(points, trees, width.bit_length() - 1, seed)
@@ -66,8 +66,8 @@ class VectorIndex:
                 yield batch.append_column("leaves", as_lists(leaves.ravel(), np.arange(len(batch) + 1) * trees))
 
         schema = vectors.withColumn("leaves", F.lit(None).cast("array<long>")).schema
-        fitting = max(1, grown.width * BRANCH_ROWS // 2 // max(count, BRANCH_ROWS // 2))
-        return cls(forest, dimensions, 1 << fitting.bit_length() - 1, materialize(vectors.mapInArrow(placed, schema)))
+        branches = min(1 << (2 * count // BRANCH_ROWS).bit_length(), grown.width)
+        return cls(forest, dimensions, grown.width // branches, materialize(vectors.mapInArrow(placed, schema)))
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None, recall: float = 0.97) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query, but for the row with its id.
@@ -98,8 +98,7 @@ class VectorIndex:
 
         This is measured by comparing ``trial_queries`` of the queries with every indexed vector.
         """
-        queries = self._fitting(queries)
-        trial = _draw(queries, trial_queries, queries.count())
+        trial = draw(self._fitting(queries), "vec_id", trial_queries).toArrow()
         if not len(trial):
             return 1
         truth = _ranked(self.rows.drop("leaves").mapInArrow(partial(scan_all, queries=trial, k=k), _MATCHES), k)
@@ -157,12 +156,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _draw(vectors: DataFrame, size: int, count: int) -> pa.Table:
-    """The ``size`` of ``count`` vectors whose ids have the smallest hashes. Only about twice as many are sorted."""
-    draw = F.xxhash64("vec_id") / 2.0**64 + 0.5
-    return vectors.where(draw <= 2 * size / max(count, 1)).orderBy(draw, "vec_id").limit(size).toArrow()
-
-
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     distinct = matches.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return top_k(distinct, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")

@@ -14,7 +14,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.llm.frames import identified_texts, whole_text
+from haunts.llm.frames import draw, identified_texts, whole_text
 from haunts.llm.kernels.batches import as_lists
 from haunts.llm.kernels.shingles import shingle_set
 from haunts.llm.kernels.toxic_features import FEATURES, FOLDS, Lexicon, count_terms, dense_features
@@ -114,7 +114,7 @@ def _training_sample(documents: DataFrame, labels: DataFrame, size: int) -> Data
 
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id")
     chosen = known.agg(F.bool_or(F.col("toxic").cast("boolean")).cast("long").alias("label"))
-    labelled = identified_texts(documents).join(F.broadcast(chosen.orderBy(F.xxhash64("doc_id")).limit(size)), "doc_id")
+    labelled = identified_texts(documents).join(F.broadcast(draw(chosen, "doc_id", size)), "doc_id")
     distinct = top_k(labelled.withColumn("family", smallest_shingle("text")), ["family", "label"], ["doc_id"], 1)
     return distinct.select("doc_id", "text", "label", _fold().alias("fold"))
 
