@@ -43,6 +43,8 @@ _SIZE_STEPS = 14
 # The tables of a model: the first state, the next state, and a line's cue, length and paragraph length by state.
 TABLE_SHAPES = ((1, STATES), (STATES, STATES), (STATES, np.prod(CUE_SHAPE)), *[(STATES, _SIZE_STEPS)] * 2)
 _PLAIN, _AFTER_BLANK, _INERT = range(3)
+_BY_ROLES, _UNMARKED, _BY_NAMES = range(3)
+_RARE, _OCCASIONAL = 0.001, 0.2
 
 
 def observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
@@ -50,16 +52,15 @@ def observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
     matches = [_MARKER.match(line) for line in lines]
     markers = [_ROLE_OF.get(found[found.lastindex].lower(), _OTHER_NAME) if found else _NO_MARKER for found in matches]
     styles = [found and found.lastindex for found in matches]
-    settings, fenced, after_blank = [], False, True
-    for line, found in zip(lines, matches):
-        blank = not line.strip()
-        settings.append(_INERT if fenced or blank else _AFTER_BLANK if after_blank else _PLAIN)
-        fenced ^= line.startswith("```", found.end() + 1 if found else 0) and line.count("```") == 1
-        after_blank = blank
-    opening = max(markers[0] - _NO_MARKER + 1, 0)
+    fences = np.cumsum([line.count("```") % 2 for line in lines])
+    # A fence that is never closed hides nothing.
+    fenced = (np.append(0, fences[:-1]) % 2 == 1) & (fences <= fences[-1] // 2 * 2)
+    blank = np.array([not line.strip() for line in lines])
+    settings = np.where(fenced | blank, _INERT, np.where(np.append(True, blank[:-1]), _AFTER_BLANK, _PLAIN))
+    opening = {_NO_MARKER: _UNMARKED, _OTHER_NAME: _BY_NAMES}.get(markers[0], _BY_ROLES)
     cues = np.ravel_multi_index((markers, [style == styles[0] for style in styles], opening, settings), CUE_SHAPE)
 
-    lengths, settings = np.array(list(map(len, lines))), np.array(settings)
+    lengths = list(map(len, lines))
     breaks = (settings == _AFTER_BLANK) | (settings == _PLAIN) & (np.array(markers) != _NO_MARKER)
     paragraphs = np.cumsum(breaks)
     sizes = [lengths, np.bincount(paragraphs, lengths)[paragraphs]]
@@ -67,28 +68,31 @@ def observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
     return np.column_stack([cues, *steps]), [found.end() if found else 0 for found in matches]
 
 
-def split_lines(text: str | None) -> list[str]:
-    return (text or "").strip().replace("\r\n", "\n").split("\n")
-
-
 def prior_counts() -> list[np.ndarray]:
     """What is believed before any example: a role word opens its role's turn, and users and assistants alternate."""
-    first, following, cues, *sizes = (np.full(shape, 0.001) for shape in TABLE_SHAPES)
+    first, following, cues, *sizes = (np.full(shape, _RARE) for shape in TABLE_SHAPES)
     first[0, ::2] = 1, 3, 0.1
     first[0, 1::2] = following[:, 1::2] = 0
-    by_cue = cues.reshape(len(ROLES), 2, *CUE_SHAPE)
-    by_cue[:, 0, ..., _INERT] = 1e-6
     for role, successor in enumerate((1, 2, 1)):
         following[2 * role : 2 * role + 2, ::2] = 0.05
         following[2 * role : 2 * role + 2, [2 * role + 1, 2 * successor]] = 2, 1
-        by_cue[role, 0, role, 1, :, :_INERT] = 1
-        by_cue[role, 0, role, 0, 1, :_INERT] = 1
-    by_cue[:, 0, _OTHER_NAME, 1, 2, :_INERT] = by_cue[:, 0, _NO_MARKER, 1, 1, _AFTER_BLANK] = 1
-    by_cue[:, 1, _NO_MARKER, :, :, _PLAIN] = by_cue[:, 1, _NO_MARKER, 0, :, _AFTER_BLANK] = 1
-    by_cue[:, 1, _OTHER_NAME, :, :2] = by_cue[:, 1, :_NO_MARKER, 0, ::2] = by_cue[:, 1, ..., _INERT] = 0.2
+        cues[2 * role : 2 * role + 2] = np.transpose([_believed(role, *cue) for cue in np.ndindex(CUE_SHAPE)])
     return [first, following, cues, *(table + 1 for table in sizes)]
 
 
+def _believed(role: int, marker: int, same_style: int, opening: int, setting: int) -> tuple[float, float]:
+    """The prior counts of a cue on a line that opens a turn of ``role``, and on one that continues it."""
+    if setting == _INERT:
+        return _RARE**2, _OCCASIONAL
+    if marker == _NO_MARKER:
+        return (1, _RARE) if opening == _UNMARKED and setting == _AFTER_BLANK else (_RARE, 1)
+    if marker == _OTHER_NAME:
+        return (1, _RARE) if opening == _BY_NAMES and same_style else (_RARE, _OCCASIONAL)
+    if same_style or opening == _UNMARKED:
+        return 1 if marker == role else _RARE, _RARE
+    return _RARE, _OCCASIONAL
+
+
 def count_example(turns: Sequence[dict] | None, tables: list[np.ndarray]) -> None:
     """Add a transcript that is cut into ``turns`` to the ``tables``, unless a role is not one of ``ROLES``."""
     if not turns or any(not turn or turn["role"] not in ROLES for turn in turns):
@@ -119,7 +123,7 @@ def viterbi(first: np.ndarray, following: np.ndarray, emissions: np.ndarray) ->
 
 def parse(text: str | None, log_tables: Sequence[np.ndarray]) -> list[dict]:
     """The turns of a transcript, without their markers and the white space around them."""
-    lines = split_lines(text)
+    lines = (text or "").strip().replace("\r\n", "\n").split("\n")
     if lines == [""]:
         return []
     first, following, *emitted = log_tables

@@ -18,6 +18,7 @@ CASES = {
     "User: one\nUser: one": [("user", "one")] * 2,
     "Q: Why?\nA: So.\nNote: an aside\n\nMore.": [("user", "Why?"), ("assistant", "So.\nNote: an aside\n\nMore.")],
     "Human: Fix:\n```\nAI: hi\n```\nAI: Done.": [("user", "Fix:\n```\nAI: hi\n```"), ("assistant", "Done.")],
+    "User: ``` never closed\nAI: So it is.": [("user", "``` never closed"), ("assistant", "So it is.")],
     "### Prompt:\nQuote\nUser: me\n\n### Response:\nNo.": [("user", "Quote\nUser: me"), ("assistant", "No.")],
     "Ann: Hello\nBo: Hi\nthere\nAnn: Bye": [("user", "Hello"), ("assistant", "Hi\nthere"), ("user", "Bye")],
     "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nYo<|im_end|>\n": [("user", "Hi"), ("assistant", "Yo")],
