@@ -40,9 +40,12 @@ _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A forest, and ``rows``: every usable vector with its ``leaves``, one in each tree."""
+    """The ``planes`` of a forest, and ``rows``: every usable vector with its ``leaves``, one in each tree.
 
-    forest: Broadcast[Forest]
+    The planes are broadcast as plain arrays, which executors can read without this library.
+    """
+
+    planes: Broadcast[tuple[np.ndarray, np.ndarray]]
     dimensions: int
     leaves_per_branch: int
     rows: DataFrame
@@ -58,16 +61,20 @@ class VectorIndex:
         width = max(1, min(2 * count // LEAF_ROWS, len(sample) // _FEWEST_SAMPLES_PER_LEAF))
         points = vectors_of(sample) if len(sample) else np.ones((1, dimensions))
         grown = Forest.grow(points, trees, width.bit_length() - 1, seed)
-        forest = vectors.sparkSession.sparkContext.broadcast(grown)
+        planes = vectors.sparkSession.sparkContext.broadcast((grown.normals, grown.offsets))
 
         def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                leaves = forest.value.leaves(vectors_of(batch))
+                leaves = Forest(*planes.value).leaves(vectors_of(batch))
                 yield batch.append_column("leaves", as_lists(leaves.ravel(), np.arange(len(batch) + 1) * trees))
 
         schema = vectors.withColumn("leaves", F.lit(None).cast("array<long>")).schema
         branches = min(1 << (2 * count // BRANCH_ROWS).bit_length(), grown.width)
-        return cls(forest, dimensions, grown.width // branches, materialize(vectors.mapInArrow(placed, schema)))
+        return cls(planes, dimensions, grown.width // branches, materialize(vectors.mapInArrow(placed, schema)))
+
+    @property
+    def forest(self) -> Forest:
+        return Forest(*self.planes.value)
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None, recall: float = 0.97) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest found for each query, but for the row with its id.
@@ -78,7 +85,7 @@ class VectorIndex:
         """
         queries = materialize(self._fitting(queries))
         leaves = self.rows.select(F.explode("leaves").alias("leaf"), "vec_id")
-        sizes = np.zeros(self.forest.value.offsets.size, np.int64)
+        sizes = np.zeros(self.forest.offsets.size, np.int64)
         for leaf, size in leaves.groupBy("leaf").agg(F.count_distinct("vec_id")).collect():
             sizes[leaf] = size
         if not sizes.any() or queries.isEmpty():
@@ -106,7 +113,7 @@ class VectorIndex:
         wanted = dict(homes.groupBy("query_id").agg(F.collect_list("leaves")).collect())
         needed = [1]
         for query_id, vector in zip(trial["vec_id"].to_pylist(), vectors_of(trial)):
-            turns = np.argsort(list(self.forest.value.walk(vector))) + 1
+            turns = np.argsort(list(self.forest.walk(vector))) + 1
             needed += [turns[leaves].min() for leaves in wanted.get(query_id, [])]
         return int(np.quantile(needed, recall, method="higher"))
 
@@ -124,12 +131,12 @@ class VectorIndex:
 
     def _route(self, queries: DataFrame, probes: int, sizes: np.ndarray, k: int) -> DataFrame:
         """A row for each query and branch, with the ``leaves`` to open there."""
-        forest, per_branch = self.forest, self.leaves_per_branch
+        planes, per_branch = self.planes, self.leaves_per_branch
         # A vector is met at most once in each tree, so this many meetings are with k others at least.
-        enough = (k + 1) * len(forest.value.offsets)
+        enough = (k + 1) * len(self.forest.offsets)
 
         def opened(vector: np.ndarray) -> list[int]:
-            walk = forest.value.walk(vector)
+            walk = Forest(*planes.value).walk(vector)
             leaves = list(islice(walk, probes))
             while sizes[leaves].sum() < enough and (more := list(islice(walk, len(leaves)))):
                 leaves += more

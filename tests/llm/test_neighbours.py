@@ -48,7 +48,7 @@ def test_recall_with_a_third_of_the_rows_equal_and_split_branches(spark, monkeyp
     vectors = vectors_table(spark, dict(enumerate(matrix.tolist())))
     index, asking = VectorIndex.build(vectors, sample_rows=3000), vectors.where("vec_id % 20 = 0")
     probes = index.probes_for(asking, 5, 0.97, trial_queries=200)
-    assert probes < index.forest.value.offsets.size / 10
+    assert probes < index.forest.offsets.size / 10
     found = lists_of(index.search(asking, 5, probes))
     assert recall_of(found, matrix, 20) >= 0.93
     assert [vec_id for vec_id, _ in found[0]] == [3, 6, 9, 12, 15]
