@@ -6,7 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
-from haunts.llm.kernels.vocabularies import Vocabulary
+import pyarrow as pa
+
+from haunts.llm.kernels.vocabularies import ID_LISTS, Vocabulary
 
 # How much less than the worst piece a character outside the vocabulary scores in a unigram model.
 UNKNOWN_PENALTY = 10.0
@@ -111,10 +113,10 @@ def lattice_vocabulary(content: bytes) -> Vocabulary:
                 ids.append(unknown)
         return ids
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return list(map(to_ids, lattice.segment(model.normalize(words))))
+    def encode(words: list[str]) -> pa.ListArray:
+        return pa.array(list(map(to_ids, lattice.segment(model.normalize(words)))), ID_LISTS)
 
-    return Vocabulary(encode, lambda words: list(map(len, encode(words))), adds_space=model.normalize("a") != "a")
+    return Vocabulary(encode, adds_space=model.normalize("a") != "a")
 
 
 def _pieces_of(path: tuple) -> list[str]:

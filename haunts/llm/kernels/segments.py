@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from haunts.llm.kernels.batches import by_bytes, text_bytes
 
 WINDOW_BYTES = 4 << 20
-CALL_BYTES = 64 << 10
+CALL_BYTES = 16 << 10
 MEMO_BYTES = 64 << 20
 
 _SPACE = ord(" ")

@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 
+from haunts.llm.kernels.batches import as_lists
 from haunts.llm.kernels.segments import Boundaries, SegmentEncoder
 
 ID_LISTS = pa.list_(pa.int32())
+_RUN_LENGTH = 128
 
 # Words, marks and blanks in every arrangement that decides whether a kind of boundary is safe.
 _PROBE = " It's one of the, two.  In a\nb!\n\n c?! (d): e;f 12 345.6 g... U.S. x&y C# é.ü ß 中 文\t h \n i.e. www.a.com "
@@ -18,26 +22,24 @@ _PROBE = " It's one of the, two.  In a\nb!\n\n c?! (d): e;f 12 345.6 g... U.S. x
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's batch functions. ``specials`` are the strings that it may treat as single tokens."""
+    """A tokenizer. ``ids`` encodes a batch of strings, and ``specials`` are those that may be single tokens."""
 
-    ids: Callable[[list[str]], list[list[int]]]
-    lengths: Callable[[list[str]], list[int]]
+    ids: Callable[[list[str]], pa.ListArray]
     adds_space: bool
     specials: tuple[str, ...] = ()
 
     def counter(self) -> SegmentEncoder:
         """An encoder that keeps nothing but the number of tokens of each segment."""
-        return SegmentEncoder(lambda batch: pa.array(self.lengths(batch), pa.int64()), self._safe(), self.adds_space)
+        return SegmentEncoder(lambda part: self.ids(part).value_lengths().cast("int64"), self._safe(), self.adds_space)
 
     def encoder(self, boundaries: Boundaries | None = None) -> SegmentEncoder:
-        boundaries = boundaries or self._safe()
-        return SegmentEncoder(lambda batch: pa.array(self.ids(batch), ID_LISTS), boundaries, self.adds_space)
+        return SegmentEncoder(self.ids, boundaries or self._safe(), self.adds_space)
 
     def _safe(self) -> Boundaries:
         """The most boundaries that leave the probe's ids as they are. A tokenizer may allow none."""
         probe = _PROBE + "".join(f"a {special} b{special}.c " for special in self.specials)
         for boundaries in (Boundaries(spaces=True, marks=not self.adds_space), Boundaries(spaces=True)):
-            if self.encoder(boundaries).ids(pa.array([probe]))[0].tolist() == self.ids([probe])[0]:
+            if self.encoder(boundaries).ids(pa.array([probe]))[0].tolist() == self.ids([probe])[0].as_py():
                 return boundaries
         return Boundaries()
 
@@ -56,15 +58,24 @@ def _open_json(content: bytes) -> Vocabulary:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encodings(texts: list[str]) -> list:
-        return tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def separately(texts: list[str]) -> pa.ListArray:
+        return pa.array([found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], ID_LISTS)
 
-    return Vocabulary(
-        ids=lambda texts: [encoding.ids for encoding in encodings(texts)],
-        lengths=lambda texts: list(map(len, encodings(texts))),
-        adds_space=False,
-        specials=tuple(token.content for token in tokenizer.get_added_tokens_decoder().values()),
-    )
+    added = tokenizer.get_added_tokens_decoder()
+    probes = [_PROBE[start : start + 7] for start in range(len(_PROBE))]
+    shortcuts = (partial(_in_runs, separately, token.content, number) for number, token in added.items())
+    encode = next((shortcut for shortcut in shortcuts if shortcut(probes) == separately(probes)), separately)
+    return Vocabulary(encode, adds_space=False, specials=tuple(token.content for token in added.values()))
+
+
+def _in_runs(encode: Callable, separator: str, separator_id: int, texts: list[str]) -> pa.ListArray:
+    """Encode short texts in runs that a special token divides, since each call costs more than a word does."""
+    runs = [separator.join([*texts[first : first + _RUN_LENGTH], ""]) for first in range(0, len(texts), _RUN_LENGTH)]
+    ids = encode(runs).flatten().to_numpy()
+    ends = np.flatnonzero(ids == separator_id)
+    if len(ends) != len(texts):
+        return encode(texts)
+    return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
 def _open_model(content: bytes) -> Vocabulary:
@@ -72,10 +83,10 @@ def _open_model(content: bytes) -> Vocabulary:
 
     processor = SentencePieceProcessor(model_proto=content)
 
-    def ids(texts: list[str]) -> list[list[int]]:
-        return processor.encode(texts, num_threads=1) if texts else []
+    def ids(texts: list[str]) -> pa.ListArray:
+        return pa.array(processor.encode(texts, num_threads=1) if texts else [], ID_LISTS)
 
-    return Vocabulary(ids, lambda texts: list(map(len, ids(texts))), adds_space=processor.normalize("a") != "a")
+    return Vocabulary(ids, adds_space=processor.normalize("a") != "a")
 
 
 OPENERS = {".json": _open_json, ".model": _open_model}
