@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from haunts.llm.frames import whole_text
 from haunts.llm.kernels import bigrams
 from haunts.plans.joins import stack
+from haunts.plans.ordering import nth_largest
 from haunts.plans.scratch import materialize
 
 LARGEST_VOCABULARY = (1 << bigrams.WORD_BITS) - bigrams.FIRST_WORD
@@ -69,8 +70,9 @@ def cross_entropy_difference(
 
 def _vocabulary(target: DataFrame, size: int) -> pa.Array:
     counts = target.mapInArrow(bigrams.count_words, "word string, count long")
-    words = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= 2)
-    return pa.array([row.word for row in words.orderBy(F.desc("count"), "word").take(size)], pa.string())
+    words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= 2))
+    commonest = words.where(F.col("count") >= (nth_largest(words, "count", size) or 0)).orderBy(F.desc("count"), "word")
+    return pa.array([row.word for row in commonest.take(size)], pa.string())
 
 
 def _encode(documents: DataFrame, target: DataFrame, vocabulary: pa.Array) -> DataFrame:
