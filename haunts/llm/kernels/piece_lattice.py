@@ -77,14 +77,16 @@ class PieceLattice:
 
     def _try_pair(self, pair: tuple[str, str]) -> bool:
         """Whether the characters of two pieces, merged best first and leftmost first, end as those pieces."""
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
-            ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            best = max(ranks)
-            if best == -math.inf:
-                break
+        symbols, score, never = list("".join(pair)), self._scores.get, -math.inf
+        ranks = [score(left + right, never) for left, right in pairwise(symbols)]
+        while ranks and (best := max(ranks)) > never:
             place = ranks.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+            symbols[place] += symbols.pop(place + 1)
+            del ranks[place]
+            if place:
+                ranks[place - 1] = score(symbols[place - 1] + symbols[place], never)
+            if place < len(ranks):
+                ranks[place] = score(symbols[place] + symbols[place + 1], never)
         if len(self._stays_apart) >= _MOST_REMEMBERED_PAIRS:
             self._stays_apart.clear()
         self._stays_apart[pair] = symbols == [piece for piece in pair if piece]
@@ -101,6 +103,7 @@ def lattice_vocabulary(content: bytes) -> Vocabulary:
     ids_of = {model.id_to_piece(number): number for number in numbers}
     lattice = PieceLattice({piece: model.get_score(number) for piece, number in ids_of.items()}, _has_merges(model))
     byte_ids, unknown = [model.piece_to_id(f"<0x{code:02X}>") for code in range(256)], model.unk_id()
+    lead = " " if model.normalize("a") != "a" else ""
 
     def to_ids(pieces: list[str]) -> list[int]:
         ids = []
@@ -113,10 +116,13 @@ def lattice_vocabulary(content: bytes) -> Vocabulary:
                 ids.append(unknown)
         return ids
 
-    def encode(words: list[str]) -> pa.ListArray:
-        return pa.array(list(map(to_ids, lattice.segment(model.normalize(words)))), ID_LISTS)
+    def encode(segments: list[str]) -> pa.ListArray:
+        words = model.normalize([segment.removeprefix(lead) for segment in segments])
+        # The model marks whatever it is given as a word, but a segment may also be the punctuation after one.
+        words = [word if segment.startswith(lead) else word[1:] for segment, word in zip(segments, words)]
+        return pa.array(list(map(to_ids, lattice.segment(words))), ID_LISTS)
 
-    return Vocabulary(encode, adds_space=model.normalize("a") != "a")
+    return Vocabulary(encode, adds_space=bool(lead))
 
 
 def _pieces_of(path: tuple) -> list[str]:

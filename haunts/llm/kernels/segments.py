@@ -54,8 +54,8 @@ class Boundaries:
 class SegmentEncoder:
     """Applies ``encode``, which gives one Arrow value for each of a list of strings, to the segments of texts.
 
-    ``adds_space`` tells that ``encode`` puts a space before whatever it is given. It is called on sorted batches
-    of about ``CALL_BYTES``.
+    With ``adds_space``, every text first gets a leading space. ``encode`` is called on sorted batches of about
+    ``CALL_BYTES``.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.Array], boundaries: Boundaries, adds_space: bool) -> None:
@@ -103,8 +103,7 @@ class SegmentEncoder:
         missing = missing[pc.sort_indices(coded.dictionary.take(missing)).to_numpy()]
         places[missing] = len(self._known) + np.arange(len(missing))
         new = coded.dictionary.take(missing)
-        given = pc.utf8_slice_codeunits(new, 1) if self._adds_space else new
-        values = [self._encode(given[part].to_numpy(False).tolist()) for part in by_bytes(given, CALL_BYTES)]
+        values = [self._encode(new[part].to_numpy(False).tolist()) for part in by_bytes(new, CALL_BYTES)]
         self._known = pa.concat_arrays([self._known, new])
         self._known_values = pa.concat_arrays([self._known_values, *values])
         return self._known_values.take(places).take(coded.indices)

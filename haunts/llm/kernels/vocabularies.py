@@ -6,11 +6,12 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from haunts.llm.kernels.batches import as_lists
+from haunts.llm.kernels.batches import as_lists, offsets_of
 from haunts.llm.kernels.segments import Boundaries, SegmentEncoder
 
 ID_LISTS = pa.list_(pa.int32())
@@ -22,7 +23,10 @@ _PROBE = " It's one of the, two.  In a\nb!\n\n c?! (d): e;f 12 345.6 g... U.S. x
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer. ``ids`` encodes a batch of strings, and ``specials`` are those that may be single tokens."""
+    """A tokenizer. ``ids`` encodes a batch of strings, and ``specials`` are those that may be single tokens.
+
+    If it ``adds_space`` before a text, ``ids`` is given that space too.
+    """
 
     ids: Callable[[list[str]], pa.ListArray]
     adds_space: bool
@@ -38,8 +42,9 @@ class Vocabulary:
     def _safe(self) -> Boundaries:
         """The most boundaries that leave the probe's ids as they are. A tokenizer may allow none."""
         probe = _PROBE + "".join(f"a {special} b{special}.c " for special in self.specials)
-        for boundaries in (Boundaries(spaces=True, marks=not self.adds_space), Boundaries(spaces=True)):
-            if self.encoder(boundaries).ids(pa.array([probe]))[0].tolist() == self.ids([probe])[0].as_py():
+        whole = self.ids([" " * self.adds_space + probe])[0].as_py()
+        for boundaries in (Boundaries(spaces=True, marks=True), Boundaries(spaces=True)):
+            if self.encoder(boundaries).ids(pa.array([probe]))[0].tolist() == whole:
                 return boundaries
         return Boundaries()
 
@@ -82,11 +87,28 @@ def _open_model(content: bytes) -> Vocabulary:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=content)
+    adds_space = processor.normalize("a") != "a"
 
     def ids(texts: list[str]) -> pa.ListArray:
+        texts = [text[adds_space:] for text in texts]
         return pa.array(processor.encode(texts, num_threads=1) if texts else [], ID_LISTS)
 
-    return Vocabulary(ids, adds_space=processor.normalize("a") != "a")
+    return Vocabulary(ids, adds_space)
+
+
+def piece_decoder(content: bytes) -> Callable[[pa.ListArray], pa.Array]:
+    """Decodes lists of ids with a SentencePiece model. An id that the model lacks counts as unknown."""
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_proto=content)
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        ids = np.where((ids >= 0) & (ids < processor.get_piece_size()), ids, processor.unk_id())
+        borders = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pa.array([processor.decode(ids[first:last].tolist()) for first, last in pairwise(borders)], pa.string())
+
+    return decode
 
 
 OPENERS = {".json": _open_json, ".model": _open_model}

@@ -92,9 +92,8 @@ def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = tokenizer_path(PIECE_MODEL)
-    encoded = sentence_pieces.encode_pieces(read_table(spark, folder, "documents"), model)
-    return sentence_pieces.decode_pieces(encoded, model).select(
+    documents = read_table(spark, folder, "documents")
+    return sentence_pieces.encode_pieces(documents, tokenizer_path(PIECE_MODEL), round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -3,38 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.llm.frames import whole_text
-from haunts.llm.kernels.batches import as_lists, offsets_of
+from haunts.llm.kernels.batches import as_lists, by_bytes, offsets_of
 from haunts.llm.kernels.piece_lattice import lattice_vocabulary
+from haunts.llm.kernels.segments import WINDOW_BYTES
+from haunts.llm.kernels.vocabularies import piece_decoder
 from haunts.llm.tokenizer_files import broadcast_tokenizer
 
 
-def encode_pieces(documents: DataFrame, model: str) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: str, round_trip: bool = False) -> DataFrame:
     """Add ``ids``: each text's pieces by the SentencePiece file ``model``, without begin or end tokens.
 
     Each task cuts its texts into marked words, sorts the distinct ones into a trie and walks it depth-first, so
     that Viterbi's forward scores are computed once for every prefix. Unigram and BPE models both give the ids
     that the sentencepiece library gives, byte fallback included; user-defined symbols get no precedence over
-    other pieces. Nothing is shuffled.
+    other pieces. Nothing is shuffled. ``round_trip`` also adds the column of ``decode_pieces``, in the same pass.
 
     A null or empty text has no ids. Each row is encoded on its own, whole, however long.
     """
     file = broadcast_tokenizer(documents.sparkSession, model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded string")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = lattice_vocabulary(file.value[1]).encoder()
-        for texts in batches:
+        encoder, decode = lattice_vocabulary(file.value[1]).encoder(), piece_decoder(file.value[1])
+        for texts in (batch[rows] for batch in batches for rows in by_bytes(batch, WINDOW_BYTES * 7 // 8)):
             ids, lengths = encoder.ids(texts)
-            yield as_lists(ids, offsets_of(lengths))
+            lists = as_lists(ids, offsets_of(lengths))
+            decoded = decode(lists) if round_trip else pa.nulls(len(lists), pa.string())
+            yield pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
 
-    return documents.withColumn("ids", encoded(whole_text()))
+    both = encoded(whole_text())
+    return documents.withColumns({name: both[name] for name in (["ids", "decoded"] if round_trip else ["ids"])})
 
 
 def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
@@ -47,14 +51,6 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from sentencepiece import SentencePieceProcessor
-
-        processor = SentencePieceProcessor(model_proto=file.value[1])
-        for lists in batches:
-            ids = lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False, writable=True)
-            ids[(ids < 0) | (ids >= processor.get_piece_size())] = processor.unk_id()
-            borders = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            texts = [processor.decode(ids[first:last].tolist()) for first, last in pairwise(borders)]
-            yield pa.array(texts, pa.string())
+        return map(piece_decoder(file.value[1]), batches)
 
     return encoded.withColumn("decoded", decoded("ids"))
