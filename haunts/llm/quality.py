@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from haunts.llm.frames import let, whole_text, with_fields
 
 SYMBOLS = "#*$%&|<>"
-_BLANK = r"\x20\x09-\x0D"
+_OTHER_BLANKS = "\t\n\v\f\r"
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -100,7 +101,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
     def characters(among: str) -> Column:
         """How many of some ASCII characters the text holds."""
-        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, f"[{among}]+", ""))
+        return F.octet_length(text) - F.octet_length(_replaced(text, among, ""))
 
     def counted(words: Column, lines: Column) -> Column:
         counts = {
@@ -108,7 +109,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": characters(SYMBOLS),
             "n_exclamations": characters("!"),
-            "n_letter_words": F.size(F.filter(words, lambda word: word.rlike(r"\p{L}"))),
+            "n_letter_words": F.size(F.filter(words, lambda word: word.between("a", "zz") | word.rlike(r"\p{L}"))),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
@@ -118,24 +119,39 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    all_words = F.array_remove(F.split(text, f"[{_BLANK}]"), "")
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_BLANK}]"))
+    all_words = F.array_remove(F.split(_replaced(text, _OTHER_BLANKS, " "), " "), "")
+    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^ {_OTHER_BLANKS}]"))
     return let(all_words, lambda words: let(all_lines, lambda lines: counted(words, lines)))
 
 
+def _replaced(text: Column, characters: str, by: str) -> Column:
+    """Plain replacements scan bytes, so a few of them beat one regular expression."""
+    return reduce(lambda so_far, character: F.replace(so_far, F.lit(character), F.lit(by)), characters, text)
+
+
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, and every two equal neighbours mark the places of their words."""
+    """Windows are first compared by a hash, packed into one number with their place, and only then by their words."""
+
+    def window(place: Column) -> list[Column]:
+        return [words[place + step] for step in range(3)]
+
+    def hashed(place: Column) -> Column:
+        return F.shiftleft(F.hash(*window(place)).cast("long"), 32) + place
+
+    def spelt(packed: Column) -> Column:
+        place = packed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("words"), place.alias("at"))
+
+    suspects = _twins(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed), lambda n: F.shiftright(n, 32))
+    repeats = _twins(F.transform(suspects, spelt), lambda entry: entry["words"])
+    covered = F.flatten(F.transform(repeats, lambda entry: F.array(*(entry["at"] + step for step in range(3)))))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
 
-    def window(place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("words"), place.alias("at"))
+def _twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their ``key`` with another. Sorting them must bring equal keys together."""
 
-    def covered(windows: Column) -> Column:
-        seconds = F.sequence(F.lit(1), F.size(windows) - 1)
-        repeats = F.filter(seconds, lambda second: windows[second]["words"] == windows[second - 1]["words"])
-        places = F.transform(
-            repeats, lambda second: F.array(*(windows[second - back]["at"] + n for back in (0, 1) for n in range(3)))
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, n: key(entry).isin([key(F.get(ordered, n + side)) for side in (-1, 1)]))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(windows, covered)).otherwise(0)
+    return let(F.sort_array(entries), beside_an_equal)
