@@ -54,9 +54,10 @@ class LineRule:
 class LineIndex:
     """What is known about the lines of a changing corpus. A change returns a new index and leaves this one valid.
 
-    ``references`` has a row for each key and document, with the ``line_numbers``. ``counts`` has each key's exact
-    ``n_documents`` and its ``keeper``, the largest of their ids. ``filters`` has a cuckoo filter for each shard,
-    which holds the repeated keys in a few bytes each, so that only a few lines need looking up in ``counts``.
+    ``references`` has a row for each key and document, with the ``line_numbers`` and the hash of the text that they
+    are counted in. ``counts`` has each key's exact ``n_documents`` and its ``keeper``, the largest of their ids.
+    ``filters`` has a cuckoo filter for each shard, which holds the repeated keys in a few bytes each, so that only a
+    few lines need looking up in ``counts``.
     """
 
     rule: LineRule
@@ -87,9 +88,9 @@ class LineIndex:
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Cut every repeated line from the ``text`` of all documents but its keeper, which keeps all its copies.
 
-        The documents must have the texts that they were indexed with; any that are not indexed stay whole. This
-        adds ``n_lines``, counted before, and ``dropped``, the cut lines and their numbers from 0. A null or empty
-        text is one empty line, and comes back empty.
+        A document that is not indexed, or was indexed with another text, stays whole. This adds ``n_lines``,
+        counted before, and ``dropped``, the cut lines and their numbers from 0. A null or empty text is one empty
+        line, and comes back empty. Rows that share an id count as one document, and each loses its own lines.
         """
         return self._cut_repeats(documents, materialize(only_documents(self.references, documents)))
 
@@ -131,12 +132,12 @@ class LineIndex:
     def _cut_repeats(self, documents: DataFrame, references: DataFrame) -> DataFrame:
         repeated = self.counts.where(F.col("n_documents") >= self.rule.min_documents)
         losing = lookup(self._maybe_repeated(references), repeated, KEY).where(F.col("doc_id") != F.col("keeper"))
-        numbers = F.sort_array(F.flatten(F.collect_list("line_numbers")))
-        cuts = materialize(losing.groupBy(F.col("doc_id").alias("_cut_id")).agg(numbers.alias("_cut_lines")))
-        size = cuts.agg(F.sum(F.size("_cut_lines") + 2)).first()[0] or 0
+        numbers = F.sort_array(F.flatten(F.collect_set("line_numbers")))
+        cuts = materialize(losing.groupBy("doc_id", "text_hash").agg(numbers).toDF("_cut_id", "_cut_of", "_cut_lines"))
+        size = cuts.agg(F.sum(F.size("_cut_lines") + 3)).first()[0] or 0
 
-        documents = documents.drop(*cuts.columns)
-        joined = documents.join(broadcast_if_small(cuts, size), F.col("doc_id") == F.col("_cut_id"), "left")
+        is_own = (F.col("doc_id") == F.col("_cut_id")) & (F.xxhash64(whole_text()) == F.col("_cut_of"))
+        joined = documents.drop(*cuts.columns).join(broadcast_if_small(cuts, size), is_own, "left")
         return with_fields(joined, _cut(F.coalesce("_cut_lines", F.array()))).drop(*cuts.columns)
 
     def _maybe_repeated(self, references: DataFrame) -> DataFrame:
@@ -189,12 +190,14 @@ def _references(documents: DataFrame, rule: LineRule) -> DataFrame:
             digests = map(xxhash.xxh3_128_digest, keys.cast(pa.binary()).to_numpy(zero_copy_only=False)[long])
             high, low = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
             numbers = (long - lines.offsets.to_numpy()[owners]).astype(np.int32)
-            found = pa.table([part["doc_id"].take(owners), high, low, numbers], ["doc_id", *KEY, "number"])
-            found = found.group_by(["doc_id", *KEY], use_threads=False).aggregate([("number", "list")])
-            yield from found.rename_columns({"number_list": "line_numbers"}).to_batches()
-
-    schema = "doc_id long, key_high long, key_low long, line_numbers array<int>"
-    return identified_texts(documents).mapInArrow(keyed, schema)
+            found = pa.table([owners, high, low, numbers], ["row", *KEY, "number"])
+            found = found.group_by(["row", *KEY], use_threads=False).aggregate([("number", "list")])
+            for name in ("doc_id", "text_hash"):
+                found = found.append_column(name, part[name].take(found["row"]))
+            yield from found.drop_columns("row").rename_columns({"number_list": "line_numbers"}).to_batches()
+
+    schema = "key_high long, key_low long, line_numbers array<int>, doc_id long, text_hash long"
+    return identified_texts(documents).withColumn("text_hash", F.xxhash64("text")).mapInArrow(keyed, schema)
 
 
 def _counts(references: DataFrame) -> DataFrame:

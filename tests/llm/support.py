@@ -47,9 +47,12 @@ ODD_TEXTS = [
 
 def corpus(spark: SparkSession, texts: Iterable[str | None] | Mapping[int, str | None]) -> DataFrame:
     """``doc_id, text`` in three partitions; a list is numbered from 0."""
-    texts = texts if isinstance(texts, Mapping) else dict(enumerate(texts))
-    table = pa.table({"doc_id": pa.array(list(texts), pa.int64()), "text": pa.array(texts.values(), pa.string())})
-    return spark.createDataFrame(table).repartition(3)
+    return corpus_of_rows(spark, list(texts.items() if isinstance(texts, Mapping) else enumerate(texts)))
+
+
+def corpus_of_rows(spark: SparkSession, rows: list[tuple[int | None, str | None]]) -> DataFrame:
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts})).repartition(3)
 
 
 def with_clashing(rows: DataFrame, *names: str) -> DataFrame:

@@ -7,8 +7,17 @@ import numpy as np
 from haunts.llm import queries, queries_sql
 from haunts.llm.kernels.cuckoo import CuckooFilter
 from haunts.llm.line_dedup import LineIndex, deduplicate_lines, restore_lines
-from tests.llm.support import ODD_TEXTS, by_id, corpus, documents_sql, prose, with_clashing, write_documents
-from tests.support import assert_same
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    corpus,
+    corpus_of_rows,
+    documents_sql,
+    prose,
+    with_clashing,
+    write_documents,
+)
+from tests.support import assert_same, tuples
 
 # Made-up boilerplate.
 FOOTER = "All rights reserved by nobody at all"
@@ -59,6 +68,14 @@ def test_a_repeated_row_is_one_document(spark):
     assert [row.text for row in deduplicate_lines(documents.union(documents)).collect()] == [FOOTER] * 4
 
 
+def test_rows_that_share_an_id_each_lose_their_own_lines_once(spark):
+    rows = [*[(1, f"a\nb\n{FOOTER}")] * 3, (1, "short"), (1, f"{FOOTER}\nc\nd"), (2, FOOTER), (3, FOOTER)]
+    result = deduplicate_lines(corpus_of_rows(spark, rows))
+    found = sorted((row.doc_id, row.text, len(row.dropped)) for row in result.collect())
+    assert found == [*[(1, "a\nb", 1)] * 3, (1, "c\nd", 1), (1, "short", 0), (2, "", 1), (3, FOOTER, 0)]
+    assert tuples(restore_lines(result)) == sorted(rows)
+
+
 def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     def assert_current(index):
         assert texts_of(index.deduplicate(corpus(spark, texts))) == brute_force(texts)
@@ -72,6 +89,7 @@ def test_insertions_and_deletions_equal_starting_afresh(spark, tmp_path):
     index.insert(corpus(spark, batch)).save(str(tmp_path))
     index = LineIndex.load(spark, str(tmp_path))
     assert_current(index)
+    assert texts_of(index.deduplicate(corpus(spark, {6: "edited since"}))) == {6: "edited since"}
 
     texts = {n: text for n, text in texts.items() if n not in (3, 8)}
     index = index.delete(corpus(spark, {3: None, 8: None, 99: None}))
