@@ -40,7 +40,7 @@ def jaccard_classes(documents: DataFrame, width: int = 5, threshold: float = 0.8
     Texts are lower-cased in A-Z and split at ASCII white space. A document's set holds its distinct runs of
     ``width`` words, or all its words as one if it has fewer, as 64-bit hashes. Two documents are linked if their
     Jaccard similarity is ``threshold`` or more, compared in whole numbers. A null or wordless text has an empty
-    set and no links. A repeated row counts once, and other columns are ignored.
+    set and no links. Rows that share an id count once, with the largest of their sets; other columns are ignored.
 
     Pairs that are already known to be connected are not verified, so a huge group of copies or near copies costs
     work in proportion to its size.
@@ -88,8 +88,7 @@ class _Join:
         represented = lookup(census, distinct.toDF("fingerprint", "first"), "fingerprint", "left").select(
             "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("representative")
         )
-        to_sets = partial(shingles.shingle_lists, width=width)
-        sets = materialize(only_documents(texts, distinct).mapInArrow(to_sets, "doc_id long, shingles array<long>"))
+        sets = _sets(texts, distinct, width)
         return cls(threshold, represented, sets, _blocks(materialize(_neighbourhoods(sets, threshold))))
 
     def spanning_links(self) -> DataFrame:
@@ -141,7 +140,7 @@ def _census(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Each set's size and fingerprint, and a lower bound ``n_unshared`` on the shingles that no other set has.
 
     The bound is the exact count, over all documents, within a watched share of the hashes. For most documents
-    it already rules out any link; the others go on to the join.
+    it already rules out any link; the others go on to the join. So does an id whose rows have different sets.
     """
     share = _watched_share(threshold)
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -152,14 +151,25 @@ def _census(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         f"shard long, shingles array<long>, holders array<long>, {about}",
     )
     counted = dealt.groupBy("shard").applyInArrow(shingles.count_unshared, f"{about}, n_unshared long")
+    has_one_set = F.min("high") == F.max("high")
+    low = F.when(has_one_set, F.max("low")).otherwise(F.col("doc_id"))
     unshared = counted.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"),
-        F.struct(F.max("high").alias("high"), F.max("low").alias("low")).alias("fingerprint"),
-        F.sum("n_unshared").alias("n_unshared"),
+        F.struct(F.max("high").alias("high"), low.alias("low")).alias("fingerprint"),
+        F.when(has_one_set, F.sum("n_unshared")).alias("n_unshared"),
     )
     return unshared.fillna(0, ["n_unshared"])
 
 
+def _sets(texts: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """One row ``doc_id, shingles`` for each of ``ids``. The sets are shuffled only if an id has several rows."""
+    to_sets = partial(shingles.shingle_lists, width=width)
+    sets = materialize(only_documents(texts, ids).mapInArrow(to_sets, "doc_id long, shingles array<long>"))
+    if sets.count() == ids.count():
+        return sets
+    return materialize(top_k(sets, ["doc_id"], [F.size("shingles").desc(), "shingles"], 1).drop("rank"))
+
+
 def _neighbourhoods(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``leader, doc_id, size``, such that any two linked documents have a leader in common.
 

@@ -10,7 +10,7 @@ import pytest
 from haunts.llm import jaccard, queries
 from haunts.llm.components import smallest_reachable
 from haunts.llm.kernels.count_tree import Box
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, stored_texts, with_clashing
+from tests.llm.support import ODD_TEXTS, by_id, corpus, corpus_of_rows, prose, stored_texts, with_clashing
 from tests.support import tuples
 
 
@@ -90,6 +90,13 @@ def test_a_pair_exactly_on_the_threshold_links_and_its_first_document_stays(spar
     assert kept.columns == ["doc_id", "text", "component_id", "odd.name"]
 
 
+def test_rows_that_share_an_id_count_with_their_largest_set(spark):
+    long, short = prose(1, 200), prose(2, 150)
+    rows = [(1, short), (2, f"{long} more"), (3, long), (3, prose(3, 150)), *[(3, short)] * 50, (3, None)]
+    expected = brute_force({1: short, 2: f"{long} more", 3: long}, 3, 90)[2]
+    assert tuples(jaccard.jaccard_classes(corpus_of_rows(spark, rows), 3, 0.9)) == expected
+
+
 def test_a_crowd_of_near_copies_takes_about_one_link_each(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_LOAD", 100_000)
     join = jaccard._Join.prepare(corpus(spark, [f"{prose(1, 100)} own{n}" for n in range(2000)]), 3, 0.9)
