@@ -4,6 +4,8 @@ A published dataset is a plain ORC folder. Each update is one more numbered fold
 ``_changes``, which counts only once it is marked as committed. So an update costs as much as it changes, a stop
 midway leaves the earlier data readable, and a batch that comes twice is recognised. Folders are found by their
 numbers and never listed, so a long history slows nothing down.
+
+While a dataset is being overwritten, and after a stop in the middle of that, reads go to a standby copy beside it.
 """
 
 from __future__ import annotations
@@ -42,8 +44,16 @@ class Dataset:
     up_to: int | None = None
 
     def publish(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        """Write the dataset in one of Spark's save modes. Overwriting also supersedes earlier updates."""
+        """Write the dataset in one of Spark's save modes.
+
+        Overwriting also supersedes earlier updates. The earlier rows stand by until the new ones are complete.
+        """
+        if mode != "overwrite":
+            self._recover()
+        elif self.folder.is_complete():
+            self._stand_by(self.read())
         self._write(rows, self.folder, mode)
+        self._stand_down()
 
     def create_if_missing(self) -> None:
         """Start the dataset empty, so that updates can fill it."""
@@ -56,18 +66,9 @@ class Dataset:
         The new rows wait in a standby folder while the dataset is overwritten. After a stop, the next rewrite
         starts from there.
         """
-        standby = Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}_standby")
-
-        def take_over() -> None:
-            rows = self._scan(standby).drop(_DELETED)
-            self.publish(rows.orderBy(*order) if order else rows)
-
-        if not self.folder.is_complete() and (standby / _COMMITTED).exists():
-            take_over()
-        self._write(change(self.read()), standby)
-        standby.mark(_COMMITTED)
-        take_over()
-        self._write(empty_table(self.folder.spark, self.schema), standby)
+        self._recover(order)
+        self._stand_by(change(self.read()))
+        self._take_over(order)
 
     def version(self) -> int:
         """The number of updates since the dataset was published."""
@@ -95,7 +96,7 @@ class Dataset:
     def read(self, before: str | None = None, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows, or those before the batch ``before`` if that is stored; of all or some ``partitions``."""
         later = before and self.number_of(before)
-        published = self._scan(self.folder, partitions).drop(_DELETED)
+        published = self._scan(self._standby if self._is_interrupted() else self.folder, partitions).drop(_DELETED)
         changes = [self._scan(folder, partitions) for folder in self._changes(later - 1 if later else self.version())]
         if not changes:
             return published
@@ -104,6 +105,8 @@ class Dataset:
 
     def upsert(self, rows: DataFrame, batch: str, deleted: DataFrame | None = None) -> None:
         """Insert or replace the keys in ``rows`` and drop those in ``deleted``, unless ``batch`` is stored."""
+        if self._is_interrupted():
+            raise RuntimeError(f"Overwriting {self.folder.path} was stopped; run that job again before any update")
         if self.number_of(batch):
             return
         rows = rows.withColumn(_DELETED, F.lit(None).cast("boolean"))
@@ -116,6 +119,30 @@ class Dataset:
         update.mark(f"_batch-{batch}")
         update.mark(_COMMITTED)
 
+    @property
+    def _standby(self) -> Folder:
+        return Folder(self.folder.spark, f"{self.folder.path.rstrip('/')}_standby")
+
+    def _is_interrupted(self) -> bool:
+        return not self.folder.is_complete() and (self._standby / _COMMITTED).exists()
+
+    def _stand_by(self, rows: DataFrame) -> None:
+        self._write(rows, self._standby)
+        self._standby.mark(_COMMITTED)
+
+    def _stand_down(self) -> None:
+        if (self._standby / _COMMITTED).exists():
+            self._write(empty_table(self.folder.spark, self.schema), self._standby)
+
+    def _take_over(self, order: Sequence[Column | str]) -> None:
+        rows = self._scan(self._standby).drop(_DELETED)
+        self._write(rows.orderBy(*order) if order else rows, self.folder)
+        self._stand_down()
+
+    def _recover(self, order: Sequence[Column | str] = ()) -> None:
+        if self._is_interrupted():
+            self._take_over(order)
+
     def _update_folder(self, number: int) -> Folder:
         return self.folder / "_changes" / f"{number:010d}"
 

@@ -143,18 +143,38 @@ def test_publishing_again_supersedes_updates(dataset):
     assert tuples(dataset.read()) == [(1, "new")]
 
 
+@pytest.mark.parametrize("mode", ["overwrite", "append"])
+def test_a_failed_overwrite_leaves_the_earlier_rows_readable(dataset, tmp_path, mode):
+    dataset.upsert(letters(dataset, (1, "x")), "batch")
+    earlier, new = tuples(dataset.read()), letters(dataset, (0, "new"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            dataset.publish(new.withColumn("letter", F.raise_error("stopped").cast("string")))
+        assert tuples(dataset.read()) == earlier
+    with pytest.raises(RuntimeError, match="before any update"):
+        dataset.upsert(new, "next")
+
+    dataset.publish(new, mode)
+    expected = [(0, "new"), *(earlier if mode == "append" else [])]
+    assert tuples(dataset.read()) == expected
+    assert dataset.folder.spark.read.orc(list(map(str, tmp_path.rglob("*.orc")))).count() == len(expected)
+
+
 def test_a_rewrite_that_stops_while_overwriting_is_finished_by_the_next(dataset, monkeypatch, tmp_path):
     def without_two(rows):
         return rows.where("NOT key <=> 2")
 
-    def stop(self, rows):
-        publish(self, rows.withColumn("letter", F.raise_error("stopped").cast("string")))
+    def stop(self, rows, folder):
+        failing = rows.withColumn("letter", F.raise_error("stopped").cast("string"))
+        write(self, failing if folder == self.folder else rows, folder)
 
     dataset.upsert(letters(dataset, (1, "x"), (2, "y")), "batch")
-    publish = Dataset.publish
+    write = Dataset._write
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(Dataset, "publish", stop)
+        patch.setattr(Dataset, "_write", stop)
         dataset.rewrite(without_two)
+    assert not dataset.folder.is_complete()
+    assert tuples(dataset.read()) == [(1, "x"), (None, "d")]
     dataset.rewrite(without_two)
     assert tuples(dataset.read()) == [(1, "x"), (None, "d")]
     assert dataset.folder.spark.read.orc(list(map(str, tmp_path.rglob("*.orc")))).count() == 2
