@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from haunts.models import recommendations, scoring
 from haunts.models.factors import FactorModel, Settings
@@ -68,13 +69,22 @@ def test_best_untried_venues_of_the_home_cell(world, slab_size):
     assert tuples(found.select("user_id", "rank", "venue_id")) == best(world, 10, world.is_untried, world.is_local)
 
 
-@one_slab_or_many
-def test_the_cell_filter_comes_after_the_worldwide_cut(world, slab_size):
-    found = recommendations.local_recommendations(world.model, world.homes, world.cells, 12, slab_size)
-    expected = [(user, rank, venue) for user, rank, venue in best(world, 12) if world.is_local(user, venue)]
+@pytest.mark.parametrize(("k", "slab_size"), [(12, 1_000), (12, 13), (300, 1_000), (80, 60)])
+def test_the_cell_filter_comes_after_the_worldwide_cut(world, k, slab_size):
+    found = recommendations.local_recommendations(world.model, world.homes, world.cells, k, slab_size)
+    expected = [(user, rank, venue) for user, rank, venue in best(world, k) if world.is_local(user, venue)]
     assert tuples(found.select("user_id", "candidate_rank", "venue_id")) == expected
 
 
+def test_tied_venues_get_distinct_ranks_up_to_the_worldwide_cut(spark):
+    users, venues = spark.range(3).toDF("user_id"), spark.range(20).toDF("venue_id")
+    vector, cell = F.lit([1.0, 2.0]).cast("array<float>"), F.lit("aaaa")
+    model = FactorModel(users.withColumn("features", vector), venues.withColumn("features", vector), Settings(rank=2))
+    homes, cells = users.withColumn("u_gh4", cell), venues.withColumn("v_gh4", cell)
+    found = recommendations.local_recommendations(model, homes, cells, k=5, slab_size=7)
+    assert tuples(found.select("user_id", "candidate_rank")) == [(user, n) for user in range(3) for n in range(1, 6)]
+
+
 def test_nested_lists_flatten_back_to_the_same_rows(world):
     ranked = recommendations.best_venues(world.model, 20)
     round_trip = scoring.flatten_recommendations(recommendations.nest_recommendations(ranked.repartition(5)))
