@@ -24,11 +24,21 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would keep their peak through all later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def by_bytes(texts: pa.Array, size: int) -> Iterator[slice]:
-    """Consecutive slices that hold about ``size`` bytes of ``texts`` each, however many rows that takes."""
+    """Consecutive slices that hold about ``size`` bytes of ``texts`` each, however many rows that takes.
+
+    The memory that was freed while working on them is released after the last.
+    """
     starts = text_bytes(texts)[1][:-1]
     firsts = np.unique(starts // size, return_index=True)[1]
-    return (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(first, last) for first, last in pairwise([*firsts.tolist(), len(texts)]))
+    release_memory()
 
 
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
@@ -71,3 +81,4 @@ def hosted_groups(
         if not visiting:
             residents = pa.concat_batches([part for *_, part in parts])
             yield residents, (part for _, visits in sides for *_, part in visits)
+    release_memory()

@@ -11,7 +11,7 @@ import xxhash
 
 from haunts.llm.kernels.batches import as_lists, by_bytes, offsets_of, parcels
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 WATCH_STEPS = 1024
 

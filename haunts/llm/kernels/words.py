@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from haunts.llm.kernels.batches import by_bytes
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ REFERENCES_PER_TASK = 1_000_000
 
 _FEWEST_SHARDS = 16
 _BLANKS = " \t\n\v\f\r"
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 << 20
 _FILTERS = "shard long, content binary"
 _TABLES = ("references", "counts", "filters")
 
