@@ -1,22 +1,27 @@
-"""Counting and scoring the bigrams of blocks of encoded documents.
+"""Counting and scoring the words and bigrams of blocks of encoded documents.
 
-A document is stored as 16-bit word numbers that end in ``BORDER``, which is also the context of its first word.
-A bigram's key holds its context, its word and, in the lowest bit, its document's fold.
+A block is one row, whose tokens are places in its own list of spellings. Each document ends in ``BORDER``, which is
+also the context of its first word. The shard that a word is sent to gives it the number by which all blocks know it.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from haunts.llm.kernels.batches import as_binary, as_lists, offsets_of, parcels, text_bytes
+from haunts.llm.kernels.batches import as_lists, offsets_of, release_memory
+from haunts.llm.kernels.compact import pack_numbers, pack_words, unpack_numbers, unpack_words
 from haunts.llm.kernels.words import Words, word_batches
 
-BORDER, UNKNOWN, FIRST_WORD = 0, 1, 2
-WORD_BITS = 15
+# The spelling of a document's end, which no word has, and the number of all words outside the vocabulary.
+BORDER, UNKNOWN = b"\n", 0
+MODELS = ("background", "target")
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -27,62 +32,106 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": coded.dictionary, "count": counts})
 
 
-def encode(batches: Iterator[pa.Array], vocabulary: pa.Array) -> Iterator[pa.Array]:
-    for texts in batches:
-        for _, words in word_batches(texts):
-            numbers = pc.index_in(_forms(words), vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
-            lengths = words.lengths()
-            tokens = np.insert(numbers.astype("<u2")[words.codes], np.cumsum(lengths), BORDER)
-            yield as_binary(tokens, offsets_of(lengths + 1))
-
-
-def count_unigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's counts by ``cell``, the flat index into an array of model, fold and word."""
-    counts = np.zeros(4 << WORD_BITS, np.int64)
-    for batch in batches:
-        groups = batch["is_target"].to_numpy(zero_copy_only=False) * 2 + batch["fold"].to_numpy()
-        for group, row in enumerate(counts.reshape(4, -1)):
-            np.add.at(row, _tokens(batch["tokens"].filter(groups == group))[0], 1)
-    yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-
-def tally_block(block: pa.Table, shards: int) -> pa.Table:
-    """The block's distinct keys and their counts, in a parcel for each shard."""
-    keys, counts = np.unique(_keys(block)[0], return_counts=True)
-    dealt = parcels(_shard(keys, shards), "shard", keys=keys, counts=counts.astype(np.int32))
-    sender = {name: pa.repeat(block[name][0], len(dealt["shard"])) for name in ("block", "is_target")}
-    return pa.table(sender | dealt)
+def encode(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of whole documents and about ``size`` tokens, with the ``counts`` of their spellings by fold."""
+    for _, pieces in groupby(_pieces(batches, size), itemgetter(0)):
+        _, documents, words = zip(*pieces)
+        yield _block(pa.concat_batches(documents), pa.concat_arrays(words).dictionary_encode())
+    release_memory()
+
+
+def tally_words(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Each block's spellings, their counts and the steps between their places, in a parcel for each shard."""
+    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        spellings, counts = unpack_words(block["spellings"][0]), unpack_numbers(block["counts"][0]).reshape(2, -1)
+        hashes = np.fromiter(map(zlib.crc32, spellings.to_pylist()), np.int64)
+        header, parcels = _deal(block, hashes % shards)
+        contents = {
+            "places": [pack_numbers(np.diff(parcel, prepend=0)) for parcel in parcels],
+            "spellings": [pack_words(spellings.take(parcel)) for parcel in parcels],
+            "counts": [pack_numbers(counts[:, parcel]) for parcel in parcels],
+        }
+        yield pa.record_batch(header | contents)
+    release_memory()
+
+
+def answer_words(shard: pa.Table, shards: int, first_left_out: tuple[int, bytes] | None) -> pa.Table:
+    """For each parcel its words' ``numbers``, and for a background parcel their ``unigrams`` by model and fold.
+
+    The first answer also has the shard's ``totals``: its known words, then its tokens and its unknown tokens, both
+    by model and fold.
+    """
+    spellings = list(map(unpack_words, shard["spellings"]))
+    coded, from_target = pa.concat_arrays(spellings).dictionary_encode(), shard["is_target"].to_pylist()
+    parcels = np.split(coded.indices.to_numpy(), np.cumsum(list(map(len, spellings)))[:-1])
+    unigrams = np.zeros((2, 2, len(coded.dictionary)), np.int64)
+    for parcel, is_target, counts in zip(parcels, from_target, shard["counts"]):
+        unigrams[int(is_target)][:, parcel] += unpack_numbers(counts).reshape(2, -1)
+
+    known = _vocabulary(coded.dictionary, unigrams[1].sum(axis=0), first_left_out)
+    numbers = np.full(len(coded.dictionary), UNKNOWN, np.int64)
+    numbers[known] = UNKNOWN + 1 + shard["shard"][0].as_py() + shards * np.arange(len(known))
+    unknown = numbers == UNKNOWN
+    totals = np.append(len(known), [unigrams.sum(axis=2), unigrams[:, :, unknown].sum(axis=2)])
+    unigrams[:, :, unknown] = 0
+    seen = [None if is_target else pack_numbers(unigrams[:, :, own]) for own, is_target in zip(parcels, from_target)]
+    answers = {
+        "numbers": [pack_numbers(numbers[parcel]) for parcel in parcels],
+        "unigrams": pa.array(seen, pa.binary()),
+        "totals": [totals.tolist(), *[None] * (len(parcels) - 1)],
+    }
+    return pa.table({name: shard[name] for name in ("block", "shard", "places")} | answers)
+
+
+def tally_block(rows: pa.Table, shards: int) -> pa.Table:
+    """From a block and the answers on its words, its distinct bigrams and their counts, in a parcel for each shard.
+
+    ``contexts`` holds the steps between ascending numbers, and ``words`` has the fold in its lowest bit.
+    """
+    block, numbers = _own_row(rows), _by_spelling(rows, "numbers", 1)[0]
+    (context, word, fold), places = _bigrams(block, numbers)
+    context, word, counts = numbers[context], numbers[word], np.bincount(places)
+    header, parcels = _deal(block, _shard(context, word, shards))
+    contents = {
+        "contexts": [pack_numbers(np.diff(context[parcel], prepend=0)) for parcel in parcels],
+        "words": [pack_numbers(word[parcel] << 1 | fold[parcel]) for parcel in parcels],
+        "counts": [pack_numbers(counts[parcel]) for parcel in parcels],
+    }
+    return pa.table(header | contents)
 
 
 def answer_tallies(shard: pa.Table) -> pa.Table:
     """For each background parcel, how often both corpora hold each of its bigrams in the other fold."""
-    keys, counts = (pc.list_flatten(shard[name]).to_numpy() for name in ("keys", "counts"))
-    sizes, from_target = pc.list_value_length(shard["keys"]).to_numpy(), shard["is_target"].to_numpy()
+    contexts = [np.cumsum(unpack_numbers(steps)) for steps in shard["contexts"]]
+    words, counts = (np.concatenate(list(map(unpack_numbers, shard[name]))) for name in ("words", "counts"))
+    sizes, from_target = np.array(list(map(len, contexts))), shard["is_target"].to_numpy()
+    bigrams = _renumbered(_renumbered(np.concatenate(contexts)) * len(words) + _renumbered(words >> 1))
+    cells, totals = bigrams * 2 + (words & 1), np.zeros((2, 2 * bigrams.max() + 2), np.int64)
     is_target = np.repeat(from_target, sizes)
-    bigrams, numbers = np.unique(keys >> 1, return_inverse=True)
-    cells = numbers * 2 + (keys & 1)
-    answer = shard.select(["block", "shard"]).filter(~from_target)
-    for name, counted in (("background", ~is_target), ("target", is_target)):
-        totals = np.bincount(cells[counted], counts[counted], 2 * len(bigrams)).astype(np.float32)
-        answer = answer.append_column(name, as_lists(totals[cells[~is_target] ^ 1], offsets_of(sizes[~from_target])))
-    return answer
+    for model, counted in zip(totals, (~is_target, is_target)):
+        np.add.at(model, cells[counted], counts[counted])
+    parcels = np.split(cells ^ 1, np.cumsum(sizes)[:-1])
+    pairs = [pack_numbers(totals[:, parcels[row]]) for row in np.flatnonzero(~from_target)]
+    return shard.select(["block", "shard"]).filter(~from_target).append_column("pairs", pa.array(pairs, pa.binary()))
 
 
-def score_block(block: pa.Table, answers: pa.Table, unigrams: np.ndarray, prior: float, shards: int) -> pa.Table:
+def score_block(rows: pa.Table, answers: pa.Table, totals: np.ndarray, prior: float, shards: int) -> pa.Table:
     """Each document's number of tokens and its mean loss in bits under both models."""
-    keys, offsets = _keys(block)
-    keys, numbers = np.unique(keys, return_inverse=True)
-    context, word, fold = keys >> (WORD_BITS + 1), (keys >> 1) & ((1 << WORD_BITS) - 1), 1 - (keys & 1)
-    sent, answers = np.argsort(_shard(keys, shards), kind="stable"), answers.sort_by("shard")
-    scores = {"doc_id": block["doc_id"], "n_tokens": np.diff(offsets)}
-    sizes = unigrams.sum(axis=2, keepdims=True) + 1
-    for name, seen, scale in zip(("background", "target"), unigrams, sizes.min(axis=0) / sizes):
-        pairs = np.empty(len(keys))
-        pairs[sent] = pc.list_flatten(answers[name]).to_numpy()
+    block, numbers = _own_row(rows), _by_spelling(rows, "numbers", 1)[0]
+    (context, word, fold), places = _bigrams(block, numbers)
+    sent, fold = np.argsort(_shard(numbers[context], numbers[word], shards), kind="stable"), 1 - fold
+    n_words, (tokens, unknown) = totals[0] + 1, totals[1:].reshape(2, 2, 2, 1)
+    unigrams = np.where(numbers == UNKNOWN, unknown, _by_spelling(rows, "unigrams", 4).reshape(2, 2, -1))
+    scales, lengths = (tokens + 1).min(axis=0) / (tokens + 1), unpack_numbers(block["lengths"][0])
+    scores = {"doc_id": block["doc_ids"][0].values, "n_tokens": lengths}
+    counts = _side_by_side(answers.sort_by("shard")["pairs"], 2)
+    for name, together, seen, size, scale in zip(MODELS, counts, unigrams, tokens, scales):
+        pairs = np.empty(len(sent))
+        pairs[sent] = together
         pairs, seen = pairs * scale[fold, 0], seen * scale
-        alone = (seen + 1) / (seen + 1).sum(axis=1, keepdims=True)
+        alone = (seen + 1) / (size * scale + n_words)
         losses = -np.log2((pairs + prior * alone[fold, word]) / (seen[fold, context] + prior))
-        scores[f"{name}_loss"] = np.add.reduceat(losses[numbers], offsets[:-1]) / scores["n_tokens"]
+        scores[f"{name}_loss"] = np.add.reduceat(losses[places], offsets_of(lengths)[:-1]) / lengths
     return pa.table(scores)
 
 
@@ -91,17 +140,91 @@ def _forms(words: Words) -> pa.Array:
     return pc.ascii_rtrim(words.spellings, ".,;:")
 
 
-def _tokens(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = text_bytes(encoded)
-    return data.view("<u2"), offsets // 2
+def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch, pa.Array]]:
+    """Runs of documents, each with the number of its block within the task and its tokens spelt out."""
+    done = 0
+    for batch in batches:
+        for rows, words in word_batches(batch["text"]):
+            lengths, forms = words.lengths(), pa.concat_arrays([pa.array([BORDER]), _forms(words).cast(pa.binary())])
+            tokens, offsets = forms.take(np.insert(words.codes + 1, np.cumsum(lengths), 0)), offsets_of(lengths + 1)
+            documents = batch[rows].select(["doc_id", "fold"]).append_column("length", pa.array(lengths + 1))
+            blocks, firsts = np.unique((done + offsets[:-1]) // size, return_index=True)
+            for block, (first, last) in zip(blocks.tolist(), pairwise([*firsts.tolist(), len(lengths)])):
+                yield block, documents.take(np.arange(first, last)), tokens[offsets[first] : offsets[last]]
+            done += len(tokens)
+
+
+def _block(documents: pa.RecordBatch, coded: pa.DictionaryArray) -> pa.RecordBatch:
+    folds, lengths, codes = documents["fold"].to_numpy(), documents["length"].to_numpy(), coded.indices.to_numpy()
+    order = _commonest_first(coded.dictionary, np.bincount(codes))
+    tokens = np.argsort(order)[codes]
+    counts = np.bincount(np.repeat(folds, lengths) * len(order) + tokens, minlength=2 * len(order))
+    numbers = {"folds": folds, "lengths": lengths, "tokens": tokens, "counts": counts}
+    return pa.record_batch(
+        {
+            "size": [len(tokens)],
+            "doc_ids": as_lists(documents["doc_id"], np.array([0, len(documents)])),
+            **{name: [pack_numbers(values)] for name, values in numbers.items()},
+            "spellings": [pack_words(coded.dictionary.take(order))],
+        }
+    )
+
+
+def _commonest_first(spellings: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """Numbered in this order, words compress well, and a task that is run again gives them the same numbers."""
+    words = pa.table({"count": counts, "word": spellings})
+    return pc.sort_indices(words, [("count", "descending"), ("word", "ascending")]).to_numpy()
+
+
+def _vocabulary(spellings: pa.Array, counts: np.ndarray, first_left_out: tuple[int, bytes] | None) -> np.ndarray:
+    """The places of the border and of the words that the target's ``counts`` admit."""
+    known = counts >= 2
+    if first_left_out is not None:
+        count, word = first_left_out
+        known &= (counts > count) | (counts == count) & np.asarray(pc.less(spellings, word))
+    known |= np.asarray(pc.equal(spellings, BORDER))
+    return np.flatnonzero(known)[_commonest_first(spellings.filter(known), counts[known])]
+
+
+def _deal(block: pa.Table | pa.RecordBatch, addresses: np.ndarray) -> tuple[dict[str, pa.Array], list[np.ndarray]]:
+    """The sender and shard of a parcel for each distinct address, and the places of its entries."""
+    shards, sizes = np.unique(addresses, return_counts=True)
+    header = {name: pa.repeat(block[name][0], len(shards)) for name in ("block", "is_target")}
+    parcels = np.split(np.argsort(addresses, kind="stable"), np.cumsum(sizes)[:-1])
+    return header | {"shard": pa.array(shards, pa.int64())}, parcels
+
+
+def _own_row(rows: pa.Table) -> pa.Table:
+    return rows.filter(rows["shard"].is_null())
+
+
+def _side_by_side(answers: pa.ChunkedArray, height: int) -> np.ndarray:
+    return np.hstack([unpack_numbers(answer).reshape(height, -1) for answer in answers])
+
+
+def _by_spelling(rows: pa.Table, name: str, height: int) -> np.ndarray:
+    """The answers on a block's words, with a column for each of its spellings."""
+    answers = rows.select(["places", name]).drop_null()
+    places = np.concatenate([np.cumsum(unpack_numbers(steps)) for steps in answers["places"]])
+    return _side_by_side(answers[name], height)[:, np.argsort(places)]
+
+
+def _bigrams(block: pa.Table, numbers: np.ndarray) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """A block's distinct bigrams as context, word (both places in ``numbers``) and fold, and each token's bigram."""
+    _, firsts, ranks = np.unique(numbers, return_index=True, return_inverse=True)
+    tokens, folds, lengths = (unpack_numbers(block[name][0]) for name in ("tokens", "folds", "lengths"))
+    tokens = ranks[tokens]
+    keys = (np.roll(tokens, 1) * len(firsts) + tokens) << 1 | np.repeat(folds, lengths)
+    keys, places = np.unique(keys, return_inverse=True)
+    context, word = np.divmod(keys >> 1, len(firsts))
+    return (firsts[context], firsts[word], (keys & 1).astype(np.int8)), places
 
 
-def _keys(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    tokens, offsets = _tokens(block["tokens"].combine_chunks())
-    tokens, folds = tokens.astype(np.int32), np.repeat(block["fold"].to_numpy().astype(np.int32), np.diff(offsets))
-    return ((np.roll(tokens, 1) << WORD_BITS | tokens) << 1) | folds, offsets
+def _renumbered(values: np.ndarray) -> np.ndarray:
+    """Numbers below ``len(values)`` that are equal where the values are."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+def _shard(context: np.ndarray, word: np.ndarray, shards: int) -> np.ndarray:
     """Both folds of a bigram go to one shard."""
-    return ((keys.astype(np.int64) >> 1) * 0x9E3779B1 >> 16) % shards
+    return (((context * 0x9E3779B1 + word) * 0x2545F4914F6CDD1D >> 32) % shards).astype(np.min_scalar_type(shards))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,51 +15,48 @@ from haunts.plans.joins import stack
 from haunts.plans.ordering import nth_largest
 from haunts.plans.scratch import materialize
 
-LARGEST_VOCABULARY = (1 << bigrams.WORD_BITS) - bigrams.FIRST_WORD
 TOKENS_PER_BLOCK = 1_000_000
-_FEWEST_BLOCKS = 16
+_FEWEST_SHARDS = 16
 
 
 def cross_entropy_difference(
-    documents: DataFrame, target: DataFrame, vocabulary_size: int = LARGEST_VOCABULARY, prior: float = 500.0
+    documents: DataFrame, target: DataFrame, vocabulary_size: int | None = None, prior: float = 500.0
 ) -> DataFrame:
     """``doc_id, n_tokens, background_loss, target_loss, score``. The lower the score, the more like ``target``.
 
     Two word-bigram models are counted, one on every ``text`` of ``target`` and one on all ``documents``. They share
-    a vocabulary, the commonest ``vocabulary_size`` words that the target holds twice or more, and their smoothing:
-    each context gets ``prior`` further counts, spread like the add-one unigrams. The larger corpus's counts are scaled
-    down to the size of the smaller, so that neither model is sharper. The losses are in bits per token, where the
-    end of a text is a token too, and ``score`` is the target's loss minus the background's.
+    a vocabulary, every word that the target holds twice or more, and their smoothing: each context gets ``prior``
+    further counts, spread like the add-one unigrams. The larger corpus's counts are scaled down to the size of the
+    smaller, so that neither model is sharper. The losses are in bits per token, where the end of a text is a token
+    too, and ``score`` is the target's loss minus the background's. For coarser models, pass ``vocabulary_size`` to
+    keep only so many of the commonest words; of equally common ones, those that sort first.
 
     Texts fall into two folds by their hash, and each is scored with the counts of the other fold. So no text is
     flattered by having been counted itself, and equal texts tie. Every row is scored, a null or empty text as its
     end token alone. An empty target leaves every word unknown.
 
-    No model is gathered in one place. Each block of documents sends its distinct bigrams to their shards, which add
-    them up and send the totals back; so the commonest bigram costs no more than one entry per block.
+    Neither the vocabulary nor a model is gathered in one place. Each block of documents sends its distinct words, and
+    then its distinct bigrams, to their shards, which add them up and send the totals back; so the commonest word or
+    bigram costs no more than one entry per block and fold.
     """
-    if not 0 <= vocabulary_size <= LARGEST_VOCABULARY or prior <= 0:
-        raise ValueError(f"The vocabulary has up to {LARGEST_VOCABULARY} words, and the prior must be positive")
+    if (vocabulary_size or 0) < 0 or prior <= 0:
+        raise ValueError("The size of the vocabulary cannot be negative, and the prior must be positive")
     target = target.select(whole_text().alias("text"))
-    vocabulary = _vocabulary(target, vocabulary_size)
-    encoded = materialize(_encode(documents, target, vocabulary))
-    unigrams = _unigrams(encoded)[:, :, : bigrams.FIRST_WORD + len(vocabulary)]
-
-    own_blocks, target_blocks = (max(_FEWEST_BLOCKS, math.ceil(model.sum() / TOKENS_PER_BLOCK)) for model in unigrams)
-    shards = own_blocks + target_blocks
-    block = F.when(F.col("is_target"), own_blocks + F.pmod("draw", F.lit(target_blocks)))
-    blocks = encoded.withColumn("block", block.otherwise(F.pmod("draw", F.lit(own_blocks)))).groupBy("block")
+    first_left_out = None if vocabulary_size is None else _first_left_out(target, vocabulary_size)
+    encoded = materialize(_encode(documents, target, TOKENS_PER_BLOCK))
+    shards = max(_FEWEST_SHARDS, math.ceil((encoded.agg(F.sum("size")).first()[0] or 0) / TOKENS_PER_BLOCK))
+    words = materialize(_number_words(encoded, shards, first_left_out))
+    totals = _totals(words)
+
+    blocks = stack(encoded.drop("size", "spellings", "counts"), words.drop("totals")).groupBy("block")
     tallies = blocks.applyInArrow(
         lambda rows: bigrams.tally_block(rows, shards),
-        "block long, is_target boolean, shard long, keys array<int>, counts array<int>",
-    )
-    answers = tallies.groupBy("shard").applyInArrow(
-        bigrams.answer_tallies, "block long, shard long, background array<float>, target array<float>"
+        "block long, is_target boolean, shard long, contexts binary, words binary, counts binary",
     )
-    shared = documents.sparkSession.sparkContext.broadcast(unigrams)
+    answers = tallies.groupBy("shard").applyInArrow(bigrams.answer_tallies, "block long, shard long, pairs binary")
 
-    def score(rows: pa.Table, totals: pa.Table) -> pa.Table:
-        return bigrams.score_block(rows, totals, shared.value, prior, shards) if len(totals) else pa.table({})
+    def score(rows: pa.Table, pairs: pa.Table) -> pa.Table:
+        return bigrams.score_block(rows, pairs, totals, prior, shards) if len(pairs) else pa.table({})
 
     losses = blocks.cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, background_loss double, target_loss double"
@@ -68,35 +64,45 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _vocabulary(target: DataFrame, size: int) -> pa.Array:
+def _first_left_out(target: DataFrame, size: int) -> tuple[int, bytes] | None:
+    """The count and spelling of the word that follows the ``size`` commonest, if there is one."""
     counts = target.mapInArrow(bigrams.count_words, "word string, count long")
     words = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= 2))
-    commonest = words.where(F.col("count") >= (nth_largest(words, "count", size) or 0)).orderBy(F.desc("count"), "word")
-    return pa.array([row.word for row in commonest.take(size)], pa.string())
+    count = nth_largest(words, "count", size + 1)
+    if count is None:
+        return None
+    tied = words.where(F.col("count") == count).select(F.col("word").cast("binary")).orderBy("word")
+    return count, bytes(tied.offset(size - words.where(F.col("count") > count).count()).first().word)
+
 
+def _encode(documents: DataFrame, target: DataFrame, size: int) -> DataFrame:
+    """Both corpora in blocks of about ``size`` tokens, a row for each."""
 
-def _encode(documents: DataFrame, target: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """Both corpora as word numbers. ``draw`` deals the rows evenly over blocks, however many of them are equal."""
+    def blocks(texts: DataFrame, is_target: bool) -> DataFrame:
+        doc_id = (F.lit(None) if is_target else F.col("doc_id")).cast("long").alias("doc_id")
+        folded = texts.select(doc_id, whole_text().alias("text")).withColumn("fold", F.crc32("text") % 2)
+        return folded.mapInArrow(
+            lambda batches: bigrams.encode(batches, size),
+            "size long, doc_ids array<long>, folds binary, lengths binary, tokens binary, counts binary, "
+            "spellings binary",
+        ).withColumn("is_target", F.lit(is_target))
 
-    @F.arrow_udf("binary")
-    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return bigrams.encode(batches, vocabulary)
+    return stack(blocks(documents, False), blocks(target, True)).withColumn("block", F.monotonically_increasing_id())
 
-    background = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    both = stack(background.withColumn("is_target", F.lit(False)), target.withColumn("is_target", F.lit(True)))
-    return both.select(
-        "doc_id",
-        "is_target",
-        (F.crc32("text") % 2).alias("fold"),
-        F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
-        tokens("text").alias("tokens"),
+
+def _number_words(encoded: DataFrame, shards: int, first_left_out: tuple[int, bytes] | None) -> DataFrame:
+    """What each shard tells each block about its words: their numbers in the vocabulary, and their counts."""
+    tallies = encoded.select("block", "is_target", "spellings", "counts").mapInArrow(
+        lambda batches: bigrams.tally_words(batches, shards),
+        "block long, is_target boolean, shard long, places binary, spellings binary, counts binary",
+    )
+    return tallies.groupBy("shard").applyInArrow(
+        lambda rows: bigrams.answer_words(rows, shards, first_left_out),
+        "block long, shard long, places binary, numbers binary, unigrams binary, totals array<long>",
     )
 
 
-def _unigrams(encoded: DataFrame) -> np.ndarray:
-    """The counts by model (background, target), fold and word; a table of fixed size."""
-    partial = encoded.select("is_target", "fold", "tokens").mapInArrow(bigrams.count_unigrams, "cell long, count long")
-    totals = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(4 << bigrams.WORD_BITS, np.int64)
-    counts[totals["cell"].to_numpy()] = totals["count"].to_numpy()
-    return counts.reshape(2, 2, -1)
+def _totals(words: DataFrame) -> np.ndarray:
+    """The sums of the shards' totals: nine numbers, however large the vocabulary is."""
+    sums = words.select(F.posexplode("totals")).groupBy("pos").sum("col").collect()
+    return np.array([total for _, total in sorted(sums)], np.int64)

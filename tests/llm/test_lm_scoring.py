@@ -55,6 +55,17 @@ def test_losses_match_brute_force(spark, monkeypatch, target):
         assert found[doc_id][1:] == pytest.approx((n_tokens, background, own, own - background))
 
 
+def test_every_word_that_the_target_holds_twice_is_known(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TOKENS_PER_BLOCK", 20_000)
+    # Made-up words, more than 16 bits can number.
+    lines = [" ".join(f"w{n}" for n in range(first, first + 1000)) for first in range(0, 70_000, 1000)]
+    target = [*lines, *(f"{line} once{n} ... é" for n, line in enumerate(lines))]
+    texts = [None, "once1 never ... é", *lines[::2], *(" ".join(line.split()[::-1]) for line in lines[::7])]
+    found = by_id(lm_scoring.cross_entropy_difference(corpus(spark, texts), corpus(spark, target)))
+    for doc_id, (n_tokens, background, own) in enumerate(brute_force(texts, target, None, 500)):
+        assert found[doc_id][1:] == pytest.approx((n_tokens, background, own, own - background))
+
+
 def test_repeated_rows_and_null_ids_are_scored_and_no_rows_are_not(spark):
     documents = corpus(spark, {1: "a b", None: "a b"})
     rows = lm_scoring.cross_entropy_difference(documents.union(documents), documents).collect()
