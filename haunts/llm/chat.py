@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.llm.frames import let, with_fields
+from haunts.functions.arrays import collect_in_order
+from haunts.llm.frames import broadcast_if_small, let, quoted, with_fields
 from haunts.llm.kernels import transcripts
+from haunts.plans.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _SPANS_SO_FAR = "struct<length: long, spans: array<struct<start: long, stop: long>>>"
+_KEY, _LINK = "_transcript", "_link"
+_NUMBERS_PER_LINK = 10
 
 
 @dataclass(frozen=True)
@@ -31,41 +35,63 @@ class TranscriptModel:
     counts: list[np.ndarray] = field(default_factory=transcripts.prior_counts)
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> TranscriptModel:
+    def fit(cls, examples: DataFrame, by: str | None = None) -> TranscriptModel:
         """Count all ``examples``, whose ``turns`` are arrays of ``role`` and ``text``, as written with any marker.
 
         Joined by newlines, the texts are the transcript. An example with a null or unknown role is skipped.
+        With ``by``, examples come in parts as for ``parse``, and the parts of one are counted as one transcript.
         """
 
+        @F.arrow_udf("long")
+        def last_state(parts: pa.Array) -> pa.Array:
+            return pa.array([transcripts.last_state(turns.as_py()) for turns in parts], pa.int64())
+
+        def last_states(parts: DataFrame) -> DataFrame:
+            return parts.select(_KEY, "part", last_state("turns").alias("last_state"))
+
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tables = [np.zeros(shape, np.int64) for shape in transcripts.TABLE_SHAPES]
             for batch in batches:
-                for turns in batch["turns"]:
-                    transcripts.count_example(turns.as_py(), tables)
+                for turns, link in zip(batch["turns"], batch[_LINK].to_pylist()):
+                    transcripts.count_example(turns.as_py(), tables, transcripts.link_of(link))
             for number, table in enumerate(tables):
                 cells = np.flatnonzero(table)
                 yield pa.record_batch({"table": np.full(len(cells), number), "cell": cells, "count": table.flat[cells]})
 
         model = cls()
-        partial = examples.select("turns").mapInArrow(counted, "table long, cell long, count long")
+        linked = _linked(examples, by, F.array_join("turns.text", "\n", ""), last_states)
+        partial = linked.select("turns", _LINK).mapInArrow(counted, "table long, cell long, count long")
         for table, cell, count in partial.groupBy("table", "cell").sum("count").collect():
             model.counts[table].flat[cell] += count
         return model
 
-    def parse(self, rows: DataFrame) -> DataFrame:
+    def parse(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Add ``turns``, an array of ``role`` and ``text``, from each row's whole ``transcript`` by Viterbi.
 
         A null or blank transcript has no turns. Of equally likely roles the earlier of system, user and assistant
         wins. Each row is parsed on its own, in time linear in its lines, and nothing is shuffled.
+
+        With ``by``, the rows that share this column are one transcript, cut between turns and numbered from 0 by
+        ``part``; they are read several times. Each gets its own turns of the best path through the whole transcript.
+        Parts are still parsed side by side: only a few dozen numbers for each are brought together.
         """
         with np.errstate(divide="ignore"):
             log_tables = [np.log(table / table.sum(axis=1, keepdims=True)) for table in self.counts]
 
+        def each(kernel: Callable, texts: pa.Array, links: pa.Array) -> list:
+            links = map(transcripts.link_of, links.to_pylist())
+            return [kernel(text.as_py(), log_tables, link) for text, link in zip(texts, links)]
+
+        @F.arrow_udf("array<double>")
+        def crossing(texts: pa.Array, links: pa.Array) -> pa.Array:
+            return pa.array(each(transcripts.crossing, texts, links), pa.list_(pa.float64()))
+
         @F.arrow_udf("array<struct<role: string, text: string>>")
-        def parsed(texts: pa.Array) -> pa.Array:
-            return pa.array([transcripts.parse(text.as_py(), log_tables) for text in texts], _TURNS)
+        def parsed(texts: pa.Array, links: pa.Array) -> pa.Array:
+            return pa.array(each(transcripts.parse, texts, links), _TURNS)
 
-        return rows.withColumn("turns", parsed("transcript"))
+        linked = _linked(rows, by, F.col("transcript"), lambda parts: _best_path(parts, crossing("transcript", _LINK)))
+        return linked.withColumn("turns", parsed("transcript", _LINK)).drop(_LINK)
 
 
 def render_turns(rows: DataFrame) -> DataFrame:
@@ -93,3 +119,59 @@ def render_turns(rows: DataFrame) -> DataFrame:
         return F.struct(F.concat_ws("", turns["text"]).alias("text"), spans.alias("assistant_spans"))
 
     return with_fields(rows, let(F.transform(F.coalesce("turns", F.array()), written), fields))
+
+
+def _linked(rows: DataFrame, by: str | None, text: Column, last_states: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the fields of each part's ``transcripts.Link`` as a struct, which is null for a transcript in one part.
+
+    ``last_states`` gets the other parts, with links that lack the states, and tells the ``last_state`` of each.
+    """
+    n_split = 0 if by is None else rows.where(F.col("part") == 1).count()
+    if not n_split:
+        return rows.withColumn(_LINK, F.lit(None))
+
+    @F.arrow_udf("struct<marker: string, ends_blank: boolean, fences: long>")
+    def outline(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"marker": pa.string(), "ends_blank": pa.bool_(), "fences": pa.int64()})
+        return pa.array([transcripts.outline(part.as_py()) for part in texts], fields)
+
+    # Inside a struct, a null key joins like any other.
+    keyed, place = rows.withColumn(_KEY, F.struct(quoted(by).alias("key"))), [_KEY, "part"]
+    parts = keyed.join(broadcast_if_small(keyed.where(F.col("part") == 1).select(_KEY), n_split), _KEY, "semi")
+    outlines = materialize(parts.select(*place, outline(text).alias("outline"))).select(*place, "outline.*")
+    numbers = outlines.count() * _NUMBERS_PER_LINK
+
+    whole = Window.partitionBy(_KEY)
+    before, after = (whole.orderBy(way("part")).rowsBetween(Window.unboundedPreceding, -1) for way in (F.asc, F.desc))
+    surroundings = (
+        F.first("marker", ignorenulls=True).over(before).alias("first_marker"),
+        F.coalesce(F.last("ends_blank").over(before), F.lit(True)).alias("after_blank"),
+        (F.count("marker").over(after) > 0).alias("goes_on"),
+        F.coalesce(F.sum("fences").over(before), F.lit(0)).alias("fences_before"),
+        F.coalesce(F.sum("fences").over(after), F.lit(0)).alias("fences_after"),
+    )
+    states = (
+        F.last("last_state", ignorenulls=True).over(before).alias("state_before"),
+        F.col("last_state"),
+        F.bool_and(F.col("last_state").isNotNull()).over(whole).alias("all_states_known"),
+    )
+
+    def links(table: DataFrame, *fields: Column) -> DataFrame:
+        return broadcast_if_small(materialize(table.select(*place, F.struct(*fields).alias(_LINK))), numbers)
+
+    ends = outlines.join(last_states(parts.join(links(outlines, *surroundings), place)), place, "left")
+    return keyed.join(links(ends, *surroundings, *states), place, "left").select(*map(quoted, rows.columns), _LINK)
+
+
+def _best_path(parts: DataFrame, crossing: Column) -> DataFrame:
+    """The ``last_state`` of each part that is not blank, on the best path through its whole transcript."""
+
+    @F.arrow_udf("array<long>")
+    def last_states(chains: pa.Array) -> pa.Array:
+        return pa.array([transcripts.last_states(chain.values.to_numpy()) for chain in chains], pa.list_(pa.int64()))
+
+    crossings = parts.select(_KEY, "part", crossing.alias("scores"))
+    step = F.when(F.col("scores").isNotNull(), F.struct("part", "scores"))
+    chains = crossings.groupBy(_KEY).agg(collect_in_order(step, "part").alias("steps")).where(F.size("steps") > 0)
+    paths = chains.select(_KEY, "steps.part", last_states(F.flatten("steps.scores")).alias("last_state"))
+    return paths.select(_KEY, F.inline(F.arrays_zip("part", "last_state")))

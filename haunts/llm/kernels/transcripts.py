@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -47,18 +48,51 @@ _BY_ROLES, _UNMARKED, _BY_NAMES = range(3)
 _RARE, _OCCASIONAL = 0.001, 0.2
 
 
-def observe(lines: Sequence[str]) -> tuple[np.ndarray, list[int]]:
+@dataclass(frozen=True)
+class Link:
+    """What a part knows about the rest of its transcript. The defaults describe a transcript in one part."""
+
+    # The marker on the transcript's first line, empty if there is none, or None if no text precedes the part.
+    first_marker: str | None = None
+    after_blank: bool = True
+    goes_on: bool = False
+    fences_before: int = 0
+    fences_after: int = 0
+    state_before: int | None = None
+    last_state: int | None = None
+    all_states_known: bool = True
+
+
+WHOLE = Link()
+
+
+def link_of(fields: dict | None) -> Link:
+    return Link(**fields) if fields else WHOLE
+
+
+def outline(text: str | None) -> dict:
+    """What the other parts of a transcript need to know about this one. A blank part has no ``marker``."""
+    lines, first_line = (text or "").split("\n"), _lines(text, WHOLE)[:1]
+    markers = [found[0] if found else "" for found in map(_MARKER.match, first_line)]
+    fences = sum(line.count("```") % 2 for line in lines)
+    return {"marker": markers[0] if markers else None, "ends_blank": not lines[-1].strip(), "fences": fences}
+
+
+def observe(lines: Sequence[str], link: Link = WHOLE) -> tuple[np.ndarray, list[int]]:
     """For each line its three observations, and where its marker ends."""
     matches = [_MARKER.match(line) for line in lines]
-    markers = [_ROLE_OF.get(found[found.lastindex].lower(), _OTHER_NAME) if found else _NO_MARKER for found in matches]
-    styles = [found and found.lastindex for found in matches]
-    fences = np.cumsum([line.count("```") % 2 for line in lines])
+    markers, styles = zip(*map(_marker_and_style, matches))
+    first_match = matches[0] if link.first_marker is None else _MARKER.match(link.first_marker)
+    first_marker, first_style = _marker_and_style(first_match)
+    fences = link.fences_before + np.cumsum([line.count("```") % 2 for line in lines])
     # A fence that is never closed hides nothing.
-    fenced = (np.append(0, fences[:-1]) % 2 == 1) & (fences <= fences[-1] // 2 * 2)
+    closed = fences <= (fences[-1] + link.fences_after) // 2 * 2
+    fenced = (np.append(link.fences_before, fences[:-1]) % 2 == 1) & closed
     blank = np.array([not line.strip() for line in lines])
-    settings = np.where(fenced | blank, _INERT, np.where(np.append(True, blank[:-1]), _AFTER_BLANK, _PLAIN))
-    opening = {_NO_MARKER: _UNMARKED, _OTHER_NAME: _BY_NAMES}.get(markers[0], _BY_ROLES)
-    cues = np.ravel_multi_index((markers, [style == styles[0] for style in styles], opening, settings), CUE_SHAPE)
+    after_blank = np.append(link.after_blank, blank[:-1])
+    settings = np.where(fenced | blank, _INERT, np.where(after_blank, _AFTER_BLANK, _PLAIN))
+    opening = {_NO_MARKER: _UNMARKED, _OTHER_NAME: _BY_NAMES}.get(first_marker, _BY_ROLES)
+    cues = np.ravel_multi_index((markers, [style == first_style for style in styles], opening, settings), CUE_SHAPE)
 
     lengths = list(map(len, lines))
     breaks = (settings == _AFTER_BLANK) | (settings == _PLAIN) & (np.array(markers) != _NO_MARKER)
@@ -93,9 +127,16 @@ def _believed(role: int, marker: int, same_style: int, opening: int, setting: in
     return _RARE, _OCCASIONAL
 
 
-def count_example(turns: Sequence[dict] | None, tables: list[np.ndarray]) -> None:
-    """Add a transcript that is cut into ``turns`` to the ``tables``, unless a role is not one of ``ROLES``."""
+def last_state(turns: Sequence[dict] | None) -> int | None:
+    """The state of an example's last line, or None if it has no turns or a role is not one of ``ROLES``."""
     if not turns or any(not turn or turn["role"] not in ROLES for turn in turns):
+        return None
+    return 2 * ROLES.index(turns[-1]["role"]) + ("\n" in (turns[-1]["text"] or ""))
+
+
+def count_example(turns: Sequence[dict] | None, tables: list[np.ndarray], link: Link = WHOLE) -> None:
+    """Add a transcript that is cut into ``turns`` to the ``tables``, unless a role is not one of ``ROLES``."""
+    if last_state(turns) is None or not link.all_states_known:
         return
     lines, states = [], []
     for turn in turns:
@@ -103,17 +144,21 @@ def count_example(turns: Sequence[dict] | None, tables: list[np.ndarray]) -> Non
         lines += own
         states += [2 * ROLES.index(turn["role"]) + (number > 0) for number in range(len(own))]
     first, following, *emitted = tables
-    first[0, states[0]] += 1
+    (first[0] if link.state_before is None else following[link.state_before])[states[0]] += 1
     np.add.at(following, (np.array(states)[:-1], np.array(states)[1:]), 1)
-    for table, observed in zip(emitted, observe(lines)[0].T):
+    for table, observed in zip(emitted, observe(lines, link)[0].T):
         np.add.at(table, (states, observed), 1)
 
 
 def viterbi(first: np.ndarray, following: np.ndarray, emissions: np.ndarray) -> list[int]:
-    """The likeliest states, from log probabilities. ``emissions`` has a row for each step."""
+    """The likeliest states, from log probabilities. ``emissions`` has a row for each step.
+
+    ``following`` is one table of transitions, or one for the way into each step.
+    """
+    following = np.broadcast_to(following, (*emissions.shape, len(first)))
     scores, sources = first + emissions[0], np.zeros(emissions.shape, np.int8)
     for step in range(1, len(emissions)):
-        arrivals = scores[:, None] + following
+        arrivals = scores[:, None] + following[step]
         sources[step], scores = arrivals.argmax(axis=0), arrivals.max(axis=0) + emissions[step]
     path = [int(scores.argmax())]
     for row in sources[:0:-1].tolist():
@@ -121,14 +166,37 @@ def viterbi(first: np.ndarray, following: np.ndarray, emissions: np.ndarray) ->
     return path[::-1]
 
 
-def parse(text: str | None, log_tables: Sequence[np.ndarray]) -> list[dict]:
-    """The turns of a transcript, without their markers and the white space around them."""
-    lines = (text or "").strip().replace("\r\n", "\n").split("\n")
-    if lines == [""]:
+def crossing(text: str | None, log_tables: Sequence[np.ndarray], link: Link) -> np.ndarray | None:
+    """The score of the best path through a part, by the state before it and its last state. None if it is blank."""
+    lines = _lines(text, link)
+    if not lines:
+        return None
+    first, following, *emitted = log_tables
+    emissions = _emissions(emitted, observe(lines, link)[0])
+    scores = (first.repeat(STATES, axis=0) if link.first_marker is None else _into_turn(following)) + emissions[0]
+    for emission in emissions[1:]:
+        scores = (scores[:, :, None] + following).max(axis=1) + emission
+    return scores.ravel()
+
+
+def last_states(crossings: np.ndarray) -> list[int]:
+    """The state in which the best path through a whole transcript leaves each of its parts."""
+    crossings = crossings.reshape(-1, STATES, STATES)
+    return viterbi(crossings[0, 0], crossings, np.zeros((len(crossings), STATES)))
+
+
+def parse(text: str | None, log_tables: Sequence[np.ndarray], link: Link = WHOLE) -> list[dict]:
+    """The turns of a transcript or a part of one, without their markers and the white space around them."""
+    lines = _lines(text, link)
+    if not lines:
         return []
     first, following, *emitted = log_tables
-    observations, marker_ends = observe(lines)
-    states = viterbi(first[0], following, sum(table.T[seen] for table, seen in zip(emitted, observations.T)))
+    observations, marker_ends = observe(lines, link)
+    emissions = _emissions(emitted, observations)
+    if link.last_state is not None:
+        emissions[-1, np.arange(STATES) != link.last_state] = -np.inf
+    entering = first[0] if link.state_before is None else _into_turn(following)[link.state_before]
+    states = viterbi(entering, following, emissions)
     openings = [number for number, state in enumerate(states) if state % 2 == 0]
     return [
         {
@@ -137,3 +205,24 @@ def parse(text: str | None, log_tables: Sequence[np.ndarray]) -> list[dict]:
         }
         for start, stop in pairwise([*openings, len(lines)])
     ]
+
+
+def _lines(text: str | None, link: Link) -> list[str]:
+    """A part's lines, without the white space around the whole transcript. A blank part has none."""
+    if not text or text.isspace():
+        return []
+    text = text.lstrip() if link.first_marker is None else text
+    return (text if link.goes_on else text.rstrip()).replace("\r\n", "\n").split("\n")
+
+
+def _marker_and_style(found: re.Match | None) -> tuple[int, int | None]:
+    return (_ROLE_OF.get(found[found.lastindex].lower(), _OTHER_NAME), found.lastindex) if found else (_NO_MARKER, None)
+
+
+def _emissions(emitted: Sequence[np.ndarray], observations: np.ndarray) -> np.ndarray:
+    return sum(table.T[seen] for table, seen in zip(emitted, observations.T))
+
+
+def _into_turn(following: np.ndarray) -> np.ndarray:
+    """The transitions onto a part's first line, which opens a turn."""
+    return np.where(np.arange(STATES) % 2 == 0, following, -np.inf)

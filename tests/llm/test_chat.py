@@ -55,6 +55,33 @@ def test_roles_without_markers_are_learnt_from_line_features(spark):
     assert parsed(spark, model, ["\n\n".join(text for _, text in turns) for turns in held_out]) == held_out
 
 
+def test_a_transcript_in_parts_is_parsed_like_the_whole(spark):
+    chats = {
+        None: ["Ann: Hello", "Bo: Hi\nthere", "Ann: Bye\nBo: Bye"],
+        1: ["\n first\n", "second\n", "third\n\nfourth\n"],
+        2: [" ", "User: a\n```\nAI: b\n```", "", "AI: c\n[user] d", None],
+        3: ["User: alone"],
+        4: ["", None],
+        # Only the second part shows that the first is the system's.
+        5: ["Be brief.\n", "User: Hi\n", "AI: Yo"],
+    }
+    rows = [(key, part, text) for key, texts in chats.items() for part, text in enumerate(texts)]
+    parts = with_clashing(spark.createDataFrame(rows, "chat long, part long, transcript string"), "last_state")
+    found = TranscriptModel().parse(parts, by="chat").orderBy("part").collect()
+    whole = parsed(spark, TranscriptModel(), ["\n".join(filter(None, texts)) for texts in chats.values()])
+    assert [[tuple(turn) for row in found if row.chat == key for turn in row.turns] for key in chats] == whole
+    assert len(found) == len(rows) and whole[-1][0] == ("system", "Be brief.")
+
+
+def test_examples_in_parts_are_counted_like_the_whole(spark):
+    chats = [[(role, text + "\n") for role, text in unmarked_chat(seed)] for seed in range(5)]
+    chats += [[("user", "Q: a"), ("assistant", "[bot] b"), ("user", "Q: c")], [("user", "Q: a"), ("tool", "b")]]
+    rows = [(key, part, [turn]) for key, turns in enumerate(chats) for part, turn in enumerate(turns)]
+    in_parts = TranscriptModel.fit(spark.createDataFrame(rows, f"chat long, part long, {TURNS}"), by="chat")
+    whole = TranscriptModel.fit(spark.createDataFrame([(turns,) for turns in chats], TURNS))
+    assert all(map(np.array_equal, in_parts.counts, whole.counts))
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     first, following, emissions = (np.random.default_rng(0).normal(size=shape) for shape in (3, (3, 3), (6, 3)))
 
