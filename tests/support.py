@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from haunts.sources.schemas import SOURCE_SCHEMAS
@@ -46,6 +46,12 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_files(spark: SparkSession) -> set[Path]:
+    """The shuffle output that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order: by their exact columns first, and then by the floating-point ones."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -6,7 +6,7 @@ from haunts.jobs import etl
 from haunts.operators import profiles
 from haunts.sources.tables import parquet_sources
 from haunts.sources.warehouse import Warehouse
-from tests.support import physical_plan, tuples, write_sources
+from tests.support import physical_plan, shuffle_files, tuples, write_sources
 
 FOLLOWERS = range(1, 60)
 
@@ -31,3 +31,9 @@ def test_a_history_is_copied_only_after_its_last_shuffle(star):
     linked = profiles.linked_profiles(warehouse.profiles.read(), tables.socialgraph)
     assert "Generate inline" in physical_plan(linked).split("Exchange")[0]
     assert tuples(profiles.link_sizes(linked)) == [(0, 0, 0), *((user, 1, 3) for user in FOLLOWERS)]
+
+
+def test_publishing_leaves_no_shuffle_files(spark, star, tmp_path):
+    earlier = shuffle_files(spark)
+    etl.run_etl(star[0], Warehouse(spark, str(tmp_path)))
+    assert shuffle_files(spark) <= earlier
