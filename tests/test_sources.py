@@ -115,6 +115,16 @@ def test_an_update_replaces_whole_keys_and_counts_once(dataset):
     assert tuples(dataset.read(before="first")) == published
 
 
+def test_a_summary_reduces_every_folder_before_the_updates_are_merged(dataset):
+    def count_letters(rows):
+        assert len({file.rsplit("/", 1)[0] for file in rows.inputFiles()}) == 1
+        return rows.groupBy("key").count()
+
+    dataset.upsert(letters(dataset, (None, "x"), (None, "y"), (3, "z"), (3, "z")), "first")
+    dataset.upsert(letters(dataset, (3, "w")), "second", deleted=letters(dataset, (2, "")).select("key"))
+    assert tuples(dataset.summarize(count_letters)) == [(1, 2), (3, 1), (None, 2)]
+
+
 def test_a_failed_update_leaves_the_data_readable_and_can_be_repeated(dataset):
     published = tuples(dataset.read())
     failing = letters(dataset, (1, "x")).withColumn("letter", F.raise_error("stopped").cast("string"))
