@@ -1,8 +1,10 @@
 """Linked profiles are built and read without shuffling their many copies of each history."""
 
+import shutil
+
 import pytest
 
-from haunts.jobs import etl
+from haunts.jobs import etl, refresh
 from haunts.operators import profiles
 from haunts.sources.tables import parquet_sources
 from haunts.sources.warehouse import Warehouse
@@ -37,3 +39,16 @@ def test_publishing_leaves_no_shuffle_files(spark, star, tmp_path):
     earlier = shuffle_files(spark)
     etl.run_etl(star[0], Warehouse(spark, str(tmp_path)))
     assert shuffle_files(spark) <= earlier
+
+
+@pytest.fixture
+def copied(spark, star, tmp_path):
+    return Warehouse(spark, str(shutil.copytree(star[1].root.path, tmp_path / "copy")))
+
+
+def test_a_refresh_leaves_no_shuffle_files_of_its_steps(spark, star, copied, monkeypatch):
+    monkeypatch.setattr(refresh, "batch_name", lambda _: "late")
+    late, earlier = star[0].checkins.where("id = 0").replace(0, -1, "id"), shuffle_files(spark)
+    refresh.refresh_profiles(star[0].with_checkins(late), copied)
+    assert shuffle_files(spark) <= earlier
+    assert tuples(copied.linked_profiles.summarize(profiles.link_sizes))[1:] == [(user, 1, 4) for user in FOLLOWERS]
