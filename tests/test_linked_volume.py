@@ -4,7 +4,7 @@ import shutil
 
 import pytest
 
-from haunts.jobs import etl, refresh
+from haunts.jobs import etl, refresh, serving
 from haunts.operators import profiles
 from haunts.sources.tables import parquet_sources
 from haunts.sources.warehouse import Warehouse
@@ -52,3 +52,9 @@ def test_a_refresh_leaves_no_shuffle_files_of_its_steps(spark, star, copied, mon
     refresh.refresh_profiles(star[0].with_checkins(late), copied)
     assert shuffle_files(spark) <= earlier
     assert tuples(copied.linked_profiles.summarize(profiles.link_sizes))[1:] == [(user, 1, 4) for user in FOLLOWERS]
+
+
+def test_many_chosen_users_are_picked_out_without_shuffling_profiles(spark, star, as_if_large):
+    chosen = serving._of(star[1].linked_profiles.read(), spark.range(50, 5_000).toDF("user_id"))
+    assert "BroadcastHashJoin" in physical_plan(chosen)
+    assert tuples(chosen.select("user_id")) == [(user,) for user in FOLLOWERS if user >= 50]
