@@ -4,7 +4,8 @@ import shutil
 
 import pytest
 
-from haunts.jobs import etl, refresh, serving
+from haunts.jobs import erasure, etl, refresh, serving
+from haunts.models.factors import FactorModel, Settings
 from haunts.operators import profiles
 from haunts.sources.tables import parquet_sources
 from haunts.sources.warehouse import Warehouse
@@ -24,7 +25,7 @@ def star(spark, tmp_path_factory):
         socialgraph=[(user, 0) for user in FOLLOWERS],
     )
     tables, warehouse = parquet_sources(spark, folder), Warehouse(spark, str(root / "out"))
-    etl.publish_linked_profiles(tables, warehouse)
+    etl.run_etl(tables, warehouse)
     return tables, warehouse
 
 
@@ -58,3 +59,12 @@ def test_many_chosen_users_are_picked_out_without_shuffling_profiles(spark, star
     chosen = serving._of(star[1].linked_profiles.read(), spark.range(50, 5_000).toDF("user_id"))
     assert "BroadcastHashJoin" in physical_plan(chosen)
     assert tuples(chosen.select("user_id")) == [(user,) for user in FOLLOWERS if user >= 50]
+
+
+def test_an_erasure_leaves_no_shuffle_files(spark, copied):
+    users, venues = (spark.sql(f"SELECT 0L AS {kind}_id, array(1F) AS features") for kind in ("user", "venue"))
+    FactorModel(users, venues, Settings(rank=1)).save(copied.model_folder)
+    earlier = shuffle_files(spark)
+    erasure.erase_users(copied, copied.model_folder, users)
+    assert shuffle_files(spark) <= earlier
+    assert tuples(copied.linked_profiles.summarize(profiles.link_sizes)) == [(user, 0, 0) for user in FOLLOWERS]
