@@ -14,6 +14,8 @@ from haunts.functions.scores import add_up
 from haunts.models.splits import SEED
 from haunts.operators.interactions import PAIR
 from haunts.plans.joins import lookup
+from haunts.plans.locality import neighbourhoods
+from haunts.plans.ordering import even_parts
 from haunts.plans.scratch import materialize
 from haunts.session import empty_table, shuffle_partitions
 from haunts.sources.datasets import Dataset
@@ -22,7 +24,14 @@ from haunts.sources.folders import Folder
 FACTORS = "kind string, id bigint, features array<float>"
 
 _SAVED_SETTINGS = "generation long, rank int, max_iter int, reg_param double, seed long, implicit boolean, alpha double"
+
+# Every iteration sends a vector to each block that holds one of its pairs. So blocks grow once there are enough of
+# them, and unless they are few, users and venues that belong together share one.
 _PAIRS_PER_BLOCK = 25_000
+_PAIRS_PER_LARGE_BLOCK = 2_000_000
+_ENOUGH_BLOCKS = 24
+_FEW_BLOCKS = 8
+
 _INDEX_BUCKETS = 4096
 _INDEXES = 2**31
 
@@ -44,7 +53,7 @@ class Settings:
 
     def estimator(self, spark: SparkSession, pairs: int) -> ALS:
         """MLlib's solver for so many ``pairs`` from ``with_indexes``."""
-        blocks = max(min(math.ceil(pairs / _PAIRS_PER_BLOCK), shuffle_partitions(spark)), 2)
+        blocks = block_count(spark, pairs)
         return ALS(
             userCol="user",
             itemCol="venue",
@@ -77,8 +86,8 @@ class FactorModel:
         if not size:
             return cls._from_table(empty_table(pairs.sparkSession, FACTORS), settings)
 
-        index = materialize(small_indexes(pairs))
-        fitted = settings.estimator(pairs.sparkSession, size).fit(with_indexes(pairs, index))
+        index = materialize(small_indexes(pairs, blocks=block_count(pairs.sparkSession, size)))
+        fitted = settings.estimator(pairs.sparkSession, size).fit(materialize(with_indexes(pairs, index)))
         factors = _stack(fitted.userFactors, fitted.itemFactors).withColumnRenamed("id", "index")
         return cls._from_table(materialize(index.join(factors, ["index", "kind"]).drop("index")), settings)
 
@@ -139,16 +148,30 @@ def with_indexes(pairs: DataFrame, index: DataFrame) -> DataFrame:
     return pairs
 
 
-def small_indexes(pairs: DataFrame, spacing: int = 1) -> DataFrame:
+def block_count(spark: SparkSession, pairs: int) -> int:
+    """Into how many blocks the solver divides the users, and the venues, of so many ``pairs``."""
+    enough = max(_ENOUGH_BLOCKS, math.ceil(pairs / _PAIRS_PER_LARGE_BLOCK))
+    return max(min(math.ceil(pairs / _PAIRS_PER_BLOCK), enough, shuffle_partitions(spark)), 2)
+
+
+def small_indexes(pairs: DataFrame, spacing: int = 1, blocks: int = 1) -> DataFrame:
     """``kind, id, index``: a 32-bit stand-in for every id, as MLlib requires, each a multiple of ``spacing``.
 
-    Ids are numbered within hash buckets and the buckets interleaved, which is repeatable and needs no global sort.
+    Ids are numbered within buckets and the buckets interleaved, which is repeatable. MLlib finds an id's block as
+    its index modulo ``blocks``, so with many blocks the ids of a neighbourhood get the same remainder.
     """
-    ends = (F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "venue"))
-    ids = pairs.select(F.inline(F.array(*ends))).distinct()
-    bucket = F.pmod(F.xxhash64("id"), F.lit(_INDEX_BUCKETS))
+    if blocks <= _FEW_BLOCKS:
+        ends = (F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "venue"))
+        ids, parts = pairs.select(F.inline(F.array(*ends))).distinct().withColumn("part", F.lit(0)), 1
+    else:
+        users, venues = neighbourhoods(pairs)
+        members = users.select(F.lit("user"), "*").union(venues.select(F.lit("venue"), "*"))
+        members = materialize(members.toDF("kind", "id", "label", "pairs"))
+        ids, parts = even_parts(members, ["label", F.xxhash64("id"), "kind", "id"], "pairs", blocks), blocks
+    lanes = max(_INDEX_BUCKETS // parts, 1)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(lanes)) * parts + F.col("part")
     numbered = ids.withColumn("place", F.row_number().over(Window.partitionBy("kind", bucket).orderBy("id")))
-    index = ((F.col("place").cast("long") - 1) * _INDEX_BUCKETS + bucket) * spacing
+    index = ((F.col("place").cast("long") - 1) * lanes * parts + bucket) * spacing
     checked = F.when(index + spacing <= _INDEXES, index).otherwise(F.raise_error("Too many ids for one factor model"))
     return numbered.select("kind", "id", checked.cast("int").alias("index"))
 
