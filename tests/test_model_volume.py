@@ -15,3 +15,8 @@ def test_users_and_venues_of_one_town_share_a_block(spark):
     assert len(rows) == pairs.count()
     assert sum(user == venue for user, venue in rows) > 0.85 * len(rows)
     assert max(sum(user == block for user, _ in rows) for block in range(blocks)) < 1.2 * len(rows) / blocks
+
+
+def test_long_vectors_free_their_shuffle_files_more_often(spark):
+    solvers = (factors.Settings(rank=rank).estimator(spark, 1_000) for rank in (2, 10, 50, 100, 500))
+    assert [solver.getCheckpointInterval() for solver in solvers] == [10, 10, 2, 1, 1]
