@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from haunts.models import factors
+from haunts.models import factors, scoring
 from haunts.plans.scratch import materialize
 
 
@@ -20,3 +20,9 @@ def test_users_and_venues_of_one_town_share_a_block(spark):
 def test_long_vectors_free_their_shuffle_files_more_often(spark):
     solvers = (factors.Settings(rank=rank).estimator(spark, 1_000) for rank in (2, 10, 50, 100, 500))
     assert [solver.getCheckpointInterval() for solver in solvers] == [10, 10, 2, 1, 1]
+
+
+def test_many_slabs_share_the_cores_instead_of_each_filling_them(spark):
+    slabs = 4 * spark.sparkContext.defaultParallelism
+    requests = spark.range(slabs * 10_000).select((F.col("id") % slabs).alias("slab"))
+    assert [row.shards for row in scoring._shards_by_slab(requests, ["slab"]).collect()] == [1] * slabs
