@@ -10,7 +10,7 @@ from haunts.plans.components import connected_components
 from haunts.plans.joins import lookup
 from haunts.plans.ordering import top_k
 from haunts.plans.scratch import materialize
-from haunts.plans.spatial import CubeIndex, huddle
+from haunts.plans.spatial import CubeIndex, huddle, with_reach
 
 POINT = ["latitude", "longitude"]
 
@@ -18,21 +18,22 @@ POINT = ["latitude", "longitude"]
 def nearest_venues(users: DataFrame, venues: DataFrame, k: int = 10, radius_km: float = 20.0) -> DataFrame:
     """The ``k`` venues nearest each user's home within ``radius_km``; ties go to the smaller venue id.
 
-    Each distinct home is searched once. As soon as some cubes are sure to hold ``k`` venues within a distance,
-    all cubes beyond it are dropped.
+    Each distinct home is searched once, and only as far as is sure to hold ``k`` venues. That distance shrinks as
+    soon as some nearer cubes hold as many.
     """
     sites = top_k(_placed(venues), POINT, ["id"], k).groupBy(*POINT)
     sites = sites.agg(F.count("*").alias("weight"), F.min("id").alias("label"), F.collect_list("id").alias("ids"))
-    home = Window.partitionBy("probe").orderBy("far_km")
+    sites, home = materialize(sites), Window.partitionBy("probe")
 
     def drop_far_cubes(pairs: DataFrame) -> DataFrame:
-        held = F.sum("node.weight").over(home.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        nearer = home.orderBy("far_km").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         enough_km = F.min(F.when(F.col("held") >= k, F.col("far_km"))).over(home)
-        bounded = pairs.withColumn("held", held).withColumn("enough_km", enough_km)
-        return bounded.where(F.isnull("enough_km") | (F.col("near_km") <= F.col("enough_km")))
+        counted = pairs.withColumn("held", F.sum("node.weight").over(nearer))
+        bounded = counted.withColumn("reach_km", F.least("reach_km", enough_km))
+        return bounded.where(F.isnull("reach_km") | (F.col("near_km") <= F.col("reach_km")))
 
     homes = _placed(users).groupBy(*POINT).agg(F.min("id").alias("probe"))
-    found = CubeIndex.build(materialize(sites), radius_km).search(homes, drop_far_cubes)
+    found = CubeIndex.build(sites, radius_km).search(materialize(with_reach(homes, sites, k)), drop_far_cubes)
     found = found.withColumn("distance_km", _site_km()).withColumn("venue_id", F.explode("node.site.ids"))
     in_range = found.where(F.col("distance_km") <= radius_km)
     lists = top_k(in_range, ["probe"], [F.round("distance_km", 6), "venue_id"], k)

@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.geo import EARTH_RADIUS_KM
-from haunts.plans.joins import lookup, spread
+from haunts.functions.geo import EARTH_RADIUS_KM, geohash, point
+from haunts.plans.joins import lookup, spread, stack
+from haunts.plans.ordering import ordered_groups
 from haunts.plans.scratch import materialize
 
 # A cube with more sites than this is divided further.
@@ -30,12 +31,35 @@ _PARTS_PER_SIDE = 4
 _FINEST_SIDE_KM = 0.001
 _AXES = ("x", "y", "z")
 
+# The lengths of the geohashes that order points along a curve, and that cut the curve into regions.
+_CURVE_LENGTH, _REGION_LENGTH = 10, 3
+
 
 def huddle(radius_km: float) -> Column:
     """A key for ``latitude`` and ``longitude`` that only points within the radius of one another share."""
     return _cube(F.lit(1), _in_space(), radius_km)
 
 
+def with_reach(probes: DataFrame, sites: DataFrame, k: int) -> DataFrame:
+    """Add ``reach_km`` to ``probe, latitude, longitude``: a straight-line distance that is sure to hold ``k`` sites.
+
+    It comes from the few sites that lie beside the probe along the geohash curve, and is null if there are fewer.
+    """
+    points = stack(probes, sites.select("latitude", "longitude", F.lit(True).alias("site")))
+    points = materialize(points.withColumn("code", geohash(point(), _CURVE_LENGTH)))
+    points, is_site = points.withColumn("region", F.substring("code", 1, _REGION_LENGTH)), F.isnotnull("site")
+    curve = ordered_groups(points, ["region"], ["code", "probe", "latitude", "longitude"])
+    curve = curve.running_sum("passed", is_site.cast("int")).rows()
+    step = F.col("passed") / (2 * max(k, 1))
+    overlapping = F.explode(F.array(F.floor(step), F.floor(step) + 1)).alias("run")
+    runs = curve.where(is_site).select("region", overlapping, F.array(*_in_space()).alias("at"))
+    runs = runs.groupBy("region", "run").agg(F.collect_list("at").alias("beside"))
+    placed = lookup(curve.where(~is_site).withColumn("run", F.floor(step + 0.5)), runs, ["region", "run"], "left")
+    apart = F.transform("beside", lambda site: _length([site[n] - F.col(axis) for n, axis in enumerate(_AXES)]))
+    reach = F.get(F.sort_array(apart), k - 1).alias("reach_km")
+    return placed.withColumns(dict(zip(_AXES, _in_space()))).select(*probes.columns, reach)
+
+
 @dataclass(frozen=True)
 class CubeIndex:
     """Sites and the cubes above them, each as a row under its ``parent`` cube."""
@@ -75,6 +99,9 @@ class CubeIndex:
         ``narrow`` sees the pairs at each level, with straight-line bounds ``near_km`` and ``far_km`` and the flag
         ``all_in_range``. It may drop pairs, or set ``cube`` to null to accept a cube without opening it.
         ``node.site`` is null for such a cube. Sites still need their exact distance checked.
+
+        If the probes have a ``reach_km``, which ``narrow`` may lower, nodes beyond it are dropped before any shuffle.
+        Sites and accepted cubes are set aside at once, so ``narrow`` does not see them again.
         """
         nodes = self.nodes.select("parent", F.struct(*self.nodes.drop("parent").columns).alias("node"))
         apart = _length([F.col(axis) - F.col(f"node.{axis}") for axis in _AXES])
@@ -86,32 +113,26 @@ class CubeIndex:
             "all_in_range": apart + F.col("node.radius") + SLACK_KM <= chord_km,
         }
         roots = nodes.where(F.col("node.cube.level") == 0).select("node.cube", "node")
-        pairs = spread(lookup(self._with_roots(probes), roots, "cube"), "probe")
-        for _ in range(self.levels):
-            opened = _open_cubes(pairs.select(*probes.columns, *_AXES, "cube", "node"), nodes)
-            pairs = narrow(opened.withColumns(bounds).where(F.col("near_km") <= chord_km))
-        return pairs.select(*probes.columns, "node")
-
-    def _with_roots(self, probes: DataFrame) -> DataFrame:
+        reach_km = F.least("reach_km", F.lit(chord_km)) if "reach_km" in probes.columns else F.lit(chord_km)
+        unopened, found = spread(lookup(self._with_roots(probes, reach_km), roots, "cube"), "probe"), []
+        for levels_left in reversed(range(self.levels)):
+            opened = lookup(unopened.select(*probes.columns, "cube"), nodes.toDF("cube", "node"), "cube")
+            opened = opened.withColumns(dict(zip(_AXES, _in_space()))).withColumns(bounds)
+            pairs = narrow(opened.where(F.col("near_km") <= reach_km)).select(*probes.columns, "cube", "node")
+            pairs = materialize(pairs) if levels_left else pairs
+            found.append(pairs.where(F.isnull("cube")).drop("cube"))
+            unopened = pairs.where(F.isnotnull("cube"))
+        return stack(*found)
+
+    def _with_roots(self, probes: DataFrame, reach_km: Column) -> DataFrame:
         """One row for each probe and each of the up to eight outermost cubes that its search ball touches."""
         rows = probes.withColumns(dict(zip(_AXES, _in_space())))
-        side, reach = _RADII_PER_ROOT * self.radius_km, self.radius_km + SLACK_KM
+        side, reach = _RADII_PER_ROOT * self.radius_km, reach_km + SLACK_KM
         for axis in _AXES:
             touched = F.sequence(F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side))
             rows = rows.withColumn(f"root_{axis}", F.explode(touched))
         root = F.struct(F.lit(0).alias("level"), *(F.col(f"root_{axis}").alias(axis) for axis in _AXES))
-        return rows.select(*probes.columns, *_AXES, root.alias("cube"))
-
-
-def _open_cubes(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Replace each pair that has a ``cube`` with one pair per child, and keep the others as they are.
-
-    Those pass the join under keys that match nothing and differ by probe, so that they do not pile up in one task.
-    """
-    nowhere = F.struct(F.lit(-2).alias("level"), *(F.col("probe").alias(axis) for axis in _AXES))
-    keyed = pairs.withColumns({"cube": F.coalesce("cube", nowhere), "node": F.when(F.isnull("cube"), F.col("node"))})
-    opened = lookup(keyed, nodes.toDF("cube", "child"), "cube", "left")
-    return opened.withColumn("node", F.coalesce("child", "node")).drop("child")
+        return rows.select(*probes.columns, root.alias("cube"))
 
 
 def _summarize(placed: DataFrame) -> DataFrame:

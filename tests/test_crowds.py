@@ -10,6 +10,7 @@ from haunts.operators import similarity
 from haunts.operators.friend_suggestions import friend_suggestions
 from haunts.operators.similarity import similar_venues
 from haunts.plans.scratch import _ScratchTable
+from haunts.plans.spatial import CubeIndex
 from haunts.queries import graph_sql, venues, venues_sql
 from haunts.sources.tables import parquet_sources
 from tests.support import assert_same, run_sql, tuples, write_sources
@@ -90,3 +91,15 @@ def test_nearest_venues_in_a_dense_town_on_the_date_line(spark, crowded_folder):
 
 def test_districts_in_a_dense_town_on_the_date_line(spark, crowded_folder):
     assert_same(venues.venue_districts(spark, crowded_folder), run_sql(crowded_folder, venues_sql.VENUE_DISTRICTS))
+
+
+def test_a_home_is_paired_with_few_more_places_than_it_gets(spark, tmp_path, monkeypatch):
+    def watched(index, probes, narrow):
+        return search(index, probes, lambda pairs: shuffled.append(pairs) or narrow(pairs))
+
+    shuffled, search, draw = [], CubeIndex.search, random.Random(0)
+    monkeypatch.setattr(CubeIndex, "search", watched)
+    points = [(n, draw.gauss(50, 0.03), draw.gauss(9, 0.03)) for n in range(3_100)]
+    folder = write_sources(tmp_path, users=points[:100], venues=points[100:])
+    assert_same(venues.nearest_venues(spark, folder), run_sql(folder, venues_sql.NEAREST_VENUES))
+    assert sum(pairs.count() for pairs in shuffled) < 100 * 50
