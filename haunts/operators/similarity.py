@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from haunts.functions.scores import TOLERANCE, stable_score
 from haunts.operators.interactions import visited_pairs
 from haunts.plans.joins import common_items, fan_out_join, lookup, spread, stack
-from haunts.plans.ordering import ordered_groups, top_k
+from haunts.plans.locality import neighbourhoods
+from haunts.plans.ordering import even_parts, ordered_groups, parts_needed, top_k
 from haunts.plans.scratch import materialize
 from haunts.plans.twins import class_traits, twin_classes
 
-# The venues of a user who went to more than this many are never listed in pairs.
+# The venues of a user who went to more than this many are listed in pairs only while such users weigh little.
 LONG_HISTORY = 1_000
+_LONGEST_LISTED_HISTORY = 100_000
+
+# A task counts about this many pairs of venues, which it can do in memory.
+PAIRS_PER_PART = 2_000_000
+
+# A venue with more visitors than this is too much for one task.
+BUSY_VENUE = 100_000
 
 _VENUE_PAIR = ["venue_id", "visitors", "other_venue_id", "other_visitors"]
 _SCORE_STEP = 1e-6
@@ -24,14 +32,17 @@ def similar_venues(
 ) -> DataFrame:
     """Each venue's ``k`` most similar ones, by the cosine of their sets of visitors. The result is exact.
 
-    Shared visitors are counted directly only for users with at most ``long_history`` venues. Those with more,
-    the roamers, are counted once for whole classes of venues that they cannot tell apart.
+    Shared visitors are counted directly for users with at most ``long_history`` venues. So are those with more,
+    the roamers, if the average visit belongs to a history of at most half that length. Otherwise they are counted
+    once for whole classes of venues that they cannot tell apart.
     """
     visited = materialize(visited_pairs(checkins))
     audiences = visited.groupBy("venue_id").agg(F.count("*").alias("visitors"))
     visits = lookup(visited, audiences.where(F.col("visitors") >= min_shared), "venue_id")
-    roamers = visited.groupBy("user_id").count().where(F.col("count") > long_history).select("user_id")
-    if roamers.isEmpty():
+    histories, length = visited.groupBy("user_id").count(), F.col("count")
+    longest, usual = histories.agg(F.max(length), F.sum(length**2) / F.sum(length)).fillna(0).first()
+    roamers = histories.where(length > long_history).select("user_id")
+    if longest <= long_history or (usual <= long_history / 2 and longest <= _LONGEST_LISTED_HISTORY):
         shared = _count_shared(visits)
     else:
         shared = _count_shared(lookup(visits, roamers, "user_id", "anti"))
@@ -40,11 +51,53 @@ def similar_venues(
 
 
 def _count_shared(visits: DataFrame) -> DataFrame:
-    """``shared_visitors`` of venue pairs: counted in one order, and returned in both."""
-    visits = spread(visits.select("user_id", "venue_id", "visitors"), "user_id")
+    """``shared_visitors`` of venue pairs: counted in one order, and returned in both.
+
+    Many pairs are not shuffled. Each is listed and counted by the task that has its less visited venue, and a task
+    has venues with the same visitors. Only the pairs of two busy venues are spread over all tasks.
+    """
+    visits, is_busy = materialize(visits.select("user_id", "venue_id", "visitors")), F.col("visitors") > BUSY_VENUE
+    histories = materialize(visits.groupBy("user_id").count())
+    if (histories.agg(F.sum(F.col("count") ** 2 / 2)).first()[0] or 0) <= PAIRS_PER_PART:
+        return _count_by_join(visits)
+    loads = lookup(visits.where(~is_busy), histories, "user_id").groupBy("venue_id")
+    loads = loads.agg(F.ceil(F.sum("count") / 2).alias("load"))
+    venues = materialize(loads.join(neighbourhoods(visits.where(~is_busy))[1], "venue_id"))
+    parts = parts_needed(venues, "load", PAIRS_PER_PART)
+    places = even_parts(venues, ["label", "venue_id"], "load", parts).select("venue_id", "part")
+    quiet = _count_both_ways(_pairs_by_part(lookup(visits, places, "venue_id", "left"), parts), _VENUE_PAIR)
+    return quiet.union(_count_by_join(visits.where(is_busy)))
+
+
+def _pairs_by_part(visits: DataFrame, parts: int) -> DataFrame:
+    """Each user's pairs of venues, in the task of the less visited one's ``part``. A history goes there once."""
+    stops = F.sort_array(F.collect_list(F.struct("visitors", "venue_id", "part"))).alias("stops")
+    lists = visits.groupBy("user_id").agg(stops).select("stops.venue_id", "stops.visitors", "stops.part")
+    lists = lists.toDF("venues", "audiences", "parts").withColumn("part", F.explode(F.array_distinct("parts")))
+    lists = lists.dropna().withColumn("first", F.array_position("parts", F.col("part")).cast("int"))
+
+    def rest(start: Column, *columns: str) -> list[Column]:
+        return [F.slice(name, start, F.size(name)).alias(name) for name in columns]
+
+    lists = lists.select("part", *rest(F.col("first"), "venues", "audiences", "parts"))
+    own = F.array_compact(F.transform("parts", lambda part, place: F.when(part == F.col("part"), place)))
+    parcels = lists.select("part", "venues", "audiences", own.alias("own")).repartitionById(parts, "part")
+    place = F.col("place")
+    firsts = parcels.withColumn("place", F.explode("own")).select(
+        "part",
+        F.col("venues")[place].alias("venue_id"),
+        F.col("audiences")[place].alias("visitors"),
+        *rest(place + 2, "venues", "audiences"),
+    )
+    others = F.inline(F.arrays_zip("venues", "audiences")).alias("other_venue_id", "other_visitors")
+    return firsts.select("part", "venue_id", "visitors", others)
+
+
+def _count_by_join(visits: DataFrame) -> DataFrame:
+    visits = spread(visits, "user_id")
     others = visits.toDF("user_id", "other_venue_id", "other_visitors")
     pairs = visits.join(others, "user_id").where(F.col("venue_id") < F.col("other_venue_id"))
-    return _count_both_ways(pairs, _VENUE_PAIR)
+    return _count_both_ways(pairs.select(*_VENUE_PAIR), _VENUE_PAIR)
 
 
 def _add_roamers(shared: DataFrame, visits: DataFrame, k: int, min_shared: int) -> DataFrame:
@@ -88,12 +141,13 @@ def _class_overlap(kinds: DataFrame, sized: DataFrame, min_shared: int) -> DataF
     meetings = fan_out_join(kinds, _as_other(kinds).withColumnRenamed("other_user_id", "user_id"), "user_id")
     meetings = meetings.where((F.col("kind") < F.col("other_kind")) & could_place)
     with_itself = kinds.select("kind", "visitors", "kind", "visitors", "roamers").distinct()
-    return _count_both_ways(meetings, ["kind", "visitors", "other_kind", "other_visitors"]).union(with_itself)
+    pair = ["kind", "visitors", "other_kind", "other_visitors"]
+    return _count_both_ways(meetings.select(*pair), pair).union(with_itself)
 
 
 def _count_both_ways(meetings: DataFrame, pair: list[str]) -> DataFrame:
     mirrored = [F.col(a).alias(b) for a, b in zip(pair[2:] + pair[:2], pair)]
-    counts = meetings.groupBy(*pair).agg(F.count("*").alias("shared_visitors"))
+    counts = meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared_visitors"))
     return counts.select(F.inline(F.array(F.struct(*pair), F.struct(*mirrored))), "shared_visitors")
 
 

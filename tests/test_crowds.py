@@ -13,7 +13,7 @@ from haunts.plans.scratch import _ScratchTable
 from haunts.plans.spatial import CubeIndex
 from haunts.queries import graph_sql, venues, venues_sql
 from haunts.sources.tables import parquet_sources
-from tests.support import assert_same, run_sql, tuples, write_sources
+from tests.support import assert_same, physical_plan, run_sql, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +103,12 @@ def test_a_home_is_paired_with_few_more_places_than_it_gets(spark, tmp_path, mon
     folder = write_sources(tmp_path, users=points[:100], venues=points[100:])
     assert_same(venues.nearest_venues(spark, folder), run_sql(folder, venues_sql.NEAREST_VENUES))
     assert sum(pairs.count() for pairs in shuffled) < 100 * 50
+
+
+def test_many_venue_pairs_are_counted_where_they_are_listed(spark, crowded_folder, monkeypatch):
+    monkeypatch.setattr(similarity, "PAIRS_PER_PART", 10_000)
+    monkeypatch.setattr(similarity, "BUSY_VENUE", 100)
+    found = similar_venues(parquet_sources(spark, crowded_folder).checkins)
+    (listing,) = (stage for stage in physical_plan(found).split("Exchange") if "inline(arrays_zip" in stage)
+    assert listing.count("HashAggregate") == 2
+    assert_same(found, run_sql(crowded_folder, venues_sql.SIMILAR_VENUES))
