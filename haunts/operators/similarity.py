@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.scores import TOLERANCE, stable_score
+from haunts.functions.scores import TOLERANCE, add_up, stable_score
 from haunts.operators.interactions import visited_pairs
 from haunts.plans.joins import common_items, fan_out_join, lookup, spread, stack
 from haunts.plans.locality import neighbourhoods
@@ -25,6 +25,7 @@ BUSY_VENUE = 100_000
 
 _VENUE_PAIR = ["venue_id", "visitors", "other_venue_id", "other_visitors"]
 _SCORE_STEP = 1e-6
+_SIGNATURE_WORDS = 8
 
 
 def similar_venues(
@@ -181,7 +182,7 @@ def similar_users(checkins: DataFrame, min_similarity: float = 0.5, min_venues:
     members = twin_classes(sets, "user_id", "set_id")
     sets = _rarest_first(class_traits(sets, members))
 
-    candidates = _meeting_early(sets, min_similarity)
+    candidates = _alike_in_outline(_meeting_early(sets, min_similarity), sets, min_similarity)
     shared = common_items(candidates, ("set_id", "other_set_id"), sets.drop("size", "place"), "set_id", ["venue_id"])
     overlaps = shared.groupBy(*candidates.columns).agg(F.count("*").alias("shared_venues"))
     union_size = F.col("size") + F.col("other_size") - F.col("shared_venues")
@@ -219,3 +220,18 @@ def _meeting_early(sets: DataFrame, min_similarity: float) -> DataFrame:
     in_order = (size > other_size) | ((size == other_size) & (F.col("set_id") < F.col("other_set_id")))
     can_match = F.least("rest", "other_rest") >= share_of_both * (size + other_size)
     return meetings.where(in_order & can_match).select("set_id", "other_set_id", "size", "other_size").distinct()
+
+
+def _alike_in_outline(candidates: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Drop the pairs of sets whose short signatures prove that they differ too much.
+
+    Each venue flips one bit of its set's signature, so two sets differ in at least as many venues as bits.
+    """
+    word, bit = F.pmod(F.hash("venue_id"), F.lit(_SIGNATURE_WORDS)), F.pmod(F.xxhash64("venue_id"), F.lit(64))
+    flip = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    words = (F.bit_xor(F.when(word == n, flip).otherwise(0)) for n in range(_SIGNATURE_WORDS))
+    signatures = materialize(sets.groupBy("set_id").agg(F.array(*words).alias("bits")))
+    signed = lookup(lookup(candidates, signatures, "set_id"), _as_other(signatures), "other_set_id")
+    apart = add_up([F.bit_count(F.col("bits")[n].bitwiseXOR(F.col("other_bits")[n])) for n in range(_SIGNATURE_WORDS)])
+    most_apart = ((1 - min_similarity) / (1 + min_similarity) + TOLERANCE) * (F.col("size") + F.col("other_size"))
+    return signed.where(apart <= most_apart).select(*candidates.columns)

@@ -112,3 +112,13 @@ def test_many_venue_pairs_are_counted_where_they_are_listed(spark, crowded_folde
     (listing,) = (stage for stage in physical_plan(found).split("Exchange") if "inline(arrays_zip" in stage)
     assert listing.count("HashAggregate") == 2
     assert_same(found, run_sql(crowded_folder, venues_sql.SIMILAR_VENUES))
+
+
+def test_users_who_differ_widely_are_not_compared_venue_by_venue(spark, tmp_path, monkeypatch):
+    compared, compare, draw = [], similarity.common_items, random.Random(0)
+    monkeypatch.setattr(similarity, "common_items", lambda *given: compared.append(given[0]) or compare(*given))
+    histories = [draw.sample(range(200), 30) for _ in range(100)] + [range(30), range(10, 40)]
+    visits = [(user, venue) for user, history in enumerate(histories) for venue in history]
+    folder = write_sources(tmp_path, checkins=[(n, *visit, None, None, None) for n, visit in enumerate(visits)])
+    assert tuples(venues.similar_users(spark, folder)) == [(100, 101, 20, 0.5)]
+    assert compared[0].count() < 10
