@@ -11,6 +11,7 @@ from haunts.operators.network import EDGE, friendships
 from haunts.plans.components import both_ways, name_groups
 from haunts.plans.joins import lookup
 from haunts.plans.scratch import LoopState, materialize
+from haunts.session import overridden
 
 # The search ends with the first pass that raises modularity by less than this.
 SMALLEST_GAIN = 0.01
@@ -18,6 +19,9 @@ SMALLEST_GAIN = 0.01
 # In each sweep one user in this many stays put, so that neighbours do not keep trading places.
 _ONE_RESTS_IN = 7
 
+# Every sweep joins several new tables of a row per user. Broadcasts would pass them all through one machine.
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+
 
 def friend_communities(users: DataFrame, socialgraph: DataFrame) -> DataFrame:
     """Each user's community, named by its smallest id, with its size and the user's links in all and inside it.
@@ -27,7 +31,8 @@ def friend_communities(users: DataFrame, socialgraph: DataFrame) -> DataFrame:
     travel along links and no choice is random, so islands stay apart and the result is repeatable.
     """
     links = materialize(both_ways(friendships(socialgraph, users).select(*EDGE)).distinct())
-    members = _divide(links)
+    with overridden(users.sparkSession, _NO_BROADCASTS):
+        members = _divide(links)
     is_inside = F.col("label") == F.col("target")
     figures = _labelled(links, members).groupBy("user_id")
     figures = figures.agg(F.count("*").alias("links"), F.count_if(is_inside).alias("inside_links"))
