@@ -5,15 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.checkins import timed_checkins, venue_cells
+from haunts.operators.checkins import timed_checkins, user_homes, venue_cells
 from haunts.operators.interactions import PAIR, visited_pairs
 from haunts.operators.network import EDGE, friendships
-from haunts.plans.joins import fan_out_join, lookup, stack
+from haunts.plans.joins import deliver, fan_out_join, lookup, stack
+from haunts.plans.ordering import even_parts, parts_needed
 from haunts.plans.scratch import materialize
 
 # HyperLogLog sketches of up to 2^14 buckets: a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
+# A task merges the sketches of about this many edges, and a user with many edges is divided into lanes.
+EDGES_PER_PART = 50_000
+EDGES_PER_LANE = 10_000
+
 # Quantile summaries whose rank error is at most the number of values divided by this.
 PERCENTILE_ACCURACY = 40_000
 
@@ -49,23 +54,42 @@ def friend_reach(users: DataFrame, checkins: DataFrame, socialgraph: DataFrame)
     """Estimate the people and the venues within two friendship steps of each user.
 
     Sketches travel along the edges twice, so the work grows with the edges and not with the two-step paths.
+    Those of the second step are large, so each goes only once to a task, which merges them for users who live close.
     """
     themselves = users.select(F.col("id").alias("user_id"), F.col("id").alias("friend_id"))
     edges = materialize(friendships(socialgraph, users).select(*EDGE).unionByName(themselves))
     own_venues = visited_pairs(checkins).groupBy(F.col("user_id").alias("friend_id"))
     own_venues = own_venues.agg(F.hll_sketch_agg("venue_id", SKETCH_BITS).alias("venues_reached"))
     own_venues = themselves.select("friend_id").join(own_venues, "friend_id", "left")
-
-    def received(sketches: DataFrame) -> DataFrame:
-        entries = 1 + F.coalesce(F.length("venues_reached"), F.lit(0)) / 4
-        return fan_out_join(edges, materialize(sketches), "friend_id", right_size=entries)
-
-    one_step = received(own_venues).groupBy("user_id")
+    entries = 1 + F.coalesce(F.length("venues_reached"), F.lit(0)) / 4
+    one_step = fan_out_join(edges, materialize(own_venues), "friend_id", right_size=entries).groupBy("user_id")
     one_step = one_step.agg(
         F.hll_sketch_agg("friend_id", SKETCH_BITS).alias("people"), _union("venues_reached").alias("venues_reached")
     )
-    two_steps = received(one_step.withColumnRenamed("user_id", "friend_id")).groupBy("user_id")
-    return two_steps.agg((F.count("*") - 1).alias("friends"), _distinct("people"), _distinct("venues_reached"))
+    one_step, kinds = materialize(one_step.withColumnRenamed("user_id", "friend_id")), ("people", "venues_reached")
+
+    needs, parts = _by_home(edges, users)
+    lanes = deliver(needs, one_step, ["friend_id"], parts, entries).groupBy("part", "user_id", "is_divided")
+    lanes = lanes.agg(F.count("*").alias("edges"), *(_union(kind).alias(kind) for kind in kinds)).select(
+        "user_id",
+        "edges",
+        *(F.when(F.col("is_divided"), F.col(kind)).alias(kind) for kind in kinds),
+        *(F.when(~F.col("is_divided"), F.hll_sketch_estimate(kind)).alias(f"all_{kind}") for kind in kinds),
+    )
+    estimates = (F.coalesce(F.max(f"all_{kind}"), _distinct(kind)).alias(kind) for kind in kinds)
+    return lanes.groupBy("user_id").agg((F.sum("edges") - 1).alias("friends"), *estimates)
+
+
+def _by_home(edges: DataFrame, users: DataFrame) -> tuple[DataFrame, int]:
+    """Add each edge's ``part``, by its user's home, and whether that user ``is_divided``; and count the parts."""
+    owners = edges.groupBy("user_id").agg(F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes"))
+    lane, is_divided = F.pmod(F.xxhash64("friend_id"), "lanes").alias("lane"), (F.col("lanes") > 1).alias("is_divided")
+    edges, key = materialize(lookup(edges, owners, "user_id").select(*EDGE, lane, is_divided)), ["user_id", "lane"]
+    homes = user_homes(users).groupBy("user_id").agg(F.min("u_gh4").alias("home"))
+    lanes = materialize(lookup(edges.groupBy(*key).count(), homes, "user_id"))
+    parts = parts_needed(lanes, "count", EDGES_PER_PART)
+    placed = even_parts(lanes, ["home", *key], "count", parts).select(*key, "part")
+    return lookup(edges, placed, key).drop("lane"), parts
 
 
 def _union(sketches: str) -> Column:

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from haunts.operators import sketches
 from haunts.operators.sketches import approx_profile_percentiles
 from haunts.queries import graph, graph_sql, profiles, profiles_sql, venues, venues_sql
-from tests.support import assert_same, run_sql, tuples
+from tests.support import assert_same, physical_plan, run_sql, tuples
 
 both_folders = pytest.mark.parametrize("tables", ["odd_folder", "medium_folder"])
 
@@ -32,6 +33,14 @@ def test_friend_reach(spark, request, tables):
     assert_estimates(graph.approx_friend_reach(spark, folder), run_sql(folder, graph_sql.EXACT_FRIEND_REACH), 2)
 
 
+def test_reach_sketches_are_merged_where_they_are_copied_also_for_divided_users(spark, odd_folder, monkeypatch):
+    monkeypatch.setattr(sketches, "EDGES_PER_LANE", 5)
+    found = graph.approx_friend_reach(spark, odd_folder)
+    (copying,) = (stage for stage in physical_plan(found).split("Exchange") if "Generate inline" in stage)
+    assert "functions=[count(1)" in copying
+    assert_estimates(found, run_sql(odd_folder, graph_sql.EXACT_FRIEND_REACH), 2)
+
+
 def test_percentiles_of_short_histories_are_exact(spark, odd_folder):
     found = profiles.approx_profile_percentiles(spark, odd_folder).drop("dst_count", "rating_count")
     assert_same(found, run_sql(odd_folder, f"FROM ({profiles_sql.PROFILE_PERCENTILES}) WHERE user_id IS NOT NULL"))
