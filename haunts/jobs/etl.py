@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.checkins import enrich_checkins, tag_geo_cells
+from haunts.operators.checkins import enrich_checkins, heavy_users, tag_geo_cells
 from haunts.operators.interactions import PAIR, interaction_matrix, rate_checkins
 from haunts.operators.profiles import PAGE_SIZE, link_sizes, linked_profiles, user_profiles
 from haunts.plans.scratch import materialize, scratch_scope
-from haunts.session import run_together, shuffles_released
+from haunts.session import overridden, run_together, shuffles_released
 from haunts.sources.tables import Sources
 from haunts.sources.warehouse import Warehouse
 
@@ -92,4 +92,15 @@ def published_summary(warehouse: Warehouse) -> DataFrame:
 
 
 def _rated_visits(sources: Sources) -> DataFrame:
-    return materialize(rate_checkins(enrich_checkins(sources.checkins, sources.venues), sources.ratings))
+    """The stored fact table with ratings. These go to the task that numbered the visits, except for heavy users."""
+
+    def of(users: Column, in_place: bool) -> DataFrame:
+        visits = enrich_checkins(sources.checkins.where(users), sources.venues)
+        return rate_checkins(visits, sources.ratings.where(users), in_place)
+
+    heavy = heavy_users(sources.checkins.select("user_id").union(sources.ratings.select("user_id")))
+    visits = of(~heavy.contains("user_id"), in_place=True)
+    if heavy:
+        visits = visits.unionByName(of(heavy.contains("user_id"), in_place=False))
+    with overridden(visits.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+        return materialize(visits)

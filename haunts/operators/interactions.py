@@ -17,8 +17,13 @@ def mean_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR).agg(F.avg("rating").alias("rating"), F.count("rating").alias("rating_count"))
 
 
-def rate_checkins(visits: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Add to every visit the user's mean ``rating`` of the venue; null if there is none."""
+def rate_checkins(visits: DataFrame, ratings: DataFrame, in_place: bool = False) -> DataFrame:
+    """Add to every visit the user's mean ``rating`` of the venue; null if there is none.
+
+    With ``in_place`` Spark may keep the visits' partitioning, so no user may be too heavy for one task.
+    """
+    if in_place:
+        return visits.join(_known_means(ratings), PAIR, "left").select(*visits.columns, "rating")
     return lookup(visits, _known_means(ratings), PAIR, "left")
 
 

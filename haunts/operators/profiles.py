@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haunts.functions.arrays import collect_in_order
 from haunts.functions.scores import discrete_percentile
 from haunts.operators.checkins import user_homes
 from haunts.operators.interactions import PAIR
@@ -188,12 +189,12 @@ def _percentiles() -> list[Column]:
 
 
 def _paged_visits(rated_visits: DataFrame, page_size: int) -> DataFrame:
-    entry = F.struct("checkin_seq", F.struct(*VISIT_FIELDS).alias("visit"))
-    return rated_visits.select("user_id", "total_chk", _page(F.col("checkin_seq") - 1, page_size), entry.alias("entry"))
+    visit = F.struct(*VISIT_FIELDS).alias("visit")
+    return rated_visits.select("user_id", "total_chk", _page(F.col("checkin_seq") - 1, page_size), visit)
 
 
 def _history() -> Column:
-    return F.sort_array(F.collect_list("entry"))["visit"].alias("chks")
+    return collect_in_order(F.col("visit"), "visit.checkin_seq").alias("chks")
 
 
 def _the_one(column: str) -> Column:

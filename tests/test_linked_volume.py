@@ -7,6 +7,7 @@ import pytest
 from haunts.jobs import erasure, etl, refresh, serving
 from haunts.models.factors import FactorModel, Settings
 from haunts.operators import profiles
+from haunts.session import overridden
 from haunts.sources.tables import parquet_sources
 from haunts.sources.warehouse import Warehouse
 from tests.support import physical_plan, shuffle_files, tuples, write_sources
@@ -68,3 +69,10 @@ def test_an_erasure_leaves_no_shuffle_files(spark, copied):
     erasure.erase_users(copied, copied.model_folder, users)
     assert shuffle_files(spark) <= earlier
     assert tuples(copied.linked_profiles.summarize(profiles.link_sizes)) == [(user, 0, 0) for user in FOLLOWERS]
+
+
+def test_numbered_visits_are_not_shuffled_again_for_their_ratings(spark, star, monkeypatch):
+    monkeypatch.setattr(etl, "materialize", physical_plan)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        last_stage = etl._rated_visits(star[0]).split("Exchange")[0]
+    assert "Join" in last_stage and "row_number" in last_stage
