@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.interactions import visited_pairs
 from haunts.operators.network import EDGE, friendships
-from haunts.plans.joins import common_items, fan_out_join, lookup, repeat_rows
+from haunts.plans.joins import count_common, fan_out_join, lookup, repeat_rows
 from haunts.plans.ordering import ordered_groups, top_k
 from haunts.plans.scratch import materialize, materialize_all
 from haunts.plans.twins import class_traits, twin_classes
@@ -49,8 +49,7 @@ def friend_suggestions(
     finalists = lookup(strangers, bar, "user_id").where(F.col("mutual_friends") >= F.col("bar")).drop("bar")
     finalists = materialize(finalists)
 
-    shared = common_items(finalists.select(*_SUGGESTION), _SUGGESTION, visited, "user_id", ["venue_id"])
-    shared = shared.groupBy(*_SUGGESTION).agg(F.count("*").alias("shared_venues"))
+    shared = count_common(finalists.select(*_SUGGESTION), visited).withColumnRenamed("count", "shared_venues")
     scored = finalists.join(shared, _SUGGESTION, "left").fillna({"shared_venues": 0})
     return top_k(scored, ["user_id"], [F.desc("mutual_friends"), F.desc("shared_venues"), "candidate_id"], k)
 

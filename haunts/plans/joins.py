@@ -13,6 +13,9 @@ from haunts.plans.hot_keys import HotKeys, hot_among
 from haunts.plans.scratch import materialize
 from haunts.session import shuffle_partitions
 
+# The items of a holder with at most this many may travel as one array.
+LONGEST_PACKED_LIST = 2_000
+
 _TASK = "_task"
 _RUN_LENGTH = 100_000
 
@@ -127,6 +130,35 @@ def common_items(
     )
 
 
+def count_common(pairs: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Add to distinct ``pairs`` of two holders the ``count`` of items that both hold; pairs with none are left out.
+
+    ``holdings`` has distinct rows of a holder and an item, and should be materialised. The shorter list of a pair
+    travels to the longer one as an array. Only pairs with a list too long for that take ``common_items``.
+    """
+    (first, second), (holder, item) = pairs.columns, holdings.columns
+    sizes = materialize(holdings.groupBy(holder).count())
+    huge = materialize(sizes.where(F.col("count") > LONGEST_PACKED_LIST).select(holder))
+    lists = materialize(lookup(holdings, huge, holder, "anti").groupBy(holder).agg(F.collect_list(item).alias("items")))
+    sized = lookup(lookup(pairs, sizes.toDF(first, "_first"), first), sizes.toDF(second, "_second"), second)
+    is_packed, flipped = F.greatest("_first", "_second") <= LONGEST_PACKED_LIST, F.col("_first") > F.col("_second")
+    sized = materialize(sized.select(first, second, is_packed.alias("_packed"), flipped.alias("_flipped")))
+
+    def turned(a: str, b: str) -> list[Column]:
+        return [F.when(F.col("_flipped"), F.col(y)).otherwise(F.col(x)) for x, y in ((a, b), (b, a))]
+
+    met = sized.where("_packed").select(*turned(first, second), "_flipped").toDF("_short", "_long", "_flipped")
+    for end in ("_short", "_long"):
+        met = lookup(met, lists.toDF(end, f"{end}_items"), end)
+    # Exploding one value keeps the filter from being pushed down, which would intersect the lists twice.
+    count = F.explode(F.array(F.size(F.array_intersect("_long_items", "_short_items")).cast("long")))
+    counts = met.select(*turned("_short", "_long"), count).toDF(first, second, "count").where(F.col("count") > 0)
+    if huge.isEmpty():
+        return counts
+    rest = common_items(sized.where(~F.col("_packed")).select(first, second), (first, second), holdings, holder, [item])
+    return counts.union(rest.groupBy(first, second).count())
+
+
 def _salted(side: DataFrame, keys: Sequence[str], hot: HotKeys, is_left: bool) -> DataFrame:
     """Send each row to its task. The shards of a hot key go to consecutive tasks, so no two of them collide."""
     tasks = shuffle_partitions(side.sparkSession)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from haunts.plans import joins
 from haunts.plans.components import connected_components
 from haunts.plans.hot_keys import find_hot_keys
 from haunts.plans.joins import common_items, fan_out_join, lookup, repeat_rows
@@ -97,6 +98,16 @@ def test_common_items_keeps_each_end_with_its_own_details(spark):
     assert tuples(shared) == [(1, 2, "b", 11, 20), (2, 1, "b", 20, 11), (3, 3, "d", 30, 30)]
 
 
+def test_only_huge_lists_are_compared_item_by_item(spark, monkeypatch):
+    compared, lists = [], {1: "abcd", 2: "b", 3: "bcx", 4: "y"}
+    monkeypatch.setattr(joins, "LONGEST_PACKED_LIST", 3)
+    monkeypatch.setattr(joins, "common_items", lambda *given: compared.append(given[0]) or common_items(*given))
+    holdings = spark.createDataFrame([(who, item) for who in lists for item in lists[who]], "who long, item string")
+    pairs = spark.createDataFrame([(3, 1), (2, 3), (3, 2), (3, 3), (3, 4), (3, 5)], "a long, b long")
+    assert tuples(joins.count_common(pairs, materialize(holdings))) == [(2, 3, 1), (3, 1, 2), (3, 2, 1), (3, 3, 3)]
+    assert tuples(compared[0]) == [(3, 1)]
+
+
 def test_repeat_rows_numbers_long_runs_without_gaps(spark):
     repeated = repeat_rows(spark.createDataFrame([(1,), (250_001,)], "times long"), F.col("times"), "n")
     figures = repeated.groupBy("times").agg(F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"))
