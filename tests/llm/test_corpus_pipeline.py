@@ -10,6 +10,7 @@ import corpus_pipeline
 from haunts.llm import queries
 from haunts.llm.tokenizer_files import tokenizer_path
 from haunts.plans.scratch import materialize
+from haunts.session import overridden
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing, write_documents
 
 FOOTER = "\nAll rights reserved by nobody at all"
@@ -43,3 +44,13 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, folder, name, stage):
         assert result.dtypes == documents.dtypes
         assert {row[2:] for row in result.collect()} == {("theirs",) * 7}
     assert stage(spark, documents.limit(0), folder).collect() == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark, folder):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+    with overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64m"}):
+        corpus_pipeline.pack_sequences(spark, corpus(spark, {1: prose(1, 60)}), folder)
+        assert max(row.size for row in texts.mapInArrow(sizes, "size long").collect()) < 3 << 20
