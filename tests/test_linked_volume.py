@@ -8,9 +8,10 @@ from haunts.jobs import erasure, etl, refresh, serving
 from haunts.models.factors import FactorModel, Settings
 from haunts.operators import profiles
 from haunts.session import overridden
+from haunts.sources.datasets import Dataset
 from haunts.sources.tables import parquet_sources
 from haunts.sources.warehouse import Warehouse
-from tests.support import physical_plan, shuffle_files, tuples, write_sources
+from tests.support import assert_same, physical_plan, shuffle_files, tuples, write_sources
 
 FOLLOWERS = range(1, 60)
 
@@ -76,3 +77,35 @@ def test_numbered_visits_are_not_shuffled_again_for_their_ratings(spark, star, m
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         last_stage = etl._rated_visits(star[0]).split("Exchange")[0]
     assert "Join" in last_stage and "row_number" in last_stage
+
+
+def test_large_linked_profiles_are_stored_whole_with_one_wave_in_transit(spark, star, tmp_path, monkeypatch):
+    warehouse, write, sizes, leftovers = Warehouse(spark, str(tmp_path)), Dataset._write, [], set()
+
+    def watched(dataset, rows, folder, mode="overwrite"):
+        write(dataset, rows, folder, mode)
+        if folder == warehouse.linked_profiles.folder:
+            leftovers.update(shuffle_files(spark) - earlier)
+            sizes.append(spark.read.orc(folder.path).count())
+
+    monkeypatch.setattr(Dataset, "_write", watched)
+    monkeypatch.setattr(profiles, "parts_needed", lambda *_: max(6 * spark.sparkContext.defaultParallelism, 12))
+    earlier = shuffle_files(spark)
+    etl.publish_linked_profiles(star[0], warehouse)
+    assert len(sizes) >= 3 and 0 < sizes[0] < sizes[-1] / 2
+    assert not leftovers
+    assert_same(warehouse.linked_profiles.read(), star[1].linked_profiles.read())
+
+
+def test_a_stop_between_waves_leaves_the_earlier_linked_profiles(star, copied):
+    published = star[1].linked_profiles.read()
+
+    def stopping():
+        yield published.where("user_id < 5")
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        copied.linked_profiles.publish_waves(stopping())
+    assert_same(copied.linked_profiles.read(), published)
+    copied.linked_profiles.publish_waves([published.where("user_id < 5"), published.where("user_id = 5")])
+    assert_same(copied.linked_profiles.read(), published.where("user_id <= 5"))
