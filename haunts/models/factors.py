@@ -28,8 +28,8 @@ _SAVED_SETTINGS = "generation long, rank int, max_iter int, reg_param double, se
 # Every iteration sends a vector to each block that holds one of its pairs. So blocks grow once there are enough of
 # them, and unless they are few, users and venues that belong together share one.
 _PAIRS_PER_BLOCK = 25_000
-_PAIRS_PER_LARGE_BLOCK = 2_000_000
-_ENOUGH_BLOCKS = 24
+_PAIRS_PER_LARGE_BLOCK = 4_000_000
+_ENOUGH_BLOCKS, _ENOUGH_BLOCKS_FOR_MANY_CORES = 12, 24
 _FEW_BLOCKS = 8
 
 # MLlib frees its shuffle files at each checkpoint. They grow with the rank, so long vectors get one more often.
@@ -154,8 +154,12 @@ def with_indexes(pairs: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def block_count(spark: SparkSession, pairs: int) -> int:
-    """Into how many blocks the solver divides the users, and the venues, of so many ``pairs``."""
-    enough = max(_ENOUGH_BLOCKS, math.ceil(pairs / _PAIRS_PER_LARGE_BLOCK))
+    """Into how many blocks the solver divides the users, and the venues, of so many ``pairs``.
+
+    Blocks beyond one per core only add copies of the vectors, so there are more only to keep each within memory.
+    """
+    at_once = min(max(spark.sparkContext.defaultParallelism, _ENOUGH_BLOCKS), _ENOUGH_BLOCKS_FOR_MANY_CORES)
+    enough = at_once * math.ceil(pairs / (at_once * _PAIRS_PER_LARGE_BLOCK))
     return max(min(math.ceil(pairs / _PAIRS_PER_BLOCK), enough, shuffle_partitions(spark)), 2)
 
 

@@ -23,7 +23,8 @@ def rate_checkins(visits: DataFrame, ratings: DataFrame, in_place: bool = False)
     With ``in_place`` Spark may keep the visits' partitioning, so no user may be too heavy for one task.
     """
     if in_place:
-        return visits.join(_known_means(ratings), PAIR, "left").select(*visits.columns, "rating")
+        means = _known_means(ratings.repartition("user_id"))
+        return visits.join(means, PAIR, "left").select(*visits.columns, "rating")
     return lookup(visits, _known_means(ratings), PAIR, "left")
 
 

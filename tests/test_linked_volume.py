@@ -109,3 +109,11 @@ def test_a_stop_between_waves_leaves_the_earlier_linked_profiles(star, copied):
     assert_same(copied.linked_profiles.read(), published)
     copied.linked_profiles.publish_waves([published.where("user_id < 5"), published.where("user_id = 5")])
     assert_same(copied.linked_profiles.read(), published.where("user_id <= 5"))
+
+
+def test_the_ratings_of_numbered_visits_are_shuffled_once(spark, star, monkeypatch):
+    monkeypatch.setattr(etl, "materialize", physical_plan)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = etl._rated_visits(star[0])
+    # Check-ins travel by venue and by user; venues and ratings travel once each.
+    assert plan.count("Exchange") == 4

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from haunts.models import factors, scoring
 from haunts.plans.scratch import materialize
+from haunts.session import overridden
 
 
 def test_users_and_venues_of_one_town_share_a_block(spark):
@@ -26,3 +27,10 @@ def test_many_slabs_share_the_cores_instead_of_each_filling_them(spark):
     slabs = 4 * spark.sparkContext.defaultParallelism
     requests = spark.range(slabs * 10_000).select((F.col("id") % slabs).alias("slab"))
     assert [row.shards for row in scoring._shards_by_slab(requests, ["slab"]).collect()] == [1] * slabs
+
+
+def test_more_pairs_get_more_blocks_only_once_the_blocks_are_full(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        small, medium, large = (factors.block_count(spark, pairs) for pairs in (1_000_000, 40_000_000, 960_000_000))
+    assert small == medium <= max(spark.sparkContext.defaultParallelism, 12)
+    assert large % small == 0 and 240 <= large < 240 + small
