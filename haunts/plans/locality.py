@@ -9,14 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.plans.joins import lookup
-from haunts.plans.scratch import materialize
+
+# With fewer turns a large town stays in many pieces, which end up in different tasks.
+_TURNS = 2
 
 
 def neighbourhoods(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``user_id, label, pairs`` and ``venue_id, label, pairs``, such that the ends of a pair tend to share a label.
 
     Each user starts from one of their venues. Then venues and users take, in turn, the commonest label of the other
-    side. ``pairs`` is read more than once.
+    side. If both tables are computed by one action, all turns share one shuffle of ``pairs`` for each end.
     """
 
     def vote(labels: DataFrame, voter: str, end: str) -> DataFrame:
@@ -25,5 +27,6 @@ def neighbourhoods(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         return votes.groupBy(end).agg(commonest.alias("label"), F.sum("count").alias("pairs"))
 
     users = pairs.groupBy("user_id").agg(F.min(F.hash("venue_id")).alias("label"))
-    users = materialize(vote(vote(users, "user_id", "venue_id"), "venue_id", "user_id"))
+    for _ in range(_TURNS):
+        users = vote(vote(users, "user_id", "venue_id"), "venue_id", "user_id")
     return users, vote(users, "user_id", "venue_id")

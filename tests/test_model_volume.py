@@ -1,5 +1,7 @@
 """Fitting and scoring factor models copy few vectors."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from haunts.models import factors, scoring
@@ -34,3 +36,12 @@ def test_more_pairs_get_more_blocks_only_once_the_blocks_are_full(spark):
         small, medium, large = (factors.block_count(spark, pairs) for pairs in (1_000_000, 40_000_000, 960_000_000))
     assert small == medium <= max(spark.sparkContext.defaultParallelism, 12)
     assert large % small == 0 and 240 <= large < 240 + small
+
+
+def test_a_large_town_is_not_scattered_over_the_blocks(spark):
+    venue = "id div 10000 * 1000 + floor(1000 * pow(pmod(hash(id), 10000) / 10000, 3)) venue_id"
+    pairs = materialize(spark.range(120_000).selectExpr("id div 10 user_id", venue).distinct())
+    users = factors.small_indexes(pairs, blocks=12).where("kind = 'user'").selectExpr("id div 1000", "index % 12")
+    counts = Counter(tuples(users))
+    # Blocks are cut by size, so even a town that is kept together may straddle two of them.
+    assert sum(sum(sorted(counts[town, block] for block in range(12))[-2:]) for town in range(12)) > 0.9 * 12_000
