@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from haunts.models import factors, scoring
 from haunts.plans.scratch import materialize
 from haunts.session import overridden
+from tests.support import tuples
 
 
 def test_users_and_venues_of_one_town_share_a_block(spark):
@@ -45,3 +46,22 @@ def test_a_large_town_is_not_scattered_over_the_blocks(spark):
     counts = Counter(tuples(users))
     # Blocks are cut by size, so even a town that is kept together may straddle two of them.
     assert sum(sum(sorted(counts[town, block] for block in range(12))[-2:]) for town in range(12)) > 0.9 * 12_000
+
+
+def vectors(spark, kind, count):
+    return spark.range(count).selectExpr(f"id AS {kind}_id", "array(float(id + 1)) AS features")
+
+
+def counting_reads(rows):
+    """The same rows, and a counter of how many have been computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) is None, "boolean").asNondeterministic()
+    return rows.where(counted()), reads
+
+
+def test_tried_venues_are_read_once_to_score_a_slab(spark):
+    tried, reads = counting_reads(spark.range(3).selectExpr("id AS user_id", "4 - id AS venue_id"))
+    best = scoring.Catalogue.build(vectors(spark, "venue", 5)).best(vectors(spark, "user", 3), 1, tried)
+    assert reads.value == 0
+    assert tuples(best.select("user_id", "venue_id")) == [(0, 3), (1, 4), (2, 4)]
+    assert reads.value == 3
