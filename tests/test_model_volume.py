@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from haunts.models import factors, scoring
+from haunts.models import factors, recommendations, scoring
 from haunts.plans.scratch import materialize
 from haunts.session import overridden
 from tests.support import tuples
@@ -65,3 +65,11 @@ def test_tried_venues_are_read_once_to_score_a_slab(spark):
     assert reads.value == 0
     assert tuples(best.select("user_id", "venue_id")) == [(0, 3), (1, 4), (2, 4)]
     assert reads.value == 3
+
+
+def test_a_cohort_is_found_once_however_many_slabs_it_meets(spark):
+    model = factors.FactorModel(vectors(spark, "user", 5), vectors(spark, "venue", 6), factors.Settings(rank=1))
+    cohort, reads = counting_reads(spark.range(2).toDF("user_id"))
+    best = recommendations.best_venues(model, k=3, cohort=cohort, slab_size=2)
+    assert tuples(best.drop("rating")) == [(user, rank, 6 - rank) for user in (0, 1) for rank in (1, 2, 3)]
+    assert reads.value == 2
