@@ -147,9 +147,9 @@ def stored_factors(spark: SparkSession, folder: str) -> Dataset:
 
 
 def with_indexes(pairs: DataFrame, index: DataFrame) -> DataFrame:
-    """Add ``user`` and ``venue``, the ``small_indexes`` of each pair's ends."""
+    """Replace each pair's ids with ``user`` and ``venue``, their ``small_indexes``."""
     for kind in ("user", "venue"):
-        pairs = lookup(pairs, _of_kind(index, kind, F.col("index").alias(kind)), f"{kind}_id")
+        pairs = lookup(pairs, _of_kind(index, kind, F.col("index").alias(kind)), f"{kind}_id").drop(f"{kind}_id")
     return pairs
 
 

@@ -73,3 +73,10 @@ def test_a_cohort_is_found_once_however_many_slabs_it_meets(spark):
     best = recommendations.best_venues(model, k=3, cohort=cohort, slab_size=2)
     assert tuples(best.drop("rating")) == [(user, rank, 6 - rank) for user in (0, 1) for rank in (1, 2, 3)]
     assert reads.value == 2
+
+
+def test_indexed_pairs_leave_their_wide_ids_behind(spark):
+    pairs = spark.range(6).selectExpr("id % 2 AS user_id", "id div 2 AS venue_id", "double(id) AS rating")
+    indexed = factors.with_indexes(pairs, materialize(factors.small_indexes(pairs)))
+    assert indexed.columns == ["rating", "user", "venue"]
+    assert indexed.agg(*map(F.count_distinct, indexed.columns)).first() == (6, 2, 3)
