@@ -4,10 +4,11 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from haunts.models import factors, recommendations, scoring
+from haunts.models import evaluation, factors, recommendations, scoring
 from haunts.plans.scratch import materialize
+from haunts.queries import models
 from haunts.session import overridden
-from tests.support import tuples
+from tests.support import assert_same, tuples
 
 
 def test_users_and_venues_of_one_town_share_a_block(spark):
@@ -80,3 +81,17 @@ def test_indexed_pairs_leave_their_wide_ids_behind(spark):
     indexed = factors.with_indexes(pairs, materialize(factors.small_indexes(pairs)))
     assert indexed.columns == ["rating", "user", "venue"]
     assert indexed.agg(*map(F.count_distinct, indexed.columns)).first() == (6, 2, 3)
+
+
+def test_training_fetches_vectors_only_for_held_out_pairs(spark, odd_folder, tmp_path, monkeypatch):
+    predict, asked = factors.FactorModel.predict, []
+
+    def watched(model, pairs):
+        asked.append(pairs.count())
+        return predict(model, pairs)
+
+    monkeypatch.setattr(factors.FactorModel, "predict", watched)
+    report = models.training_job(spark, odd_folder, str(tmp_path))
+    assert asked == [report.first().test_pairs]
+    saved = factors.FactorModel.load(spark, str(tmp_path / "rating_model"))
+    assert_same(report, evaluation.holdout_report(saved.predict(models.train_test_split(spark, odd_folder))))
