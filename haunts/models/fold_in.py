@@ -31,7 +31,8 @@ def fit_users(model: FactorModel, pairs: DataFrame) -> DataFrame:
     if model.settings.implicit:
         raise ValueError("Only a rating model can take in new users")
     rank, reg_param = model.settings.rank, model.settings.reg_param
-    samples = lookup(pairs, model.venues, "venue_id")
+    # A system is far larger than a rating, so ratings are brought together by user before any partial sum is made.
+    samples = lookup(pairs, model.venues, "venue_id").hint("rebalance", "user_id")
     terms = samples.select("user_id", "features", "rating", F.posexplode("features").alias("row", "part"))
     sums = [F.sum(F.col("part").cast("double") * F.col("features")[n]) for n in range(rank)]
     equation = F.array(*sums, F.sum(F.col("part") * F.col("rating")))

@@ -2,13 +2,14 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from haunts.models import evaluation, factors, recommendations, scoring
+from haunts.models import evaluation, factors, fold_in, recommendations, scoring
 from haunts.plans.scratch import materialize
 from haunts.queries import models
 from haunts.session import overridden
-from tests.support import assert_same, tuples
+from tests.support import assert_same, physical_plan, tuples
 
 
 def test_users_and_venues_of_one_town_share_a_block(spark):
@@ -95,3 +96,10 @@ def test_training_fetches_vectors_only_for_held_out_pairs(spark, odd_folder, tmp
     assert asked == [report.first().test_pairs]
     saved = factors.FactorModel.load(spark, str(tmp_path / "rating_model"))
     assert_same(report, evaluation.holdout_report(saved.predict(models.train_test_split(spark, odd_folder))))
+
+
+def test_a_new_users_ratings_meet_before_their_equations_are_summed(spark):
+    model = factors.FactorModel(vectors(spark, "user", 1), vectors(spark, "venue", 3), factors.Settings(rank=1))
+    fitted = fold_in.fit_users(model, spark.range(3).selectExpr("9 + id div 3 user_id", "id venue_id", "2D rating"))
+    assert "Exchange hashpartitioning(user_id" in physical_plan(fitted).split("partial_sum")[-1]
+    assert tuples(fitted) == [(9, [pytest.approx(12 / 14.3)])]
