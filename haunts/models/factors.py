@@ -173,7 +173,7 @@ def small_indexes(pairs: DataFrame, spacing: int = 1, blocks: int = 1) -> DataFr
         ends = (F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_id").alias("id")) for kind in ("user", "venue"))
         ids, parts = pairs.select(F.inline(F.array(*ends))).distinct().withColumn("part", F.lit(0)), 1
     else:
-        users, venues = neighbourhoods(pairs)
+        users, venues = neighbourhoods(pairs, blocks)
         members = users.select(F.lit("user"), "*").union(venues.select(F.lit("venue"), "*"))
         members = materialize(members.toDF("kind", "id", "label", "pairs"))
         ids, parts = even_parts(members, ["label", F.xxhash64("id"), "kind", "id"], "pairs", blocks), blocks

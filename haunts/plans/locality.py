@@ -5,28 +5,46 @@ What is found here only steers how work is divided.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.plans.joins import lookup
+from haunts.plans.pair_parts import PART, PairParts
+from haunts.session import shuffle_partitions
 
 # With fewer turns a large town stays in many pieces, which end up in different tasks.
 _TURNS = 2
 
 
-def neighbourhoods(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def neighbourhoods(pairs: DataFrame, parts: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``user_id, label, pairs`` and ``venue_id, label, pairs``, such that the ends of a pair tend to share a label.
 
     Each user starts from one of their venues. Then venues and users take, in turn, the commonest label of the other
-    side. If both tables are computed by one action, all turns share one shuffle of ``pairs`` for each end.
+    side. The votes are counted where the pairs lie, in so many ``parts``, and only labels travel. If both tables are
+    computed by one action, all turns share one shuffle of ``pairs`` for each end. They should be materialised.
     """
+    parts = parts or shuffle_partitions(pairs.sparkSession)
+    pairs = pairs.select("user_id", "venue_id").where(F.isnotnull("user_id") & F.isnotnull("venue_id"))
+    by_user = PairParts.deal(pairs, "user_id", "venue_id", parts)
+    by_venue = PairParts.deal(pairs, "venue_id", "user_id", parts)
+    users = by_user.join().groupBy(PART, "user_id").agg(F.min(F.hash("venue_id")).alias("label"))
+    users = users.groupBy("user_id").agg(F.min("label").alias("label"))
+    for _ in range(_TURNS):
+        users = _vote(by_user, _vote(by_venue, users))
+    return users, _vote(by_venue, users)
 
-    def vote(labels: DataFrame, voter: str, end: str) -> DataFrame:
-        votes = lookup(pairs.select(voter, end), labels.select(voter, "label"), voter).groupBy(end, "label").count()
-        commonest = F.max(F.struct("count", "label"))["label"]
-        return votes.groupBy(end).agg(commonest.alias("label"), F.sum("count").alias("pairs"))
 
-    users = pairs.groupBy("user_id").agg(F.min(F.hash("venue_id")).alias("label"))
-    for _ in range(_TURNS):
-        users = vote(vote(users, "user_id", "venue_id"), "venue_id", "user_id")
-    return users, vote(users, "user_id", "venue_id")
+def _vote(parts: PairParts, voters: DataFrame) -> DataFrame:
+    end = parts.by
+    votes = parts.join(voters.select(parts.other, "label")).groupBy(PART, end, "label").agg(F.count("*").alias("pairs"))
+    if not parts.hot:
+        return _commonest(votes, PART, end).drop(PART)
+    # A hot end lies in several parts, so none of them can rule out one of its labels.
+    contenders = _commonest(votes, PART, end, F.when(parts.hot.contains(end), F.col("label")).alias("contender"))
+    return _commonest(contenders.groupBy(end, "label").agg(F.sum("pairs").alias("pairs")), end)
+
+
+def _commonest(votes: DataFrame, *by: Column | str) -> DataFrame:
+    """Each group's ``label`` with the most ``pairs``, the largest among equals, and the sum of all its pairs."""
+    # The largest of one number is found without the sort that a struct of the two would need.
+    best = F.max(F.shiftleft("pairs", 32) + F.col("label") + 2**31)
+    return votes.groupBy(*by).agg((best % 2**32 - 2**31).cast("int").alias("label"), F.sum("pairs").alias("pairs"))

@@ -1,11 +1,13 @@
 """Fitting and scoring factor models copy few vectors."""
 
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from haunts.models import evaluation, factors, fold_in, recommendations, scoring
+from haunts.plans.locality import neighbourhoods
 from haunts.plans.scratch import materialize
 from haunts.queries import models
 from haunts.session import overridden
@@ -103,3 +105,31 @@ def test_a_new_users_ratings_meet_before_their_equations_are_summed(spark):
     fitted = fold_in.fit_users(model, spark.range(3).selectExpr("9 + id div 3 user_id", "id venue_id", "2D rating"))
     assert "Exchange hashpartitioning(user_id" in physical_plan(fitted).split("partial_sum")[-1]
     assert tuples(fitted) == [(9, [pytest.approx(12 / 14.3)])]
+
+
+def pairs_with_hubs(spark):
+    """Rated pairs in which user 0 goes everywhere and everyone goes to venue 0."""
+    grid = spark.range(6_000).selectExpr("id div 60 user_id", "id % 60 venue_id", "double(id % 7) rating")
+    return materialize(grid.where("user_id = 0 OR venue_id = 0 OR pmod(hash(user_id, venue_id), 30) = 0"))
+
+
+def test_votes_for_a_neighbourhood_are_counted_without_being_shuffled(spark):
+    for labels in neighbourhoods(pairs_with_hubs(spark)):
+        assert not re.search(r"Exchange hashpartitioning\(.*label", physical_plan(labels))
+
+
+@pytest.mark.parametrize("parts", [3, 70])
+def test_every_vote_counts_however_the_pairs_are_divided(spark, as_if_large, parts):
+    def vote(voters, links):
+        labels, votes = {voter: label for voter, label, _ in voters}, defaultdict(Counter)
+        for voter, end in links:
+            votes[end][labels[voter]] += 1
+        return sorted((end, max(zip(tally.values(), tally))[1], tally.total()) for end, tally in votes.items())
+
+    pairs = pairs_with_hubs(spark)
+    rows = tuples(pairs.select("user_id", "venue_id", F.hash("venue_id")))
+    links = [row[:2] for row in rows]
+    users = [(user, min(label for other, _, label in rows if other == user), 0) for user in range(100)]
+    for _ in range(2):
+        users = vote(vote(users, links), map(reversed, links))
+    assert list(map(tuples, neighbourhoods(pairs, parts))) == [users, vote(users, links)]
