@@ -133,3 +133,15 @@ def test_every_vote_counts_however_the_pairs_are_divided(spark, as_if_large, par
     for _ in range(2):
         users = vote(vote(users, links), map(reversed, links))
     assert list(map(tuples, neighbourhoods(pairs, parts))) == [users, vote(users, links)]
+
+
+def test_holdout_pairs_are_not_shuffled_once_they_have_a_vector(spark, as_if_large):
+    _, predictions = evaluation.fit_with_holdout(pairs_with_hubs(spark), factors.Settings(rank=2, max_iter=1))
+    assert physical_plan(predictions).split("Exchange")[0].count("Join") == 2
+
+
+def test_blocks_predict_the_same_for_hot_repeated_unknown_and_null_ids(spark, as_if_large):
+    model = factors.FactorModel(vectors(spark, "user", 90), vectors(spark, "venue", 50), factors.Settings(rank=1))
+    odd = spark.sql("VALUES (NULL, 0, 1D), (1, NULL, 1D), (NULL, NULL, 1D), (1, 0, NULL), (1, 0, NULL)")
+    pairs = materialize(pairs_with_hubs(spark).union(odd))
+    assert_same(model.predict_in_blocks(pairs), model.predict(pairs))
