@@ -145,3 +145,24 @@ def test_blocks_predict_the_same_for_hot_repeated_unknown_and_null_ids(spark, as
     odd = spark.sql("VALUES (NULL, 0, 1D), (1, NULL, 1D), (NULL, NULL, 1D), (1, 0, NULL), (1, 0, NULL)")
     pairs = materialize(pairs_with_hubs(spark).union(odd))
     assert_same(model.predict_in_blocks(pairs), model.predict(pairs))
+
+
+def test_judging_a_ranking_shuffles_its_visits_and_ratings_once_each(spark, odd_folder, monkeypatch):
+    plans = []
+
+    def watched(pairs):
+        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            plans.append(physical_plan(pairs))
+        return factors.FactorModel(vectors(spark, "user", 5), vectors(spark, "venue", 5), factors.Settings(rank=1))
+
+    monkeypatch.setattr(factors.FactorModel, "fit", watched)
+    models.ranking_quality(spark, odd_folder)
+    assert [plan.count("Exchange") for plan in plans] == [2]
+
+
+def test_tried_venues_are_read_once_however_many_slabs_there_are(spark):
+    tried, reads = counting_reads(spark.range(3).selectExpr("id AS user_id", "2 * id AS venue_id"))
+    best = scoring.Catalogue.build(vectors(spark, "venue", 5), slab_size=1).best(vectors(spark, "user", 3), 5, tried)
+    untried = [(user, venue) for user in range(3) for venue in range(5) if venue != 2 * user]
+    assert tuples(best.select("user_id", "venue_id")) == untried
+    assert reads.value == 3
