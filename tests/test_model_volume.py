@@ -166,3 +166,16 @@ def test_tried_venues_are_read_once_however_many_slabs_there_are(spark):
     untried = [(user, venue) for user in range(3) for venue in range(5) if venue != 2 * user]
     assert tuples(best.select("user_id", "venue_id")) == untried
     assert reads.value == 3
+
+
+def test_a_holdout_stores_its_rated_pairs_once(spark, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(set(rows.columns))
+        return materialize(rows)
+
+    for module in (evaluation, factors):
+        monkeypatch.setattr(module, "materialize", watched)
+    evaluation.fit_with_holdout(pairs_with_hubs(spark), factors.Settings(rank=2, max_iter=1))
+    assert sum(columns >= {"user_id", "venue_id", "rating"} for columns in stored) == 1
